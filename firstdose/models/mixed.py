@@ -1,0 +1,166 @@
+"""Each drug's adjusted change in disease activity, from a linear mixed model over all follow-up visits.
+
+Fixed effects are the drug, the time point, baseline activity, age, sex and prior drugs. The baseline clinic,
+and the patient within it, have random intercepts. For nested intercepts the inverse covariance has a closed
+form in the sums per patient and per clinic, so restricted maximum likelihood needs no matrix larger than the
+fixed effects, and no clinic's rows are ever gathered.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firstdose.functions.names import clean_name
+from firstdose.functions.scores import ACTIVITY_MEASURES, disease_activity
+from firstdose.models.fitting import common_values
+from firstdose.plans.cohort import Cohort
+from firstdose.plans.measures import covariates, followup_measures
+from firstdose.sources.workspace import bounded_rows, materialize, small_table
+
+_MIN_VISITS_FOR_OWN_EFFECT = 20
+_GRID_POINTS = 13
+_GRID_PASSES = 4
+_Z_95 = 1.959964
+
+_RESULT = (
+    "drug string, n_initiators bigint, n_visits bigint, mean_change double, adjusted_change double, std_error double, "
+    "ci_low double, ci_high double, difference double, difference_std_error double, "
+    "clinic_sd double, patient_sd double, residual_sd double"
+)
+
+
+@dataclass(frozen=True)
+class MixedFit:
+    """The fixed effects with their covariance, and the standard deviations of clinic, patient and residual."""
+
+    coefficients: np.ndarray
+    covariance: np.ndarray
+    deviations: tuple[float, float, float]
+
+
+def _sum_over_rows(rows: DataFrame, of_batch: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
+    """Add up an array of fixed size over all batches of a table, first within tasks and then by a shuffle."""
+
+    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.ravel(sum(map(of_batch, batches), 0.0))
+        yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+
+    totals = rows.mapInPandas(of_task, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value"))
+    return totals.toArrow().sort_by("place")["value"].to_numpy()
+
+
+def fit_nested_intercepts(rows: DataFrame, inputs: Sequence[str], outcome: str) -> MixedFit | None:
+    """Fit ``outcome`` on ``inputs`` with random intercepts for ``site_id`` and for ``id`` within it.
+
+    Patients with equally many rows enter the likelihood alike, so they are summed by that size. The two
+    variance ratios are searched on a grid that narrows with each pass over the clinics' sums. There is no
+    fit if the rows leave no residual to estimate.
+    """
+    columns = [*inputs, outcome]
+    width, as_array = len(columns), F.array(*(F.sum(name) for name in columns))
+    patients = materialize(rows.groupBy("site_id", "id").agg(F.count("*").alias("size"), *(F.sum(c).alias(c) for c in columns)))
+    sizes = np.array([row.size for row in bounded_rows(patients.select("size").distinct(), "the list of patient sizes")])
+    by_size = patients.groupBy("site_id", "size").agg(F.count("*").cast("double").alias("patients"), as_array.alias("sums"))
+    line = F.concat(F.array(F.col("size").cast("double"), "patients"), "sums")
+    clinics = materialize(by_size.groupBy("site_id").agg(F.flatten(F.collect_list(line)).alias("lines")))
+
+    def gram(batch: pd.DataFrame) -> np.ndarray:
+        values = batch[columns].to_numpy(float)
+        return values.T @ values
+
+    of_rows = _sum_over_rows(rows.select(*columns), lambda batch: np.append(gram(batch), len(batch)))
+    n_rows, row_gram = of_rows[-1], of_rows[:-1].reshape(width, width)
+    rank = np.linalg.matrix_rank(row_gram[:-1, :-1], hermitian=True)
+    if np.linalg.matrix_rank(row_gram, hermitian=True) == rank:
+        return None
+    size_grams = _sum_over_rows(patients, lambda batch: np.array([gram(batch[batch["size"] == size]) for size in sizes]))
+
+    def weigh(patient_ratio: np.ndarray, clinic_ratio: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair of ratios: the columns' products under the inverse covariance, and its log determinant."""
+
+        def of_clinic(flat: np.ndarray) -> np.ndarray:
+            size, count, sums = np.split(flat.reshape(-1, width + 2), [1, 2], axis=1)
+            inflation = 1 + size * patient_ratio
+            total, clinic_inflation = (1 / inflation).T @ sums, 1 + clinic_ratio * (count * size / inflation).sum(0)
+            removed = np.einsum("g,gi,gj->gij", clinic_ratio / clinic_inflation, total, total).reshape(len(total), -1)
+            return np.column_stack([removed, np.log(clinic_inflation) + (count * np.log(inflation)).sum(0)])
+
+        of_clinics = _sum_over_rows(clinics, lambda batch: sum(map(of_clinic, batch["lines"]))).reshape(len(clinic_ratio), -1)
+        of_patients = (patient_ratio / (1 + np.outer(sizes, patient_ratio))).T @ size_grams.reshape(len(sizes), -1)
+        return row_gram - (of_patients + of_clinics[:, :-1]).reshape(-1, width, width), of_clinics[:, -1]
+
+    return _search_ratios(weigh, n_rows, rank)
+
+
+def _search_ratios(weigh: Callable[..., tuple[np.ndarray, np.ndarray]], n_rows: float, rank: int) -> MixedFit:
+    """Minimise the restricted deviance. A grid value ``g`` in [0, 1) stands for the deviation ratio ``g / (1 - g)``."""
+    centre, reach = np.array([0.5, 0.5]), 0.5
+    for _ in range(_GRID_PASSES):
+        axes = np.linspace(np.maximum(centre - reach, 0), np.minimum(centre + reach, 0.99), _GRID_POINTS).T
+        grid = np.array(np.meshgrid(*axes)).reshape(2, -1)
+        ratios = grid / (1 - grid)
+        grams, log_determinants = weigh(*ratios**2)
+        values, vectors = (part[..., -rank:] for part in np.linalg.eigh(grams[:, :-1, :-1]))
+        inverses = (vectors / values[:, None]) @ vectors.mT
+        coefficients = np.einsum("gij,gj->gi", inverses, grams[:, :-1, -1])
+        variances = (grams[:, -1, -1] - (coefficients * grams[:, :-1, -1]).sum(1)) / (n_rows - rank)
+        best = np.nanargmin((n_rows - rank) * np.log(variances) + log_determinants + np.log(values).sum(1))
+        centre, reach = grid[:, best], 3 * reach / (_GRID_POINTS - 1)
+    residual_sd = float(np.sqrt(variances[best]))
+    patient_sd, clinic_sd = residual_sd * ratios[:, best]
+    return MixedFit(coefficients[best], variances[best] * inverses[best], (clinic_sd, patient_sd, residual_sd))
+
+
+def activity_changes(cohort: Cohort) -> DataFrame:
+    """One row per chosen follow-up visit at which the ``change`` in disease activity is known, with the adjusters."""
+    visits = followup_measures(cohort, ACTIVITY_MEASURES).select(
+        "id",
+        "druggrp",
+        "fu_grp",
+        disease_activity("base_").alias("base_activity"),
+        (disease_activity() - disease_activity("base_")).alias("change"),
+    )
+    traits = covariates(cohort).selectExpr("id", "druggrp", "site_id", "age", "int(sex = 'F') AS female", "n_prior_drugs")
+    return visits.where("change IS NOT NULL").join(traits, ["id", "druggrp"])
+
+
+def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:
+    """Per drug: the raw change, the change for an average visit, and its ``difference`` from the comparator's.
+
+    Spellings are taken together, and rare drugs share the row with a null ``drug``. A missing adjuster counts as
+    average. Every row repeats the three standard deviations.
+    """
+    rows = materialize(changes.withColumn("drug", clean_name("druggrp")))
+    rows = rows.withColumn("drug", F.when(F.col("drug").isin(common_values(rows, "drug", _MIN_VISITS_FOR_OWN_EFFECT)), F.col("drug")))
+    arms = rows.groupBy("drug").agg(F.count_distinct("id", "druggrp"), F.count("*"), F.avg("change")).collect()
+    if not arms:
+        return small_table(rows.sparkSession, [], _RESULT)
+    time_points = sorted(row.fu_grp for row in rows.select("fu_grp").distinct().collect())
+
+    adjusters = [F.col(name) for name in ("base_activity", "age", "female", "n_prior_drugs")]
+    adjusters += [(F.col("fu_grp") == point).cast("double") for point in time_points[1:]]
+    averages = rows.agg(*map(F.avg, adjusters)).first()
+    terms = [F.col("drug").eqNullSafe(arm.drug).cast("double") for arm in arms]
+    terms += [F.coalesce(term - F.lit(average), F.lit(0.0)) for term, average in zip(adjusters, averages, strict=True)]
+    inputs = {f"x{place}": term for place, term in enumerate(terms)}
+    fit = fit_nested_intercepts(rows.withColumns(inputs), list(inputs), "change")
+    if fit is None:
+        return small_table(rows.sparkSession, ((*arm, *[None] * 9) for arm in arms), _RESULT)
+
+    def estimate(contrast: np.ndarray) -> tuple[float, float]:
+        return contrast @ fit.coefficients, np.sqrt(contrast @ fit.covariance @ contrast)
+
+    effects = {arm.drug: unit for arm, unit in zip(arms, np.eye(len(inputs)), strict=False)}
+
+    def result(drug: str | None) -> tuple:
+        change, error = estimate(effects[drug])
+        difference = estimate(effects[drug] - effects[comparator]) if comparator in effects else (None, None)
+        return change, error, change - _Z_95 * error, change + _Z_95 * error, *difference, *fit.deviations
+
+    return small_table(rows.sparkSession, ((*arm, *result(arm.drug)) for arm in arms), _RESULT)
