@@ -1,0 +1,38 @@
+"""Treatment-initiation cohorts from registry visits and drug records, on Spark."""
+
+from firstdose.functions.labels import Labels, codebook_of, with_labels
+from firstdose.layout import Layout, SchemaError
+from firstdose.operators.compare import Comparison
+from firstdose.operators.followup import add_followup_visits
+from firstdose.operators.prior import add_prior_therapy
+from firstdose.operators.stops import add_first_stop
+from firstdose.operators.switches import add_first_switch
+from firstdose.plans.cohort import Cohort, Step, baseline_visits
+from firstdose.plans.registries import REGISTRY_A, REGISTRY_B
+from firstdose.protocol import DEFAULT_WINDOWS, MONTHLY_WINDOWS, FollowupWindow, Protocol
+from firstdose.sources.store import StoredTable
+from firstdose.sources.tables import Tables
+
+__all__ = [
+    "DEFAULT_WINDOWS",
+    "MONTHLY_WINDOWS",
+    "REGISTRY_A",
+    "REGISTRY_B",
+    "Cohort",
+    "Comparison",
+    "FollowupWindow",
+    "Labels",
+    "Layout",
+    "Protocol",
+    "SchemaError",
+    "Step",
+    "StoredTable",
+    "Tables",
+    "add_first_stop",
+    "add_first_switch",
+    "add_followup_visits",
+    "add_prior_therapy",
+    "baseline_visits",
+    "codebook_of",
+    "with_labels",
+]

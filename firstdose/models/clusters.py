@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from firstdose.plans.cohort import Cohort
 from firstdose.plans.measures import followup_measures
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together, small_table
+from firstdose.sources.workspace import materialize, small_table
 
 SCORES = ("score_0", "score_6", "score_12")
 
+_MAX_PASSES = 100
+_SETTLED_SHARE = 0.99
+
 
 def rating_courses(cohort: Cohort) -> DataFrame:
     """The patient's overall rating at baseline, six and twelve months, for the initiators who have all three."""
@@ -24,39 +25,63 @@ def rating_courses(cohort: Cohort) -> DataFrame:
     return visits.groupBy("id", "druggrp").agg(F.max("base_pt_global").alias("score_0"), *at).dropna()
 
 
-def _best_k_means(points: DataFrame, n_groups: int, restarts: int) -> KMeansModel:
-    """Of several seeded runs, the one that fills the most groups and then has the lowest cost."""
+def _nearest(centres: dict[int, Sequence[float]]) -> Column:
+    def distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(SCORES, centre, strict=True))
+
+    options = ", ".join(f"struct({distance(centre)} AS distance, {number} AS number)" for number, centre in centres.items())
+    return F.expr(f"array_min(array({options})).number")
 
-    def run(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=n_groups, weightCol="count", seed=seed, initSteps=3, maxIter=100, tol=0.05).fit(points)
-        return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
-    runs = run_together(points.sparkSession, (partial(run, seed) for seed in range(restarts)))
-    return min(runs, key=lambda result: result[:2])[2]
+def _describe(triples: DataFrame, grouping: Column, previous: Column) -> list[Row]:
+    """Per group: its size, mean, how many rows it kept from the ``previous`` grouping, and a triple it can spare."""
+    count = F.col("count")
+    groups = triples.groupBy(grouping.alias("number")).agg(
+        F.sum(count).alias("size"),
+        F.expr(f"array({', '.join(f'sum(count * {name}) / sum(count)' for name in SCORES)}) AS mean"),
+        F.sum(F.when(grouping == previous, count).otherwise(0)).alias("kept"),
+        F.expr(f"if(count(*) > 1, max(array({', '.join(SCORES)})), NULL) AS spare"),
+    )
+    return sorted(groups.collect())
+
+
+def _k_means(triples: DataFrame, n_groups: int) -> tuple[Column, list[Row]]:
+    """Lloyd's algorithm, one aggregation per pass, until nearly every row is nearest to its own group's mean.
+
+    It starts from equal slices along the summed scores instead of from random centres, so the result is
+    repeatable and never worse than those slices. An empty group is restarted at a triple of a larger one.
+    """
+    total = sum(F.col(name).cast("bigint") for name in SCORES)
+    shares = [number / n_groups for number in range(1, n_groups)]
+    cuts = triples.agg(F.percentile(total, shares, F.col("count"))).first()[0] or []
+    grouping = sum(((total > cut).cast("int") for cut in cuts), F.lit(0))
+    groups = _describe(triples, grouping, grouping)
+    for _ in range(_MAX_PASSES if groups else 0):
+        centres = {group.number: group.mean for group in groups}
+        unused = (number for number in range(n_groups) if number not in centres)
+        restarted = dict(zip(unused, (group.spare for group in groups if group.spare), strict=False))
+        regrouping = _nearest(centres | restarted)
+        regrouped = _describe(triples, regrouping, grouping)
+        if not restarted and sum(g.kept for g in regrouped) >= _SETTLED_SHARE * sum(g.size for g in regrouped):
+            break
+        grouping, groups = regrouping, regrouped
+    return grouping, groups
 
 
-def cluster_courses(courses: DataFrame, folder: str, n_groups: int = 4, restarts: int = 4) -> DataFrame:
+def cluster_courses(courses: DataFrame, folder: str, n_groups: int = 4) -> DataFrame:
     """Add ``cluster_no``, numbered by rising last score; sizes and mean scores go to ``<folder>/groups``.
 
     Ratings are whole numbers, so k-means runs on the distinct triples, weighted by their counts. Its passes
     then cost the same however many initiators there are.
     """
     courses = materialize(courses)
-    features = array_to_vector(F.array(*SCORES).cast("array<double>"))
-    triples = materialize(courses.groupBy(*SCORES).count())
-    if triples.isEmpty():
-        grouped = courses.withColumn("prediction", F.lit(0))
-    else:
-        model = _best_k_means(triples.withColumn("features", features), n_groups, restarts)
-        grouped = model.transform(courses.withColumn("features", features))
-
-    means = grouped.groupBy("prediction").agg(F.count("*"), *(F.avg(name).alias(name) for name in SCORES)).collect()
-    ordered = sorted(means, key=lambda group: (group.score_12, group.score_6, group.score_0))
+    grouping, groups = _k_means(materialize(courses.groupBy(*SCORES).count()), n_groups)
+    ordered = sorted(groups, key=lambda group: group.mean[::-1])
     summary = small_table(
         courses.sparkSession,
-        ((number, *group[1:]) for number, group in enumerate(ordered, 1)),
+        ((number, group.size, *group.mean) for number, group in enumerate(ordered, 1)),
         "cluster_no int, n_initiators bigint, mean_score_0 double, mean_score_6 double, mean_score_12 double",
     )
     publish(summary, f"{folder}/groups")
-    order = F.lit([group.prediction for group in ordered]).cast("array<int>")
-    return grouped.select(*courses.columns, F.array_position(order, F.col("prediction")).cast("int").alias("cluster_no"))
+    order = F.lit([group.number for group in ordered]).cast("array<int>")
+    return courses.withColumn("cluster_no", F.array_position(order, grouping).cast("int"))

@@ -11,6 +11,7 @@ class Folder:
     """A folder on HDFS, an object store or a mounted disk, reached through Spark's Hadoop client."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,17 +1,21 @@
-"""Helpers for comparing DataFrames with each other and with DuckDB SQL."""
+"""Helpers for comparing DataFrames with each other and with DuckDB SQL, and for stopping a job midway."""
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from firstdose.sources.files import Folder
 from firstdose.sources.schemas import SCHEMAS
 
 
@@ -59,6 +63,24 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> int:
     return assert_same(actual, run_sql(statement, folder))
 
 
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def interrupted_commit(path_part: str) -> Iterator[None]:
+    """Kill writes to the stored tables whose path holds ``path_part``, after their files exist but before they commit."""
+    create_text = Folder.create_text
+
+    def create_or_fail(folder: Folder, name: str, text: str) -> None:
+        if path_part in folder.path:
+            raise Interrupted(folder.path)
+        create_text(folder, name, text)
+
+    with patch.object(Folder, "create_text", create_or_fail):
+        yield
+
+
 def _close(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
