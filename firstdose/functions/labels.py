@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.names import quoted
@@ -50,9 +50,8 @@ def codebook_of(table: DataFrame) -> Codebook:
 
 def with_labels(table: DataFrame, codebook: Codebook) -> DataFrame:
     """Label the columns of ``table`` that the codebook knows."""
-    return table.select(
-        *(
-            F.col(quoted(name)).alias(name, metadata=codebook[name].metadata()) if name in codebook else quoted(name)
-            for name in table.columns
-        )
-    )
+
+    def labelled(name: str) -> Column | str:
+        return F.expr(quoted(name)).alias(name, metadata=codebook[name].metadata()) if name in codebook else quoted(name)
+
+    return table.select(*map(labelled, table.columns))

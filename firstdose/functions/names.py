@@ -52,11 +52,6 @@ def folder_name(drug: str) -> str:
     return f"{re.sub(_UNSAFE, '_', drug)[:_HINT_LENGTH]}-{md5(drug.encode(), usedforsecurity=False).hexdigest()}"
 
 
-def drug_folder(drug: Column) -> Column:
-    """``folder_name`` for a column of drug names."""
-    return F.concat(F.substring(F.regexp_replace(drug, _UNSAFE, "_"), 1, _HINT_LENGTH), F.lit("-"), F.md5(drug))
-
-
 def quoted(column_name: str) -> str:
     """A column name that Spark takes literally, even with dots or spaces in it."""
     return "`" + column_name.replace("`", "``") + "`"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The top of each measure's scale; all start at 0 and higher is worse.
@@ -17,32 +17,33 @@ SCALE_TOPS = {
 }
 
 ACTIVITY_MEASURES = ("tender_joints", "swollen_joints", "pt_global", "md_global")
+RESPONSES = ("acr20", "acr50", "acr70", "macr20", "macr50", "macr70")
 
 _RESPONSE_LEVELS = (20, 50, 70)
 _JOINT_COUNTS = ("tender_joints", "swollen_joints")
 _RATINGS = ("pt_global", "md_global", "pt_pain", "disability")
 
 
-def _improved(measure: str, percent: int) -> Column:
-    """1 if a measure fell by at least ``percent`` from a baseline above 0, otherwise 0. Integers keep the edge exact."""
-    base = f"bigint(base_{measure})"
-    return F.expr(f"if({base} > 0 AND 100 * ({base} - {measure}) >= {percent} * {base}, 1, 0)")
-
-
-def response_columns() -> dict[str, Column]:
-    """The 0/1 responses ``acr20`` to ``acr70`` and ``macr20`` to ``macr70``; null if a joint count is missing.
+def with_responses(visits: DataFrame) -> DataFrame:
+    """Add the 0/1 ``RESPONSES``, which are null if a joint count is missing at either visit.
 
     Both joint counts must improve by the percentage, and so must three of the other five measures (``acr``) or,
-    leaving out the blood test, two of the other four (``macr``).
+    leaving out the blood test, two of the other four (``macr``). A measure that is missing, or was not above 0
+    at baseline, does not improve. Whole percentages keep the edges exact.
     """
-    scorable = F.expr(" AND ".join(f"{name} IS NOT NULL AND base_{name} IS NOT NULL" for name in _JOINT_COUNTS))
-    full, modified = {}, {}
-    for percent in _RESPONSE_LEVELS:
-        joints = sum(_improved(name, percent) for name in _JOINT_COUNTS) == len(_JOINT_COUNTS)
-        ratings = sum(_improved(name, percent) for name in _RATINGS)
-        full[f"acr{percent}"] = joints & (ratings + _improved("esr", percent) >= 3)
-        modified[f"macr{percent}"] = joints & (ratings >= 2)
-    return {name: F.when(scorable, met.cast("int")) for name, met in (full | modified).items()}
+    gains = {
+        f"_gain_{name}": F.expr(f"coalesce(if(base_{name} > 0, 100 * (bigint(base_{name}) - {name}) DIV base_{name}, 0), 0)")
+        for name in SCALE_TOPS
+    }
+    scorable = " AND ".join(f"{name} IS NOT NULL AND base_{name} IS NOT NULL" for name in _JOINT_COUNTS)
+
+    def response(percent: int, others: tuple[str, ...], needed: int) -> Column:
+        joints, rest = (" + ".join(f"int(_gain_{name} >= {percent})" for name in names) for names in (_JOINT_COUNTS, others))
+        return F.expr(f"if({scorable}, int({joints} = 2 AND {rest} >= {needed}), NULL)")
+
+    full = {f"acr{percent}": response(percent, (*_RATINGS, "esr"), 3) for percent in _RESPONSE_LEVELS}
+    modified = {f"macr{percent}": response(percent, _RATINGS, 2) for percent in _RESPONSE_LEVELS}
+    return visits.withColumns(gains).withColumns(full | modified).drop(*gains)
 
 
 def disease_activity(prefix: str = "") -> Column:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstdose.functions.names import Drugs, drug_folder, drug_list, folder_name
+from firstdose.functions.names import Drugs, drug_list, is_one_of
 from firstdose.jobs.snapshots import Cut
 from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import CURRENT_EDITION, Tables
 from firstdose.sources.workspace import small_table
 
-DRUG_FOLDER = "drug_folder"
+# The partition column: a checksum of the name, which itself may be empty, very long or differ in case only.
+DRUG_FOLDER = "drug_checksum"
 
 
 class StackedTable:
@@ -26,8 +28,8 @@ class StackedTable:
         """The rows of some or all drugs; the files of other drugs are not opened."""
         rows = self.stored.read()
         if drugs is not None:
-            rows = rows.where(F.col(DRUG_FOLDER).isin([folder_name(drug) for drug in drug_list(drugs)]))
-        return rows.drop(DRUG_FOLDER)
+            rows = rows.where(F.col(DRUG_FOLDER).isin([crc32(drug.encode()) for drug in drug_list(drugs)]))
+        return rows.where(is_one_of(F.col("druggrp"), drugs)).drop(DRUG_FOLDER)
 
     def replace(self, rows: DataFrame, drugs: Drugs = None) -> None:
         """Make ``rows`` the content of the named drugs, or of the whole table. A named drug without rows is emptied."""
@@ -44,7 +46,7 @@ class StackedTable:
 
 def _arranged(rows: DataFrame) -> DataFrame:
     """Gather each drug's rows to avoid tiny files. Unlike a repartition, a rebalance splits a dominant drug."""
-    return rows.withColumn(DRUG_FOLDER, drug_folder(F.col("druggrp"))).hint("rebalance", DRUG_FOLDER)
+    return rows.withColumn(DRUG_FOLDER, F.crc32("druggrp")).hint("rebalance", DRUG_FOLDER)
 
 
 def all_drugs_table(spark: SparkSession, cut: Cut) -> StackedTable:

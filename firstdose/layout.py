@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -67,14 +67,14 @@ class Layout:
         name = self.name(role)
         if name not in table.columns:
             raise SchemaError(f"column '{name}' (role {role}) is missing; the table has {', '.join(table.columns)}")
-        column = F.col(quoted(name))
+        column = F.expr(quoted(name))
         if role in _DATE_ROLES:
             return as_day(column, table.schema[name].dataType)
         return column.cast("string") if role in _TEXT_ROLES else column
 
-    def select(self, table: DataFrame, *roles: str, carry: Iterable[str] = ()) -> DataFrame:
+    def select(self, table: DataFrame, *roles: str, carry: Sequence[str] = ()) -> DataFrame:
         """Just these roles of ``table`` under the roles' names, followed by the ``carry`` columns as they are."""
-        return table.select(*(self.column(table, role).alias(role) for role in roles), *map(quoted, carry))
+        return table.select(*(self.column(table, role) for role in roles), *map(quoted, carry)).toDF(*roles, *carry)
 
 
 def require_absent(table: DataFrame, names: Iterable[str]) -> None:

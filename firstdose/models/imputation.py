@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.functions.scores import SCALE_TOPS, response_columns
+from firstdose.functions.scores import RESPONSES, SCALE_TOPS, with_responses
 from firstdose.models import normal
 from firstdose.models.fitting import common_values, cross_products
 from firstdose.sources.workspace import bounded_rows, materialize
@@ -96,17 +96,17 @@ def pool_response_rates(imputed: DataFrame) -> DataFrame:
     By Rubin's rules the variance adds the spread between the imputations to the mean binomial variance within
     them. ``missing_information`` is the former's share.
     """
-    responses = response_columns()
-    rates = imputed.groupBy("druggrp", "fu_grp", "imputation").agg(
+    scored = with_responses(imputed)
+    rates = scored.groupBy("druggrp", "fu_grp", "imputation").agg(
         F.count("*").alias("n_visits"),
         F.count_if("imputed").alias("n_imputed"),
-        *(F.avg(score).alias(name) for name, score in responses.items()),
+        *(F.avg(name).alias(name) for name in RESPONSES),
     )
     group, rate = ["druggrp", "fu_grp", "n_visits", "n_imputed"], F.col("rate")
     between = (1 + 1 / F.count("*")) * F.var_samp(rate)
     variance = F.avg(rate * (1 - rate) / F.col("n_visits")) + between
     return (
-        rates.unpivot(group, list(responses), "criterion", "rate")
+        rates.unpivot(group, list(RESPONSES), "criterion", "rate")
         .groupBy("druggrp", "fu_grp", "criterion", "n_visits", "n_imputed")
         .agg(
             F.avg(rate).alias("response_rate"),

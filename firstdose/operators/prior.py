@@ -29,11 +29,10 @@ def collapse_exposures(
     eligible = records.where("id IS NOT NULL AND generic_start_date IS NOT NULL").where(
         F.col("drug_category").isin(*categories)
     )
-    row_no = F.col("row_no")
     return eligible.groupBy("id", "generic_key", "generic_start_date").agg(
         F.count("*").alias("n_records"),
-        F.max_by("drug_category", row_no).alias("drug_category"),
-        *(F.max_by(reason, F.when(F.isnotnull(reason), row_no)).alias(reason) for reason in REASONS),
+        F.max_by("drug_category", "row_no").alias("drug_category"),
+        *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, row_no)) AS {name}") for name in REASONS),
     )
 
 
@@ -49,7 +48,7 @@ def with_prior_therapy(
     starts = courses.groupBy("id", "generic_start_date").agg(F.min(by_name).alias("course"))
     line = Timeline.of(initiations, "init_date", starts, "generic_start_date")
     found = line.with_columns(_prior=line.nearest(line.earlier)).probes()
-    return found.withColumns({name: F.col(f"_prior.course.{source}") for name, source in _SHOWN.items()}).drop("_prior")
+    return found.selectExpr("*", *(f"_prior.course.{source} AS {name}" for name, source in _SHOWN.items())).drop("_prior")
 
 
 def prior_labels(exposures: DataFrame, layout: Layout) -> Codebook:

@@ -7,13 +7,13 @@ ever shuffled by series and day, which spreads a catch-all patient over the whol
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.functions.calendars import calendar_of
+from firstdose.functions.calendars import calendar_of, first_from
 from firstdose.functions.names import quoted
 from firstdose.layout import Layout
 from firstdose.operators.joins import null_safe_join
@@ -51,7 +51,17 @@ class Series:
         return null_safe_join(self.rows, per_day, [*self.key, "_day"], "left")
 
 
-def flags_from(event_visit: Column, visitdate: Column) -> tuple[Column, Column]:
-    """Whether a row is at, and whether it is at or after, the visit that reveals an event. Undated rows count as last."""
-    revealed = event_visit.isNotNull()
-    return revealed & visitdate.eqNullSafe(event_visit), revealed & (visitdate.isNull() | (visitdate >= event_visit))
+def with_revealing_visit(series: DataFrame, visit: str, event_day: str, values: Mapping[str, str]) -> DataFrame:
+    """Add the first ``visit`` of the calendar on or after an event, and its ``values`` if there is such a visit."""
+    mapped = series.withColumn(visit, first_from(F.col("calendar"), F.col(event_day)))
+    return mapped.withColumns({name: F.expr(f"if({visit} IS NULL, NULL, {value})") for name, value in values.items()})
+
+
+def shown_from(visit: str, day: str, values: Iterable[str]) -> tuple[Column, Column, dict[str, Column]]:
+    """What a row dated ``day`` shows of an event revealed at ``visit``. Undated rows count as last.
+
+    Returns 0/1 for being that visit, 0/1 for being that or a later one, and the ``values`` where the latter is 1.
+    """
+    since = f"coalesce({day}, {visit}) >= {visit}"
+    carried = {name: F.expr(f"if({since}, {name}, NULL)") for name in values}
+    return F.expr(f"if({day} = {visit}, 1, 0)"), F.expr(f"if({since}, 1, 0)"), carried

@@ -8,15 +8,14 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.functions.calendars import first_from
 from firstdose.functions.labels import Codebook, Labels, with_labels
 from firstdose.functions.names import Drugs, is_one_of
 from firstdose.layout import REASONS, Layout, require_absent
-from firstdose.operators.series import Series, flags_from
+from firstdose.operators.series import Series, shown_from, with_revealing_visit
 
 # Each output column, and the column of the stop's record that it shows.
-STOP_VALUES = {"first_stop_date": "generic_stop_date"} | {f"stop_{reason}": reason for reason in REASONS}
-STOP_COLUMNS = ("has_stop", "cumstop", *STOP_VALUES)
+_VALUES = {"first_stop_date": "stop.generic_stop_date"} | {f"stop_{reason}": f"stop.{reason}" for reason in REASONS}
+STOP_COLUMNS = ("has_stop", "cumstop", *_VALUES)
 STOP_ROLES = ("generic_stop_date", "row_no", *REASONS)
 
 # The variable label of each reason column; the gap takes "reason 1", "reason 1 category" and so on.
@@ -33,16 +32,13 @@ def with_stop_visit(series: DataFrame) -> DataFrame:
 
     All of them are null for a stop that no visit reveals.
     """
-    mapped = series.withColumn("stop_visit", first_from(F.col("calendar"), F.col("stop.generic_stop_date")))
-    revealed = F.isnotnull("stop_visit")
-    return mapped.withColumns({name: F.when(revealed, F.col(f"stop.{field}")) for name, field in STOP_VALUES.items()})
+    return with_revealing_visit(series, "stop_visit", "stop.generic_stop_date", _VALUES)
 
 
-def stop_columns(visitdate: Column) -> dict[str, Column]:
-    """What a visit shows of the stop found by ``with_stop_visit``."""
-    at_stop, stopped = flags_from(F.col("stop_visit"), visitdate)
-    flags = {"has_stop": at_stop.cast("int"), "cumstop": stopped.cast("int")}
-    return flags | {name: F.when(stopped, F.col(name)) for name in STOP_VALUES}
+def stop_columns(day: str) -> dict[str, Column]:
+    """What a row dated ``day`` shows of the stop found by ``with_stop_visit``."""
+    has_stop, cumstop, values = shown_from("stop_visit", day, _VALUES)
+    return {"has_stop": has_stop, "cumstop": cumstop, **values}
 
 
 def stop_labels(exposures: DataFrame, layout: Layout) -> Codebook:
@@ -75,4 +71,4 @@ def add_first_stop(
     stops = closing.groupBy("id").agg(first_stop().alias("stop"))
     series = Series.of(table, layout, per, layout.column(table, "visitdate"))
     decided = with_stop_visit(series.reduced().join(stops, "id", "left"))
-    return with_labels(series.extended(decided, stop_columns(F.col("_day"))), stop_labels(exposures, layout))
+    return with_labels(series.extended(decided, stop_columns("_day")), stop_labels(exposures, layout))

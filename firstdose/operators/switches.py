@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firstdose.functions.calendars import first_from
 from firstdose.functions.names import clean_name
 from firstdose.layout import Layout, require_absent
-from firstdose.operators.series import Series, flags_from
+from firstdose.operators.series import Series, shown_from, with_revealing_visit
 from firstdose.operators.timeline import Timeline
 from firstdose.protocol import DEFAULT_CATEGORIES
 
 # Each output column, and the column of the new drug's start that it shows.
-SWITCH_VALUES = {"switchname": "generic_key", "switch_start_date": "switch_date"}
-SWITCH_COLUMNS = ("first_switch", *SWITCH_VALUES, "cumswitch")
+_VALUES = {"switchname": "switch.generic_key", "switch_start_date": "switch.switch_date"}
+SWITCH_COLUMNS = ("first_switch", *_VALUES, "cumswitch")
 
 
 def first_two_of_day(starts: DataFrame, day: str) -> DataFrame:
@@ -62,18 +61,13 @@ def with_switch_visit(series: DataFrame) -> DataFrame:
 
     All of them are null for a switch that no visit reveals.
     """
-    mapped = series.withColumn("switch_visit", first_from(F.col("calendar"), F.col("switch.switch_date")))
-    revealed = F.isnotnull("switch_visit")
-    return mapped.withColumns(
-        {name: F.when(revealed, F.col(f"switch.{field}")) for name, field in SWITCH_VALUES.items()}
-    )
+    return with_revealing_visit(series, "switch_visit", "switch.switch_date", _VALUES)
 
 
-def switch_columns(visitdate: Column) -> dict[str, Column]:
-    """What a visit shows of the switch found by ``with_switch_visit``."""
-    at_switch, switched = flags_from(F.col("switch_visit"), visitdate)
-    values = {name: F.when(switched, F.col(name)) for name in SWITCH_VALUES}
-    return {"first_switch": at_switch.cast("int"), **values, "cumswitch": switched.cast("int")}
+def switch_columns(day: str) -> dict[str, Column]:
+    """What a row dated ``day`` shows of the switch found by ``with_switch_visit``."""
+    first_switch, cumswitch, values = shown_from("switch_visit", day, _VALUES)
+    return {"first_switch": first_switch, **values, "cumswitch": cumswitch}
 
 
 def add_first_switch(
@@ -101,4 +95,4 @@ def add_first_switch(
     in_order = F.struct(day.alias("day"), row_no.alias("row_no"), stop_date.alias("stop_date"), drug.alias("drug"))
     stopped = series.reduced(F.min(F.when(shows_stop, in_order)).alias("stop")).withColumn("druggrp", F.col("stop.drug"))
     decided = with_switch_visit(with_switch(stopped, "stop.stop_date", exposures, categories, layout))
-    return series.extended(decided, switch_columns(F.col("_day")))
+    return series.extended(decided, switch_columns("_day"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.calendars import calendar_of
+from firstdose.functions.names import quoted
 from firstdose.layout import VISIT_KEY
 
 
@@ -22,7 +23,7 @@ def is_usable() -> Column:
 
 def as_last_recorded(columns: Sequence[str]) -> list[Column]:
     """Aggregates that take each column from the group's record with the highest ``row_no``, nulls included."""
-    return [F.max_by(name, "row_no").alias(name) for name in columns]
+    return [F.expr(f"max_by({name}, row_no) AS {name}") for name in map(quoted, columns)]
 
 
 def distinct_visits(visits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.calendars import evaluated_once
 from firstdose.functions.labels import Labels, with_labels
-from firstdose.functions.names import Drugs, is_one_of, published_name
+from firstdose.functions.names import Drugs, is_one_of, published_name, quoted
 from firstdose.layout import VISIT_KEY, Layout
 from firstdose.operators.baseline import BASELINE_COLUMNS, first_initiation, is_initiation, with_base_visit
 from firstdose.operators.followup import choose_followups, chosen_row, followup_group, window_array
@@ -119,25 +119,23 @@ class Cohort:
         initiators = self.initiators(steps, same_day_rows=Step.FOLLOWUP in steps)
         if measures:
             initiators = with_baseline_values(initiators, self.visit_records(measures), measures)
-        rows = self._visits_of(initiators, measures)
-        visitdate = F.col("visitdate")
-        shown: dict[str, Column] = {}
+        shown: dict[str, Column | str] = {name: name for name in BASELINE_COLUMNS}
         labels: dict[str, Labels] = {}
         if Step.PRIOR in steps:
-            shown |= {name: F.col(name) for name in PRIOR_COLUMNS}
+            shown |= {name: name for name in PRIOR_COLUMNS}
             labels |= prior_labels(self.exposures, self.layout)
         if Step.STOP in steps:
-            shown |= stop_columns(visitdate)
+            shown |= stop_columns("visitdate")
             labels |= stop_labels(self.exposures, self.layout)
         if Step.SWITCH in steps:
-            shown |= switch_columns(visitdate)
+            shown |= switch_columns("visitdate")
         if Step.FOLLOWUP in steps:
-            shown["fu_days"] = F.datediff(visitdate, "init_date")
+            shown["fu_days"] = F.datediff("visitdate", "init_date")
             shown["fu_grp"] = followup_group(F.col("followup_rows"), F.col("row_no"), self.protocol.windows)
-        shown |= {prefix + name: F.col(prefix + name) for prefix in ("", "base_") for name in measures}
+        shown |= {prefix + name: quoted(prefix + name) for prefix in ("", "base_") for name in measures}
         if row_numbers:
-            shown["row_no"] = F.col("row_no")
-        return with_labels(rows.select(*BASELINE_COLUMNS, *(value.alias(name) for name, value in shown.items())), labels)
+            shown["row_no"] = "row_no"
+        return with_labels(self._visits_of(initiators, measures).select(*shown.values()).toDF(*shown), labels)
 
     def _visits_of(self, initiators: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Repeat each initiator for its patient's distinct visits from ``base_visit`` on."""

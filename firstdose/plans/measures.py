@@ -11,7 +11,7 @@ from firstdose.layout import MEASURES
 from firstdose.operators.courses import first_starts
 from firstdose.operators.measures import with_baseline_values
 from firstdose.operators.timeline import Timeline
-from firstdose.operators.visits import distinct_visits
+from firstdose.operators.visits import as_last_recorded, distinct_visits
 from firstdose.plans.cohort import Cohort, Step
 
 _TRAITS = ("site_id", "age", "sex", *MEASURES)
@@ -20,20 +20,17 @@ _TRAITS = ("site_id", "age", "sex", *MEASURES)
 def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES) -> DataFrame:
     """One row per chosen follow-up visit with its measures, and the initiator's at baseline prefixed ``base_``."""
     records = cohort.visit_records(measures)
-    initiators = cohort.initiators(Step.FOLLOWUP, same_day_rows=True).select(
-        "id", "druggrp", "base_visit", F.arrays_zip("followups", "followup_rows").alias("chosen")
+    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "base_visit", "followups")
+    chosen = with_baseline_values(initiators, records, measures).select("*", F.inline("followups"))
+    days = (
+        distinct_visits(records, measures)
+        .groupBy("id", "visitdate")
+        .agg(*(F.min_by(name, "row_no").alias(f"first_{name}") for name in measures), *as_last_recorded(measures))
     )
-    chosen = with_baseline_values(initiators, records, measures).withColumn("chosen", F.explode("chosen"))
-    visits = chosen.select(
-        "id",
-        "druggrp",
-        "chosen.followups.fu_grp",
-        "chosen.followups.visitdate",
-        F.col("chosen.followup_rows").alias("row_no"),
-        *(f"base_{name}" for name in measures),
+    current = (f"if(after_stop, first_{name}, {name}) AS {name}" for name in measures)
+    return chosen.join(days, ["id", "visitdate"]).selectExpr(
+        "id", "druggrp", "fu_grp", "visitdate", *(f"base_{name}" for name in measures), *current
     )
-    values = distinct_visits(records, measures).select("id", "row_no", *measures)
-    return visits.join(values, ["id", "row_no"]).drop("row_no")
 
 
 def with_covariates(initiators: DataFrame, cohort: Cohort) -> DataFrame:

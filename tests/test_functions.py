@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from firstdose import FollowupWindow, Labels, Protocol, codebook_of, with_labels
 from firstdose.functions.dates import parse_day
-from firstdose.functions.names import WHITE_SPACE, clean_name, drug_folder, folder_name, published_name
+from firstdose.functions.names import WHITE_SPACE, clean_name, folder_name, published_name
 from firstdose.functions.reasons import category_name, reason_category
-from firstdose.functions.scores import response_columns
+from firstdose.functions.scores import RESPONSES, with_responses
 from firstdose.layout import MEASURES
 from firstdose.sources.workspace import small_table
 
@@ -43,12 +43,11 @@ def test_cleaning_keeps_accents_and_inner_space(spark):
     assert applied(spark, clean_name, expected) == expected
 
 
-def test_folder_names_are_short_distinct_and_the_same_in_spark(spark):
+def test_folder_names_are_short_and_distinct():
     drugs = ["", " ", "a", "A", "a/b", "hurvéxomab", "pill \U0001f48a", "x" * 400, "x" * 401]
-    folders = applied(spark, drug_folder, drugs)
-    assert folders == {drug: folder_name(drug) for drug in drugs}
-    assert len({folder.lower() for folder in folders.values()}) == len(drugs)
-    assert max(map(len, folders.values())) < 80
+    folders = {folder_name(drug).lower() for drug in drugs}
+    assert len(folders) == len(drugs)
+    assert all(folder.isascii() and len(folder) < 80 for folder in folders)
 
 
 def test_published_names_replace_each_odd_code_point():
@@ -80,7 +79,7 @@ def test_labels_survive_a_parquet_file(spark, tmp_path):
 def test_responses_from_a_baseline_of_ten(spark, current, expected):
     columns = ", ".join(f"{prefix}{name} int" for prefix in ("", "base_") for name in MEASURES)
     visit = small_table(spark, [(*current, *[10] * len(MEASURES))], columns)
-    assert tuple(visit.select(*response_columns().values()).first()) == expected
+    assert tuple(with_responses(visit).select(*RESPONSES).first()) == expected
 
 
 def test_impossible_windows_are_refused():

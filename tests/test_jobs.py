@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from zlib import crc32
 
 import pyarrow.dataset as ds
 import pytest
@@ -72,8 +73,10 @@ def test_one_drug_of_the_stacked_table_is_read_and_replaced_alone(spark, awkward
     assert_matches_sql(table.read(), ALL_DRUGS_TABLE_A, awkward)
     assert "stop_reason_1" in codebook_of(table.read())
 
-    # Other drugs' files are corrupted on purpose, to show that reading one drug does not open them.
-    for file in Path(table.stored.path).rglob("*altrevomab*/*.parquet"):
+    # Another drug's files get made-up, corrupt content, to show that reading one drug does not open them.
+    other_files = list(Path(table.stored.path).rglob(f"*={crc32(b'altrevomab')}/*.parquet"))
+    assert other_files
+    for file in other_files:
         file.write_text("not Parquet")
     assert_matches_sql(table.read(study.STUDY_DRUG), STUDY_DRUG_TABLE, awkward)
 
