@@ -46,7 +46,7 @@ def with_responses(visits: DataFrame) -> DataFrame:
     return visits.withColumns(gains).withColumns(full | modified).drop(*gains)
 
 
-def disease_activity(prefix: str = "") -> Column:
+def disease_activity() -> Column:
     """The clinical disease activity index: both joint counts plus both overall ratings on a scale to 10."""
-    tender, swollen, patient, doctor = (F.col(prefix + name).cast("double") for name in ACTIVITY_MEASURES)
+    tender, swollen, patient, doctor = (F.col(name).cast("double") for name in ACTIVITY_MEASURES)
     return tender + swollen + (patient + doctor) / 10

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from firstdose.operators.compare import changed_rows
 from firstdose.operators.joins import rows_of_patients
 from firstdose.plans.cohort import ROW_KEY, Cohort
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize
+from firstdose.sources.workspace import materialize, run_together
 
 
 def refresh_initiators(table: StackedTable, cohort: Cohort, since: date, log_folder: str) -> DataFrame:
@@ -28,7 +29,14 @@ def refresh_initiators(table: StackedTable, cohort: Cohort, since: date, log_fol
     """
     arrived = [rows.where(~entered_before(since)).select("id") for rows in (cohort.visits, cohort.exposures)]
     patients = materialize(DataFrame.union(*arrived).dropna().distinct())
-    visits, exposures, before = rows_of_patients([cohort.visits, cohort.exposures, table.read(cohort.drugs)], patients)
+
+    def history(rows: DataFrame) -> DataFrame:
+        needed = [name for name in rows.columns if name in cohort.layout.names()]
+        return materialize(rows_of_patients(rows.select(*needed), patients))
+
+    sources = (partial(history, rows) for rows in (cohort.visits, cohort.exposures))
+    visits, exposures = run_together(patients.sparkSession, sources)
+    before = rows_of_patients(table.read(cohort.drugs), patients)
     after = replace(cohort, visits=visits, exposures=exposures).table()
     changes = materialize(changed_rows(before, after, ROW_KEY))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,10 @@ class Layout:
             return self.generic_start_date
         return getattr(self, role)
 
+    def names(self) -> set[str]:
+        """The caller's names for all roles."""
+        return {self.name(role.name) for role in fields(self)}
+
     def column(self, table: DataFrame, role: str) -> Column:
         """The column of ``table`` that plays a role, with dates as days and drug names as unlabelled text."""
         name = self.name(role)

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.names import clean_name
 from firstdose.functions.scores import SCALE_TOPS
 from firstdose.models.fitting import fold
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together
+from firstdose.sources.workspace import materialize, run_together, small_table
 
 # Shrinks rarely seen drugs to the average; its pull fades as the training rows grow.
 _RIDGE = 10.0
@@ -49,22 +50,14 @@ def load_model(folder: str) -> LogisticRegressionModel:
 
 
 def risk_metrics(scored: DataFrame) -> DataFrame:
-    """Calibration and the area under the ROC curve, the latter from a histogram of the risks at four decimals."""
-    outcome, risk = F.col("stopped_early"), F.col("risk")
-    levels = scored.groupBy(F.round(risk, 4).alias("level")).agg(
-        F.sum(outcome).cast("double").alias("stops"),
-        F.sum(1 - outcome).cast("double").alias("stays"),
-        F.sum(risk).alias("risks"),
-        F.sum((risk - outcome) ** 2).alias("errors"),
-    )
-    stays_below = F.sum("stays").over(Window.orderBy("level")) - F.col("stays") / 2
-    return levels.withColumn("stays_below", stays_below).selectExpr(
-        "bigint(coalesce(sum(stops + stays), 0)) AS n_rows",
-        "sum(stops) / sum(stops + stays) AS stop_share",
-        "sum(risks) / sum(stops + stays) AS mean_risk",
-        "sum(errors) / sum(stops + stays) AS brier_score",
-        "try_divide(sum(stops * stays_below), sum(stops) * sum(stays)) AS area_under_roc",
-    )
+    """One row on calibration and discrimination. The area under the ROC curve needs both outcomes to occur."""
+    n_rows, stop_share, *calibration = scored.selectExpr(
+        "count(*)", "avg(stopped_early)", "avg(risk)", "avg(pow(risk - stopped_early, 2))"
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="stopped_early")
+    area = evaluator.evaluate(scored) if n_rows and 0 < stop_share < 1 else None
+    columns = "n_rows bigint, stop_share double, mean_risk double, brier_score double, area_under_roc double"
+    return small_table(scored.sparkSession, [(n_rows, stop_share, *calibration, area)], columns)
 
 
 def train_and_score(initiators: DataFrame, folder: str, horizon_days: int = 365) -> DataFrame:

@@ -15,6 +15,7 @@ Derivatives = tuple[float, np.ndarray, np.ndarray]
 _MAX_LEVELS = 60
 _MAX_EVALUATIONS = 100
 _LAST_STEP = 1e-6
+_NEGLIGIBLE = 1e-10
 
 
 def with_adjusters(covariates: DataFrame) -> DataFrame:
@@ -59,12 +60,12 @@ def maximise(evaluate: Callable[[np.ndarray], Derivatives], ridge: np.ndarray) -
         trial = best + step
         value, gradient, information = evaluate(trial)
         value -= ridge @ trial**2 / 2
-        if not (np.isfinite(information).all() and value >= best_value - 1e-10 * abs(best_value)):
+        if not (np.isfinite(information).all() and value >= best_value - _NEGLIGIBLE * abs(best_value)):
             step /= 2
             continue
         best, best_value = trial, value
         step = np.linalg.solve(information + np.diag(ridge), gradient - ridge * best)
-        if np.abs(step).max() < _LAST_STEP:
+        if np.abs(step).max() < _LAST_STEP and step @ information @ step < _NEGLIGIBLE * (1 + abs(value)):
             return best + step
     raise ArithmeticError(f"no convergence after {_MAX_EVALUATIONS} passes; look for extreme values in the inputs")
 

@@ -28,8 +28,8 @@ Fits = dict[tuple[int, int], tuple[float, np.ndarray, np.ndarray]]
 
 
 def _scaled(name: str) -> Column:
-    """A measure's scale mapped onto -2 to 2."""
-    return 4 * F.col(name).cast("double") / _TOPS[name] - 2
+    """A measure's scale mapped onto -2 to 2. Stray values count as the scale's end, and missing ones as 0."""
+    return F.expr(f"least(greatest(coalesce(4D * {name} / {_TOPS[name]} - 2, 0), -2), 2)")
 
 
 def _fit_models(visits: DataFrame) -> Fits:
@@ -44,7 +44,7 @@ def _fit_models(visits: DataFrame) -> Fits:
         n_rows, mean, covariance = normal.fit(patterns)
         return pd.DataFrame([(*sums.iloc[0][["fu_grp", "model_no"]], n_rows, mean, covariance.ravel())])
 
-    scaled = visits.withColumns({name: F.coalesce(_scaled(name), F.lit(0.0)) for name in _VALUES})
+    scaled = visits.withColumns({name: _scaled(name) for name in _VALUES})
     sums = scaled.groupBy("fu_grp", "model_no", "pattern").agg(cross_products(_VALUES).alias("products"))
     shared = sums.withColumn("model_no", F.explode(F.array_distinct(F.array("model_no", F.lit(_ALL_DRUGS)))))
     fits = shared.groupBy("fu_grp", "model_no").applyInPandas(
@@ -77,7 +77,7 @@ def impute(visits: DataFrame, imputations: int = 10, seed: int = 0) -> DataFrame
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             stored, seeds = batch[_VALUES].to_numpy(float), batch["row_seed"].to_numpy()
-            scaled, filled = np.nan_to_num(4 * stored / tops - 2), np.empty((imputations, *stored.shape))
+            scaled, filled = np.nan_to_num(4 * stored / tops - 2).clip(-2, 2), np.empty((imputations, *stored.shape))
             for (*key, pattern), rows in batch.groupby(["fu_grp", "model_no", "pattern"]).indices.items():
                 missing = normal.unpack_pattern(pattern, len(tops))
                 filled[:, rows] = normal.draw_missing(scaled[rows], missing, *drawn[tuple(key)], seeds[rows])

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from firstdose.functions.names import clean_name
 from firstdose.functions.scores import ACTIVITY_MEASURES, disease_activity
 from firstdose.models.fitting import common_values
-from firstdose.plans.cohort import Cohort
-from firstdose.plans.measures import covariates, followup_measures
+from firstdose.plans.cohort import Cohort, Step
+from firstdose.plans.measures import at_followups, with_covariates
 from firstdose.sources.workspace import bounded_rows, materialize, small_table
 
 _MIN_VISITS_FOR_OWN_EFFECT = 20
@@ -119,15 +119,15 @@ def _search_ratios(weigh: Callable[..., tuple[np.ndarray, np.ndarray]], n_rows:
 
 def activity_changes(cohort: Cohort) -> DataFrame:
     """One row per chosen follow-up visit at which the ``change`` in disease activity is known, with the adjusters."""
-    visits = followup_measures(cohort, ACTIVITY_MEASURES).select(
-        "id",
-        "druggrp",
-        "fu_grp",
-        disease_activity("base_").alias("base_activity"),
-        (disease_activity() - disease_activity("base_")).alias("change"),
+    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "init_date", "base_visit", "followups")
+    traits = with_covariates(initiators, cohort).select(
+        *("id", "druggrp", "followups", "site_id", "age", "n_prior_drugs"),
+        F.expr("int(sex = 'F') AS female"),
+        disease_activity().alias("base_activity"),
     )
-    traits = covariates(cohort).selectExpr("id", "druggrp", "site_id", "age", "int(sex = 'F') AS female", "n_prior_drugs")
-    return visits.where("change IS NOT NULL").join(traits, ["id", "druggrp"])
+    visits = at_followups(traits, cohort, ACTIVITY_MEASURES)
+    changes = visits.withColumn("change", disease_activity() - F.col("base_activity"))
+    return changes.where("change IS NOT NULL").drop(*ACTIVITY_MEASURES)
 
 
 def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:

@@ -13,7 +13,7 @@ from firstdose.models.fitting import Derivatives, cross_products, linear_predict
 from firstdose.models.normal import as_matrix
 from firstdose.operators.ranking import with_place
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together, small_table
+from firstdose.sources.workspace import broadcast_if_small, materialize, run_together, small_table
 
 INPUTS = ("age", "female", "pt_global", "n_prior_drugs", "init_year")
 _TERMS = ("1", *INPUTS)
@@ -33,7 +33,7 @@ def two_arms(covariates: DataFrame, drug: str, comparator: str) -> DataFrame:
 def fit_propensity(arms: DataFrame) -> np.ndarray | None:
     """Intercept and slopes of the logistic model of ``treated``, with a unit ridge on the slopes.
 
-    Without patients in both arms there is no model. The coefficients are cut to nine decimals, which hides
+    Without patients in both arms there is no model. The coefficients are cut to eleven decimals, which hides
     the order in which sums were added up, so the same rows give the same scores.
     """
     if arms.select("treated").distinct().count() < 2:
@@ -49,7 +49,7 @@ def fit_propensity(arms: DataFrame) -> np.ndarray | None:
         value, gradient, information = arms.withColumns({"score": score, "chance": _logistic(score)}).agg(*sums).first()
         return value, np.array(gradient), as_matrix(information)
 
-    return maximise(evaluate, ridge=np.array([0.0] + [1.0] * len(INPUTS))).round(9)
+    return maximise(evaluate, ridge=np.array([0.0] + [1.0] * len(INPUTS))).round(11)
 
 
 def _logistic(score: Column) -> Column:
@@ -112,7 +112,8 @@ def with_partners(scored: DataFrame, caliper: float) -> DataFrame:
     binned = scored.withColumn("bin", F.floor(F.col("propensity") / caliper))
     ranked = with_place(binned, [*_STRATUM, "bin", "treated"], ["propensity", "id"])
     n_pairs = F.least(F.count_if(F.col("treated") == 1), F.count_if(F.col("treated") == 0))
-    patients = ranked.join(ranked.groupBy(*_STRATUM, "bin").agg(n_pairs.alias("n_pairs")), [*_STRATUM, "bin"])
+    bins = ranked.groupBy(*_STRATUM, "bin").agg(n_pairs.alias("n_pairs"))
+    patients = ranked.join(broadcast_if_small(bins), [*_STRATUM, "bin"])
 
     place, own_bin, n_pairs = F.col("place"), F.col("bin"), F.col("n_pairs")
     n_left = F.col("group_size") - n_pairs

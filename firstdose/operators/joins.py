@@ -39,11 +39,11 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spr
     return dealt.join(copied, [key, "_slice"]).drop("_slice", "_slices")
 
 
-def rows_of_patients(tables: Sequence[DataFrame], patients: DataFrame) -> list[DataFrame]:
-    """Each table's rows of the distinct ``patients``. A short list is broadcast and a long one joined with salt."""
+def rows_of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """The rows of the distinct, stored ``patients``. A short list is broadcast and a long one joined with salt."""
     if is_small(patients):
-        return [rows.join(F.broadcast(patients), "id", "left_semi") for rows in tables]
-    return [salted_join(rows, patients, "id", hot_keys(rows, "id"), F.struct(*rows.columns)) for rows in tables]
+        return rows.join(F.broadcast(patients), "id", "left_semi")
+    return salted_join(rows, patients, "id", hot_keys(rows, "id"), F.struct(*map(quoted, rows.columns)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -67,7 +67,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     """A few known rows as a DataFrame. Going through Arrow spares the Python workers that a list would start."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -21,12 +21,21 @@ def keep_initiator_table(
     live: LiveTable, visits: DataFrame, exposures: DataFrame, drugs: Drugs, protocol: Protocol
 ) -> LiveTable:
     """Maintain the full initiator table. Records of other drugs matter only if their class is eligible."""
-    relevant = is_one_of(F.col("generic_key"), drugs) | F.col("drug_category").isin(*protocol.categories)
+
+    def table(known_visits: DataFrame, known_exposures: DataFrame) -> DataFrame:
+        return Cohort(known_visits, known_exposures, drugs, protocol).table()
+
+    is_target = is_one_of(F.col("generic_key"), drugs)
+    relevant = is_target | F.col("drug_category").isin(*protocol.categories)
     streams = [
         visits.where(is_usable()).select("row_no", *VISIT_KEY),
         exposures.where(relevant).select("row_no", *EXPOSURE_CONTENT),
     ]
-    return rebuild_touched_patients(live, streams, lambda *known: Cohort(*known, drugs, protocol).table())
+    return rebuild_touched_patients(live, streams, table, needs=is_target & is_initiation())
+
+
+def _dates(visits: DataFrame) -> DataFrame:
+    return visits.where(is_usable()).select("id", "visitdate")
 
 
 def keep_baseline_anchors(live: LiveTable, visits: DataFrame, exposures: DataFrame, protocol: Protocol) -> LiveTable:
@@ -37,7 +46,7 @@ def keep_baseline_anchors(live: LiveTable, visits: DataFrame, exposures: DataFra
         return initiators.select("id", "druggrp", "init_date", "base_visit")
 
     starts = exposures.where(is_initiation()).select("id", "generic_key", "init_generic", "generic_start_date")
-    return rebuild_touched_patients(live, [visits.where(is_usable()).select("id", "visitdate"), starts], anchors)
+    return rebuild_touched_patients(live, [_dates(visits), starts], anchors, needs=is_initiation())
 
 
 def stops_with_visits(visits: DataFrame, exposures: DataFrame) -> DataFrame:
@@ -56,5 +65,6 @@ def stops_with_visits(visits: DataFrame, exposures: DataFrame) -> DataFrame:
 
 def keep_stop_visits(live: LiveTable, visits: DataFrame, exposures: DataFrame) -> LiveTable:
     """Maintain ``stops_with_visits``."""
-    stops = exposures.where("generic_stop_date IS NOT NULL").select("id", "generic_key", *STOP_ROLES)
-    return rebuild_touched_patients(live, [visits.where(is_usable()).select("id", "visitdate"), stops], stops_with_visits)
+    is_stop = F.isnotnull("generic_stop_date")
+    stops = exposures.where(is_stop).select("id", "generic_key", *STOP_ROLES)
+    return rebuild_touched_patients(live, [_dates(visits), stops], stops_with_visits, needs=is_stop)

@@ -23,10 +23,12 @@ def replay(table: DataFrame, folder: str, delivery_dates: Sequence[date]) -> Dat
     """Stream a table's unchanged rows, as when a live table is first filled from the history.
 
     The rows are written to ``folder`` in deliveries, split by their time of entry, and read back in about as
-    many batches.
+    many batches. An empty table gives one empty batch.
     """
     delivery = sum(((~entered_before(day)).cast("int") for day in delivery_dates), F.lit(0))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
     spark = table.sparkSession
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+    if not n_files:
+        table.write.parquet(f"{folder}/empty_delivery")
     return landing_stream(spark, folder, table.schema, max(1, ceil(n_files / (len(delivery_dates) + 1))))

@@ -2,17 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
 from firstdose.operators.joins import rows_of_patients
 from firstdose.sources.store import StoredTable
+from firstdose.sources.workspace import materialize
+
+# No row is too late, so state never expires and must not live on the executors' heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session has not chosen itself. A query copies them as it starts."""
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
 
 
 @dataclass
@@ -30,30 +53,22 @@ class LiveTable:
     folder: str
     every: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _schema: Callable[[], StructType] | None = field(default=None, init=False)
 
     def stored(self, name: str = "table") -> StoredTable:
-        """The table itself, or a side table of the stream."""
+        """The table itself, which exists from the first batch on, or a side table of the stream."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
     def start(self, writer: DataStreamWriter, name: str) -> None:
         """Start a query with its own checkpoint in the folder."""
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        self.queries.append(timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())
+        with _state_on_disk(self.spark):
+            self.queries.append(timed.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").start())
 
-    def maintain(
-        self, changes: DataFrame, apply: Callable[[DataFrame], object], schema: Callable[[], StructType]
-    ) -> LiveTable:
-        """Hand each batch of new or changed rows to ``apply``. ``schema`` tells the table's columns while it is empty."""
-        self._schema = schema
+    def maintain(self, changes: DataFrame, apply: Callable[[DataFrame], object]) -> LiveTable:
+        """Start handing each batch of new or changed rows to ``apply``."""
         self.start(changes.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)), "table")
         return self
 
-    def read(self) -> DataFrame:
-        """The table after the last finished batch."""
-        table = self.stored()
-        return table.read() if table.exists() or self._schema is None else no_rows(self.spark, self._schema())
-
     def wait(self) -> DataFrame:
         """Wait for the queries to end and return the table. If one fails, the others are stopped."""
         try:
@@ -61,7 +76,7 @@ class LiveTable:
                 query.awaitTermination()
         finally:
             self.stop()
-        return self.read()
+        return self.stored().read()
 
     def stop(self) -> None:
         """Stop the queries; a batch that was under way is done again on the next start."""
@@ -69,26 +84,25 @@ class LiveTable:
             query.stop()
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty batch table with the given columns."""
-    return spark.createDataFrame([], schema).limit(0)
-
-
-def rebuild_touched_patients(live: LiveTable, streams: Sequence[DataFrame], build: Callable[..., DataFrame]) -> LiveTable:
+def rebuild_touched_patients(
+    live: LiveTable, streams: Sequence[DataFrame], build: Callable[..., DataFrame], *, needs: Column
+) -> LiveTable:
     """Keep ``build(*streams)`` current, for a batch function whose result for a patient depends on their rows only.
 
     Each batch is added to a stored history. The patients that it touches are rebuilt from their whole history,
-    and their rows replace the stored ones; other patients are neither shuffled nor written. A batch that is
-    done again repeats rows in the history, which ``build`` must not mind.
+    and their rows replace the stored ones; other patients' rows are not written. ``needs`` describes a record
+    without which a patient has no result, and so spares rebuilding them. A batch that is done again repeats
+    rows in the history, which ``build`` must not mind.
     """
     tagged = (stream.where("id IS NOT NULL").withColumn("source", F.lit(n)) for n, stream in enumerate(streams))
     arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    history = live.stored("history")
 
     def apply(batch: DataFrame) -> None:
-        patients = history.append(batch).select("id").distinct()
-        known = history.read()
-        inputs = [known.where(F.col("source") == n).select(*stream.columns) for n, stream in enumerate(streams)]
-        live.stored().upsert(build(*rows_of_patients(inputs, patients)), ["id"], remove=patients)
-
-    return live.maintain(arrivals, apply, lambda: build(*(no_rows(live.spark, stream.schema) for stream in streams)).schema)
+        touched = live.stored("history").append(batch).select("id").distinct()
+        history = live.stored("history").read()
+        patients = materialize(touched.join(history.where(needs).select("id").distinct(), "id"))
+        known = materialize(rows_of_patients(history, patients))
+        inputs = (known.where(F.col("source") == n).select(*stream.columns) for n, stream in enumerate(streams))
+        live.stored().upsert(build(*inputs), ["id"], remove=patients)
+
+    return live.maintain(arrivals, apply)

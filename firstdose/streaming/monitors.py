@@ -13,7 +13,7 @@ from firstdose.layout import MEASURES, VISIT_KEY
 from firstdose.operators.recode import with_drug_category
 from firstdose.operators.visits import as_last_recorded, is_usable, visit_calendars
 from firstdose.sources.workspace import broadcast_if_small
-from firstdose.streaming.live import LiveTable, no_rows
+from firstdose.streaming.live import LiveTable
 
 
 def keep_visits(live: LiveTable, visits: DataFrame) -> LiveTable:
@@ -26,7 +26,7 @@ def keep_visits(live: LiveTable, visits: DataFrame) -> LiveTable:
         .groupBy(*VISIT_KEY)
         .agg(F.count("*").alias("n_copies"), F.min("row_no").alias("first_row_no"), *as_last_recorded(("site_id", *MEASURES)))
     )
-    live.maintain(current, lambda changed: live.stored().upsert(changed, VISIT_KEY), lambda: current.schema)
+    live.maintain(current, lambda changed: live.stored().upsert(changed, VISIT_KEY))
     unusable = visits.where(~is_usable()).writeStream.format("parquet").option("path", f"{live.folder}/quarantine")
     live.start(unusable, "quarantine")
     return live
@@ -58,7 +58,7 @@ def spells(calendars: DataFrame, max_gap_days: int) -> DataFrame:
 def keep_spells(live: LiveTable, visits: DataFrame, max_gap_days: int = 365) -> LiveTable:
     """Maintain each patient's ``spells`` of follow-up. The state is their calendar, so a late visit can unite two."""
     current = spells(visit_calendars(visits), max_gap_days)
-    return live.maintain(current, lambda changed: live.stored().upsert(changed, ["id"]), lambda: current.schema)
+    return live.maintain(current, lambda changed: live.stored().upsert(changed, ["id"]))
 
 
 def with_lapsed(stored_spells: DataFrame, today: date, max_gap_days: int = 365) -> DataFrame:
@@ -98,4 +98,4 @@ def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFra
         affected = stored_stops.read().join(broadcast_if_small(touched), "month_start", "left_semi")
         live.stored().upsert(_monthly_counts(affected, classes), ["month_start"])
 
-    return live.maintain(stops, apply, lambda: _monthly_counts(no_rows(live.spark, stops.schema), classes).schema)
+    return live.maintain(stops, apply)

@@ -80,7 +80,7 @@ def test_salting_changes_no_result_even_for_keys_that_miss_the_hot_list(cluster,
 
 def test_a_long_patient_list_is_joined_instead_of_broadcast(cluster, skewed_visits, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
-    (rows,) = joins.rows_of_patients([skewed_visits], cluster.range(900))
+    rows = joins.rows_of_patients(skewed_visits, cluster.range(900))
     assert_spread_evenly(rows)
     assert rows.count() == skewed_visits.where("id < 900").count()
 

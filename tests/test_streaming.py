@@ -80,10 +80,10 @@ def test_a_running_stream_picks_up_later_files(spark, tmp_path):
     visits = landing_stream(spark, str(landing), SCHEMAS["visits_a"], 10)
     live = monitors.keep_spells(LiveTable(spark, str(tmp_path / "live"), every="100 milliseconds"), visits)
     try:
-        assert live.read().isEmpty()
+        assert not live.stored().exists()
         pq.write_table(made_up.arrow_table("visits_a", [{"id": 1, "visitdate": study.CUT_DATE}]), tmp_path / "draft")
         (tmp_path / "draft").rename(landing / "1.parquet")
         live.queries[0].processAllAvailable()
-        assert live.read().count() == 1
+        assert live.stored().read().count() == 1
     finally:
         live.stop()
