@@ -21,7 +21,7 @@ from firstdose.plans.registries import REGISTRIES
 from firstdose.protocol import FollowupWindow
 from firstdose.quality.records import validate_exposures
 from firstdose.session import build_session
-from firstdose.sources.tables import Tables
+from firstdose.sources.tables import CURRENT_EDITION, Tables
 
 _SHOWN_ROWS = 200
 
@@ -72,7 +72,7 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one drug's table for a range of past cuts, skipping those that are finished."""
     live, registry = Tables(spark, args.source, args.lookups), REGISTRIES[args.registry]
-    summary = run_backfill(live, args.root, registry, args.drug, args.first_cut, args.last_cut)
+    summary = run_backfill(live, args.root, registry, args.drug, args.first_cut, args.last_cut, edition=CURRENT_EDITION)
     summary.orderBy("cut_date").show(_SHOWN_ROWS)
 
 

@@ -6,7 +6,7 @@ step reads the labels of its source columns and puts them on its output last.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -52,6 +52,24 @@ def with_labels(table: DataFrame, codebook: Codebook) -> DataFrame:
     """Label the columns of ``table`` that the codebook knows."""
 
     def labelled(name: str) -> Column | str:
-        return F.expr(quoted(name)).alias(name, metadata=codebook[name].metadata()) if name in codebook else quoted(name)
+        if name not in codebook:
+            return quoted(name)
+        return F.expr(quoted(name)).alias(name, metadata=codebook[name].metadata())
 
     return table.select(*map(labelled, table.columns))
+
+
+def with_codes_as_text(table: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Replace the codes in some columns by their value labels, for tools that drop metadata.
+
+    A code without a label is kept as its digits, and null stays null.
+    """
+    codebook = {name: Labels.of(table, name) for name in columns}
+
+    def as_text(name: str) -> Column:
+        code, values = F.col(quoted(name)), codebook[name].values
+        texts = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return F.coalesce(texts[code], code.cast("string")) if values else code.cast("string")
+
+    decoded = table.withColumns({name: as_text(name) for name in codebook})
+    return with_labels(decoded, {name: Labels(labels.variable) for name, labels in codebook.items()})

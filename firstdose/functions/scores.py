@@ -31,15 +31,14 @@ def with_responses(visits: DataFrame) -> DataFrame:
     leaving out the blood test, two of the other four (``macr``). A measure that is missing, or was not above 0
     at baseline, does not improve. Whole percentages keep the edges exact.
     """
-    gains = {
-        f"_gain_{name}": F.expr(f"coalesce(if(base_{name} > 0, 100 * (bigint(base_{name}) - {name}) DIV base_{name}, 0), 0)")
-        for name in SCALE_TOPS
-    }
+    gain = "coalesce(if(base_{0} > 0, 100 * (bigint(base_{0}) - {0}) DIV base_{0}, 0), 0)"
+    gains = {f"_gain_{name}": F.expr(gain.format(name)) for name in SCALE_TOPS}
     scorable = " AND ".join(f"{name} IS NOT NULL AND base_{name} IS NOT NULL" for name in _JOINT_COUNTS)
 
     def response(percent: int, others: tuple[str, ...], needed: int) -> Column:
-        joints, rest = (" + ".join(f"int(_gain_{name} >= {percent})" for name in names) for names in (_JOINT_COUNTS, others))
-        return F.expr(f"if({scorable}, int({joints} = 2 AND {rest} >= {needed}), NULL)")
+        joints = " AND ".join(f"_gain_{name} >= {percent}" for name in _JOINT_COUNTS)
+        n_others = " + ".join(f"int(_gain_{name} >= {percent})" for name in others)
+        return F.expr(f"if({scorable}, int({joints} AND {n_others} >= {needed}), NULL)")
 
     full = {f"acr{percent}": response(percent, (*_RATINGS, "esr"), 3) for percent in _RESPONSE_LEVELS}
     modified = {f"macr{percent}": response(percent, _RATINGS, 2) for percent in _RESPONSE_LEVELS}

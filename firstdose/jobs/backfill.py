@@ -24,16 +24,19 @@ def monthly_cuts(root: str, registry: Registry, first: date, last: date) -> list
     return [Cut.for_run(root, registry, date(month // 12, month % 12 + 1, 1)) for month in months]
 
 
-def run_backfill(live: Tables, root: str, registry: Registry, drug: str, first: date, last: date) -> DataFrame:
+def run_backfill(
+    live: Tables, root: str, registry: Registry, drug: str, first: date, last: date, *, edition: str | None = None
+) -> DataFrame:
     """Store the drug's table for each cut from ``first`` to ``last`` that lacks one, and describe all of them.
 
     Each cut sees only the rows entered before it. A cut counts as finished once its table is committed, so
-    a restart skips those and redoes any that was half-written.
+    a restart skips those and redoes any that was half-written. The tables are labelled if an ``edition`` is named.
     """
     spark, cuts = live.spark, monthly_cuts(root, registry, first, last)
 
     def build(cut: Cut) -> None:
-        drug_table(spark, cut, drug).replace(registry.cohort(live.as_of(cut.cut_date), drug).table())
+        cohort = registry.cohort(live.as_of(cut.cut_date), drug, edition=edition)
+        drug_table(spark, cut, drug).replace(cohort.table())
 
     run_together(spark, (partial(build, cut) for cut in cuts if not drug_table(spark, cut, drug).exists()))
     return describe_cuts(spark, cuts, drug)

@@ -56,3 +56,8 @@ class CorrectedExposures:
         )
         withdrawn = F.col("fix_kind") == "withdraw"
         self.exposures.upsert(winners.where(~withdrawn).drop("fix_kind"), ["row_no"], remove=winners.where(withdrawn))
+
+    def touched_patients(self, uncorrected: DataFrame) -> DataFrame:
+        """The patients whom a fixed row belonged to before, or belongs to now; their cohort rows may have changed."""
+        applied = self.applied.read()
+        return uncorrected.join(applied, "row_no", "left_semi").select("id").union(applied.select("id"))

@@ -5,6 +5,8 @@ Every call writes below a new folder in ``spark.checkpoint.dir`` and returns wha
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdose import study
@@ -16,7 +18,7 @@ from firstdose.jobs.fixes import CorrectedExposures
 from firstdose.jobs.intake import take_in_delivery
 from firstdose.jobs.monthly import monthly_table, run_monthly
 from firstdose.jobs.pooling import pool_registries, summarise_pool
-from firstdose.jobs.refresh import refresh_initiators
+from firstdose.jobs.refresh import rebuild_patients, refresh_initiators
 from firstdose.jobs.snapshots import Cut, describe_snapshots, file_delivery, take_snapshots
 from firstdose.plans.registries import REGISTRIES, REGISTRY_A, REGISTRY_B
 from firstdose.sources.store import publish
@@ -91,6 +93,18 @@ def exposure_fix_merge(spark: SparkSession, folder: str) -> DataFrame:
     return corrected.exposures.read().drop("entered_at")
 
 
+def exposure_fix_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the clinics' corrections through to the stored all-drug table, and list the rows that they change."""
+    tables, work = Tables(spark, folder), new_work_folder(spark, "fix-impact")
+    cohort, table = REGISTRY_A.cohort(tables), StackedTable(spark, f"{work}/all_initiators")
+    table.replace(cohort.table())
+    corrected = CorrectedExposures(spark, work)
+    corrected.start_from(cohort.exposures)
+    corrected.merge(tables.read("exposure_fixes"))
+    touched = corrected.touched_patients(cohort.exposures)
+    return rebuild_patients(table, replace(cohort, exposures=corrected.exposures.read()), touched, f"{work}/changes")
+
+
 def cohort_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the baseline cohorts of the study's listed drugs as views, and describe each view."""
     cohort = REGISTRY_A.cohort(Tables(spark, folder))

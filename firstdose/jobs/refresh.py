@@ -19,16 +19,21 @@ from firstdose.sources.workspace import materialize, run_together
 
 
 def refresh_initiators(table: StackedTable, cohort: Cohort, since: date, log_folder: str) -> DataFrame:
-    """Apply the rows that were entered from ``since`` on to the stored table, and return the change log.
+    """Apply the rows that were entered from ``since`` on to the stored table, and return the change log."""
+    visits, exposures = (rows.where(~entered_before(since)).select("id") for rows in (cohort.visits, cohort.exposures))
+    return rebuild_patients(table, cohort, visits.union(exposures), log_folder)
 
-    A late row can move anything about its patient, but nothing about another. So the patients with new rows
+
+def rebuild_patients(table: StackedTable, cohort: Cohort, touched: DataFrame, log_folder: str) -> DataFrame:
+    """Bring the stored rows of the ``touched`` patients in line with the cohort, and return the change log.
+
+    A new or corrected row can move anything about its patient, but nothing about another. So these patients
     are rebuilt from their whole history, and only the rows that then differ are written.
 
     The log goes to ``<log_folder>/to_version_<n>`` before the table changes. A run that stops midway
     leaves the old table readable, and its rerun writes the same log again.
     """
-    arrived = [rows.where(~entered_before(since)).select("id") for rows in (cohort.visits, cohort.exposures)]
-    patients = materialize(DataFrame.union(*arrived).dropna().distinct())
+    patients = materialize(touched.select("id").dropna().distinct())
 
     def history(rows: DataFrame) -> DataFrame:
         needed = [name for name in rows.columns if name in cohort.layout.names()]

@@ -66,10 +66,9 @@ def describe_snapshots(spark: SparkSession, cuts: Sequence[Cut]) -> DataFrame:
         cut.tables(spark).read(name).select(F.lit(number).alias("snapshot"), "id", "row_no")
         for number, (cut, name) in enumerate(listed)
     )
-    counts = (
-        reduce(DataFrame.union, snapshots)
-        .groupBy("snapshot")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_patients"), F.max("row_no").alias("max_row_no"))
+    rows = reduce(DataFrame.union, snapshots)
+    counts = rows.groupBy("snapshot").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_patients"), F.max("row_no").alias("max_row_no")
     )
     inventory = small_table(
         spark,

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from firstdose.layout import REASONS
-from firstdose.plans.sql import ALL_DRUGS_TABLE_A, ALL_DRUGS_TABLE_B, DATED_VISITS_B, TABLE_COLUMNS, each, table_a
+from firstdose.plans.sql import (
+    ALL_DRUGS_TABLE_A,
+    ALL_DRUGS_TABLE_B,
+    DATED_VISITS_B,
+    MONTHLY_WINDOWS,
+    TABLE_COLUMNS,
+    each,
+    initiator_table,
+    table_a,
+)
 from firstdose.sources.schemas import EXPOSURE_CONTENT
 
 
@@ -12,10 +21,12 @@ def table_labels(edition: str) -> str:
     return f"""
 WITH sources (source) AS (VALUES {each("('#')", REASONS)})
 SELECT prefix || source AS column_name, code, label
-FROM (VALUES ('base_prev_'), ('stop_')) prefixes (prefix), sources JOIN value_labels ON value_labels.column_name = source
+FROM (VALUES ('base_prev_'), ('stop_')) prefixes (prefix), sources
+JOIN value_labels ON value_labels.column_name = source
 WHERE edition = '{edition}'
 UNION ALL
-SELECT 'base_prev_' || source, NULL, label FROM sources JOIN column_labels ON column_name = source WHERE edition = '{edition}'
+SELECT 'base_prev_' || source, NULL, label FROM sources JOIN column_labels ON column_name = source
+WHERE edition = '{edition}'
 UNION ALL
 SELECT 'stop_' || source, NULL, 'First stop ' || replace(source, '_', ' ') || ' for initiator, from stop visit forward'
 FROM sources
@@ -49,21 +60,27 @@ FROM ({DATED_VISITS_B})
 _ROW_KEY = ("id", "druggrp", "visitdate", "indexn", "index_total")
 _VALUES = sorted(set(TABLE_COLUMNS) - set(_ROW_KEY))
 
-REFRESH_CHANGE_LOG = f"""
+
+def _change_log(before: str, after: str) -> str:
+    return f"""
 SELECT {each("coalesce(b.#, a.#) AS #", _ROW_KEY)},
     CASE WHEN b.id IS NULL THEN 'insert' WHEN a.id IS NULL THEN 'delete' ELSE 'update' END AS change_kind,
     if(change_kind = 'update', concat_ws(',', {each("if(a.# IS DISTINCT FROM b.#, '#', NULL)", _VALUES)}), NULL)
         AS changed_columns
-FROM ({table_a(before="2024-12-01")}) b
-FULL JOIN ({ALL_DRUGS_TABLE_A}) a ON {" AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in _ROW_KEY)}
+FROM ({before}) b
+FULL JOIN ({after}) a ON {" AND ".join(f"a.{name} IS NOT DISTINCT FROM b.{name}" for name in _ROW_KEY)}
 WHERE changed_columns IS DISTINCT FROM ''
 """
 
+
+REFRESH_CHANGE_LOG = _change_log(table_a(before="2024-12-01"), ALL_DRUGS_TABLE_A)
+
 _CUTS = ("2024-10-01", "2024-11-01", "2024-12-01", "2025-01-01")
+_CUT_TABLES = [f"SELECT DATE '{cut}' AS cut_date, * FROM ({table_a('zelvoratinib', before=cut)})" for cut in _CUTS]
 
 BACKFILL_SUMMARY = f"""
 WITH cuts (cut_date) AS (VALUES {each("(DATE '#')", _CUTS)}),
-cut_rows AS ({" UNION ALL ".join(f"SELECT DATE '{cut}' AS cut_date, * FROM ({table_a('zelvoratinib', before=cut)})" for cut in _CUTS)}),
+cut_rows AS ({" UNION ALL ".join(_CUT_TABLES)}),
 counts AS (
     SELECT cut_date, count(id) AS n_rows, count(fu_grp) AS n_followups, count(DISTINCT id) AS n_patients,
         count(DISTINCT id) FILTER (cumstop = 1) AS n_stopped, count(DISTINCT id) FILTER (cumswitch = 1) AS n_switched,
@@ -86,6 +103,12 @@ UNION ALL
 SELECT row_no, {each("#", EXPOSURE_CONTENT)}, NULL FROM exposures_a ANTI JOIN winners USING (row_no)
 """
 
+_CORRECTED_DRUGS = f"SELECT *, generic_start_date AS switch_date FROM ({CORRECTED_EXPOSURES})"
+
+CORRECTION_CHANGE_LOG = _change_log(
+    ALL_DRUGS_TABLE_A, initiator_table("FROM visits_a", _CORRECTED_DRUGS, "true", "250, 390", MONTHLY_WINDOWS)
+)
+
 PUBLISHED_COHORTS = f"""
 SELECT druggrp, published_name, count(id) AS n_rows, count(DISTINCT id) AS n_patients,
     min(init_date) AS first_init, max(init_date) AS last_init

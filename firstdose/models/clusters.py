@@ -29,8 +29,8 @@ def _nearest(centres: dict[int, Sequence[float]]) -> Column:
     def distance(centre: Sequence[float]) -> str:
         return " + ".join(f"pow({name} - {value:.17e}, 2)" for name, value in zip(SCORES, centre, strict=True))
 
-    options = ", ".join(f"struct({distance(centre)} AS distance, {number} AS number)" for number, centre in centres.items())
-    return F.expr(f"array_min(array({options})).number")
+    options = (f"struct({distance(centre)} AS distance, {number} AS number)" for number, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(options)})).number")
 
 
 def _describe(triples: DataFrame, grouping: Column, previous: Column) -> list[Row]:

@@ -72,7 +72,8 @@ def train_and_score(initiators: DataFrame, folder: str, horizon_days: int = 365)
     training = rows.where("fold = 'train'")
     n_training, saving = training.count(), []
     if n_training:
-        learner = LogisticRegression(labelCol="stopped_early", regParam=_RIDGE / n_training, standardization=False, tol=1e-5)
+        ridge = _RIDGE / n_training
+        learner = LogisticRegression(labelCol="stopped_early", regParam=ridge, standardization=False, tol=1e-5)
         model = learner.fit(_with_features(training))
         scored = with_risk(rows, model)
         saving.append(lambda: model.save(f"{folder}/model"))

@@ -41,7 +41,8 @@ def common_values(rows: DataFrame, name: str, min_rows: int) -> list:
 
 def product_terms(inputs: Sequence[str]) -> list[str]:
     """SQL for the products of each two of ``1`` and the inputs: the upper triangle of their matrix, row by row."""
-    return [f"{one} * {other}" for one, other in combinations_with_replacement(["1D", *map("double({})".format, inputs)], 2)]
+    factors = [f"double({name})" for name in ("1", *inputs)]
+    return [f"{one} * {other}" for one, other in combinations_with_replacement(factors, 2)]
 
 
 def cross_products(inputs: Sequence[str], weight: str = "1") -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -15,24 +16,30 @@ from firstdose.sources.workspace import materialize, small_table
 TERMS = ("age", "female", "pt_global", "n_prior_drugs")
 
 
-def _partial_likelihood(rows: DataFrame, coefficients: np.ndarray, stop_totals: np.ndarray) -> Derivatives:
-    """Breslow's log partial likelihood. A risk set is a running sum over a drug's days, not over its patients."""
-    products = product_terms(TERMS)
+def _risk_sets(rows: DataFrame, coefficients: np.ndarray) -> DataFrame:
+    """Per drug and day with ``stops``: the risk-weighted ``product_terms`` of those still at risk, as ``s0``, ``s1``...
+
+    A risk set is a running sum over the drug's days, not over its patients.
+    """
+    sums = {f"s{place}": f"sum(risk * {term})" for place, term in enumerate(product_terms(TERMS))}
     days = (
         rows.withColumn("risk", F.exp(linear_predictor(TERMS, coefficients)))
         .groupBy("druggrp", "days")
-        .agg(F.count_if("stopped").alias("stops"), *(F.expr(f"sum(risk * {term}) AS s{n}") for n, term in enumerate(products)))
-    )
-    at_risk = days.selectExpr(
-        "stops", *(f"sum(s{n}) OVER (PARTITION BY druggrp ORDER BY days DESC) AS s{n}" for n in range(len(products)))
-    )
-    means = [f"try_divide(s{n}, s0)" for n in range(1, len(products))]
-    first, second = means[: len(TERMS)], means[len(TERMS) :]
-    covariances = (f"{both} - {a} * {b}" for both, (a, b) in zip(second, combinations_with_replacement(first, 2), strict=True))
-    sums = at_risk.where("stops > 0").selectExpr(
-        *(f"sum(stops * ({term}))" for term in ("coalesce(ln(s0), double('nan'))", *first, *covariances))
+        .agg(F.count_if("stopped").alias("stops"), *(F.expr(f"{total} AS {name}") for name, total in sums.items()))
     )
-    log_risk, expected, information = np.split(np.array(sums.first(), dtype=float), [1, 1 + len(TERMS)])
+    running = (f"sum({name}) OVER (PARTITION BY druggrp ORDER BY days DESC) AS {name}" for name in sums)
+    return days.selectExpr("stops", *running).where("stops > 0")
+
+
+def _partial_likelihood(rows: DataFrame, stop_totals: np.ndarray, coefficients: np.ndarray) -> Derivatives:
+    """Breslow's log partial likelihood, from the mean and covariance of the terms in each stop's risk set."""
+    moments = [f"try_divide(s{place}, s0)" for place in range(1, len(product_terms(TERMS)))]
+    means, mean_products = moments[: len(TERMS)], moments[len(TERMS) :]
+    pairs = zip(mean_products, combinations_with_replacement(means, 2), strict=True)
+    covariances = (f"{product} - {one} * {other}" for product, (one, other) in pairs)
+    per_stop = ("coalesce(ln(s0), double('nan'))", *means, *covariances)
+    totals = _risk_sets(rows, coefficients).selectExpr(*(f"sum(stops * ({term}))" for term in per_stop)).first()
+    log_risk, expected, information = np.split(np.array(totals, dtype=float), [1, 1 + len(TERMS)])
     return coefficients @ stop_totals - log_risk[0], stop_totals - expected, as_matrix(information)
 
 
@@ -44,7 +51,7 @@ def hazard_ratios(initiators: DataFrame) -> DataFrame:
     ).first()
     coefficients = np.zeros(len(TERMS))
     if n_stops:
-        coefficients = maximise(lambda trial: _partial_likelihood(rows, trial, np.array(stop_totals)), np.ones(len(TERMS)))
+        coefficients = maximise(partial(_partial_likelihood, rows, np.array(stop_totals)), ridge=np.ones(len(TERMS)))
     return small_table(
         rows.sparkSession,
         ((term, ratio, n_initiators, n_stops) for term, ratio in zip(TERMS, np.exp(coefficients), strict=True)),

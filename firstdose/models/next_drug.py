@@ -49,7 +49,7 @@ def train_and_guess(lines: DataFrame, folder: str) -> DataFrame:
     lines = materialize(lines.select("id", "line_no", fold().alias("fold"), "previous_drug", "drug"))
     model = publish(count_transitions(lines.where("fold = 'train'")), f"{folder}/model")
     guessed = materialize(with_guesses(lines, model))
-    hits = F.count_if(F.col("drug").isin(*map(F.col, GUESSES)))
-    rate = guessed.where("fold = 'test'").agg(F.count("*").alias("n_rows"), F.try_divide(hits, F.count("*")).alias("hit_rate"))
-    publish(rate, f"{folder}/test_hit_rate")
+    hit_rate = F.try_divide(F.count_if(F.col("drug").isin(*map(F.col, GUESSES))), F.count("*"))
+    held_out = guessed.where("fold = 'test'").agg(F.count("*").alias("n_rows"), hit_rate.alias("hit_rate"))
+    publish(held_out, f"{folder}/test_hit_rate")
     return guessed

@@ -29,7 +29,7 @@ def unpack_pattern(pattern: int, size: int) -> np.ndarray:
 
 
 def _regression(covariance: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The slopes of the missing values on the present ones, and the covariance that remains; for one model or a stack."""
+    """Slopes of the missing values on the present ones, and the covariance that remains; for one model or a stack."""
     of_present, of_missing = covariance[..., ~missing, :], covariance[..., missing, :]
     slopes = np.linalg.solve(of_present[..., ~missing], of_present[..., missing])
     return slopes, of_missing[..., missing] - of_missing[..., ~missing] @ slopes

@@ -24,9 +24,11 @@ _CENTRE_YEAR = 2020
 def two_arms(covariates: DataFrame, drug: str, comparator: str) -> DataFrame:
     """One row per patient, for whichever of the two drugs they initiated first, with ``treated`` and the ``INPUTS``."""
     is_comparator = F.col("druggrp") == comparator
-    first = F.min_by(F.struct("druggrp", "init_date", "age", "sex", "pt_global", "n_prior_drugs"), F.struct("init_date", is_comparator))
+    traits = F.struct("druggrp", "init_date", "age", "sex", "pt_global", "n_prior_drugs")
+    first = F.min_by(traits, F.struct("init_date", is_comparator))
     patients = covariates.where(F.col("druggrp").isin(drug, comparator)).groupBy("id").agg(first.alias("first"))
-    described = with_adjusters(patients.select("id", "first.*")).withColumn("init_year", F.year("init_date") - _CENTRE_YEAR)
+    described = with_adjusters(patients.select("id", "first.*"))
+    described = described.withColumn("init_year", F.year("init_date") - _CENTRE_YEAR)
     return described.select("id", (~is_comparator).cast("int").alias("treated"), *INPUTS)
 
 
@@ -133,8 +135,11 @@ def _pair_up(patients: DataFrame, meeting: Column, seat: Column, caliper: float)
     """Pair the two unmatched patients of a stratum who have the same ``meeting`` and ``seat``, if they may pair."""
     free, treated = F.isnull("partner_id"), F.col("treated") == 1
     table = Window.partitionBy(*_STRATUM, meeting, seat, F.when(~free, F.col("id")))
-    candidate = F.struct("id", "propensity")
-    other = F.when(treated, F.max(F.when(~treated, candidate)).over(table)).otherwise(F.max(F.when(treated, candidate)).over(table))
+
+    def seated_from(arm: Column) -> Column:
+        return F.max(F.when(arm, F.struct("id", "propensity"))).over(table)
+
+    other = F.when(treated, seated_from(~treated)).otherwise(seated_from(treated))
     near = F.abs(F.col("other.propensity") - F.col("propensity")) <= caliper
     seated = patients.withColumn("other", other)
     return seated.withColumn("partner_id", F.coalesce("partner_id", F.when(near, F.col("other.id")))).drop("other")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdose import study
-from firstdose.models import clusters, early_stop, hazards, imputation, mixed, next_drug, propensity, raking
+from firstdose.models import activity, clusters, early_stop, hazards, imputation, next_drug, propensity, raking
 from firstdose.operators.courses import therapy_lines
 from firstdose.plans.measures import covariates, followup_measures, with_covariates
 from firstdose.plans.queries import all_drugs_cohort
@@ -71,4 +71,4 @@ def followup_imputation(spark: SparkSession, folder: str) -> DataFrame:
 
 def followup_mixed_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each drug's adjusted change in disease activity, allowing for repeated visits within patients and clinics."""
-    return mixed.compare_drugs(mixed.activity_changes(all_drugs_cohort(spark, folder)), study.COMPARATOR)
+    return activity.compare_drugs(activity.activity_changes(all_drugs_cohort(spark, folder)), study.COMPARATOR)

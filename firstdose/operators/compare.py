@@ -72,7 +72,8 @@ class Comparison:
             differing = F.lit(None).cast("bigint")
             if status == "compared":
                 differing = F.count_if((kind == "matched") & _differs("new", "production", name))
-            return F.struct(F.lit(name), F.lit(status), differing, F.lit(new_labels.get(name) != production_labels.get(name)))
+            label_conflict = new_labels.get(name) != production_labels.get(name)
+            return F.struct(F.lit(name), F.lit(status), differing, F.lit(label_conflict))
 
         lines = F.array(*(line(name, status) for name, status in self.column_status().items())).cast(
             "array<struct<column_name: string, status: string, n_different: bigint, label_conflict: boolean>>"

@@ -31,7 +31,8 @@ def drug_courses(
 
 def first_starts(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
     """One row per patient and eligible drug with its ``first_start``."""
-    return named_starts(exposures, categories).groupBy("id", "drug").agg(F.min("generic_start_date").alias("first_start"))
+    starts = named_starts(exposures, categories)
+    return starts.groupBy("id", "drug").agg(F.min("generic_start_date").alias("first_start"))
 
 
 def therapy_lines(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:

@@ -91,10 +91,11 @@ def add_followup_visits(
         F.datediff(F.min("stop"), F.min_by("init", "rows.first")).alias("stop_day"),
     )
     day_rows, choices = F.col("day_rows"), F.col("choices")
-    chosen_days = reduced.withColumn("choices", choose_followups(F.map_keys(day_rows), F.col("stop_day"), windows)).select(
+    decided = reduced.withColumn("choices", choose_followups(F.map_keys(day_rows), F.col("stop_day"), windows))
+    chosen_days = decided.select(
         *series.key,
         F.transform(choices, lambda choice: chosen_row(choice, day_rows[choice["fu_days"]])).alias("_chosen"),
         F.explode(F.array_distinct(choices["fu_days"])).alias("_day"),
     )
-    fu_grp = followup_group(F.col("_chosen"), row_no, windows)
-    return series.joined(chosen_days).select(*series.own_columns, F.col("_day").alias("fu_days"), fu_grp.alias("fu_grp"))
+    fu_days, fu_grp = F.col("_day"), followup_group(F.col("_chosen"), row_no, windows)
+    return series.joined(chosen_days).select(*series.own_columns, fu_days.alias("fu_days"), fu_grp.alias("fu_grp"))

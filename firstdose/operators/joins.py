@@ -30,13 +30,14 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spr
     """Inner join on ``key`` in which the rows of each of the ``hot_keys`` are dealt over several tasks.
 
     Only the facts of hot keys are copied. The slice is a hash of ``spread_by``, not a random number, so a
-    task that is run again after a lost executor sends every row the same way.
+    task that is run again after a lost executor sends every row the same way. Both sides grow with the data,
+    so a sort-merge join is asked for: it can spill, and a low size estimate cannot get either side broadcast.
     """
     hot = F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copied = facts.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied, [key, "_slice"]).drop("_slice", "_slices")
+    return dealt.join(copied.hint("merge"), [key, "_slice"]).drop("_slice", "_slices")
 
 
 def rows_of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:

@@ -48,7 +48,8 @@ def with_prior_therapy(
     starts = courses.groupBy("id", "generic_start_date").agg(F.min(by_name).alias("course"))
     line = Timeline.of(initiations, "init_date", starts, "generic_start_date")
     found = line.with_columns(_prior=line.nearest(line.earlier)).probes()
-    return found.selectExpr("*", *(f"_prior.course.{source} AS {name}" for name, source in _SHOWN.items())).drop("_prior")
+    shown = (f"_prior.course.{source} AS {name}" for name, source in _SHOWN.items())
+    return found.selectExpr("*", *shown).drop("_prior")
 
 
 def prior_labels(exposures: DataFrame, layout: Layout) -> Codebook:

@@ -93,6 +93,7 @@ def add_first_switch(
     series = Series.of(table, layout, per, day)
     shows_stop = day.isNotNull() & stop_date.isNotNull() & drug.isNotNull()
     in_order = F.struct(day.alias("day"), row_no.alias("row_no"), stop_date.alias("stop_date"), drug.alias("drug"))
-    stopped = series.reduced(F.min(F.when(shows_stop, in_order)).alias("stop")).withColumn("druggrp", F.col("stop.drug"))
+    stopped = series.reduced(F.min(F.when(shows_stop, in_order)).alias("stop"))
+    stopped = stopped.withColumn("druggrp", F.col("stop.drug"))
     decided = with_switch_visit(with_switch(stopped, "stop.stop_date", exposures, categories, layout))
     return series.extended(decided, switch_columns("_day"))

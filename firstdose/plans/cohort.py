@@ -140,8 +140,8 @@ class Cohort:
     def _visits_of(self, initiators: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Repeat each initiator for its patient's distinct visits from ``base_visit`` on."""
         records = self.visit_records(carry)
-        paired = salted_join(distinct_visits(records, carry), initiators, "id", hot_keys(records, "id"), F.col("row_no"))
-        return paired.where("visitdate >= base_visit")
+        visits, hot = distinct_visits(records, carry), hot_keys(records, "id")
+        return salted_join(visits, initiators, "id", hot, F.col("row_no")).where("visitdate >= base_visit")
 
     def _anchored(self, initiations: DataFrame) -> DataFrame:
         anchored = with_base_visit(initiations, self.protocol.cutoff_days).where("base_visit IS NOT NULL")
@@ -162,7 +162,8 @@ def with_followups(initiators: DataFrame, windows: Sequence[FollowupWindow], nam
         dated = window.withField("visitdate", F.date_add(init_date, choice["fu_days"]))
         return dated.withField("after_stop", choice["after_stop"])
 
-    followups = F.zip_with(window_array(windows), choose_followups(F.col("_fu_days"), F.col("_stop_day"), windows), describe)
+    choices = choose_followups(F.col("_fu_days"), F.col("_stop_day"), windows)
+    followups = F.zip_with(window_array(windows), choices, describe)
     return counted.withColumn(name, evaluated_once(followups)).drop("_fu_days", "_stop_day")
 
 

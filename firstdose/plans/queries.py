@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdose import study
-from firstdose.layout import MEASURES, VISIT_KEY, Layout
+from firstdose.functions.labels import with_codes_as_text
+from firstdose.layout import MEASURES, REASONS, VISIT_KEY, Layout
 from firstdose.operators.baseline import BASELINE_COLUMNS
 from firstdose.operators.followup import FOLLOWUP_COLUMNS, add_followup_visits
 from firstdose.operators.prior import add_prior_therapy, collapse_exposures
@@ -26,7 +27,9 @@ def all_drugs_cohort(spark: SparkSession, folder: str) -> Cohort:
     return REGISTRY_A.cohort(Tables(spark, folder))
 
 
-def _study_cohort(spark: SparkSession, folder: str, protocol: Protocol = Protocol(), edition: str | None = None) -> Cohort:
+def _study_cohort(
+    spark: SparkSession, folder: str, protocol: Protocol = Protocol(), edition: str | None = None
+) -> Cohort:
     return REGISTRY_A.cohort(Tables(spark, folder), study.STUDY_DRUG, protocol=protocol, edition=edition)
 
 
@@ -76,6 +79,22 @@ def stepwise_initiators(spark: SparkSession, folder: str) -> DataFrame:
     return add_followup_visits(table, MONTHLY_WINDOWS).drop("row_no")
 
 
+def decoded_initiators(spark: SparkSession, folder: str) -> DataFrame:
+    """The study drug's initiator table with its reasons in words, for spreadsheets and other tools without labels."""
+    table = _study_cohort(spark, folder, REGISTRY_A.protocol, CURRENT_EDITION).table()
+    return with_codes_as_text(table, (prefix + reason for prefix in ("base_prev_", "stop_") for reason in REASONS))
+
+
+def initiation_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each first initiation with its first stop and switch as the drug records tell them, whatever the visits show."""
+    initiations = all_drugs_cohort(spark, folder).initiations(Step.SWITCH)
+    return initiations.selectExpr(
+        *("id", "druggrp", "init_date"),
+        *("stop.generic_stop_date AS first_stop_date", "stop.reason_1 AS stop_reason_1"),
+        *("switch.generic_key AS switchname", "switch.switch_date AS switch_start_date"),
+    )
+
+
 def first_stop_any_drug(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw visit record, usable or not, marked with the patient's first stop of any drug."""
     tables = Tables(spark, folder)

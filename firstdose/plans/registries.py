@@ -15,7 +15,7 @@ from firstdose.operators.recode import events_as_exposures
 from firstdose.plans.cohort import Cohort
 from firstdose.protocol import BIOLOGIC, JAK_INHIBITOR, MONTHLY_WINDOWS, PDE4_INHIBITOR, TYK2_INHIBITOR, Protocol
 from firstdose.sources.tables import Tables
-from firstdose.sources.workspace import bounded_rows, broadcast_if_small
+from firstdose.sources.workspace import bounded_rows, broadcast_if_small, run_together
 
 
 @dataclass(frozen=True)
@@ -49,14 +49,16 @@ class Registry:
         self, tables: Tables, drugs: Drugs = None, *, protocol: Protocol | None = None, edition: str | None = None
     ) -> Cohort:
         """The initiators of some or all drugs, with the labels of an ``edition`` of the codebook if one is named."""
-        exposures = self.exposures(tables)
-        return Cohort(
-            tables.read(self.visits_table),
-            with_labels(exposures, tables.codebook(edition)) if edition else exposures,
-            self.all_drugs(tables) if drugs is None else drugs,
-            protocol or self.protocol,
-            self.layout,
+        visits, exposures, codebook = run_together(
+            tables.spark,
+            [
+                lambda: tables.read(self.visits_table),
+                lambda: self.exposures(tables),
+                lambda: tables.codebook(edition) if edition else {},
+            ],
         )
+        targets = self.all_drugs(tables) if drugs is None else drugs
+        return Cohort(visits, with_labels(exposures, codebook), targets, protocol or self.protocol, self.layout)
 
 
 class EventRegistry(Registry):

@@ -66,7 +66,8 @@ def initiator_table(visits: str, drugs: str, targets: str, categories: str, wind
     return f"""
 WITH {anchoring(visits, drugs, targets)},
 cohort AS (
-    SELECT *, (visitdate - init_date)::INT AS fu_days FROM initiators JOIN visits USING (id) WHERE visitdate >= base_visit
+    SELECT *, (visitdate - init_date)::INT AS fu_days FROM initiators JOIN visits USING (id)
+    WHERE visitdate >= base_visit
 ),
 courses AS (
     SELECT id, generic_key, generic_start_date, {_LAST_REASONS}
@@ -88,7 +89,8 @@ stops AS (
 ),
 first_switches AS (
     SELECT id, druggrp, generic_key AS new_drug, switch_date FROM stops JOIN drugs USING (id)
-    WHERE drug_category IN ({categories}) AND switch_date >= stop_date AND {cleaned("generic_key")} <> {cleaned("druggrp")}
+    WHERE drug_category IN ({categories}) AND switch_date >= stop_date
+        AND {cleaned("generic_key")} <> {cleaned("druggrp")}
     QUALIFY row_number() OVER (PARTITION BY id, druggrp ORDER BY switch_date, {cleaned("generic_key")}, row_no) = 1
 ),
 switches AS (
@@ -97,7 +99,8 @@ switches AS (
 ),
 candidates AS (
     SELECT id, druggrp, fu_grp, row_no, fu_days, first_day, last_day, target_day, stop_date - init_date AS stop_day
-    FROM cohort JOIN {window_rows(windows)} ON fu_days BETWEEN first_day AND last_day LEFT JOIN stops USING (id, druggrp)
+    FROM cohort JOIN {window_rows(windows)} ON fu_days BETWEEN first_day AND last_day
+    LEFT JOIN stops USING (id, druggrp)
 ),
 chosen AS (
     SELECT id, druggrp, fu_grp, CASE
@@ -126,7 +129,9 @@ def table_a(drug: str | None = None, windows: str = MONTHLY_WINDOWS, before: str
     """Registry A's table for one drug or all, from all rows or those entered before a day."""
     entered = f"WHERE entered_at < TIMESTAMP '{before}'" if before else ""
     drugs = f"SELECT *, generic_start_date AS switch_date FROM exposures_a {entered}"
-    return initiator_table(f"FROM visits_a {entered}", drugs, f"generic_key = '{drug}'" if drug else "true", "250, 390", windows)
+    return initiator_table(
+        f"FROM visits_a {entered}", drugs, f"generic_key = '{drug}'" if drug else "true", "250, 390", windows
+    )
 
 
 def reason_kind(code: str) -> str:
@@ -150,18 +155,20 @@ JOIN (FROM visits_a QUALIFY row_no = max(row_no) OVER (PARTITION BY id, visitdat
 
 
 _FIELDS_B = ("reason1", "reason2", "reason3")
+_KIND_NAME = "CASE #_3cat WHEN 1 THEN 'effectiveness' WHEN 2 THEN 'safety' WHEN 9 THEN 'other' END AS #_3cat_f"
 
 EXPOSURES_B = f"""
 SELECT row_no, id, drugkey, init, drugdate, reason1, reason2, reason3, coalesce(drug_category, 999) AS drug_category,
     {each(reason_kind("#") + " AS #_3cat", _FIELDS_B)},
-    {each("CASE #_3cat WHEN 1 THEN 'effectiveness' WHEN 2 THEN 'safety' WHEN 9 THEN 'other' END AS #_3cat_f", _FIELDS_B)},
+    {each(_KIND_NAME, _FIELDS_B)},
     if(st IS NULL, NULL, drugdate) AS drug_start_date, if(stp IS NULL, NULL, drugdate) AS drug_stop_date
 FROM drug_events_b LEFT JOIN drug_classes ON drug_name = {cleaned("drugkey")}
 """
 
 DATED_VISITS_B = r"""
 SELECT row_no, id, visitdate AS typed, indexn, index_total,
-    CASE WHEN p.a = p.b AND p.y NOT IN ('', '0000') THEN try_cast(concat_ws('-', p.y, p.m, p.d) AS DATE) END AS visitdate
+    CASE WHEN p.a = p.b AND p.y NOT IN ('', '0000')
+        THEN try_cast(concat_ws('-', p.y, p.m, p.d) AS DATE) END AS visitdate
 FROM (
     SELECT *, regexp_extract(visitdate, '^ *(\d{4})([-/])(\d\d?)([-/])(\d\d?)(?:\D|$)', ['y', 'a', 'm', 'b', 'd']) AS p
     FROM visits_b
@@ -180,7 +187,9 @@ def _table_b(targets: str) -> str:
 
 ALL_DRUGS_TABLE_A = table_a()
 STUDY_DRUG_TABLE = table_a("zelvoratinib")
-ALL_DRUGS_TABLE_B = _table_b("generic_key IN (SELECT drug_name FROM drug_classes WHERE drug_category IN (250, 380, 390, 395))")
+ALL_DRUGS_TABLE_B = _table_b(
+    "generic_key IN (SELECT drug_name FROM drug_classes WHERE drug_category IN (250, 380, 390, 395))"
+)
 STUDY_DRUG_TABLE_B = _table_b("generic_key = 'ondrevel'")
 
 CLASS_TABLE = initiator_table(
@@ -200,6 +209,28 @@ _FOLLOWUP = f"SELECT {each('#', _BASELINE)}, first_stop_date, fu_days, fu_grp"
 FOLLOWUP_WINDOWS = f"{_FOLLOWUP} FROM ({table_a('zelvoratinib', DEFAULT_WINDOWS)})"
 FOLLOWUP_OVERLAPPING_WINDOWS = f"{_FOLLOWUP} FROM ({table_a('zelvoratinib', WIDE_WINDOWS)})"
 
+_AS_TEXT = """coalesce(
+    (SELECT label FROM value_labels WHERE column_name = '#' AND edition = 'current' AND code = {0}#), {0}#::VARCHAR
+) AS {0}#"""
+
+DECODED_TABLE = f"""
+SELECT * REPLACE ({each(_AS_TEXT.format("base_prev_"), REASONS)}, {each(_AS_TEXT.format("stop_"), REASONS)})
+FROM ({STUDY_DRUG_TABLE})
+"""
+
+INITIATION_EVENTS = f"""
+WITH {anchoring()},
+stopped AS (
+    SELECT i.*, generic_stop_date AS first_stop_date, reason_1 AS stop_reason_1
+    FROM initiations i LEFT JOIN drugs d ON d.id = i.id AND generic_key = druggrp AND generic_stop_date IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY i.id, druggrp ORDER BY generic_stop_date, row_no) = 1
+)
+SELECT s.*, generic_key AS switchname, generic_start_date AS switch_start_date
+FROM stopped s LEFT JOIN drugs d ON d.id = s.id AND drug_category IN (250, 390)
+    AND generic_start_date >= first_stop_date AND {cleaned("generic_key")} <> {cleaned("druggrp")}
+QUALIFY row_number() OVER (PARTITION BY s.id, druggrp ORDER BY generic_start_date, {cleaned("generic_key")}, row_no) = 1
+"""
+
 
 def _with_patients_first_stop(rows: str, stopped_drugs: str) -> str:
     return f"""
@@ -238,7 +269,9 @@ FROM visits_a v LEFT JOIN ({COLLAPSED_EXPOSURES}) c ON c.id = v.id AND generic_s
 QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY generic_start_date DESC, generic_key NULLS LAST) = 1
 """
 
-BASELINE_MEASURES = with_measures(f"SELECT id, visitdate, indexn, index_total, base_visit, fu_grp FROM ({STUDY_DRUG_TABLE})")
+BASELINE_MEASURES = with_measures(
+    f"SELECT id, visitdate, indexn, index_total, base_visit, fu_grp FROM ({STUDY_DRUG_TABLE})"
+)
 
 BASELINE_COVARIATES = f"""
 WITH {anchoring()}

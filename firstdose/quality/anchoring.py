@@ -17,26 +17,55 @@ from firstdose.operators.visits import distinct_visits
 from firstdose.plans.cohort import Cohort, Step
 
 
+def _tier(visitdate: Column) -> Column:
+    init_date = F.col("init_date")
+    in_month = same_month(visitdate, init_date)
+    return F.when(visitdate == init_date, "exact").when(in_month, "same_month").otherwise("earlier")
+
+
 def _with_tier(cohort: Cohort, cutoff_days: int) -> DataFrame:
-    init_date, base_visit = F.col("init_date"), F.col("base_visit")
-    tier = (
-        F.when(F.isnull("calendar"), "no_visits")
-        .when(base_visit.isNull(), "out_of_range")
-        .when(base_visit == init_date, "exact")
-        .when(same_month(base_visit, init_date), "same_month")
-        .otherwise("earlier")
-    )
+    base_visit = F.col("base_visit")
+    why_none = F.when(F.isnull("calendar"), "no_visits").when(base_visit.isNull(), "out_of_range")
     anchored = with_base_visit(cohort.initiations().join(cohort.calendars(), "id", "left"), cutoff_days)
-    return anchored.withColumns({"tier": tier, "offset_days": F.datediff(base_visit, init_date)})
+    return anchored.withColumns(
+        {"tier": why_none.otherwise(_tier(base_visit)), "offset_days": F.datediff(base_visit, "init_date")}
+    )
+
+
+def _candidate_days(cutoff_days: int) -> Column:
+    first, last = baseline_range(F.col("init_date"), cutoff_days)
+    return F.filter("calendar", lambda day: day.between(first, last))
+
+
+def ranked_candidates(cohort: Cohort) -> DataFrame:
+    """Each visit day that could be an initiation's baseline, in order of ``preference``; the first one is.
+
+    The next ones tell which visit would take over if that one were withdrawn or lacks the measures.
+    """
+    init_date = F.col("init_date")
+
+    def sort_key(day: Column) -> Column:
+        offset = F.datediff(day, init_date)
+        return F.struct(~same_month(day, init_date), F.abs(offset), -offset, day.alias("visitdate"))
+
+    in_order = F.sort_array(F.transform(_candidate_days(cohort.protocol.cutoff_days), sort_key))
+    initiations = cohort.initiations().join(cohort.calendars(), "id")
+    days = initiations.select("id", "druggrp", "init_date", F.posexplode(in_order).alias("place", "day"))
+    visitdate = F.col("day.visitdate")
+    return days.select(
+        *("id", "druggrp", "init_date"),
+        (F.col("place") + 1).alias("preference"),
+        visitdate,
+        _tier(visitdate).alias("tier"),
+        F.datediff(visitdate, init_date).alias("offset_days"),
+    )
 
 
 def anchor_audit(cohort: Cohort) -> DataFrame:
     """One row per first initiation: the rule that gave it a baseline or why it has none, and the days that competed."""
     cutoff_days = cohort.protocol.cutoff_days
-    first, last = baseline_range(F.col("init_date"), cutoff_days)
-    candidates = F.array_size(F.filter("calendar", lambda day: day.between(first, last)))
-    counted = _with_tier(cohort, cutoff_days).withColumn("n_candidates", F.coalesce(candidates, F.lit(0)).cast("bigint"))
-    return counted.drop("calendar")
+    n_candidates = F.coalesce(F.array_size(_candidate_days(cutoff_days)), F.lit(0)).cast("bigint")
+    return _with_tier(cohort, cutoff_days).withColumn("n_candidates", n_candidates).drop("calendar")
 
 
 def cutoff_sensitivity(cohort: Cohort, cutoffs: Sequence[int] = (0, 30, 90, 183, 365)) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.calendars import any_between, calendar_of, first_from
@@ -16,7 +16,7 @@ from firstdose.protocol import FollowupWindow
 
 
 def rule_audit(cohort: Cohort) -> DataFrame:
-    """One row per chosen follow-up visit: how many visits competed, the distance to the target, and the deciding rule."""
+    """One row per chosen follow-up visit: how many competed, its distance to the target, and the deciding rule."""
     chosen = cohort.initiators(Step.FOLLOWUP, same_day_rows=True).select("*", F.inline("followups"))
     opens, closes = F.date_add("init_date", "first_day"), F.date_add("init_date", "last_day")
     in_window = F.map_values(F.map_filter("day_rows", lambda day, _: day.between(opens, closes)))
@@ -46,13 +46,14 @@ def bounds_impact(cohort: Cohort, definitions: Mapping[str, Sequence[FollowupWin
     for name, windows in definitions.items():
         initiators = with_followups(initiators, windows, f"{name}_visit")
     visits = [f"{name}_visit" for name in definitions]
-    days: list[Column] = [F.col(name)["visitdate"].alias(name) for name in visits]
+    days = [F.col(name)["visitdate"].alias(name) for name in visits]
     side_by_side = F.arrays_zip(F.lit(list(labels.pop())).alias("fu_grp"), *days)
-    return initiators.select("id", "druggrp", F.inline(side_by_side)).where(F.size(F.array_distinct(F.array(*visits))) > 1)
+    disagree = F.size(F.array_distinct(F.array(*visits))) > 1
+    return initiators.select("id", "druggrp", F.inline(side_by_side)).where(disagree)
 
 
 def stop_timing(cohort: Cohort) -> DataFrame:
-    """One row per initiator with a stop: whether a visit reveals it, how late, and whether it precedes the initiation."""
+    """One row per initiator with a stop: how late a visit reveals it, if any, and whether it precedes the start."""
     closing = cohort.drug_records("generic_stop_date").where("generic_stop_date IS NOT NULL")
     stops = closing.groupBy("id", "druggrp").agg(calendar_of("generic_stop_date").alias("stop_days"))
     first_stop, init_date = F.array_min("stop_days"), F.col("init_date")

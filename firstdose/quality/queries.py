@@ -67,6 +67,11 @@ def baseline_anchor_audit(spark: SparkSession, folder: str) -> DataFrame:
     return anchoring.anchor_audit(all_drugs_cohort(spark, folder))
 
 
+def baseline_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """The visit days that competed to be each initiation's baseline, best first."""
+    return anchoring.ranked_candidates(all_drugs_cohort(spark, folder))
+
+
 def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each drug's patients remain after each cohort rule."""
     return anchoring.attrition(all_drugs_cohort(spark, folder))

@@ -22,9 +22,8 @@ KnownCodes = Mapping[str, Collection[int]]
 
 def _exposure_rules(known_codes: KnownCodes) -> dict[str, Column]:
     name, cleaned, flag = F.col("generic_key"), clean_name("generic_key"), F.col("init_generic")
-    unknown = (
-        F.isnotnull(coded) & ~F.col(coded).isin(list(known_codes.get(coded, ()))) for coded in ("drug_category", *REASONS)
-    )
+    known = {coded: list(known_codes.get(coded, ())) for coded in ("drug_category", *REASONS)}
+    unknown = (F.isnotnull(coded) & ~F.col(coded).isin(codes) for coded, codes in known.items())
     return {
         "no_id": F.isnull("id"),
         "no_drug": name.isNull() | (cleaned == ""),
@@ -62,7 +61,9 @@ def site_scores(visits: DataFrame, late_after_days: int = 60) -> DataFrame:
     group = ["site_id", "entry_year"]
     records = visits.withColumns({"entered_on": F.to_date("entered_at"), "entry_year": F.year("entered_at")})
     totals = records.groupBy(*group).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("id").alias("n_patients"), F.count_if(~is_usable()).alias("n_unusable")
+        F.count("*").alias("n_rows"),
+        F.count_distinct("id").alias("n_patients"),
+        F.count_if(~is_usable()).alias("n_unusable"),
     )
     first_records = (
         records.where(is_usable())

@@ -14,7 +14,7 @@ def _each(first: Column | int, last: Column | int) -> Column:
 
 
 def _piece(name: str, shift: Column, n_pieces: int) -> Column:
-    """Of a name, the stretch where piece ``piece_no`` of a listed name of ``listed_length`` lies, moved by ``shift``."""
+    """The stretch of a name where a listed name of ``listed_length`` has piece ``piece_no``, moved by ``shift``."""
     start, end = (F.expr(f"int(listed_length * (piece_no + {step}) DIV {n_pieces})") for step in (0, 1))
     return F.substring(name, F.greatest(start + shift, F.lit(0)) + 1, end - start)
 

@@ -18,6 +18,7 @@ from firstdose.plans.sql import (
 from firstdose.sources.schemas import EXPOSURE_CONTENT
 
 _COMPARED = ("index_total", "site_id", "sex", "tender_joints", "swollen_joints", "pt_global")
+_KEY_KINDS = ("only_new", "only_production", "ambiguous", "matched")
 
 _VISIT_MATCHES = f"""
 old_visits AS (SELECT subject_number AS id, * EXCLUDE (subject_number) FROM legacy_visits),
@@ -33,7 +34,8 @@ differing AS (
         SELECT id, visitdate, 'value' AS kind, unnest([{each("'#'", _COMPARED)}]) AS column_name,
             unnest([{each("n.#::VARCHAR", _COMPARED)}]) AS new_value,
             unnest([{each("o.#::VARCHAR", _COMPARED)}]) AS production_value
-        FROM keys JOIN visits_a n USING (id, visitdate) JOIN old_visits o USING (id, visitdate) WHERE keys.kind = 'matched'
+        FROM keys JOIN visits_a n USING (id, visitdate) JOIN old_visits o USING (id, visitdate)
+        WHERE keys.kind = 'matched'
     ) WHERE new_value IS DISTINCT FROM production_value
 )"""
 
@@ -45,10 +47,11 @@ statuses (column_name, status) AS (VALUES
     {each("('#', 'compared')", _COMPARED)}, ('indexn', 'type_mismatch'), ('form_version', 'only_production'),
     {each("('#', 'only_new')", ("row_no", "age", "md_global", "pt_pain", "disability", "esr", "note", "entered_at"))}
 )
-SELECT s.*, if(status = 'compared', (SELECT count(*) FROM differing d WHERE d.column_name = s.column_name), NULL) AS n_different,
+SELECT s.*, if(status = 'compared', (SELECT count(*) FROM differing d WHERE d.column_name = s.column_name), NULL)
+    AS n_different,
     (SELECT label FROM column_labels l WHERE l.column_name = s.column_name AND edition = 'current') IS DISTINCT FROM
     (SELECT label FROM column_labels l WHERE l.column_name = s.column_name AND edition = 'legacy') AS label_conflict,
-    {each("(SELECT count(*) FROM keys WHERE kind = '#') AS n_#", ("only_new", "only_production", "ambiguous", "matched"))}
+    {each("(SELECT count(*) FROM keys WHERE kind = '#') AS n_#", _KEY_KINDS)}
 FROM statuses s
 """
 
@@ -77,7 +80,8 @@ nearest AS (
     SELECT *, levenshtein(translate(drug, letters, bytes), translate(drug_name, letters, bytes)) AS edits
     FROM pairs WHERE edits <= 2 QUALIFY row_number() OVER (PARTITION BY drug ORDER BY edits, drug_name) = 1
 )
-SELECT unlisted.*, drug_name AS suggested_name, drug_category AS suggested_category FROM unlisted LEFT JOIN nearest USING (drug)
+SELECT unlisted.*, drug_name AS suggested_name, drug_category AS suggested_category FROM unlisted
+LEFT JOIN nearest USING (drug)
 """
 
 _UNKNOWN = "# IS NOT NULL AND # NOT IN (SELECT code FROM value_labels WHERE column_name = '#' AND edition = 'current')"
@@ -128,6 +132,20 @@ SELECT i.*, base_visit, CASE
 FROM initiations i LEFT JOIN initiators USING (id, druggrp)
 """
 
+BASELINE_CANDIDATES = f"""
+WITH {anchoring()},
+days AS (
+    SELECT DISTINCT i.*, visitdate, (visitdate - init_date)::INT AS offset_days,
+        CASE WHEN visitdate = init_date THEN 1 WHEN {IN_MONTH} THEN 2 ELSE 3 END AS tier_no
+    FROM initiations i JOIN visits v USING (id) WHERE {CAN_BE_BASELINE}
+)
+SELECT id, druggrp, init_date,
+    (row_number() OVER (PARTITION BY id, druggrp ORDER BY tier_no, abs(offset_days), visitdate DESC))::INT
+        AS preference,
+    visitdate, ['exact', 'same_month', 'earlier'][tier_no] AS tier, offset_days
+FROM days
+"""
+
 ATTRITION = f"""
 WITH pairs AS (
     SELECT id, generic_key AS druggrp, bool_or(init_generic = 1) AS flagged,
@@ -135,13 +153,15 @@ WITH pairs AS (
     FROM exposures_a WHERE id IS NOT NULL AND generic_key IS NOT NULL GROUP BY ALL
 ),
 seen AS (
-    SELECT i.*, count(visitdate) > 0 AS visited, bool_or({CAN_BE_BASELINE}) AS anchored, count(DISTINCT fu_grp) AS n_windows
+    SELECT i.*, count(visitdate) > 0 AS visited, bool_or({CAN_BE_BASELINE}) AS anchored,
+        count(DISTINCT fu_grp) AS n_windows
     FROM pairs i LEFT JOIN visits_a v USING (id)
     LEFT JOIN {window_rows()} ON visitdate - init_date BETWEEN first_day AND last_day GROUP BY ALL
 )
 SELECT druggrp, count(*) AS n_exposed, count(*) FILTER (flagged) AS n_flagged, count(init_date) AS n_dated,
     count(init_date) FILTER (visited) AS n_with_visits, count(*) FILTER (anchored) AS n_anchored,
-    count(*) FILTER (anchored AND n_windows > 0) AS n_followed, count(*) FILTER (anchored AND n_windows = 4) AS n_complete
+    count(*) FILTER (anchored AND n_windows > 0) AS n_followed,
+        count(*) FILTER (anchored AND n_windows = 4) AS n_complete
 FROM seen GROUP BY druggrp
 """
 
@@ -160,7 +180,8 @@ FROM kinds GROUP BY ALL
 """
 
 FOLLOWUP_RULES = f"""
-WITH stops AS (SELECT *, max(first_stop_date) OVER (PARTITION BY id, druggrp) - init_date AS stop_day FROM ({ALL_DRUGS_TABLE_A}))
+WITH stops AS (SELECT *, max(first_stop_date) OVER (PARTITION BY id, druggrp) - init_date AS stop_day
+    FROM ({ALL_DRUGS_TABLE_A}))
 SELECT id, druggrp, w.fu_grp, visitdate, count(*) OVER (PARTITION BY id, druggrp, w.fu_grp) AS n_candidates,
     fu_days - target_day AS off_target, CASE
     WHEN n_candidates = 1 THEN 'single'
@@ -182,15 +203,18 @@ WITH {anchoring()},
 stopped AS (
     SELECT i.*, min(generic_stop_date) AS first_stop_date,
         min(generic_stop_date) FILTER (generic_stop_date >= init_date) AS stop_since_init
-    FROM initiators i JOIN drugs d ON d.id = i.id AND generic_key = druggrp AND generic_stop_date IS NOT NULL GROUP BY ALL
+    FROM initiators i JOIN drugs d ON d.id = i.id AND generic_key = druggrp AND generic_stop_date IS NOT NULL
+    GROUP BY ALL
 ),
 mapped AS (
     SELECT s.* EXCLUDE (base_visit),
-        (SELECT min(visitdate) FROM visits v WHERE v.id = s.id AND visitdate >= greatest(first_stop_date, base_visit)) AS stop_visit
+        (SELECT min(visitdate) FROM visits v
+            WHERE v.id = s.id AND visitdate >= greatest(first_stop_date, base_visit)) AS stop_visit
     FROM stopped s
 )
 SELECT *, (stop_visit - first_stop_date)::INT AS delay_days,
-    CASE WHEN stop_visit IS NULL THEN 'hidden' WHEN first_stop_date < init_date THEN 'before_initiation' ELSE 'shown' END AS status
+    CASE WHEN stop_visit IS NULL THEN 'hidden' WHEN first_stop_date < init_date THEN 'before_initiation'
+        ELSE 'shown' END AS status
 FROM mapped
 """
 
@@ -201,6 +225,7 @@ last_rows AS (
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY visitdate DESC, row_no DESC) = 1
 )
 SELECT id, druggrp, fu_grp, init_date + target_day AS due_on, init_date + last_day AS closes_on, last_visit, site_id
-FROM initiators i JOIN last_rows USING (id) JOIN {window_rows()} ON DATE '2025-01-01' - init_date BETWEEN first_day AND last_day
+FROM initiators i JOIN last_rows USING (id)
+JOIN {window_rows()} ON DATE '2025-01-01' - init_date BETWEEN first_day AND last_day
 WHERE NOT EXISTS (FROM visits v WHERE v.id = i.id AND visitdate - init_date BETWEEN first_day AND last_day)
 """

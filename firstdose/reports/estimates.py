@@ -28,7 +28,8 @@ def patient_counts(exposures: DataFrame) -> DataFrame:
         clean_name("generic_key").alias("drug"), F.year("generic_start_date").alias("start_year")
     ).agg(F.count("*").alias("n_records"), F.hll_sketch_agg("id", _SKETCH_BITS).alias("patients"))
     return cells.cube("drug", "start_year").agg(
-        F.sum("n_records").alias("n_records"), F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients")
+        F.sum("n_records").alias("n_records"),
+        F.hll_sketch_estimate(F.hll_union_agg("patients")).alias("approx_patients"),
     )
 
 

@@ -63,17 +63,24 @@ def chains(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
 
     courses = F.col("courses")
     chain = F.aggregate(courses, F.array(F.get(courses, 0)), extend)
-    steps = candidates.groupBy("id").agg(in_order.alias("courses")).select("id", F.posexplode(chain).alias("place", "step"))
+    patients = candidates.groupBy("id").agg(in_order.alias("courses"))
+    steps = patients.select("id", F.posexplode(chain).alias("place", "step"))
     return steps.select("id", (F.col("place") + 1).alias("step_no"), "step.drug", "step.start_date", "step.stop_date")
 
 
 def top_sequences(exposures: DataFrame, categories: Sequence[int], top: int = 50) -> DataFrame:
-    """The most common orders in which patients first try two or more eligible drugs, with their share of such patients."""
+    """The most common orders in which patients try two or more eligible drugs, with their share of such patients."""
     in_order = F.sort_array(F.collect_list(F.struct("first_start", "drug")))["drug"]
-    patients = first_starts(exposures, categories).groupBy("id").agg(in_order.alias("drugs")).where(F.size("drugs") > 1)
-    sequences = patients.groupBy(F.array_join("drugs", " > ").alias("drug_sequence")).agg(F.count("*").alias("n_patients"))
+    sequences = (
+        first_starts(exposures, categories)
+        .groupBy("id")
+        .agg(in_order.alias("drugs"))
+        .where(F.size("drugs") > 1)
+        .groupBy(F.array_join("drugs", " > ").alias("drug_sequence"))
+        .agg(F.count("*").alias("n_patients"))
+    )
     everyone = sequences.agg(F.sum("n_patients")).scalar()
-    ranked = F.sort_array(F.collect_list(F.struct((-F.col("n_patients")).alias("rarity"), "drug_sequence", "n_patients")))
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("n_patients"), "drug_sequence", "n_patients")))
     places = sequences.orderBy(F.desc("n_patients"), "drug_sequence").limit(top).select(F.posexplode(ranked))
     return places.select(
         (F.col("pos") + 1).alias("place"),
@@ -84,7 +91,7 @@ def top_sequences(exposures: DataFrame, categories: Sequence[int], top: int = 50
 
 
 def episodes(exposures: DataFrame, max_gap_days: int = 60) -> DataFrame:
-    """Merge a drug's courses that overlap or lie at most ``max_gap_days`` apart. An open course takes in all later ones."""
+    """Merge a drug's courses that lie at most ``max_gap_days`` apart. An open course takes in all later ones."""
     in_order = Window.partitionBy("id", "drug").orderBy("start_date")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     any_open, latest_stop = F.bool_or(F.isnull("stop_date")), F.max("stop_date")

@@ -43,13 +43,16 @@ FROM ({FOLLOWUP_MEASURES})
 CHARACTERISTICS = f"""
 SELECT druggrp, measure, count(x) AS n_present, count(*) - count(x) AS n_missing, avg(x) AS mean, stddev_samp(x) AS sd,
     {each("quantile_cont(x::DOUBLE, 0.#) AS p#", ("25", "50", "75"))}
-FROM ({BASELINE_COVARIATES}) UNPIVOT INCLUDE NULLS (x FOR measure IN (age, n_prior_drugs, {each("#", MEASURES)})) GROUP BY ALL
+FROM ({BASELINE_COVARIATES}) UNPIVOT INCLUDE NULLS (x FOR measure IN (age, n_prior_drugs, {each("#", MEASURES)}))
+GROUP BY ALL
 """
 
 COMPLETENESS = f"""
 WITH all_rows AS ({ALL_DRUGS_TABLE_A}),
-time_points AS (SELECT DISTINCT id, druggrp, w.fu_grp, init_date + last_day < DATE '2025-01-01' AS due FROM all_rows, {window_rows()})
-SELECT druggrp, fu_grp, count(*) AS n_initiators, count(*) FILTER (due) AS n_due, count(visitdate) FILTER (due) AS n_seen,
+time_points AS (SELECT DISTINCT id, druggrp, w.fu_grp, init_date + last_day < DATE '2025-01-01' AS due
+    FROM all_rows, {window_rows()})
+SELECT druggrp, fu_grp, count(*) AS n_initiators, count(*) FILTER (due) AS n_due,
+    count(visitdate) FILTER (due) AS n_seen,
     count(*) FILTER (due AND cumstop = 0) AS n_on_drug, count(*) FILTER (due AND cumswitch = 1) AS n_switched,
     n_seen / nullif(n_due, 0) AS seen_share, n_on_drug / nullif(n_seen, 0) AS on_drug_share
 FROM time_points LEFT JOIN all_rows USING (id, druggrp, fu_grp) GROUP BY druggrp, fu_grp
@@ -62,7 +65,8 @@ first_stops AS (
     QUALIFY row_number() OVER (PARTITION BY id, generic_key ORDER BY generic_stop_date, row_no) = 1
 )
 SELECT id, druggrp, init_date, reason_1, reason_2, reason_3, reason_1_category,
-    coalesce(generic_stop_date <= last_visit, false) AS stopped, (if(stopped, generic_stop_date, last_visit) - init_date)::INT AS days
+    coalesce(generic_stop_date <= last_visit, false) AS stopped,
+        (if(stopped, generic_stop_date, last_visit) - init_date)::INT AS days
 FROM initiators JOIN (SELECT id, max(visitdate) AS last_visit FROM visits GROUP BY id) USING (id)
 LEFT JOIN first_stops USING (id, druggrp)
 """
@@ -78,7 +82,8 @@ WHERE reason IS NOT NULL OR coalesce(reason_1, reason_2, reason_3) IS NULL GROUP
 """
 
 SWITCH_MATRIX = f"""
-SELECT from_drug, to_drug, count(*) AS n_initiators, count(*) / sum(count(*)) OVER (PARTITION BY from_drug) AS from_share,
+SELECT from_drug, to_drug, count(*) AS n_initiators,
+    count(*) / sum(count(*)) OVER (PARTITION BY from_drug) AS from_share,
     avg(switch_start_date - first_stop_date) AS mean_gap_days
 FROM (SELECT *, {cleaned("druggrp")} AS from_drug, {cleaned("switchname")} AS to_drug FROM ({INITIATOR_SUMMARY}))
 WHERE first_stop_date IS NOT NULL GROUP BY from_drug, to_drug
@@ -94,23 +99,27 @@ FROM ({INITIATOR_SUMMARY}) GROUP BY ALL
 SURVIVAL_CURVE = f"""
 WITH times AS ({TIME_ON_DRUG}),
 stop_days AS (
-    SELECT druggrp, days AS stop_day, (SELECT count(*) FROM times r WHERE r.druggrp = t.druggrp AND r.days >= t.days) AS n_at_risk,
+    SELECT druggrp, days AS stop_day,
+        (SELECT count(*) FROM times r WHERE r.druggrp = t.druggrp AND r.days >= t.days) AS n_at_risk,
         count(*) AS n_stops
     FROM times t WHERE stopped GROUP BY druggrp, days
 )
 SELECT *, product(1 - n_stops / n_at_risk) OVER so_far AS survival,
-    if(survival = 0, NULL, survival * sqrt(sum(n_stops / nullif(n_at_risk * (n_at_risk - n_stops), 0)) OVER so_far)) AS std_error
+    if(survival = 0, NULL, survival * sqrt(sum(n_stops / nullif(n_at_risk * (n_at_risk - n_stops), 0)) OVER so_far))
+        AS std_error
 FROM stop_days WINDOW so_far AS (PARTITION BY druggrp ORDER BY stop_day)
 """
 
 CAUSE_INCIDENCE = f"""
 WITH times AS ({TIME_ON_DRUG}),
 shares AS (
-    SELECT druggrp, stop_day AS days, lag(survival, 1, 1) OVER (PARTITION BY druggrp ORDER BY stop_day) / n_at_risk AS share
+    SELECT druggrp, stop_day AS days,
+        lag(survival, 1, 1) OVER (PARTITION BY druggrp ORDER BY stop_day) / n_at_risk AS share
     FROM ({SURVIVAL_CURVE})
 ),
 stops AS (
-    SELECT druggrp, days, share, CASE WHEN reason_1_category IS NULL THEN 'unknown' WHEN reason_1_category = 1 THEN 'effectiveness'
+    SELECT druggrp, days, share,
+        CASE WHEN reason_1_category IS NULL THEN 'unknown' WHEN reason_1_category = 1 THEN 'effectiveness'
         WHEN reason_1_category = 2 THEN 'safety' ELSE 'other' END AS cause
     FROM times JOIN shares USING (druggrp, days) WHERE stopped
 ),
@@ -125,7 +134,8 @@ FROM cells c LEFT JOIN stops s ON s.druggrp = c.druggrp AND s.cause = c.cause AN
 STOP_RATES = f"""
 SELECT druggrp, init_year, count(*) AS n_initiators, count(*) FILTER (stopped) AS n_stops,
     sum(days)::DOUBLE / 365.25 AS person_years, 100 * n_stops / nullif(person_years, 0) AS rate
-FROM (SELECT *, year(init_date)::INT AS init_year FROM ({TIME_ON_DRUG})) GROUP BY ROLLUP (druggrp, init_year) HAVING count(*) > 0
+FROM (SELECT *, year(init_date)::INT AS init_year FROM ({TIME_ON_DRUG})) GROUP BY ROLLUP (druggrp, init_year)
+HAVING count(*) > 0
 """
 
 EVERY_INITIATION = f"""
@@ -136,7 +146,8 @@ WITH starts AS (
 dated AS (
     SELECT *, (SELECT {BEST_BASELINE} FROM visits_a v WHERE v.id = i.id AND {CAN_BE_BASELINE}) AS base_visit, (
         SELECT min(generic_stop_date) FROM exposures_a e
-        WHERE e.id = i.id AND generic_key = druggrp AND generic_start_date = init_date AND generic_stop_date >= init_date
+        WHERE e.id = i.id AND generic_key = druggrp AND generic_start_date = init_date
+            AND generic_stop_date >= init_date
     ) AS stop_date
     FROM starts i
 )
@@ -149,7 +160,8 @@ FROM dated WINDOW in_order AS (PARTITION BY id, druggrp ORDER BY init_date)
 def _courses(records: str = "true") -> str:
     return f"""
 SELECT id, {cleaned("generic_key")} AS drug, generic_start_date AS start_date,
-    min(generic_stop_date) FILTER (generic_stop_date >= generic_start_date) AS stop_date, list(drug_category) AS categories
+    min(generic_stop_date) FILTER (generic_stop_date >= generic_start_date) AS stop_date,
+        list(drug_category) AS categories
 FROM exposures_a WHERE id IS NOT NULL AND drug <> '' AND generic_start_date IS NOT NULL AND {records} GROUP BY ALL
 """
 
@@ -183,7 +195,8 @@ WINDOW in_order AS (PARTITION BY id ORDER BY first_start, drug)
 TOP_SEQUENCES = f"""
 SELECT (row_number() OVER (ORDER BY count(*) DESC, drug_sequence))::INT AS place, drug_sequence, count(*) AS n_patients,
     count(*) / sum(count(*)) OVER () AS patient_share
-FROM (SELECT string_agg(drug, ' > ' ORDER BY line_no) AS drug_sequence FROM ({THERAPY_LINES}) GROUP BY id HAVING count(*) > 1)
+FROM (SELECT string_agg(drug, ' > ' ORDER BY line_no) AS drug_sequence FROM ({THERAPY_LINES}) GROUP BY id
+    HAVING count(*) > 1)
 GROUP BY drug_sequence QUALIFY place <= 50
 """
 
@@ -196,9 +209,11 @@ marked AS (
     ) AS begins
     FROM courses c
 )
-SELECT id, drug, episode_no, min(start_date) AS start_date, if(count(stop_date) = count(*), max(stop_date), NULL) AS stop_date,
+SELECT id, drug, episode_no, min(start_date) AS start_date,
+    if(count(stop_date) = count(*), max(stop_date), NULL) AS stop_date,
     count(*) AS n_courses
-FROM (SELECT *, (sum(begins::INT) OVER (PARTITION BY id, drug ORDER BY start_date))::INT AS episode_no FROM marked) GROUP BY ALL
+FROM (SELECT *, (sum(begins::INT) OVER (PARTITION BY id, drug ORDER BY start_date))::INT AS episode_no FROM marked)
+GROUP BY ALL
 """
 
 EVENT_EPISODES = f"""
@@ -210,7 +225,8 @@ WITH RECURSIVE days AS (
     WHERE id IS NOT NULL AND drugdate IS NOT NULL AND drug <> '' GROUP BY id, drug, drugdate
 ),
 walk AS (
-    SELECT DISTINCT id, drug, 0::BIGINT AS n, NULL::DATE AS start_date, NULL::DATE AS stop_date, NULL::INT AS reason, false AS running
+    SELECT DISTINCT id, drug, 0::BIGINT AS n, NULL::DATE AS start_date, NULL::DATE AS stop_date, NULL::INT AS reason,
+        false AS running
     FROM days
     UNION ALL
     SELECT d.id, d.drug, d.n, CASE WHEN running THEN start_date WHEN starts THEN drugdate END,
@@ -218,7 +234,8 @@ walk AS (
         if(starts = stops, running, starts)
     FROM walk w JOIN days d ON d.id = w.id AND d.drug = w.drug AND d.n = w.n + 1
 )
-SELECT id, drug, start_date, max(stop_date) AS stop_date, max(reason) AS stop_reason FROM walk WHERE start_date IS NOT NULL GROUP BY ALL
+SELECT id, drug, start_date, max(stop_date) AS stop_date, max(reason) AS stop_reason FROM walk
+WHERE start_date IS NOT NULL GROUP BY ALL
 """
 
 ACTIVE_DRUGS = f"""
@@ -226,15 +243,18 @@ SELECT v.id, visitdate, count(DISTINCT drug)::INT AS n_drugs, string_agg(DISTINC
     coalesce(bool_or(list_has_any(categories, [100])), false) AS on_conventional,
     coalesce(bool_or(list_has_any(categories, [250, 390])), false) AS on_eligible
 FROM (SELECT DISTINCT id, visitdate FROM visits_a WHERE id IS NOT NULL AND visitdate IS NOT NULL) v
-LEFT JOIN ({_courses()}) c ON c.id = v.id AND start_date <= visitdate AND coalesce(stop_date, DATE 'infinity') > visitdate
+LEFT JOIN ({_courses()}) c ON c.id = v.id AND start_date <= visitdate
+    AND coalesce(stop_date, DATE 'infinity') > visitdate
 GROUP BY ALL
 """
 
 MONTHLY_USE = f"""
-SELECT drug, month_start, count(DISTINCT id) AS n_patients, count(DISTINCT id) FILTER (start_date >= month_start) AS n_starting,
+SELECT drug, month_start, count(DISTINCT id) AS n_patients,
+    count(DISTINCT id) FILTER (start_date >= month_start) AS n_starting,
     count(DISTINCT id) FILTER (stop_date <= last_day(month_start)) AS n_stopping
 FROM (SELECT unnest(generate_series(DATE '2016-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month_start)
-JOIN ({_courses()}) ON start_date <= last_day(month_start) AND coalesce(stop_date, DATE 'infinity') >= month_start GROUP BY ALL
+JOIN ({_courses()}) ON start_date <= last_day(month_start) AND coalesce(stop_date, DATE 'infinity') >= month_start
+GROUP BY ALL
 """
 
 # The exact values that the two sketch reports estimate.
@@ -247,8 +267,10 @@ GROUP BY CUBE (drug, start_year) HAVING count(*) > 0
 
 EXACT_OVERLAP = f"""
 WITH members AS (
-    SELECT drug, list(DISTINCT id) AS ids FROM ({_courses("init_generic = 1 AND drug_category IN (250, 390)")}) GROUP BY drug
+    SELECT drug, list(DISTINCT id) AS ids FROM ({_courses("init_generic = 1 AND drug_category IN (250, 390)")})
+    GROUP BY drug
 )
-SELECT a.drug AS drug_a, b.drug AS drug_b, list_unique(a.ids || b.ids) AS n_either, len(list_intersect(a.ids, b.ids)) AS n_both
+SELECT a.drug AS drug_a, b.drug AS drug_b, list_unique(a.ids || b.ids) AS n_either,
+    len(list_intersect(a.ids, b.ids)) AS n_both
 FROM members a JOIN members b ON a.drug < b.drug
 """

@@ -28,30 +28,37 @@ def time_on_drug(cohort: Cohort) -> DataFrame:
     return observed.where("days >= 0")
 
 
+def _so_far() -> WindowSpec:
+    return Window.partitionBy("druggrp").orderBy("days")
+
+
 def life_table(times: DataFrame, *also: Column) -> DataFrame:
-    """Per drug and day on which somebody leaves: ``n_stops``, ``n_at_risk``, ``survival`` and the ``also`` aggregates."""
-    days = times.groupBy("druggrp", "days").agg(F.count("*").alias("n_leaving"), F.count_if("stopped").alias("n_stops"), *also)
-    drug = Window.partitionBy("druggrp")
-    at_risk = days.withColumn("n_at_risk", F.sum("n_leaving").over(drug.orderBy(F.desc("days"))))
-    return at_risk.withColumn("survival", F.product(1 - F.col("n_stops") / F.col("n_at_risk")).over(drug.orderBy("days")))
+    """Per drug and day on which somebody leaves: ``n_stops``, ``n_at_risk``, ``survival`` and further aggregates."""
+    n_at_risk = F.sum("n_leaving").over(Window.partitionBy("druggrp").orderBy(F.desc("days")))
+    return (
+        times.groupBy("druggrp", "days")
+        .agg(F.count("*").alias("n_leaving"), F.count_if("stopped").alias("n_stops"), *also)
+        .withColumn("n_at_risk", n_at_risk)
+        .withColumn("survival", F.product(1 - F.col("n_stops") / F.col("n_at_risk")).over(_so_far()))
+    )
 
 
 def survival_curve(times: DataFrame) -> DataFrame:
     """The Kaplan-Meier estimate at each day with a stop, with Greenwood's standard error."""
     stops, at_risk, survival = F.col("n_stops"), F.col("n_at_risk").cast("double"), F.col("survival")
-    greenwood = F.sum(F.try_divide(stops, at_risk * (at_risk - stops))).over(Window.partitionBy("druggrp").orderBy("days"))
-    std_error = F.when(survival > 0, survival * F.sqrt(greenwood))
+    greenwood = F.sum(F.try_divide(stops, at_risk * (at_risk - stops))).over(_so_far())
     return (
         life_table(times)
         .where(stops > 0)
-        .select("druggrp", F.col("days").alias("stop_day"), "n_at_risk", "n_stops", "survival", std_error.alias("std_error"))
+        .withColumn("std_error", F.when(survival > 0, survival * F.sqrt(greenwood)))
+        .select("druggrp", F.col("days").alias("stop_day"), "n_at_risk", "n_stops", "survival", "std_error")
     )
 
 
 def cause_incidence(times: DataFrame, horizons: Sequence[int] = (183, 365, 548, 730)) -> DataFrame:
     """The Aalen-Johansen share stopped for each cause by each horizon, the causes competing with each other."""
     by_cause = (F.count_if(F.col("stopped") & (F.col("cause") == cause)).alias(cause) for cause in CAUSES)
-    survival_before = F.lag("survival", default=1.0).over(Window.partitionBy("druggrp").orderBy("days"))
+    survival_before = F.lag("survival", default=1.0).over(_so_far())
     stops = (
         life_table(times, *by_cause)
         .withColumn("share_per_stop", survival_before / F.col("n_at_risk"))

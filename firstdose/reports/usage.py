@@ -12,15 +12,17 @@ from firstdose.operators.courses import drug_courses
 from firstdose.operators.visits import visit_days
 from firstdose.protocol import CONVENTIONAL
 
+_MONTHLY_COUNTS = ("n_patients", "n_starting", "n_stopping")
+
 
 def _changes_in_use(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
     """Per patient and drug, the days on which its ``use`` changes: at all, as conventional or as eligible drug."""
     category = F.col("drug_category")
     kinds = {"active": F.lit(True), "conventional": category == CONVENTIONAL, "eligible": category.isin(*categories)}
     courses = drug_courses(exposures, also=[F.bool_or(holds).alias(kind) for kind, holds in kinds.items()])
-    ends = courses.select("*", F.expr("stack(2, start_date, 1, stop_date, -1) AS (day, step)")).where("day IS NOT NULL")
+    ends = courses.selectExpr("*", "stack(2, start_date, 1, stop_date, -1) AS (day, step)").where("day IS NOT NULL")
     in_order = Window.partitionBy("id", "drug").orderBy("day")
-    running = ((F.sum(F.when(F.col(kind), F.col("step")).otherwise(0)).over(in_order) > 0).alias(kind) for kind in kinds)
+    running = ((F.expr(f"sum(if({kind}, step, 0))").over(in_order) > 0).alias(kind) for kind in kinds)
     states = ends.select("id", "drug", "day", F.struct(*running).alias("use"))
     return states.withColumn("before", F.lag("use").over(in_order)).where("NOT use <=> before").drop("before")
 
@@ -30,12 +32,13 @@ def active_drugs(visits: DataFrame, exposures: DataFrame, categories: Sequence[i
 
     Visit days and changes in use are numbered on one line per patient. Each stretch of use then names the
     visits it covers by their numbers, so the work follows the size of the result, not visits times courses.
+    A visit is itself a stretch, without a drug, that covers just its own number.
     """
     days = visit_days(visits).withColumn("day", F.col("visitdate"))
     line = days.unionByName(_changes_in_use(exposures, categories), allowMissingColumns=True)
-    patient, is_visit = Window.partitionBy("id"), F.isnotnull("visitdate")
+    patient, is_visit, n_visits = Window.partitionBy("id"), F.isnotnull("visitdate"), F.count("visitdate")
     ahead = patient.orderBy("day", is_visit).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = line.withColumns({"first": F.count("visitdate").over(ahead), "total": F.count("visitdate").over(patient)})
+    numbered = line.withColumns({"first": n_visits.over(ahead), "total": n_visits.over(patient)})
     next_change = F.lead("first").over(Window.partitionBy("id", "drug").orderBy("day"))
     stretches = numbered.withColumn("last", F.coalesce(next_change, "total") - 1)
     covering = stretches.where((is_visit | F.col("use.active")) & (F.col("first") <= F.col("last")))
@@ -54,40 +57,42 @@ def active_drugs(visits: DataFrame, exposures: DataFrame, categories: Sequence[i
     )
 
 
+def _month_ranges(courses: DataFrame, final: Column) -> DataFrame:
+    """Ranges of months ``first`` to ``last`` that add one to a drug's count of some ``kind``, never twice per patient.
+
+    A course keeps only the months that no earlier one covers, and a month of starting or stopping only once.
+    """
+    patient = Window.partitionBy("id", "drug")
+    end = F.coalesce("stop", final)
+    covered = F.max(end).over(patient.orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+
+    def once(month: str) -> Column:
+        return F.when(~F.col(month).eqNullSafe(F.lag(month).over(patient.orderBy(month))), F.col(month))
+
+    months = {"uncovered": F.greatest("start", covered + 1), "end": end, "start": once("start"), "stop": once("stop")}
+    ranges = "stack(3, 'n_patients', uncovered, end, 'n_starting', start, start, 'n_stopping', stop, stop)"
+    return courses.withColumns(months).selectExpr("drug", f"{ranges} AS (kind, first, last)").dropna()
+
+
 def monthly_use(exposures: DataFrame, first_month: date, last_month: date) -> DataFrame:
     """Per drug and month, the distinct patients with a course touching it, starting in it and ending in it.
 
-    Each course keeps only the months that no earlier course of the patient covers. Equal ranges of months are
-    then counted together before they are spread out, so no row per patient and month ever exists.
+    Equal ranges of months are counted together before they are spread out, so no row per patient and month
+    ever exists.
     """
 
     def month_no(day: Column | str) -> Column:
         return (F.year(day) - first_month.year) * 12 + F.month(day) - first_month.month
 
-    final, start, stop = month_no(F.lit(last_month)), F.col("start"), F.col("stop")
-    courses = drug_courses(exposures).select(
-        "id", "drug", month_no("start_date").alias("start"), month_no("stop_date").alias("stop")
-    )
-    patient = Window.partitionBy("id", "drug")
-    earlier = patient.orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    end = F.coalesce(stop, final)
-
-    def once(month: Column) -> Column:
-        return F.when(~month.eqNullSafe(F.lag(month).over(patient.orderBy(month))), month)
-
-    distinct = courses.withColumns(
-        {"uncovered": F.greatest(start, F.max(end).over(earlier) + 1), "end": end, "start": once(start), "stop": once(stop)}
-    )
-    ranges = distinct.selectExpr(
-        "drug",
-        "stack(3, 'n_patients', uncovered, end, 'n_starting', start, start, 'n_stopping', stop, stop) AS (kind, first, last)",
-    )
-    clipped = ranges.dropna().withColumns({"first": F.greatest("first", F.lit(0)), "last": F.least("last", final)})
-    counted = clipped.where("first <= last").groupBy("drug", "kind", "first", "last").count()
-    month_start = F.add_months(F.lit(first_month.replace(day=1)), "month")
-    totals = (
-        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
-        for kind in ("n_patients", "n_starting", "n_stopping")
+    final = month_no(F.lit(last_month))
+    courses = drug_courses(exposures).withColumns({"start": month_no("start_date"), "stop": month_no("stop_date")})
+    return (
+        _month_ranges(courses, final)
+        .withColumns({"first": F.greatest("first", F.lit(0)), "last": F.least("last", final)})
+        .where("first <= last")
+        .groupBy("drug", "kind", "first", "last")
+        .count()
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .groupBy("drug", F.add_months(F.lit(first_month.replace(day=1)), "month").alias("month_start"))
+        .agg(*(F.expr(f"sum(if(kind = '{kind}', count, 0)) AS {kind}") for kind in _MONTHLY_COUNTS))
     )
-    months = counted.withColumn("month", F.explode(F.sequence("first", "last")))
-    return months.groupBy("drug", month_start.alias("month_start")).agg(*totals)

@@ -11,7 +11,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Splits the partitions of a hot join key even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the call site of every column expression doubles the time it takes to build a plan.
+    # A full cohort plan generates more classes than the default cache holds, and streams run it every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -64,10 +64,10 @@ def bounded_rows(rows: DataFrame, what: str) -> list[Row]:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few known rows as a DataFrame. Going through Arrow spares the Python workers that a list would start."""
+    """A few known rows as a DataFrame that is written as one file, in order. Arrow spares starting Python workers."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -1,4 +1,4 @@
-"""Live tables over a single stream. Spark's state store holds the aggregates, and each batch writes those it changed."""
+"""Live tables over a single stream. Spark's state store holds the aggregates; each batch writes those it changed."""
 
 from __future__ import annotations
 
@@ -21,10 +21,11 @@ def keep_visits(live: LiveTable, visits: DataFrame) -> LiveTable:
 
     Rows without a patient or a date go, exactly once, to the Parquet folder ``<folder>/quarantine``.
     """
-    current = (
-        visits.where(is_usable())
-        .groupBy(*VISIT_KEY)
-        .agg(F.count("*").alias("n_copies"), F.min("row_no").alias("first_row_no"), *as_last_recorded(("site_id", *MEASURES)))
+    copies = visits.where(is_usable()).groupBy(*VISIT_KEY)
+    current = copies.agg(
+        F.count("*").alias("n_copies"),
+        F.min("row_no").alias("first_row_no"),
+        *as_last_recorded(("site_id", *MEASURES)),
     )
     live.maintain(current, lambda changed: live.stored().upsert(changed, VISIT_KEY))
     unusable = visits.where(~is_usable()).writeStream.format("parquet").option("path", f"{live.folder}/quarantine")

@@ -28,7 +28,8 @@ WITH stops AS (
     WHERE stp IS NOT NULL AND id IS NOT NULL AND drugkey IS NOT NULL AND drugdate IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id, drug_name, drugdate ORDER BY row_no) = 1
 )
-SELECT date_trunc('month', drugdate)::DATE AS month_start, coalesce(drug_category, 999) AS drug_category, count(*) AS n_stops,
+SELECT date_trunc('month', drugdate)::DATE AS month_start, coalesce(drug_category, 999) AS drug_category,
+    count(*) AS n_stops,
     count(*) FILTER (kind = 1) AS n_effectiveness, count(*) FILTER (kind = 2) AS n_safety,
     count(*) FILTER (kind = 9) AS n_other, count(*) FILTER (kind IS NULL) AS n_unknown
 FROM stops LEFT JOIN drug_classes USING (drug_name) GROUP BY 1, 2
@@ -39,5 +40,6 @@ WITH days AS (SELECT DISTINCT id, visitdate FROM visits_a WHERE id IS NOT NULL A
 gaps AS (SELECT *, visitdate - lag(visitdate) OVER (PARTITION BY id ORDER BY visitdate) AS gap FROM days)
 SELECT id, min(visitdate) AS first_visit, max(visitdate) AS last_visit, count(*) AS n_visit_days,
     DATE '2025-01-01' - last_visit > 365 AS lapsed
-FROM (SELECT *, count(*) FILTER (gap > 365) OVER (PARTITION BY id ORDER BY visitdate) AS spell FROM gaps) GROUP BY id, spell
+FROM (SELECT *, count(*) FILTER (gap > 365) OVER (PARTITION BY id ORDER BY visitdate) AS spell FROM gaps)
+GROUP BY id, spell
 """

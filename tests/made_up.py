@@ -22,7 +22,9 @@ _NAMES_A = [
     *["altrevomab-qxzt", "cendrocept (copy 2)", "hurvéxomab", "HURVÉXOMAB", "Zelvoratinib", "\tzelvoratinib\xa0"],
     *["altrevomab ", "a/b=c%", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "250", "", " ", None],
 ]
-_NAMES_B = [*["ondrevel", "écloriva"] * 4, " Ondrevel", "ÉCLORIVA", "ecloriv", "ondrvel", "tvx", "t", "xy", "other", "", None]
+_NAMES_B = [
+    *["ondrevel", "écloriva"] * 4, " Ondrevel", "ÉCLORIVA", "ecloriv", "ondrvel", "tvx", "t", "xy", "other", "", None
+]
 _CLASSES = {"ondrevel": 250, "écloriva": 395, "never used": 390, "tvx": 100, "tv": 100, "other": 999}
 _CODES = [None, None, None, 0, 1, 5, 10, 13, 18, 99]
 _TYPED_DATES = ["%Y-%m-%d"] * 6 + ["%Y/%m/%d", " %Y-%m-%d 23:30 UTC", "%Y-%m/%d", "%m/%d/%Y", "%Y-02-30", "%Y%m%d", ""]
@@ -35,7 +37,7 @@ _EDGES = [-184, -183, -20, -5, 0, 0, 5, 20, 60, 90, 91, 180, 186, 273, 274, 275,
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
-    """Rows in a registry table's declared schema. Columns that are left out are null, or numbered if they must not be."""
+    """Rows in a registry table's declared schema. Columns that are left out are null where they may be."""
     filled = [{"row_no": number, "entered_at": datetime(2020, 1, 1), **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[name]))
 
@@ -67,8 +69,12 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         return mostly(date(2022, 10, 10) + timedelta(pick(_EDGES) + pick([0, 0, 0, 1, random.randint(-40, 40)])))
 
     def visit() -> dict:
-        key = {"id": patient(), "visitdate": day(), "indexn": pick([1, 1, 2, None]), "index_total": pick([9, 9, 9, None])}
-        traits = {"site_id": pick([1, 2, None]), "age": mostly(pick([30, 49, 50, 64, 65])), "sex": pick(["F", "M", "f", None])}
+        key = {
+            "id": patient(), "visitdate": day(), "indexn": pick([1, 1, 2, None]), "index_total": pick([9, 9, 9, None])
+        }
+        traits = {
+            "site_id": pick([1, 2, None]), "age": mostly(pick([30, 49, 50, 64, 65])), "sex": pick(["F", "M", "f", None])
+        }
         return key | traits | {name: mostly(pick([0, 3, 5, 8, 10, 10, 25])) for name in MEASURES}
 
     def exposure() -> dict:
@@ -94,7 +100,10 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         rows = [make() for _ in range(count)]
         rows += random.choices(rows, k=count // 10)
         numbers = random.sample(range(1, 2 * count), len(rows))
-        return [row | {"row_no": number, "entered_at": pick(_ENTRY_TIMES)} for row, number in zip(rows, numbers, strict=True)]
+        return [
+            row | {"row_no": number, "entered_at": pick(_ENTRY_TIMES)}
+            for row, number in zip(rows, numbers, strict=True)
+        ]
 
     def older_copy(row: dict) -> dict:
         changed = pick([{}, {}, {"sex": "F "}, {"pt_global": None}, {"visitdate": day()}])
@@ -103,10 +112,16 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     def fix(number: int) -> dict:
         kind = pick(["put", "put", "withdraw", "PUT", None])
         target = mostly(random.randint(1, 40))
-        return exposure() | {"fix_id": number, "fix_kind": kind, "row_no": target, "entered_at": pick(_ENTRY_TIMES[-4:])}
+        return exposure() | {
+            "fix_id": number, "fix_kind": kind, "row_no": target, "entered_at": pick(_ENTRY_TIMES[-4:])
+        }
 
     visits, fixes = snapshot(visit, 1100), [fix(number) for number in range(90)]
-    labelled = [(name, edition) for name in (*REASONS, "reason1", "sex", "age", "generic_key") for edition in ("current", "legacy")]
+    labelled = [
+        (name, edition)
+        for name in (*REASONS, "reason1", "sex", "age", "generic_key")
+        for edition in ("current", "legacy")
+    ]
     return {
         "visits_a": visits,
         "exposures_a": snapshot(exposure, 700),

@@ -47,7 +47,9 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> int:
     """Assert equal column names, types and rows, floats up to summation error; return the number of rows."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
-    found_types, wanted_types = ([(column.name, column.type) for column in table.schema] for table in (actual, expected))
+    found_types, wanted_types = (
+        [(column.name, column.type) for column in table.schema] for table in (actual, expected)
+    )
     assert found_types == wanted_types, f"columns differ: {set(found_types) ^ set(wanted_types) or 'in their order'}"
     found, wanted = Counter(tuples(actual)), Counter(tuples(expected))
     surplus, lacking = list((found - wanted).elements()), list((wanted - found).elements())
@@ -69,7 +71,7 @@ class Interrupted(Exception):
 
 @contextmanager
 def interrupted_commit(path_part: str) -> Iterator[None]:
-    """Kill writes to the stored tables whose path holds ``path_part``, after their files exist but before they commit."""
+    """Kill writes to stored tables whose path holds ``path_part``, once the files exist but before they commit."""
     create_text = Folder.create_text
 
     def create_or_fail(folder: Folder, name: str, text: str) -> None:

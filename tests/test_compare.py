@@ -87,4 +87,6 @@ def test_joining_on_pieces_finds_every_near_name(spark, max_edits):
         max_edits,
     )
     nearest = {name: min((edits(name, candidate), candidate) for candidate in listed) for name in names}
-    assert tuples(found) == sorted((name, best, 250) for name, (distance, best) in nearest.items() if distance <= max_edits)
+    assert tuples(found) == sorted(
+        (name, best, 250) for name, (distance, best) in nearest.items() if distance <= max_edits
+    )

@@ -13,7 +13,9 @@ from tests.support import assert_same, sql_frame
 
 
 def test_patient_counts_are_near_the_exact_ones(spark, tables):
-    both = queries.approx_patient_counts(spark, tables).toPandas().merge(sql_frame(sql.EXACT_PATIENT_COUNTS, tables), "outer")
+    both = queries.approx_patient_counts(spark, tables).toPandas().merge(
+        sql_frame(sql.EXACT_PATIENT_COUNTS, tables), "outer"
+    )
     assert ((both.approx_patients - both.n_patients).abs() <= 0.03 * both.n_patients).all()
 
 
@@ -33,7 +35,9 @@ def test_sketches_stay_accurate_beyond_their_capacity(spark):
     )
     overall = estimates.patient_counts(exposures).where("drug IS NULL AND start_year IS NULL").first()
     (pair,) = estimates.cohort_overlap(exposures, [250]).collect()
-    assert (overall.approx_patients, pair.approx_either, pair.approx_both) == pytest.approx((500_000, 500_000, 100_000), abs=15_000)
+    assert (
+        overall.approx_patients, pair.approx_either, pair.approx_both
+    ) == pytest.approx((500_000, 500_000, 100_000), abs=15_000)
 
 
 def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, tables):
@@ -59,7 +63,9 @@ def test_the_sample_draws_true_initiators_once_each(spark, tables):
 
 
 def test_the_sample_follows_the_seed_and_nothing_else(spark):
-    initiators = spark.range(40_000).selectExpr("id % 1000 AS id", "string(id DIV 1000) AS druggrp", "current_date AS init_date")
+    initiators = spark.range(40_000).selectExpr(
+        "id % 1000 AS id", "string(id DIV 1000) AS druggrp", "current_date AS init_date"
+    )
     drawn = estimates.sample_per_drug(initiators).drop("init_date")
     assert_same(estimates.sample_per_drug(initiators.orderBy(F.desc("id"))).drop("init_date"), drawn)
     assert estimates.sample_per_drug(initiators, seed=1).join(drawn, ["id", "druggrp"]).count() < 60

@@ -29,7 +29,9 @@ def test_every_spelling_of_a_date_gives_the_same_day(spark):
 
 def test_unreadable_dates_give_null_instead_of_failing(spark):
     texts = [None, "", " ", "2020", "2020-03", "20200309", "03/09/2020", "2020-03/09", "2021-02-29", "2020-13-01"]
-    texts += ["2020-00-10", "0000-01-01", "2020-03-091", "12020-03-09", "\t2020-03-09", "٢٠٢٠-03-09", "today", "x\n2020-03-09"]
+    texts += [
+        "2020-00-10", "0000-01-01", "2020-03-091", "12020-03-09", "\t2020-03-09", "٢٠٢٠-03-09", "today", "x\n2020-03-09"
+    ]
     assert set(applied(spark, parse_day, texts).values()) == {None}
 
 

@@ -10,7 +10,17 @@ import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
-from firstdose import REGISTRY_A, REGISTRY_B, FollowupWindow, Protocol, SchemaError, StoredTable, Tables, codebook_of, study
+from firstdose import (
+    REGISTRY_A,
+    REGISTRY_B,
+    FollowupWindow,
+    Protocol,
+    SchemaError,
+    StoredTable,
+    Tables,
+    codebook_of,
+    study,
+)
 from firstdose.cli import main
 from firstdose.jobs import sql
 from firstdose.jobs.all_drugs import StackedTable, all_drugs_table, run_all_drugs
@@ -23,7 +33,7 @@ from firstdose.jobs.refresh import refresh_initiators
 from firstdose.jobs.snapshots import Cut, file_delivery, take_snapshots
 from firstdose.plans.sql import ALL_DRUGS_TABLE_A, STUDY_DRUG_TABLE
 from firstdose.quality.sql import BROKEN_EXPOSURE_RULES
-from tests.support import Interrupted, assert_matches_sql, assert_same, interrupted_commit, run_sql, tuples
+from tests.support import Interrupted, assert_matches_sql, assert_same, interrupted_commit, tuples
 
 
 @pytest.fixture
@@ -45,7 +55,9 @@ def test_rewriting_one_snapshot_leaves_the_others(spark, awkward, empty, tmp_pat
     take_snapshots(Tables(spark, awkward), [november, december])
     take_snapshots(Tables(spark, empty), [november])
     assert november.tables(spark).read("visits_a").isEmpty()
-    assert_matches_sql(december.tables(spark).read("visits_a"), "FROM visits_a WHERE entered_at < '2024-12-01'", awkward)
+    assert_matches_sql(
+        december.tables(spark).read("visits_a"), "FROM visits_a WHERE entered_at < '2024-12-01'", awkward
+    )
 
 
 def test_monthly_job_writes_two_sorted_labelled_formats_and_a_rerun_replaces_them(spark, awkward, cut):
@@ -122,8 +134,8 @@ def test_fixes_may_arrive_in_any_order_twice_and_across_a_stop(spark, awkward, t
     for remainder in (1, 0, 1):
         corrected.merge(fixes.where(F.col("fix_id") % 2 == remainder))
     assert_matches_sql(corrected.exposures.read().drop("entered_at"), sql.CORRECTED_EXPOSURES, awkward)
-    invalid = "SELECT DISTINCT * FROM exposure_fixes WHERE row_no IS NULL OR coalesce(fix_kind, '') NOT IN ('put', 'withdraw')"
-    assert assert_matches_sql(corrected.quarantine.read(), invalid, awkward) > 0
+    valid = "FROM exposure_fixes WHERE row_no IS NOT NULL AND fix_kind IN ('put', 'withdraw')"
+    assert assert_matches_sql(corrected.quarantine.read(), f"FROM exposure_fixes EXCEPT {valid}", awkward) > 0
     with pytest.raises(FileExistsError):
         corrected.start_from(exposures)
 
@@ -168,7 +180,9 @@ def test_a_month_on_the_command_line(spark, awkward, tmp_path):
     options = ["--drug", "250", "--cutoff-days", "30", "--categories", "100", "--windows", "3:60:120:90"]
     main(["monthly", *month, "--lookups", awkward, *options])
     protocol = Protocol(30, [100], [FollowupWindow(3, 60, 120, 90)])
-    assert_same(drug_table(spark, cut, "250").read(), REGISTRY_A.cohort(cut.tables(spark), "250", protocol=protocol).table())
+    assert_same(
+        drug_table(spark, cut, "250").read(), REGISTRY_A.cohort(cut.tables(spark), "250", protocol=protocol).table()
+    )
 
     main(["all-drugs", *month, "--lookups", awkward])
     production = all_drugs_table(spark, cut).read().withColumnRenamed("id", "subject_number")
@@ -176,7 +190,9 @@ def test_a_month_on_the_command_line(spark, awkward, tmp_path):
     main(["compare", *month, "--production", str(tmp_path / "production")])
     report = stored(spark, cut.folder, "QC", "comparison_2024-12-17")
     findings = report.where("error_code != 0 OR n_different > 0 OR label_conflict")
-    assert tuples(findings.select("column_name", "error_code", "label_conflict", "production_path", "key_columns", "report_date")) == [
+    assert tuples(
+        findings.select("column_name", "error_code", "label_conflict", "production_path", "key_columns", "report_date")
+    ) == [
         ("stop_reason_1", 106, True, str(tmp_path / "production"), ["id", "druggrp", "visitdate"], date(2024, 12, 17))
     ]
 

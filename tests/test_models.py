@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from firstdose import StoredTable
 from firstdose.functions.scores import SCALE_TOPS
 from firstdose.layout import MEASURES
-from firstdose.models import clusters, early_stop, imputation, mixed, next_drug, propensity, queries
+from firstdose.models import clusters, early_stop, imputation, nested, next_drug, propensity, queries
 from firstdose.models.fitting import maximise
 from firstdose.plans.sql import BASELINE_COVARIATES
 from firstdose.reports.sql import FOLLOWUP_MEASURES, RESPONSES, THERAPY_LINES, TIME_ON_DRUG
 from firstdose.sources.workspace import small_table
 from tests.support import assert_same, run_sql, sql_frame, tuples
 
-TIMES_AND_COVARIATES = f"SELECT c.*, days, stopped FROM ({BASELINE_COVARIATES}) c JOIN ({TIME_ON_DRUG}) USING (id, druggrp)"
+TIMES_AND_COVARIATES = f"""
+SELECT c.*, days, stopped FROM ({BASELINE_COVARIATES}) c JOIN ({TIME_ON_DRUG}) USING (id, druggrp)
+"""
 ARMS = f"""
 SELECT id, (druggrp = 'zelvoratinib')::INT AS treated, age / 10 AS age, if(sex = 'F', 1, 0) AS female,
     pt_global / 10 AS pt_global, n_prior_drugs, year(init_date) - 2020 AS init_year
 FROM ({BASELINE_COVARIATES}) c WHERE druggrp IN ('zelvoratinib', 'altrevomab')
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY init_date, druggrp DESC) = 1 AND c.age + c.pt_global IS NOT NULL ORDER BY id
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY init_date, druggrp DESC) = 1 AND c.age + c.pt_global IS NOT NULL
+ORDER BY id
 """
 
 
@@ -48,7 +51,9 @@ def test_newton_recovers_from_overshooting():
 def test_raking_cells_equals_raking_patients(spark, tables):
     seen = "EXISTS (FROM visits_a v WHERE v.id = c.id AND visitdate - init_date BETWEEN 274 AND 457)"
     cohort = sql_frame(f"SELECT *, {seen} AS seen FROM ({BASELINE_COVARIATES}) c ORDER BY id, druggrp", tables)
-    margins = [cohort.sex, (cohort.age >= 50) * 1 + (cohort.age >= 65) - cohort.age.isna(), cohort.n_prior_drugs.clip(upper=2)]
+    margins = [
+        cohort.sex, (cohort.age >= 50) * 1 + (cohort.age >= 65) - cohort.age.isna(), cohort.n_prior_drugs.clip(upper=2)
+    ]
     weight = cohort.seen.astype(float)
     for margin in margins * 20:
         levels = weight.groupby([cohort.druggrp, margin], dropna=False)
@@ -151,7 +156,9 @@ def test_next_drug_guesses_are_untried_and_as_good_as_counting(spark, tables):
     lines = sql_frame(f"FROM ({THERAPY_LINES}) ORDER BY id, line_no", tables)
     history = lines.groupby("id").drug.agg(list)
     training = lines[(lines.line_no > 1) & (lines.id % 5 != 0)]
-    followers = defaultdict(Counter, {drug: Counter(sorted(rows.drug)) for drug, rows in training.groupby("previous_drug")})
+    followers = defaultdict(
+        Counter, {drug: Counter(sorted(rows.drug)) for drug, rows in training.groupby("previous_drug")}
+    )
     found = queries.next_drug_model(spark, tables).collect()
     assert len(found) == (lines.line_no > 1).sum()
     gains = []
@@ -175,7 +182,8 @@ def test_the_saved_transitions_give_the_same_guesses(spark, awkward, tmp_path):
 def test_clusters_are_tighter_than_quartiles_and_ordered(spark, larger_sample):
     found = queries.response_clusters(spark, larger_sample)
     courses = f"""SELECT id, druggrp, base_pt_global AS score_0, max(pt_global) FILTER (fu_grp = 6) AS score_6,
-    max(pt_global) FILTER (fu_grp = 12) AS score_12 FROM ({FOLLOWUP_MEASURES}) GROUP BY ALL HAVING score_0 + score_6 + score_12 >= 0"""
+    max(pt_global) FILTER (fu_grp = 12) AS score_12 FROM ({FOLLOWUP_MEASURES}) GROUP BY ALL
+    HAVING score_0 + score_6 + score_12 >= 0"""
     assert_same(found.drop("cluster_no"), run_sql(courses, larger_sample))
     rows = found.toPandas()
     scores = rows[list(clusters.SCORES)]
@@ -201,7 +209,9 @@ def test_few_distinct_courses_fill_as_many_groups_as_they_can(spark, tmp_path, l
 
 def test_pooled_rates_cover_every_visit_and_equal_the_plain_ones_where_nothing_is_missing(spark, tables):
     pooled = queries.followup_imputation(spark, tables).toPandas()
-    plain = sql_frame(f"SELECT druggrp, fu_grp, count(*) AS n_visits, avg(acr20) AS rate FROM ({RESPONSES}) GROUP BY ALL", tables)
+    plain = sql_frame(
+        f"SELECT druggrp, fu_grp, count(*) AS n_visits, avg(acr20) AS rate FROM ({RESPONSES}) GROUP BY ALL", tables
+    )
     both = pooled[pooled.criterion == "acr20"].merge(plain)
     assert len(pooled) == 6 * len(both) == 6 * len(plain)
     assert (pooled.response_rate.between(0, 1) & (pooled.std_error >= 0)).all()
@@ -241,11 +251,13 @@ def test_the_mixed_model_equals_dense_restricted_maximum_likelihood(spark):
     random = np.random.default_rng(3)
     patient = np.repeat(np.arange(150), [120, *random.integers(1, 5, 149)])
     site = random.integers(0, 12, 150)[patient]
-    inputs = np.column_stack([np.ones(len(patient)), random.normal(size=len(patient)), random.normal(size=150)[patient]])
+    inputs = np.column_stack(
+        [np.ones(len(patient)), random.normal(size=len(patient)), random.normal(size=150)[patient]]
+    )
     outcome = inputs @ [1, 2, -1] + random.normal(0, 1.5, 12)[site] + random.normal(0, 2, 150)[patient]
     outcome += random.normal(size=len(patient))
     rows = pd.DataFrame(inputs, columns=["a", "b", "c"]).assign(y=outcome, id=patient, site_id=site, unused=0.0)
-    fit = mixed.fit_nested_intercepts(spark.createDataFrame(rows), ["a", "b", "c", "unused"], "y")
+    fit = nested.fit_nested_intercepts(spark.createDataFrame(rows), ["a", "b", "c", "unused"], "y")
 
     def dense(deviations: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         levels = (site, patient, np.arange(len(patient)))
@@ -261,13 +273,17 @@ def test_the_mixed_model_equals_dense_restricted_maximum_likelihood(spark):
     deviance, coefficients, covariance = dense(fit.deviations)
     assert fit.coefficients == pytest.approx([*coefficients, 0])
     assert fit.covariance[:3, :3] == pytest.approx(covariance)
-    assert all(dense(fit.deviations * (1 + sign * nudge))[0] > deviance for nudge in 0.02 * np.eye(3) for sign in (-1, 1))
+    assert all(
+        dense(fit.deviations * (1 + sign * nudge))[0] > deviance for nudge in 0.02 * np.eye(3) for sign in (-1, 1)
+    )
 
 
 def test_the_drug_comparison_uses_every_scorable_visit(spark, tables):
     found = queries.followup_mixed_model(spark, tables).toPandas()
     activity = "({0}tender_joints + {0}swollen_joints + {0}pt_global / 10 + {0}md_global / 10)"
-    changes = sql_frame(f"SELECT {activity.format('')} - {activity.format('base_')} AS x FROM ({FOLLOWUP_MEASURES})", tables).x
+    changes = sql_frame(
+        f"SELECT {activity.format('')} - {activity.format('base_')} AS x FROM ({FOLLOWUP_MEASURES})", tables
+    ).x
     assert found.n_visits.sum() == changes.count()
     assert found.n_visits @ found.mean_change == pytest.approx(changes.sum())
     assert ((found.ci_low < found.adjusted_change) & (found.adjusted_change < found.ci_high)).all()

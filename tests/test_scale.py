@@ -43,7 +43,12 @@ def skewed_visits(cluster):
 
 @pytest.fixture
 def exposures(cluster):
-    record = {"generic_key": "X", "init_generic": 1, "generic_start_date": day("2020-01-31"), "generic_stop_date": day("2021-01-01")}
+    record = {
+        "generic_key": "X",
+        "init_generic": 1,
+        "generic_start_date": day("2020-01-31"),
+        "generic_stop_date": day("2021-01-01"),
+    }
     return frame(cluster, "exposures_a", [record | {"id": patient} for patient in range(1000)])
 
 
@@ -53,7 +58,9 @@ def plan_of(rows, capsys) -> str:
 
 
 def assert_spread_evenly(rows) -> None:
-    sizes = [row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = [
+        row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    ]
     assert len(sizes) == N_TASKS
     assert max(sizes) < 2 * sum(sizes) / N_TASKS
 
@@ -86,7 +93,9 @@ def test_a_long_patient_list_is_joined_instead_of_broadcast(cluster, skewed_visi
 
 
 def test_a_large_group_is_ranked_across_tasks(skewed_visits):
-    ranked = with_place(skewed_visits.withColumn("third", F.nullif(F.col("row_no") % 3, F.lit(0))), ["third"], ["row_no"])
+    ranked = with_place(
+        skewed_visits.withColumn("third", F.nullif(F.col("row_no") % 3, F.lit(0))), ["third"], ["row_no"]
+    )
     assert ranked.where(f"place = row_no DIV 3 AND group_size = {N_ROWS // 3}").count() == N_ROWS
 
 

@@ -43,7 +43,9 @@ def record(drug, start=None, stop=None, **others) -> dict:
 def visit_rows(spark, rows):
     """Rows of (id, visit date, stop date) for initiators of X on the ``START`` day."""
     numbered = ((n, patient, visit, day(START), "X", stop) for n, (patient, visit, stop) in enumerate(rows))
-    return small_table(spark, numbered, "row_no int, id bigint, visitdate date, init_date date, druggrp string, first_stop_date date")
+    return small_table(
+        spark, numbered, "row_no int, id bigint, visitdate date, init_date date, druggrp string, first_stop_date date"
+    )
 
 
 def test_baseline_rules(spark):
@@ -58,7 +60,9 @@ def test_baseline_rules(spark):
         "the same month of another year": (["2019-03-10", "2021-03-10"], None),
     }
     numbered = list(enumerate(cases.values()))
-    visits = frame(spark, "visits_a", [{"id": n, "visitdate": day(seen)} for n, (days, _) in numbered for seen in days * 2])
+    visits = frame(
+        spark, "visits_a", [{"id": n, "visitdate": day(seen)} for n, (days, _) in numbered for seen in days * 2]
+    )
     exposures = frame(spark, "exposures_a", [record("X", START, id=n) for n, _ in numbered])
     expected = [(n, day(seen), day(base)) for n, (days, base) in numbered for seen in days if base and seen >= base]
     assert tuples(baseline_visits(visits, exposures, "X").select("id", "visitdate", "base_visit")) == expected
@@ -67,7 +71,9 @@ def test_baseline_rules(spark):
 def test_only_the_earliest_flagged_start_of_the_exact_name_initiates(spark):
     records = [record("X", "2020-05-01"), record("X", "2020-02-01"), record("X ", "2019-11-01"), record("X", None)]
     exposures = frame(spark, "exposures_a", [*records, record("X", "2019-12-01", init_generic=0)])
-    visits = frame(spark, "visits_a", [{"id": 1, "visitdate": day("2020-01-01")}, {"id": 1, "visitdate": day("2020-05-01")}])
+    visits = frame(
+        spark, "visits_a", [{"id": 1, "visitdate": day("2020-01-01")}, {"id": 1, "visitdate": day("2020-05-01")}]
+    )
     baseline_visits(visits, exposures, "X", publish=True)
     assert tuples(spark.sql("SELECT DISTINCT init_date FROM X_base_visit")) == [(day("2020-02-01"),)]
     assert baseline_visits(visits, exposures, "X", cutoff_days=30).isEmpty()
@@ -108,11 +114,19 @@ VISIT_DAYS = [START, "2020-06-10", "2020-06-10", "2020-09-10", None]
     ],
 )
 def test_first_stop_shows_from_the_next_visit_on(spark, drugs, has_stop, cumstop, reason):
-    stops = [("X", "2020-08-01", 1), ("X", "2020-06-01", 10), ("X", "2020-06-01", 2), ("late", "2021-01-01", 4), (None, "2019-01-01", 3)]
+    stops = [
+        ("X", "2020-08-01", 1),
+        ("X", "2020-06-01", 10),
+        ("X", "2020-06-01", 2),
+        ("late", "2021-01-01", 4),
+        (None, "2019-01-01", 3),
+    ]
     exposures = frame(spark, "exposures_a", [record(drug, stop=stop, reason_1=code) for drug, stop, code in stops])
     table = visit_rows(spark, [(1, day(seen), None) for seen in VISIT_DAYS] + [(None, day("2020-09-10"), None)])
     marked = add_first_stop(table.drop("first_stop_date"), exposures, drugs)
-    expected = [(n, at, since, reason if since else None) for n, (at, since) in enumerate(zip(has_stop, cumstop, strict=True))]
+    expected = [
+        (n, at, since, reason if since else None) for n, (at, since) in enumerate(zip(has_stop, cumstop, strict=True))
+    ]
     assert tuples(marked.select("row_no", "has_stop", "cumstop", "stop_reason_1")) == [*expected, (5, 0, 0, None)]
 
 
@@ -162,7 +176,9 @@ def test_followup_rules(spark):
 
 def test_a_visit_chosen_by_two_windows_appears_twice(spark):
     table = visit_rows(spark, [(1, day(START, 10), None), (1, day(START, 250), None)])
-    assert tuples(add_followup_visits(table, study.WIDE_WINDOWS).select("fu_days", "fu_grp")) == [(10, None), (250, 6), (250, 12)]
+    assert tuples(
+        add_followup_visits(table, study.WIDE_WINDOWS).select("fu_days", "fu_grp")
+    ) == [(10, None), (250, 6), (250, 12)]
 
 
 def test_a_window_never_chooses_a_visit_before_the_baseline(spark):
@@ -174,7 +190,9 @@ def test_a_window_never_chooses_a_visit_before_the_baseline(spark):
 
 def test_reasons_keep_their_labels(spark):
     texts = {1: "harm"}
-    exposures = with_labels(frame(spark, "exposures_a", []), {"reason_2_category": Labels("Kind", texts), "generic_key": Labels("Drug")})
+    exposures = with_labels(
+        frame(spark, "exposures_a", []), {"reason_2_category": Labels("Kind", texts), "generic_key": Labels("Drug")}
+    )
     table = visit_rows(spark, []).drop("first_stop_date")
     assert codebook_of(add_prior_therapy(table, exposures)) == {"base_prev_reason_2_category": Labels("Kind", texts)}
     assert codebook_of(add_first_stop(table, exposures))["stop_reason_2_category"] == Labels(
@@ -209,10 +227,17 @@ def test_the_steps_work_under_the_callers_own_names(spark, awkward):
 def test_separate_steps_on_a_stacked_table_equal_the_single_plan(spark, awkward, registry):
     cohort, protocol = registry.cohort(Tables(spark, awkward)), registry.protocol
     table = materialize(cohort.table(Step.PRIOR | Step.STOP, row_numbers=True))
-    table = add_first_switch(table, cohort.exposures, categories=protocol.categories, per=["druggrp"], layout=registry.layout)
+    table = add_first_switch(
+        table, cohort.exposures, categories=protocol.categories, per=["druggrp"], layout=registry.layout
+    )
     assert_same(add_followup_visits(table, protocol.windows, per=["druggrp"]).drop("row_no"), cohort.table())
 
 
 def test_physical_order_does_not_matter(spark, awkward):
-    shuffled = (Tables(spark, awkward).read(name).repartition(5).sortWithinPartitions(F.rand(3)) for name in ("visits_a", "exposures_a"))
-    assert_matches_sql(Cohort(*map(materialize, shuffled), protocol=REGISTRY_A.protocol).table(), sql.ALL_DRUGS_TABLE_A, awkward)
+    shuffled = (
+        Tables(spark, awkward).read(name).repartition(5).sortWithinPartitions(F.rand(3))
+        for name in ("visits_a", "exposures_a")
+    )
+    assert_matches_sql(
+        Cohort(*map(materialize, shuffled), protocol=REGISTRY_A.protocol).table(), sql.ALL_DRUGS_TABLE_A, awkward
+    )

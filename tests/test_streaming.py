@@ -19,14 +19,20 @@ STREAMED = ("visits_a", "exposures_a", "drug_events_b")
 
 STREAMS = {
     "initiator table": (
-        lambda live, rows: cohorts.keep_initiator_table(live, rows["visits_a"], rows["exposures_a"], study.STUDY_DRUG, REGISTRY_A.protocol),
+        lambda live, rows: cohorts.keep_initiator_table(
+            live, rows["visits_a"], rows["exposures_a"], study.STUDY_DRUG, REGISTRY_A.protocol
+        ),
         STUDY_DRUG_TABLE,
     ),
     "baseline anchors": (
-        lambda live, rows: cohorts.keep_baseline_anchors(live, rows["visits_a"], rows["exposures_a"], REGISTRY_A.protocol),
+        lambda live, rows: cohorts.keep_baseline_anchors(
+            live, rows["visits_a"], rows["exposures_a"], REGISTRY_A.protocol
+        ),
         sql.BASELINE_ANCHORS,
     ),
-    "stop visits": (lambda live, rows: cohorts.keep_stop_visits(live, rows["visits_a"], rows["exposures_a"]), sql.STOP_VISITS),
+    "stop visits": (
+        lambda live, rows: cohorts.keep_stop_visits(live, rows["visits_a"], rows["exposures_a"]), sql.STOP_VISITS
+    ),
     "visits": (lambda live, rows: monitors.keep_visits(live, rows["visits_a"]), sql.CURRENT_VISITS),
     "spells": (
         lambda live, rows: monitors.keep_spells(live, rows["visits_a"]),
