@@ -7,11 +7,10 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firstdose.functions.dates import entered_before
 from firstdose.jobs.all_drugs import StackedTable
-from firstdose.operators.compare import changed_rows
+from firstdose.operators.compare import changed_rows, deleted_rows, rows_after
 from firstdose.operators.joins import rows_of_patients
 from firstdose.plans.cohort import ROW_KEY, Cohort
 from firstdose.sources.store import publish
@@ -47,6 +46,5 @@ def rebuild_patients(table: StackedTable, cohort: Cohort, touched: DataFrame, lo
 
     log_path = f"{log_folder}/to_version_{table.stored.version() + 1}"
     log = publish(changes.select(*ROW_KEY, "change_kind", "changed_columns"), log_path)
-    deleted = F.col("change_kind") == "delete"
-    table.upsert(changes.where(~deleted).select(*after.columns), ROW_KEY, remove=changes.where(deleted))
+    table.upsert(rows_after(changes), ROW_KEY, remove=deleted_rows(changes))
     return log

@@ -131,3 +131,13 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     return changed.select(
         *key, kind.alias("change_kind"), F.when(kind == "update", differing).alias("changed_columns"), "_after.*"
     )
+
+
+def rows_after(changes: DataFrame) -> DataFrame:
+    """Of ``changed_rows``, the inserted and updated ones as rows of the table."""
+    return changes.where("change_kind != 'delete'").drop("change_kind", "changed_columns")
+
+
+def deleted_rows(changes: DataFrame) -> DataFrame:
+    """Of ``changed_rows``, those whose key is gone."""
+    return changes.where("change_kind = 'delete'")

@@ -82,20 +82,18 @@ def add_followup_visits(
     day, row_no, init_date, stop_date = (
         layout.column(table, role) for role in ("visitdate", "row_no", "init_date", "first_stop_date")
     )
-    series = Series.of(table, layout, per, F.datediff(day, init_date))
-    days = series.rows.groupBy(*series.key, "_day").agg(
-        rows_of_day(row_no).alias("rows"), F.min(stop_date).alias("stop"), F.min_by(init_date, row_no).alias("init")
-    )
-    reduced = days.groupBy(*series.key).agg(
+    series = Series.of(table, layout, F.datediff(day, init_date), per)
+    reduced = series.reduced(
         by_day("_day", "rows").alias("day_rows"),
         F.datediff(F.min("stop"), F.min_by("init", "rows.first")).alias("stop_day"),
+        per_day=[
+            rows_of_day(row_no).alias("rows"),
+            F.min(stop_date).alias("stop"),
+            F.min_by(init_date, row_no).alias("init"),
+        ],
     )
-    day_rows, choices = F.col("day_rows"), F.col("choices")
-    decided = reduced.withColumn("choices", choose_followups(F.map_keys(day_rows), F.col("stop_day"), windows))
-    chosen_days = decided.select(
-        *series.key,
-        F.transform(choices, lambda choice: chosen_row(choice, day_rows[choice["fu_days"]])).alias("_chosen"),
-        F.explode(F.array_distinct(choices["fu_days"])).alias("_day"),
-    )
-    fu_days, fu_grp = F.col("_day"), followup_group(F.col("_chosen"), row_no, windows)
-    return series.joined(chosen_days).select(*series.own_columns, fu_days.alias("fu_days"), fu_grp.alias("fu_grp"))
+    day_rows = F.col("day_rows")
+    choices = choose_followups(F.map_keys(day_rows), F.col("stop_day"), windows)
+    chosen_rows = F.transform(choices, lambda choice: chosen_row(choice, day_rows[choice["fu_days"]]))
+    shown = {"fu_days": F.col("_day"), "fu_grp": followup_group(F.col("_chosen"), row_no, windows)}
+    return series.extended(reduced.withColumn("_chosen", chosen_rows), ["_chosen"], shown)

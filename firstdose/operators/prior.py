@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.labels import Codebook, Labels, with_labels
 from firstdose.layout import REASONS, Layout, require_absent
+from firstdose.operators.series import Series
 from firstdose.operators.timeline import Timeline
 from firstdose.protocol import DEFAULT_CATEGORIES
 
@@ -16,6 +17,9 @@ from firstdose.protocol import DEFAULT_CATEGORIES
 _SHOWN = {"base_prev_generic": "generic_key"} | {f"base_prev_{reason}": reason for reason in REASONS}
 PRIOR_COLUMNS = tuple(_SHOWN)
 
+# Each date of a patient is a series of its own here, which already spreads their rows.
+_SLICES_PER_DAY = 32
+
 
 def collapse_exposures(
     exposures: DataFrame, categories: Sequence[int] = DEFAULT_CATEGORIES, layout: Layout = Layout()
@@ -70,8 +74,7 @@ def add_prior_therapy(
     without a patient, a date or an earlier drug. A patient may have any number of dates.
     """
     require_absent(table, PRIOR_COLUMNS)
-    rows = table.withColumns({"_id": layout.column(table, "id"), "_day": layout.column(table, "init_date")})
-    dates = layout.select(table, "id", "init_date").dropna().distinct()
-    found = with_prior_therapy(dates, exposures, categories, layout)
-    extended = rows.join(found.withColumnsRenamed({"id": "_id", "init_date": "_day"}), ["_id", "_day"], "left")
-    return with_labels(extended.drop("_id", "_day"), prior_labels(exposures, layout))
+    series = Series.of(table, layout, layout.column(table, "init_date"), per=["_day"], n_slices=_SLICES_PER_DAY)
+    found = with_prior_therapy(series.reduced(F.max("_day").alias("init_date")), exposures, categories, layout)
+    extended = series.extended(found, PRIOR_COLUMNS, {name: F.col(name) for name in PRIOR_COLUMNS})
+    return with_labels(extended, prior_labels(exposures, layout))

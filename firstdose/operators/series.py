@@ -1,8 +1,9 @@
 """Running a step on any table of visit rows.
 
-The rows of one patient, or of one patient and drug in a stacked table, form a series. A step reduces each
-series to one row, decides there, and hands the result back day by day. The rows themselves are thus only
-ever shuffled by series and day, which spreads a catch-all patient over the whole calendar.
+The rows of one patient, or of one patient and drug in a stacked table, form a series. A step reduces each series
+to one row, decides there, and joins the decision back. For that join the rows are dealt into slices by a hash,
+and a decision is copied to the slices in which its series has rows. A catch-all patient or a heap of repeated
+rows is thus spread over many tasks, while a small series gets no more copies than it has rows.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.functions.calendars import calendar_of, first_from
+from firstdose.functions.calendars import first_from
 from firstdose.functions.names import quoted
 from firstdose.layout import Layout
 from firstdose.operators.joins import null_safe_join
@@ -21,34 +22,36 @@ from firstdose.operators.joins import null_safe_join
 
 @dataclass(frozen=True)
 class Series:
-    """A caller's table with its series ``key`` and its ``_day`` added as helper columns."""
+    """A caller's table with its series ``key``, its ``_day`` and its ``_slice`` added as helper columns."""
 
     rows: DataFrame
     key: Sequence[str]
     own_columns: Sequence[str]
 
     @classmethod
-    def of(cls, table: DataFrame, layout: Layout, per: Sequence[str], day: Column) -> Series:
-        """The series of ``table``: one per patient and value of the ``per`` columns."""
+    def of(cls, table: DataFrame, layout: Layout, day: Column, per: Sequence[str], n_slices: int = 512) -> Series:
+        """The series of ``table``: one per patient and value of the ``per`` columns, which may include ``_day``."""
         key = {"_id": layout.column(table, "id")} | {f"_per_{n}": F.col(quoted(name)) for n, name in enumerate(per)}
-        return cls(table.withColumns(key | {"_day": day}), list(key), [quoted(name) for name in table.columns])
-
-    def reduced(self, *aggregates: Column) -> DataFrame:
-        """One row per series with its patient's ``id``, its ``calendar`` and the given aggregates."""
-        series = self.rows.groupBy(*self.key).agg(calendar_of("_day").alias("calendar"), *aggregates)
-        return series.withColumn("id", F.col("_id"))
-
-    def extended(self, decided: DataFrame, columns: dict[str, Column]) -> DataFrame:
-        """The caller's table with ``columns``, which are worked out from a series' ``decided`` row and ``_day``."""
-        days_and_undated = F.explode(F.array_append("calendar", F.lit(None).cast("date")))
-        values = decided.withColumn("_day", days_and_undated).select(
-            *self.key, "_day", *(column.alias(name) for name, column in columns.items())
-        )
-        return self.joined(values).select(*self.own_columns, *columns)
-
-    def joined(self, per_day: DataFrame) -> DataFrame:
-        """Every row, with what ``per_day`` holds for its series and day."""
-        return null_safe_join(self.rows, per_day, [*self.key, "_day"], "left")
+        spread_by = layout.column(table, "row_no") if layout.row_no in table.columns else F.col("_day")
+        rows = table.withColumn("_day", day).withColumns(key | {"_slice": F.pmod(F.hash(spread_by), F.lit(n_slices))})
+        return cls(rows, list(key), [quoted(name) for name in table.columns])
+
+    def reduced(self, *aggregates: Column, per_day: Sequence[Column] = ()) -> DataFrame:
+        """One row per series with its patient's ``id`` and the ``aggregates``.
+
+        These are over the series' rows, or over its days if ``per_day`` gives aggregates for each day first.
+        """
+        rows, slices = self.rows, F.collect_set("_slice")
+        if per_day:
+            rows = rows.groupBy(*self.key, "_day").agg(slices.alias("_slices"), *per_day)
+            slices = F.array_distinct(F.flatten(F.collect_list("_slices")))
+        return rows.groupBy(*self.key).agg(slices.alias("_slices"), *aggregates).withColumn("id", F.col("_id"))
+
+    def extended(self, decided: DataFrame, facts: Iterable[str], columns: Mapping[str, Column]) -> DataFrame:
+        """The caller's table with ``columns``, worked out from each row and the ``facts`` of its ``decided`` series."""
+        copies = decided.select(*self.key, F.explode("_slices").alias("_slice"), *facts)
+        joined = null_safe_join(self.rows, copies, [*self.key, "_slice"], "left")
+        return joined.select(*self.own_columns, *(column.alias(name) for name, column in columns.items()))
 
 
 def with_revealing_visit(series: DataFrame, visit: str, event_day: str, values: Mapping[str, str]) -> DataFrame:

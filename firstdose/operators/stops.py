@@ -8,6 +8,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstdose.functions.calendars import calendar_of
 from firstdose.functions.labels import Codebook, Labels, with_labels
 from firstdose.functions.names import Drugs, is_one_of
 from firstdose.layout import REASONS, Layout, require_absent
@@ -65,10 +66,11 @@ def add_first_stop(
     later and on undated rows. Where ``cumstop`` is 1, ``first_stop_date`` and the six ``stop_reason`` columns
     show the stop's record. Every row is kept. ``per`` names columns that separate several series of one patient.
     """
-    require_absent(table, STOP_COLUMNS)
+    require_absent(table, (*STOP_COLUMNS, "stop_visit"))
     records = layout.select(exposures, "id", "generic_key", *STOP_ROLES)
     closing = records.where(is_one_of(F.col("generic_key"), drugs) & F.isnotnull("generic_stop_date"))
     stops = closing.groupBy("id").agg(first_stop().alias("stop"))
-    series = Series.of(table, layout, per, layout.column(table, "visitdate"))
-    decided = with_stop_visit(series.reduced().join(stops, "id", "left"))
-    return with_labels(series.extended(decided, stop_columns("_day")), stop_labels(exposures, layout))
+    series = Series.of(table, layout, layout.column(table, "visitdate"), per)
+    decided = with_stop_visit(series.reduced(calendar_of("_day").alias("calendar")).join(stops, "id", "left"))
+    extended = series.extended(decided, ("stop_visit", *_VALUES), stop_columns("_day"))
+    return with_labels(extended, stop_labels(exposures, layout))

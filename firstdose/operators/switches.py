@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firstdose.functions.calendars import calendar_of
 from firstdose.functions.names import clean_name
 from firstdose.layout import Layout, require_absent
 from firstdose.operators.series import Series, shown_from, with_revealing_visit
@@ -86,14 +87,16 @@ def add_first_switch(
     on undated rows; these show ``switchname`` and ``switch_start_date``. Every row is kept. For a table
     stacked over drugs, pass ``per=["druggrp"]``.
     """
-    require_absent(table, SWITCH_COLUMNS)
+    require_absent(table, (*SWITCH_COLUMNS, "switch_visit"))
     day, row_no, stop_date, drug = (
         layout.column(table, role) for role in ("visitdate", "row_no", "first_stop_date", "druggrp")
     )
-    series = Series.of(table, layout, per, day)
+    series = Series.of(table, layout, day, per)
     shows_stop = day.isNotNull() & stop_date.isNotNull() & drug.isNotNull()
     in_order = F.struct(day.alias("day"), row_no.alias("row_no"), stop_date.alias("stop_date"), drug.alias("drug"))
-    stopped = series.reduced(F.min(F.when(shows_stop, in_order)).alias("stop"))
-    stopped = stopped.withColumn("druggrp", F.col("stop.drug"))
-    decided = with_switch_visit(with_switch(stopped, "stop.stop_date", exposures, categories, layout))
-    return series.extended(decided, switch_columns("_day"))
+    first = F.min(F.when(shows_stop, in_order))
+    stopped = series.reduced(
+        calendar_of("_day").alias("calendar"), first["stop_date"].alias("stop_date"), first["drug"].alias("druggrp")
+    )
+    decided = with_switch_visit(with_switch(stopped, "stop_date", exposures, categories, layout))
+    return series.extended(decided, ("switch_visit", *_VALUES), switch_columns("_day"))

@@ -11,7 +11,7 @@ from firstdose.layout import VISIT_KEY
 from firstdose.operators.baseline import is_initiation
 from firstdose.operators.stops import STOP_ROLES, first_stop
 from firstdose.operators.visits import is_usable, visit_calendars
-from firstdose.plans.cohort import Cohort, Step
+from firstdose.plans.cohort import ROW_KEY, Cohort, Step
 from firstdose.protocol import Protocol
 from firstdose.sources.schemas import EXPOSURE_CONTENT
 from firstdose.streaming.live import LiveTable, rebuild_touched_patients
@@ -31,7 +31,7 @@ def keep_initiator_table(
         visits.where(is_usable()).select("row_no", *VISIT_KEY),
         exposures.where(relevant).select("row_no", *EXPOSURE_CONTENT),
     ]
-    return rebuild_touched_patients(live, streams, table, needs=is_target & is_initiation())
+    return rebuild_touched_patients(live, streams, table, needs=is_target & is_initiation(), row_key=ROW_KEY)
 
 
 def _dates(visits: DataFrame) -> DataFrame:

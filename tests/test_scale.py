@@ -5,7 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from firstdose import REGISTRY_A, Cohort, Step, Tables, add_first_stop, study
+from firstdose import (
+    REGISTRY_A,
+    Cohort,
+    Step,
+    Tables,
+    add_first_stop,
+    add_first_switch,
+    add_followup_visits,
+    add_prior_therapy,
+    study,
+)
 from firstdose.operators import joins
 from firstdose.operators.ranking import with_place
 from firstdose.operators.repeats import with_repeat_flag
@@ -58,16 +68,25 @@ def plan_of(rows, capsys) -> str:
 
 
 def assert_spread_evenly(rows) -> None:
-    sizes = [
-        row["count"] for row in rows.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
-    ]
+    """No task of the last stage makes twice its share. Hashing all columns keeps Spark from skipping a join."""
+    tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
+    sizes = [size for _, size, _ in tasks.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
     assert len(sizes) == N_TASKS
     assert max(sizes) < 2 * sum(sizes) / N_TASKS
 
 
 def test_a_catch_all_patient_is_spread_over_the_tasks(skewed_visits, exposures):
     assert_spread_evenly(Cohort(skewed_visits, exposures).table())
-    assert_spread_evenly(add_first_stop(skewed_visits, exposures))
+
+
+def test_the_separate_steps_spread_even_a_single_day(skewed_visits, exposures):
+    constants = {"visitdate": day("2020-06-01"), "init_date": day("2020-01-31"), "druggrp": "X"}
+    table = skewed_visits.withColumns({name: F.lit(value) for name, value in constants.items()})
+    stopped = table.withColumn("first_stop_date", F.col("visitdate"))
+    assert_spread_evenly(add_prior_therapy(table, exposures))
+    assert_spread_evenly(add_first_stop(table, exposures))
+    assert_spread_evenly(add_first_switch(stopped, exposures))
+    assert_spread_evenly(add_followup_visits(stopped))
 
 
 def test_a_huge_group_of_copies_is_spread_over_the_tasks(skewed_visits):
