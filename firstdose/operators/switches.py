@@ -20,11 +20,11 @@ SWITCH_COLUMNS = ("first_switch", *_VALUES, "cumswitch")
 
 
 def first_two_of_day(starts: DataFrame, day: str) -> DataFrame:
-    """Keep the first two of each patient's distinct ``drug`` values per day.
+    """Keep the rows of each patient's first two ``drug`` values per day.
 
     Whichever drug was stopped, the first other one by name is one of the two, so no further one can be a switch.
     """
-    place = F.row_number().over(Window.partitionBy("id", day).orderBy("drug"))
+    place = F.dense_rank().over(Window.partitionBy("id", day).orderBy("drug"))
     return starts.withColumn("_place", place).where("_place <= 2").drop("_place")
 
 
@@ -33,10 +33,8 @@ def _possible_switches(exposures: DataFrame, categories: Sequence[int], layout:
     eligible = records.where("id IS NOT NULL AND generic_key IS NOT NULL AND switch_date IS NOT NULL").where(
         F.col("drug_category").isin(*categories)
     )
-    starts = eligible.groupBy("id", "switch_date", clean_name("generic_key").alias("drug")).agg(
-        F.min_by("generic_key", "row_no").alias("generic_key")
-    )
-    return first_two_of_day(starts, "switch_date")
+    starts = eligible.groupBy("id", "switch_date", "generic_key").agg(F.min("row_no").alias("row_no"))
+    return first_two_of_day(starts.withColumn("drug", clean_name("generic_key")), "switch_date")
 
 
 def with_switch(
@@ -48,7 +46,7 @@ def with_switch(
     which the same scan finds however many restarts lie between.
     """
     starts = _possible_switches(exposures, categories, layout)
-    line = Timeline.of(series, stop_date, starts, "switch_date", tie_break=["drug"])
+    line = Timeline.of(series, stop_date, starts, "switch_date", tie_break=["drug", "row_no"])
     onward, following = line.onward, F.col("_next")
     line = line.with_columns(_next=line.nearest(onward))
     name_change = F.when(following["drug"] != line.event["drug"], following)

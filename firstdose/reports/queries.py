@@ -125,7 +125,7 @@ def approx_days_to_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_cohort_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated overlap of each two eligible drugs' initiators, to judge which can be compared as separate arms."""
+    """Estimated overlap of each two eligible drugs' initiators, to tell which can be compared as separate arms."""
     return estimates.cohort_overlap(_exposures(spark, folder), DEFAULT_CATEGORIES)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from firstdose.functions.dates import entered_before
 from firstdose.functions.labels import Codebook, Labels
 from firstdose.sources.schemas import LOOKUP_TABLES, SCHEMAS, check_schema
 from firstdose.sources.store import StoredTable
-from firstdose.sources.workspace import bounded_rows, small_table
+from firstdose.sources.workspace import bounded_rows, run_together, small_table
 
 CURRENT_EDITION = "current"
 LEGACY_EDITION = "legacy"
@@ -67,7 +68,8 @@ class Tables:
 
     def codebook(self, edition: str = CURRENT_EDITION) -> Codebook:
         """Both kinds of label in one edition."""
-        variables, values = self.variable_labels(edition), self.value_labels(edition)
+        readers = (partial(reader, edition) for reader in (self.variable_labels, self.value_labels))
+        variables, values = run_together(self.spark, readers)
         return {name: Labels(variables.get(name), values.get(name, {})) for name in variables.keys() | values.keys()}
 
 

@@ -14,7 +14,7 @@ from firstdose.functions.dates import entered_before
 
 
 def landing_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below a folder."""
+    """The rows of the Parquet files that appear anywhere below a folder, however old their timestamps are."""
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
     return reader.option("maxFileAge", "36500d").parquet(folder)
 

@@ -35,7 +35,7 @@ def sample() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample() -> str:
-    """Ten times the ``sample``, enough to judge a model on held-out patients."""
+    """Ten times the ``sample``, enough to assess a model on held-out patients."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import fields
+from dataclasses import fields, replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -208,6 +208,24 @@ def test_a_missing_column_or_a_repeated_step_fails_clearly(spark):
         add_first_stop(table, exposures)
 
 
+def test_index_columns_may_differ_in_case_only(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.caseSensitive", True)
+    visits = frame(session, "visits_a", [{"id": 1, "visitdate": day(START), "indexn": 2, "index_total": 7}])
+    visits, layout = visits.withColumnRenamed("index_total", "indexN"), Layout(index_total="indexN")
+    table = baseline_visits(visits, frame(session, "exposures_a", [record("X", START)]), "X", layout=layout)
+    assert tuples(table.select("indexn", "index_total")) == [(2, 7)]
+
+
+def test_text_ids_timestamps_and_typed_dates_give_the_same_table(spark, awkward):
+    cohort, code = REGISTRY_A.cohort(Tables(spark, awkward)), F.concat(F.lit("P"), "id")
+    late = F.expr("CAST(visitdate AS timestamp_ntz) + INTERVAL 23 HOURS")
+    typed = {name: F.date_format(name, "yyyy/M/d") for name in ("generic_start_date", "generic_stop_date")}
+    visits, exposures = cohort.visits.withColumn("visitdate", late), cohort.exposures.withColumns(typed)
+    other = replace(cohort, visits=visits.withColumn("id", code), exposures=exposures.withColumn("id", code))
+    assert_same(other.table(), cohort.table().withColumn("id", code))
+
+
 def test_the_steps_work_under_the_callers_own_names(spark, awkward):
     layout = Layout(**{role.name: f"my {role.name}.x" for role in fields(Layout) if role.default})
 
