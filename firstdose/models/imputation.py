@@ -2,7 +2,7 @@
 
 The seven measures at baseline and at a follow-up visit are taken as jointly normal and missing at random.
 Each time point has its own model, and so has each common drug, so that imputing does not blur the drugs'
-differences. The rows are read twice: once into cross-product sums, and once to be filled in.
+differences. The models are fitted to cross-product sums, so fitting takes a single pass over the rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The matrix algebra of imputing from a multivariate normal model. It runs inside Spark tasks."""
+"""Matrix algebra on cross-product sums, for fitting and drawing from normal models inside Spark tasks."""
 
 from __future__ import annotations
 

@@ -1 +1 @@
-"""Lazy DataFrame-to-DataFrame steps: the cohort rules and the skew-safe joins they stand on."""
+"""DataFrame-to-DataFrame steps: the cohort rules, and the skew-safe joins, lookups and ranks they stand on."""

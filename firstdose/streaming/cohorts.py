@@ -14,7 +14,15 @@ from firstdose.operators.visits import is_usable, visit_calendars
 from firstdose.plans.cohort import ROW_KEY, Cohort, Step
 from firstdose.protocol import Protocol
 from firstdose.sources.schemas import EXPOSURE_CONTENT
-from firstdose.streaming.live import LiveTable, rebuild_touched_patients
+from firstdose.streaming.live import LiveTable
+from firstdose.streaming.rebuild import PatientRebuild
+
+# A visit has no drug and a drug record no visit date, so this means each visit day and each drug of a patient.
+_DAY_OR_DRUG = ("id", "visitdate", "generic_key")
+
+
+def _dates(visits: DataFrame) -> DataFrame:
+    return visits.where(is_usable()).select("id", "visitdate")
 
 
 def keep_initiator_table(
@@ -31,11 +39,7 @@ def keep_initiator_table(
         visits.where(is_usable()).select("row_no", *VISIT_KEY),
         exposures.where(relevant).select("row_no", *EXPOSURE_CONTENT),
     ]
-    return rebuild_touched_patients(live, streams, table, needs=is_target & is_initiation(), row_key=ROW_KEY)
-
-
-def _dates(visits: DataFrame) -> DataFrame:
-    return visits.where(is_usable()).select("id", "visitdate")
+    return PatientRebuild(streams, table, needs=is_target & is_initiation(), row_key=ROW_KEY).start(live)
 
 
 def keep_baseline_anchors(live: LiveTable, visits: DataFrame, exposures: DataFrame, protocol: Protocol) -> LiveTable:
@@ -45,8 +49,8 @@ def keep_baseline_anchors(live: LiveTable, visits: DataFrame, exposures: DataFra
         initiators = Cohort(known_visits, known_starts, protocol=protocol).initiators(Step.BASELINE)
         return initiators.select("id", "druggrp", "init_date", "base_visit")
 
-    starts = exposures.where(is_initiation()).select("id", "generic_key", "init_generic", "generic_start_date")
-    return rebuild_touched_patients(live, [_dates(visits), starts], anchors, needs=is_initiation())
+    starts = exposures.where(is_initiation()).select("id", "generic_key", "generic_start_date", "init_generic").dropna()
+    return PatientRebuild([_dates(visits), starts], anchors, needs=is_initiation(), once_per=_DAY_OR_DRUG).start(live)
 
 
 def stops_with_visits(visits: DataFrame, exposures: DataFrame) -> DataFrame:
@@ -67,4 +71,4 @@ def keep_stop_visits(live: LiveTable, visits: DataFrame, exposures: DataFrame) -
     """Maintain ``stops_with_visits``."""
     is_stop = F.isnotnull("generic_stop_date")
     stops = exposures.where(is_stop).select("id", "generic_key", *STOP_ROLES)
-    return rebuild_touched_patients(live, [_dates(visits), stops], stops_with_visits, needs=is_stop)
+    return PatientRebuild([_dates(visits), stops], stops_with_visits, needs=is_stop, once_per=_DAY_OR_DRUG).start(live)

@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from firstdose.operators.compare import changed_rows, deleted_rows, rows_after
-from firstdose.operators.joins import rows_of_patients
 from firstdose.sources.store import StoredTable
-from firstdose.sources.workspace import materialize
 
 # No row is too late, so state never expires and must not live on the executors' heap.
 _STATE_ON_DISK = {
@@ -83,39 +78,3 @@ class LiveTable:
         """Stop the queries; a batch that was under way is done again on the next start."""
         for query in self.queries:
             query.stop()
-
-
-def rebuild_touched_patients(
-    live: LiveTable,
-    streams: Sequence[DataFrame],
-    build: Callable[..., DataFrame],
-    *,
-    needs: Column,
-    row_key: Sequence[str] = (),
-) -> LiveTable:
-    """Keep ``build(*streams)`` current, for a batch function whose result for a patient depends on their rows only.
-
-    Each batch is added to a stored history. The patients that it touches are rebuilt from their whole history,
-    and their rows replace the stored ones. A batch that is done again repeats rows in the history, which ``build``
-    must not mind.
-
-    ``needs`` describes a record without which a patient has no result, and so spares rebuilding them. With a
-    ``row_key`` only the rows that differ are written, which matters where one patient can have very many.
-    """
-    tagged = (stream.where("id IS NOT NULL").withColumn("source", F.lit(n)) for n, stream in enumerate(streams))
-    arrivals = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-
-    def apply(batch: DataFrame) -> None:
-        touched = live.stored("history").append(batch).select("id").distinct()
-        history = live.stored("history").read()
-        patients = materialize(touched.join(history.where(needs).select("id").distinct(), "id"))
-        known = materialize(rows_of_patients(history, patients))
-        inputs = (known.where(F.col("source") == n).select(*stream.columns) for n, stream in enumerate(streams))
-        table, rebuilt = live.stored(), build(*inputs)
-        if row_key and table.exists():
-            changes = materialize(changed_rows(rows_of_patients(table.read(), patients), rebuilt, row_key))
-            table.upsert(rows_after(changes), row_key, remove=deleted_rows(changes))
-        else:
-            table.upsert(rebuilt, ["id"], remove=patients)
-
-    return live.maintain(arrivals, apply)
