@@ -61,7 +61,7 @@ def followup_group(chosen_rows: Column, row_no: Column, windows: Sequence[Follow
     """A row's ``fu_grp``, given the row that each window chose. A row chosen by two windows is repeated."""
     groups = [F.when(F.get(chosen_rows, place) == row_no, window.fu_grp) for place, window in enumerate(windows)]
     if windows_overlap(windows):
-        return F.explode_outer(F.array_compact(F.array(*groups)))
+        return F.explode_outer(F.array_except(F.array(*groups), F.array(F.lit(None))))
     return F.coalesce(*groups)
 
 
