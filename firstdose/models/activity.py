@@ -1,7 +1,10 @@
-"""Each drug's adjusted change in disease activity, from a linear mixed model over all chosen follow-up visits.
+"""Each drug's adjusted change in disease activity, from a linear mixed model over all visits after the initiation.
 
-Fixed effects are the drug, the time point, baseline activity, age, sex and prior drugs. The baseline clinic,
-and the patient within it, have random intercepts.
+Fixed effects are the drug, the half-year of follow-up, baseline activity, age, sex and prior drugs. The baseline
+clinic, and the patient within it, have random intercepts. Visits after a stop still count for the initiated drug.
+
+A patient has one intercept per initiated drug. The same visits serve several of their drugs, each from another
+baseline, so an intercept shared between the drugs would explain the drugs' differences away.
 """
 
 from __future__ import annotations
@@ -12,14 +15,16 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.names import clean_name
 from firstdose.functions.scores import ACTIVITY_MEASURES, disease_activity
-from firstdose.models.fitting import common_values
+from firstdose.models.fitting import Z_95, common_values
 from firstdose.models.nested import MixedFit, fit_nested_intercepts
-from firstdose.plans.cohort import Cohort, Step
-from firstdose.plans.measures import at_followups, with_covariates
+from firstdose.plans.cohort import Cohort
+from firstdose.plans.measures import covariates
 from firstdose.sources.workspace import bounded_rows, materialize, small_table
 
-_MIN_VISITS_FOR_OWN_EFFECT = 20
-_Z_95 = 1.959964
+_ADJUSTERS = ("base_activity", "age", "female", "n_prior_drugs")
+# Half-years count from 0, and all from this one on share an effect.
+_LAST_HALF_YEAR = 4
+_MIN_INITIATORS_FOR_OWN_EFFECT = 10
 _ESTIMATES = (
     *("adjusted_change", "std_error", "ci_low", "ci_high"),
     *("difference", "difference_std_error"),
@@ -28,23 +33,24 @@ _ESTIMATES = (
 
 
 def activity_changes(cohort: Cohort) -> DataFrame:
-    """One row per chosen follow-up visit at which the ``change`` in disease activity is known, with the adjusters."""
-    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "init_date", "base_visit", "followups")
-    traits = with_covariates(initiators, cohort).select(
-        *("id", "druggrp", "followups", "site_id", "age", "n_prior_drugs"),
+    """One row per initiator and later visit at which the ``change`` in activity is known, with the adjusters."""
+    traits = covariates(cohort).select(
+        *("id", "druggrp", "init_date", "base_visit", "site_id", "age", "n_prior_drugs"),
         F.expr("int(sex = 'F') AS female"),
         disease_activity().alias("base_activity"),
     )
-    visits = at_followups(traits, cohort, ACTIVITY_MEASURES)
-    changes = visits.withColumn("change", disease_activity() - F.col("base_activity"))
-    return changes.where("change IS NOT NULL").drop(*ACTIVITY_MEASURES)
+    visits = cohort.visits_of(traits, ACTIVITY_MEASURES).where("visitdate > greatest(init_date, base_visit)")
+    return visits.select(
+        *("id", "druggrp", "site_id", *_ADJUSTERS),
+        F.expr(f"least(datediff(visitdate, init_date) DIV 183, {_LAST_HALF_YEAR}) AS half_year"),
+        (disease_activity() - F.col("base_activity")).alias("change"),
+    ).where("change IS NOT NULL")
 
 
 def _centred_adjusters(rows: DataFrame) -> list[Column]:
     """The adjusters as departures from their average, so that a drug's effect is that at an average visit."""
-    time_points = sorted(row.fu_grp for row in bounded_rows(rows.select("fu_grp").distinct(), "the list of windows"))
-    adjusters = [F.col(name) for name in ("base_activity", "age", "female", "n_prior_drugs")]
-    adjusters += [(F.col("fu_grp") == point).cast("double") for point in time_points[1:]]
+    adjusters = [F.col(name) for name in _ADJUSTERS]
+    adjusters += [F.expr(f"double(half_year = {number})") for number in range(1, _LAST_HALF_YEAR + 1)]
     averages = rows.agg(*map(F.avg, adjusters)).first()
     return [F.coalesce(term - F.lit(average), F.lit(0.0)) for term, average in zip(adjusters, averages, strict=True)]
 
@@ -60,7 +66,7 @@ def _estimates(fit: MixedFit | None, place: int, comparator_place: int | None) -
     unit = np.eye(len(fit.coefficients))
     change, error = estimate(unit[place])
     difference = (None, None) if comparator_place is None else estimate(unit[place] - unit[comparator_place])
-    return change, error, change - _Z_95 * error, change + _Z_95 * error, *difference, *fit.deviations
+    return change, error, change - Z_95 * error, change + Z_95 * error, *difference, *fit.deviations
 
 
 def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:
@@ -70,7 +76,8 @@ def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:
     average. Every row repeats the three standard deviations.
     """
     rows, drug = materialize(changes.withColumn("drug", clean_name("druggrp"))), F.col("drug")
-    rows = rows.withColumn("drug", F.when(drug.isin(common_values(rows, "drug", _MIN_VISITS_FOR_OWN_EFFECT)), drug))
+    common = common_values(rows.select("id", "drug").distinct(), "drug", _MIN_INITIATORS_FOR_OWN_EFFECT)
+    rows = rows.withColumn("drug", F.when(drug.isin(common), drug))
     raw = rows.groupBy("drug").agg(
         F.count_distinct("id", "druggrp").alias("n_initiators"),
         F.count("*").alias("n_visits"),
@@ -81,7 +88,7 @@ def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:
     if arms:
         terms = [drug.eqNullSafe(name).cast("double") for name in places] + _centred_adjusters(rows)
         inputs = {f"x{place}": term for place, term in enumerate(terms)}
-        fit = fit_nested_intercepts(rows.withColumns(inputs), list(inputs), "change")
+        fit = fit_nested_intercepts(rows.withColumns(inputs), list(inputs), "change", patient=["id", "druggrp"])
     results = ((*arm, *_estimates(fit, places[arm.drug], places.get(comparator))) for arm in arms)
     columns = [raw.schema.toDDL(), *(f"{name} double" for name in _ESTIMATES)]
     return small_table(rows.sparkSession, results, ", ".join(columns))

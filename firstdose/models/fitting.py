@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import combinations_with_replacement
+from statistics import NormalDist
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 Derivatives = tuple[float, np.ndarray, np.ndarray]
 """A log likelihood, its gradient and its information matrix."""
 
+Z_95 = NormalDist().inv_cdf(0.975)
+
 _MAX_LEVELS = 60
 _MAX_EVALUATIONS = 100
 _LAST_STEP = 1e-6

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.scores import RESPONSES, SCALE_TOPS, with_responses
 from firstdose.models import normal
-from firstdose.models.fitting import common_values, cross_products
+from firstdose.models.fitting import Z_95, common_values, cross_products
 from firstdose.sources.workspace import bounded_rows, materialize
 
 _TOPS = {prefix + name: top for prefix in ("base_", "") for name, top in SCALE_TOPS.items()}
@@ -90,11 +90,21 @@ def impute(visits: DataFrame, imputations: int = 10, seed: int = 0) -> DataFrame
     return complete.union(visits.where("pattern != 0").mapInPandas(fill, complete.schema))
 
 
+def _wilson_interval(rate: Column, n_rows: Column) -> dict[str, Column]:
+    """A 95% interval that keeps its width at rates of 0 and 1, which are common in small groups."""
+    prior = Z_95**2 / n_rows
+    centre, margin = rate + prior / 2, F.sqrt(prior * (rate * (1 - rate) + prior / 4))
+    return {
+        "ci_low": F.greatest((centre - margin) / (1 + prior), F.lit(0.0)),
+        "ci_high": F.least((centre + margin) / (1 + prior), F.lit(1.0)),
+    }
+
+
 def pool_response_rates(imputed: DataFrame) -> DataFrame:
-    """Per drug, time point and response criterion: the rate over all imputations and its standard error.
+    """Per drug, time point and response criterion: the rate over all imputations, its standard error and interval.
 
     By Rubin's rules the variance adds the spread between the imputations to the mean binomial variance within
-    them. ``missing_information`` is the former's share.
+    them. ``missing_information`` is the former's share, by which the interval discounts the number of visits.
     """
     scored = with_responses(imputed)
     rates = scored.groupBy("druggrp", "fu_grp", "imputation").agg(
@@ -105,12 +115,14 @@ def pool_response_rates(imputed: DataFrame) -> DataFrame:
     group, rate = ["druggrp", "fu_grp", "n_visits", "n_imputed"], F.col("rate")
     between = (1 + 1 / F.count("*")) * F.var_samp(rate)
     variance = F.avg(rate * (1 - rate) / F.col("n_visits")) + between
+    n_effective = F.greatest(F.col("n_visits") * (1 - F.col("missing_information")), F.lit(1))
     return (
         rates.unpivot(group, list(RESPONSES), "criterion", "rate")
         .groupBy("druggrp", "fu_grp", "criterion", "n_visits", "n_imputed")
         .agg(
             F.avg(rate).alias("response_rate"),
             F.sqrt(variance).alias("std_error"),
-            F.try_divide(between, variance).alias("missing_information"),
+            F.coalesce(F.try_divide(between, variance), F.lit(0.0)).alias("missing_information"),
         )
+        .withColumns(_wilson_interval(F.col("response_rate"), n_effective))
     )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.sources.workspace import bounded_rows, materialize
+from firstdose.sources.workspace import materialize, run_together
 
 _GRID_POINTS = 13
 _GRID_PASSES = 4
@@ -37,23 +37,28 @@ class MixedFit:
 
 @dataclass(frozen=True)
 class _Sums:
-    """All that the likelihood needs. Patients with equally many rows enter it alike and are summed by that size.
+    """All that the likelihood needs.
 
     Attributes:
         row_products: ``Z'Z``.
-        patient_products: for each of the ``sizes``, the flattened sum of ``s s'``.
-        clinics: one row per clinic, whose ``lines`` hold per size: the size, its patients and their summed ``s``.
+        patients: one row per patient with their number of rows, ``size``, followed by ``s``.
+        clinics: one row per clinic. Patients of equal size weigh the same in ``t``, so its ``lines`` hold just one
+            entry per size: the size, the number of such patients and their summed ``s``.
     """
 
     n_rows: float
     row_products: np.ndarray
-    sizes: np.ndarray
-    patient_products: np.ndarray
+    patients: DataFrame
     clinics: DataFrame
 
     def weighted(self, patient_variance: np.ndarray, clinic_variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``Z' V^-1 Z`` and ``log det V`` for many pairs of relative variances, in one pass over the clinics."""
+        """``Z' V^-1 Z`` and ``log det V`` for many pairs of relative variances at once."""
         width, n_pairs = len(self.row_products), len(patient_variance)
+        distinct_variances, which = np.unique(patient_variance, return_inverse=True)
+
+        def of_patients(batch: pd.DataFrame) -> np.ndarray:
+            size, sums = np.split(batch.to_numpy(float), [1], axis=1)
+            return np.array([(variance / (1 + size * variance) * sums).T @ sums for variance in distinct_variances])
 
         def of_clinic(lines: np.ndarray) -> np.ndarray:
             size, count, sums = np.split(lines.reshape(-1, width + 2), [1, 2], axis=1)
@@ -64,9 +69,14 @@ class _Sums:
             log_determinant = np.log(clinic_factor) + (count * np.log(patient_factor)).sum(axis=0)
             return np.column_stack([products.reshape(n_pairs, -1), log_determinant])
 
-        of_clinics = _add_up(self.clinics, lambda batch: sum(map(of_clinic, batch["lines"]))).reshape(n_pairs, -1)
-        of_patients = (patient_variance / (1 + np.outer(self.sizes, patient_variance))).T @ self.patient_products
-        return self.row_products - (of_patients + of_clinics[:, :-1]).reshape(-1, width, width), of_clinics[:, -1]
+        patient_part, clinic_part = run_together(
+            self.patients.sparkSession,
+            [
+                lambda: _add_up(self.patients, of_patients).reshape(len(distinct_variances), -1)[which],
+                lambda: _add_up(self.clinics, lambda batch: sum(map(of_clinic, batch["lines"]))).reshape(n_pairs, -1),
+            ],
+        )
+        return self.row_products - (patient_part + clinic_part[:, :-1]).reshape(-1, width, width), clinic_part[:, -1]
 
 
 def _add_up(rows: DataFrame, of_batch: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
@@ -80,35 +90,34 @@ def _add_up(rows: DataFrame, of_batch: Callable[[pd.DataFrame], np.ndarray]) ->
     return parts.groupBy("place").agg(F.sum("value").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
 
 
-def _reduce(rows: DataFrame, columns: list[str]) -> _Sums:
-    def products(batch: pd.DataFrame) -> np.ndarray:
-        values = batch[columns].to_numpy(float)
-        return values.T @ values
+def _reduce(rows: DataFrame, columns: list[str], patient: Sequence[str]) -> _Sums:
+    def products_and_count(batch: pd.DataFrame) -> np.ndarray:
+        values = batch.to_numpy(float)
+        return np.append(values.T @ values, len(values))
 
     totals = [F.sum(name).alias(name) for name in columns]
-    patients = materialize(rows.groupBy("site_id", "id").agg(F.count("*").alias("size"), *totals))
-    sizes = [row.size for row in bounded_rows(patients.select("size").distinct(), "the list of patient sizes")]
+    patients = materialize(rows.groupBy("site_id", *patient).agg(F.count("*").alias("size"), *totals))
     by_size = patients.groupBy("site_id", "size").agg(F.count("*").alias("patients"), *totals)
     lines = F.flatten(F.collect_list(F.array("size", "patients", *columns)))
-    of_rows = _add_up(rows.select(*columns), lambda batch: np.append(products(batch), len(batch)))
-    of_sizes = _add_up(patients, lambda batch: np.array([products(batch[batch["size"] == size]) for size in sizes]))
+    of_rows = _add_up(rows.select(*columns), products_and_count)
     return _Sums(
         n_rows=of_rows[-1],
         row_products=of_rows[:-1].reshape(len(columns), -1),
-        sizes=np.array(sizes),
-        patient_products=of_sizes.reshape(len(sizes), -1),
+        patients=patients.select("size", *columns),
         clinics=materialize(by_size.groupBy("site_id").agg(lines.alias("lines"))),
     )
 
 
-def fit_nested_intercepts(rows: DataFrame, inputs: Sequence[str], outcome: str) -> MixedFit | None:
-    """Fit ``outcome`` on ``inputs`` with random intercepts for ``site_id`` and for ``id`` within it.
+def fit_nested_intercepts(
+    rows: DataFrame, inputs: Sequence[str], outcome: str, patient: Sequence[str] = ("id",)
+) -> MixedFit | None:
+    """Fit ``outcome`` on ``inputs`` with random intercepts for ``site_id`` and for the ``patient`` key within it.
 
     The two deviations, relative to the residual one, are searched on a grid that narrows with each pass; a grid
     value ``g`` stands for ``g / (1 - g)``. Inputs that add nothing are tolerated. There is no fit if the inputs
     explain the outcome exactly.
     """
-    sums = _reduce(rows, [*inputs, outcome])
+    sums = _reduce(rows, [*inputs, outcome], patient)
     rank = np.linalg.matrix_rank(sums.row_products[:-1, :-1], hermitian=True)
     if np.linalg.matrix_rank(sums.row_products, hermitian=True) <= rank:
         return None

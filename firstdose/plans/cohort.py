@@ -135,10 +135,10 @@ class Cohort:
         shown |= {prefix + name: quoted(prefix + name) for prefix in ("", "base_") for name in measures}
         if row_numbers:
             shown["row_no"] = "row_no"
-        return with_labels(self._visits_of(initiators, measures).select(*shown.values()).toDF(*shown), labels)
+        return with_labels(self.visits_of(initiators, measures).select(*shown.values()).toDF(*shown), labels)
 
-    def _visits_of(self, initiators: DataFrame, carry: Sequence[str]) -> DataFrame:
-        """Repeat each initiator for its patient's distinct visits from ``base_visit`` on."""
+    def visits_of(self, initiators: DataFrame, carry: Sequence[str]) -> DataFrame:
+        """Repeat each initiator for its patient's distinct visits from ``base_visit`` on, with ``carry`` columns."""
         records = self.visit_records(carry)
         visits, hot = distinct_visits(records, carry), hot_keys(records, "id")
         return salted_join(visits, initiators, "id", hot, F.col("row_no")).where("visitdate >= base_visit")

@@ -17,23 +17,24 @@ from firstdose.plans.cohort import Cohort, Step
 _TRAITS = ("site_id", "age", "sex", *MEASURES)
 
 
-def at_followups(initiators: DataFrame, cohort: Cohort, measures: Sequence[str]) -> DataFrame:
-    """Repeat each initiator for its chosen ``followups``, with ``fu_grp``, ``visitdate`` and that visit's measures."""
+def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """One row per chosen follow-up visit with its measures, and the initiator's at baseline prefixed ``base_``.
+
+    A window chooses either the first or the last visit of a day, so each day is reduced to those two.
+    """
+    records = cohort.visit_records(measures)
+    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "base_visit", "followups")
+    chosen = with_baseline_values(initiators, records, measures).select("*", F.inline("followups"))
     days = (
-        distinct_visits(cohort.visit_records(measures), measures)
+        distinct_visits(records, measures)
         .groupBy("id", "visitdate")
         .agg(*(F.min_by(name, "row_no").alias(f"first_{name}") for name in measures), *as_last_recorded(measures))
     )
-    chosen = initiators.select("*", F.inline("followups")).join(days, ["id", "visitdate"])
-    current = (f"if(after_stop, first_{name}, {name}) AS {name}" for name in measures)
-    return chosen.selectExpr(*initiators.columns, "fu_grp", "visitdate", *current).drop("followups")
-
-
-def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per chosen follow-up visit with its measures, and the initiator's at baseline prefixed ``base_``."""
-    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "base_visit", "followups")
-    with_baseline = with_baseline_values(initiators, cohort.visit_records(measures), measures)
-    return at_followups(with_baseline.drop("base_visit"), cohort, measures)
+    return chosen.join(days, ["id", "visitdate"]).selectExpr(
+        *("id", "druggrp", "fu_grp", "visitdate"),
+        *(f"base_{name}" for name in measures),
+        *(f"if(after_stop, first_{name}, {name}) AS {name}" for name in measures),
+    )
 
 
 def with_covariates(initiators: DataFrame, cohort: Cohort) -> DataFrame:

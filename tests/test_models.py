@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from firstdose import StoredTable
 from firstdose.functions.scores import SCALE_TOPS
 from firstdose.layout import MEASURES
-from firstdose.models import clusters, early_stop, imputation, nested, next_drug, propensity, queries
+from firstdose.models import activity, clusters, early_stop, imputation, nested, next_drug, propensity, queries
 from firstdose.models.fitting import maximise
-from firstdose.plans.sql import BASELINE_COVARIATES
+from firstdose.plans.sql import ALL_DRUGS_TABLE_A, BASELINE_COVARIATES, with_measures
 from firstdose.reports.sql import FOLLOWUP_MEASURES, RESPONSES, THERAPY_LINES, TIME_ON_DRUG
 from firstdose.sources.workspace import small_table
 from tests.support import assert_same, run_sql, sql_frame, tuples
@@ -215,6 +215,8 @@ def test_pooled_rates_cover_every_visit_and_equal_the_plain_ones_where_nothing_i
     both = pooled[pooled.criterion == "acr20"].merge(plain)
     assert len(pooled) == 6 * len(both) == 6 * len(plain)
     assert (pooled.response_rate.between(0, 1) & (pooled.std_error >= 0)).all()
+    assert pooled.response_rate.between(pooled.ci_low - 1e-12, pooled.ci_high + 1e-12).all()
+    assert (pooled.ci_high - pooled.ci_low > 0).all()
     complete = both[both.n_imputed == 0]
     assert np.allclose(complete.response_rate, complete.rate)
 
@@ -281,10 +283,24 @@ def test_the_mixed_model_equals_dense_restricted_maximum_likelihood(spark):
 def test_the_drug_comparison_uses_every_scorable_visit(spark, tables):
     found = queries.followup_mixed_model(spark, tables).toPandas()
     activity = "({0}tender_joints + {0}swollen_joints + {0}pt_global / 10 + {0}md_global / 10)"
-    changes = sql_frame(
-        f"SELECT {activity.format('')} - {activity.format('base_')} AS x FROM ({FOLLOWUP_MEASURES})", tables
-    ).x
+    visits = with_measures(f"FROM ({ALL_DRUGS_TABLE_A}) WHERE fu_days > 0 AND visitdate > base_visit")
+    changes = sql_frame(f"SELECT {activity.format('')} - {activity.format('base_')} AS x FROM ({visits})", tables).x
     assert found.n_visits.sum() == changes.count()
     assert found.n_visits @ found.mean_change == pytest.approx(changes.sum())
     assert ((found.ci_low < found.adjusted_change) & (found.adjusted_change < found.ci_high)).all()
     assert (found.difference[found.drug == "altrevomab"] == 0).all()
+
+
+def test_the_drug_comparison_removes_confounding_by_severity(spark):
+    random, size = np.random.default_rng(8), 1_200
+    severity, site = random.normal(25, 8, size), random.integers(0, 40, size)
+    on_new_drug = severity + random.normal(0, 8, size) > 25
+    patients = pd.DataFrame({"id": range(size), "site_id": site, "base_activity": severity, "age": 50, "female": 1})
+    patients["druggrp"] = np.where(on_new_drug, random.choice(["new", " New"], size), "old")
+    patients["change"] = 2 * on_new_drug - severity / 2 + random.normal(0, 2, 40)[site] + random.normal(0, 3, size)
+    visits = pd.concat([patients.assign(half_year=number, n_prior_drugs=0) for number in range(3)])
+    visits["change"] += random.normal(-visits.half_year, 4)
+    found = activity.compare_drugs(spark.createDataFrame(visits), "old").toPandas().set_index("drug")
+    assert found.mean_change["new"] < found.mean_change["old"]
+    assert found.difference["new"] == pytest.approx(2, abs=3 * found.difference_std_error["new"])
+    assert list(found.loc["new", ["clinic_sd", "patient_sd", "residual_sd"]]) == pytest.approx([2, 3, 4], abs=0.5)
