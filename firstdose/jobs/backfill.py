@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firstdose.functions.dates import entered_before
 from firstdose.jobs.monthly import drug_table
 from firstdose.jobs.snapshots import Cut
+from firstdose.plans.cohort import Cohort
+from firstdose.plans.narrowing import of_initiators
 from firstdose.plans.registries import Registry
 from firstdose.sources.tables import Tables
 from firstdose.sources.workspace import run_together, small_table
@@ -24,21 +28,26 @@ def monthly_cuts(root: str, registry: Registry, first: date, last: date) -> list
     return [Cut.for_run(root, registry, date(month // 12, month % 12 + 1, 1)) for month in months]
 
 
+def _store_cut(cohort: Cohort, cut: Cut, drug: str) -> None:
+    known = entered_before(cut.cut_date)
+    as_of_cut = replace(cohort, visits=cohort.visits.where(known), exposures=cohort.exposures.where(known))
+    drug_table(cohort.visits.sparkSession, cut, drug).replace(as_of_cut.table())
+
+
 def run_backfill(
     live: Tables, root: str, registry: Registry, drug: str, first: date, last: date, *, edition: str | None = None
 ) -> DataFrame:
     """Store the drug's table for each cut from ``first`` to ``last`` that lacks one, and describe all of them.
 
-    Each cut sees only the rows entered before it. A cut counts as finished once its table is committed, so
-    a restart skips those and redoes any that was half-written. The tables are labelled if an ``edition`` is named.
+    The live tables are read once for all cuts, and each cut sees only the rows entered before it. A cut counts as
+    finished once its table is committed, so a restart skips those and redoes any that was half-written. The
+    tables are labelled if an ``edition`` is named.
     """
     spark, cuts = live.spark, monthly_cuts(root, registry, first, last)
-
-    def build(cut: Cut) -> None:
-        cohort = registry.cohort(live.as_of(cut.cut_date), drug, edition=edition)
-        drug_table(spark, cut, drug).replace(cohort.table())
-
-    run_together(spark, (partial(build, cut) for cut in cuts if not drug_table(spark, cut, drug).exists()))
+    unfinished = [cut for cut in cuts if not drug_table(spark, cut, drug).exists()]
+    if unfinished:
+        cohort = of_initiators(registry.cohort(live, drug, edition=edition), carry=["entered_at"])
+        run_together(spark, (partial(_store_cut, cohort, cut, drug) for cut in unfinished))
     return describe_cuts(spark, cuts, drug)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from firstdose.functions.names import folder_name
 from firstdose.jobs.snapshots import Cut
 from firstdose.layout import VISIT_KEY
+from firstdose.plans.narrowing import of_initiators
 from firstdose.protocol import Protocol
 from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import CURRENT_EDITION
@@ -23,7 +24,8 @@ def monthly_table(
     spark: SparkSession, cut: Cut, drug: str, *, protocol: Protocol | None = None, lookups: str | None = None
 ) -> DataFrame:
     """One drug's labelled initiator table from a cut's snapshot, by the registry's protocol unless one is given."""
-    return cut.registry.cohort(cut.tables(spark, lookups), drug, protocol=protocol, edition=CURRENT_EDITION).table()
+    cohort = cut.registry.cohort(cut.tables(spark, lookups), drug, protocol=protocol, edition=CURRENT_EDITION)
+    return of_initiators(cohort).table()
 
 
 def run_monthly(

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +11,9 @@ from firstdose.jobs.all_drugs import StackedTable
 from firstdose.operators.compare import changed_rows, deleted_rows, rows_after
 from firstdose.operators.joins import rows_of_patients
 from firstdose.plans.cohort import ROW_KEY, Cohort
+from firstdose.plans.narrowing import of_patients
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together
+from firstdose.sources.workspace import materialize
 
 
 def refresh_initiators(table: StackedTable, cohort: Cohort, since: date, log_folder: str) -> DataFrame:
@@ -33,15 +32,7 @@ def rebuild_patients(table: StackedTable, cohort: Cohort, touched: DataFrame, lo
     leaves the old table readable, and its rerun writes the same log again.
     """
     patients = materialize(touched.select("id").dropna().distinct())
-
-    def history(rows: DataFrame) -> DataFrame:
-        needed = [name for name in rows.columns if name in cohort.layout.names()]
-        return materialize(rows_of_patients(rows.select(*needed), patients))
-
-    sources = (partial(history, rows) for rows in (cohort.visits, cohort.exposures))
-    visits, exposures = run_together(patients.sparkSession, sources)
-    before = rows_of_patients(table.read(cohort.drugs), patients)
-    after = replace(cohort, visits=visits, exposures=exposures).table()
+    before, after = rows_of_patients(table.read(cohort.drugs), patients), of_patients(cohort, patients).table()
     changes = materialize(changed_rows(before, after, ROW_KEY))
 
     log_path = f"{log_folder}/to_version_{table.stored.version() + 1}"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -19,8 +18,6 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the given settings, and the recommended ones wherever ``spark-submit`` has set nothing."""
-    conf = SparkConf().setIfMissing("spark.app.name", "firstdose")
-    for name, value in RECOMMENDED_SETTINGS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).config(map=dict(settings or {})).getOrCreate()
+    """A session with the recommended settings, which ``settings`` may add to or override."""
+    chosen = RECOMMENDED_SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName("firstdose").config(map=chosen).getOrCreate()

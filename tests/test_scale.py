@@ -7,23 +7,28 @@ from pyspark.sql import functions as F
 
 from firstdose import (
     REGISTRY_A,
+    REGISTRY_B,
     Cohort,
     Step,
+    StoredTable,
     Tables,
     add_first_stop,
     add_first_switch,
     add_followup_visits,
     add_prior_therapy,
+    codebook_of,
     study,
 )
 from firstdose.operators import joins
 from firstdose.operators.ranking import with_place
 from firstdose.operators.repeats import with_repeat_flag
+from firstdose.plans.narrowing import of_initiators
+from firstdose.plans.sql import STUDY_DRUG_TABLE_B
 from firstdose.quality import queries as quality
 from firstdose.reports import queries as reports
 from firstdose.sources import workspace
 from tests.made_up import frame
-from tests.support import assert_same, day
+from tests.support import assert_matches_sql, assert_same, day
 
 N_ROWS = 300_000
 N_TASKS = 16
@@ -111,6 +116,29 @@ def test_a_long_patient_list_is_joined_instead_of_broadcast(cluster, skewed_visi
     assert rows.count() == skewed_visits.where("id < 900").count()
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1_000])
+def test_narrowing_to_the_initiators_keeps_rows_and_labels(spark, awkward, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", broadcast_limit)
+    cohort = REGISTRY_B.cohort(Tables(spark, awkward), study.STUDY_DRUG_B, edition="current")
+    narrowed = of_initiators(cohort)
+    assert narrowed.visits.count() < cohort.visits.count()
+    assert_matches_sql(narrowed.table(), STUDY_DRUG_TABLE_B, awkward)
+    assert codebook_of(narrowed.table()) == codebook_of(cohort.table())
+
+
+def test_applying_upserts_lets_spark_split_a_hot_key(cluster, skewed_visits, tmp_path, capsys):
+    for name, value in {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}.items():
+        cluster.conf.set(f"spark.sql.adaptive.{name}", value)
+    cluster.conf.set("spark.sql.adaptive.enabled", True)
+    cluster.conf.set("spark.sql.files.minPartitionNum", 4)
+    table = StoredTable(cluster, str(tmp_path))
+    table.replace(skewed_visits.repartition(4))
+    table.upsert(skewed_visits.where("row_no = 1"), ["id"])
+    rows = table.read()
+    assert rows.toArrow().num_rows == skewed_visits.where("id != 1").count() + 1
+    assert "skew=true" in plan_of(rows, capsys)
+
+
 def test_a_large_group_is_ranked_across_tasks(skewed_visits):
     ranked = with_place(
         skewed_visits.withColumn("third", F.nullif(F.col("row_no") % 3, F.lit(0))), ["third"], ["row_no"]
