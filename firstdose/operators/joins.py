@@ -13,6 +13,7 @@ from firstdose.sources.workspace import is_small
 ROWS_PER_SLICE = 5_000
 MAX_SLICES = 10_000
 MAX_HOT_KEYS = 10_000
+SIEVE_WORD_BITS = 20
 
 
 def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
@@ -40,11 +41,27 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spr
     return dealt.join(copied.hint("merge"), [key, "_slice"]).drop("_slice", "_slices")
 
 
+def sieved(rows: DataFrame, patients: DataFrame) -> DataFrame:
+    """All rows of the ``patients`` and some others, found without a shuffle; an exact join has to follow.
+
+    Each patient sets one hashed bit in a bitmap of at most ``2**SIEVE_WORD_BITS`` words, which is therefore safe
+    to broadcast. It holds back most other rows up to tens of millions of patients, and fewer beyond.
+    """
+    id_types = {dict(table.dtypes)["id"] for table in (rows, patients)}
+    if id_types not in ({"int"}, {"bigint"}, {"string"}):
+        # Ids that are equal but of different types, or equal only by collation, would not hash alike.
+        return rows
+    word, bit = f"shiftrightunsigned(xxhash64(id), {64 - SIEVE_WORD_BITS})", "shiftleft(1L, int(xxhash64(id) & 63))"
+    bitmap = patients.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"_word = {word} AND _bits & {bit} != 0"), "left_semi")
+
+
 def rows_of_patients(rows: DataFrame, patients: DataFrame) -> DataFrame:
     """The rows of the distinct, stored ``patients``. A short list is broadcast and a long one joined with salt."""
     if is_small(patients):
         return rows.join(F.broadcast(patients), "id", "left_semi")
-    return salted_join(rows, patients, "id", hot_keys(rows, "id"), F.struct(*map(quoted, rows.columns)))
+    likely = sieved(rows, patients)
+    return salted_join(likely, patients, "id", hot_keys(likely, "id"), F.struct(*map(quoted, rows.columns)))
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

@@ -20,7 +20,7 @@ from firstdose.functions.names import Drugs, is_one_of, published_name, quoted
 from firstdose.layout import VISIT_KEY, Layout
 from firstdose.operators.baseline import BASELINE_COLUMNS, first_initiation, is_initiation, with_base_visit
 from firstdose.operators.followup import choose_followups, chosen_row, followup_group, window_array
-from firstdose.operators.joins import hot_keys, salted_join
+from firstdose.operators.joins import hot_keys, salted_join, sieved
 from firstdose.operators.measures import with_baseline_values
 from firstdose.operators.prior import PRIOR_COLUMNS, prior_labels, with_prior_therapy
 from firstdose.operators.stops import STOP_ROLES, first_stop, stop_columns, stop_labels, with_stop_visit
@@ -46,17 +46,22 @@ class Step(Flag):
 
 @dataclass(frozen=True)
 class Cohort:
-    """The initiators of some drugs in a registry's visits and exposures. A patient's drugs never mix."""
+    """The initiators of some drugs in a registry's visits and exposures. A patient's drugs never mix.
+
+    For named drugs, most visits of other patients are sieved out as they are read. ``narrowed`` tells that the
+    inputs hold only initiators anyway.
+    """
 
     visits: DataFrame
     exposures: DataFrame
     drugs: Drugs = None
     protocol: Protocol = Protocol()
     layout: Layout = Layout()
+    narrowed: bool = False
 
     def visit_records(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The visit records under the roles' names, with the ``carry`` columns."""
-        return self.layout.select(self.visits, *VISIT_KEY, "row_no", carry=carry)
+        """The visit records of at least the initiators, under the roles' names and with the ``carry`` columns."""
+        return self._sieved(self.layout.select(self.visits, *VISIT_KEY, "row_no", carry=carry))
 
     def drug_records(self, *roles: str) -> DataFrame:
         """The records of the cohort's drugs: ``id``, ``druggrp``, flag, start and the given further roles."""
@@ -65,8 +70,8 @@ class Cohort:
         return named.where(is_one_of(F.col("druggrp"), self.drugs))
 
     def calendars(self) -> DataFrame:
-        """One row per patient with the ``calendar`` of their visit days."""
-        return visit_calendars(self.layout.select(self.visits, "id", "visitdate"))
+        """The ``calendar`` of visit days of at least each initiating patient."""
+        return visit_calendars(self._sieved(self.layout.select(self.visits, "id", "visitdate")))
 
     def initiations(self, steps: Step = Step.BASELINE) -> DataFrame:
         """What the exposures alone tell: one row per patient and initiated drug, with or without a baseline.
@@ -143,6 +148,11 @@ class Cohort:
         visits, hot = distinct_visits(records, carry), hot_keys(records, "id")
         return salted_join(visits, initiators, "id", hot, F.col("row_no")).where("visitdate >= base_visit")
 
+    def _sieved(self, visits: DataFrame) -> DataFrame:
+        if self.drugs is None or self.narrowed:
+            return visits
+        return sieved(visits, self.drug_records().where(is_initiation()))
+
     def _anchored(self, initiations: DataFrame) -> DataFrame:
         anchored = with_base_visit(initiations, self.protocol.cutoff_days).where("base_visit IS NOT NULL")
         followed = F.filter("calendar", lambda day: day >= F.col("base_visit"))

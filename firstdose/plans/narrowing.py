@@ -32,5 +32,5 @@ def of_patients(cohort: Cohort, patients: DataFrame, carry: Sequence[str] = ())
 
 def of_initiators(cohort: Cohort, carry: Sequence[str] = ()) -> Cohort:
     """The same cohort, from the rows of just those patients who initiate one of its drugs."""
-    flagged = cohort.drug_records().where(is_initiation())
-    return of_patients(cohort, materialize(flagged.select("id").distinct()), carry)
+    patients = materialize(cohort.drug_records().where(is_initiation()).select("id").distinct())
+    return replace(of_patients(cohort, patients, carry), narrowed=True)

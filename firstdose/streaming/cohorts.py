@@ -31,7 +31,7 @@ def keep_initiator_table(
     """Maintain the full initiator table. Records of other drugs matter only if their class is eligible."""
 
     def table(known_visits: DataFrame, known_exposures: DataFrame) -> DataFrame:
-        return Cohort(known_visits, known_exposures, drugs, protocol).table()
+        return Cohort(known_visits, known_exposures, drugs, protocol, narrowed=True).table()
 
     is_target = is_one_of(F.col("generic_key"), drugs)
     relevant = is_target | F.col("drug_category").isin(*protocol.categories)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,20 @@ def test_salting_changes_no_result_even_for_keys_that_miss_the_hot_list(cluster,
     assert_same(joins.salted_join(rows, facts, "key", hot, F.col("row_no")), rows.join(facts, "key"))
 
 
+@pytest.mark.parametrize(("word_bits", "at_most"), [(20, 1_010), (1, 20_000)])
+def test_the_sieve_loses_no_row_even_when_it_is_full(spark, monkeypatch, word_bits, at_most):
+    monkeypatch.setattr(joins, "SIEVE_WORD_BITS", word_bits)
+    kept = joins.sieved(spark.range(-10_000, 10_000), spark.range(-500, 500))
+    assert kept.where("id BETWEEN -500 AND 499").count() == 1_000
+    assert kept.count() <= at_most
+
+
+def test_patient_ids_may_be_of_different_widths_in_the_two_tables(spark, awkward):
+    cohort = REGISTRY_A.cohort(Tables(spark, awkward), study.STUDY_DRUG)
+    narrow_ids = cohort.exposures.withColumn("id", F.col("id").cast("int"))
+    assert_same(replace(cohort, exposures=narrow_ids).table(), cohort.table())
+
+
 def test_a_long_patient_list_is_joined_instead_of_broadcast(cluster, skewed_visits, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
     rows = joins.rows_of_patients(skewed_visits, cluster.range(900))
