@@ -3,7 +3,8 @@
 The rows of one patient, or of one patient and drug in a stacked table, form a series. A step reduces each series
 to one row, decides there, and joins the decision back. For that join the rows are dealt into slices by a hash,
 and a decision is copied to the slices in which its series has rows. A catch-all patient or a heap of repeated
-rows is thus spread over many tasks, while a small series gets no more copies than it has rows.
+rows is thus spread over many tasks, while a small series gets no more copies than it has rows. The hash is of
+``row_no``; a table without one is spread by day only.
 """
 
 from __future__ import annotations

@@ -105,8 +105,8 @@ def first_stop_drug_family(spark: SparkSession, folder: str) -> DataFrame:
     """The comparator's baseline cohort, marked with the first stop of that drug or of one of its copies."""
     tables = Tables(spark, folder)
     exposures = tables.read("exposures_a")
-    table = baseline_visits(tables.read("visits_a"), exposures, study.COMPARATOR).drop("row_no")
-    return add_first_stop(table, exposures, study.COMPARATOR_FAMILY)
+    table = baseline_visits(tables.read("visits_a"), exposures, study.COMPARATOR)
+    return add_first_stop(table, exposures, study.COMPARATOR_FAMILY).drop("row_no")
 
 
 def prior_therapy_at_visit(spark: SparkSession, folder: str) -> DataFrame:
