@@ -14,8 +14,8 @@ from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import CURRENT_EDITION, Tables
 from firstdose.sources.workspace import small_table
 
-# The partition column: a checksum of the name, which itself may be empty, very long or differ in case only.
-DRUG_FOLDER = "drug_checksum"
+# The partition column: a hash of the name, which itself may be empty, very long or differ in case only.
+DRUG_FOLDER = "drug_hash"
 
 
 class StackedTable:
