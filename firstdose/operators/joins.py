@@ -22,13 +22,20 @@ def hot_keys(rows: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) ->
     At most ``MAX_HOT_KEYS`` are listed, which makes the list safe to broadcast. A key that misses the list
     holds less than one ``MAX_HOT_KEYS``-th of the rows and is joined whole.
     """
-    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(MAX_SLICES)).cast("int")
-    return sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key, slices.alias("_slices"))
+    return heavy_keys(rows.where(F.col(key).isNotNull()).groupBy(key).count(), key, F.col("count"), rows_per_slice)
 
 
-def salted_join(rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spread_by: Column) -> DataFrame:
-    """Inner join on ``key`` in which the rows of each of the ``hot_keys`` are dealt over several tasks.
+def heavy_keys(keys: DataFrame, key: str, load: Column, load_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """``hot_keys`` from a table that has one row per key and already tells each key's ``load``."""
+    slices = F.least(F.ceil(load / load_per_slice), F.lit(MAX_SLICES)).cast("int")
+    heaviest = keys.where(load > load_per_slice).orderBy(load.desc(), key).limit(MAX_HOT_KEYS)
+    return heaviest.select(key, slices.alias("_slices"))
+
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spread_by: Column, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join on ``key`` in which the rows of each of the ``hot_keys`` are dealt over several tasks.
 
     Only the facts of hot keys are copied. The slice is a hash of ``spread_by``, not a random number, so a
     task that is run again after a lost executor sends every row the same way. Both sides grow with the data,
@@ -38,7 +45,7 @@ def salted_join(rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spr
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copied = facts.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied.hint("merge"), [key, "_slice"]).drop("_slice", "_slices")
+    return dealt.join(copied.hint("merge"), [key, "_slice"], how).drop("_slice", "_slices")
 
 
 def sieved(rows: DataFrame, patients: DataFrame) -> DataFrame:

@@ -31,12 +31,21 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create`` a UTF-8 file."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all; fail if the name is taken."""
-        draft, final = self._new_path(self._path, f"_draft-{uuid4().hex}"), self._new_path(self._path, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._new_path(self._path, draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file another name; fail if that name is taken."""
+        final = self._new_path(self._path, new_name)
+        if self._files.exists(final) or not self._files.rename(self._new_path(self._path, name), final):
             raise FileExistsError(f"{final.toString()} was written by another run in the meantime")

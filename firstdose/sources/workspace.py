@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 from uuid import uuid4
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +24,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_COLLECTED_ROWS = 100_000
 MAX_CONCURRENT_JOBS = 6
 
+_PACKAGE = Path(__file__).resolve().parents[1]
+_PACKAGE_ARCHIVE = "firstdose-modules.zip"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -70,6 +76,21 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python import this package even where it is not installed. It is sent once per application."""
+    context = spark.sparkContext
+    submitted_as_archive = not _PACKAGE.is_dir()
+    if submitted_as_archive or any(name.endswith(_PACKAGE_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for module in sorted(_PACKAGE.rglob("*.py")):
+            archive.write(module, module.relative_to(_PACKAGE.parent))
+    folder = Folder(spark, new_work_folder(spark, "modules"))
+    folder.create(_PACKAGE_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{_PACKAGE_ARCHIVE}")
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
