@@ -54,12 +54,12 @@ class Lexicon:
         """Count over all documents, and keep the terms whose ``ln(documents / documents with it)`` is in the band."""
         if not shares or shares[0] != 1 or not all(0 < share <= 1 for share in shares):
             raise ValueError("the first share must be 1, and the others above 0 and at most 1")
-        counted = docs.select(F.explode(_term_hashes("text")).alias("term")).groupBy("term")
+        counted = docs.select(F.explode(terms_of("text")["hashes"]).alias("term")).groupBy("term")
         idf = F.log(F.lit(docs.count()) / F.col("n_docs"))
         return cls(materialize(counted.agg(F.count("*").alias("n_docs")).where(idf.between(*idf_band))), tuple(shares))
 
-    def with_fingerprint(self, docs: DataFrame, *, text: str = "text", name: str = "fingerprint") -> DataFrame:
-        """Add, or replace, the column ``name`` with the fingerprint of each whole ``text``.
+    def with_fingerprint(self, docs: DataFrame, terms: Column | None = None, name: str = "fingerprint") -> DataFrame:
+        """Add, or replace, the column ``name`` with the fingerprint of some ``terms_of``, by default of ``text``.
 
         Equal texts get equal fingerprints. A text without any lexicon term, such as an empty or null one, gets the
         hash of the whole text as its only signature, so that it matches nothing but its copies.
@@ -67,17 +67,17 @@ class Lexicon:
         A lexicon that is small enough is broadcast. A larger one is joined to the terms, with the same result.
         """
         ship_package(docs.sparkSession)
-        rows = docs.select(F.struct("*").alias("document"), "doc_id", text_or_empty(text).alias("text"))
-        rows = rows.withColumn("text_hash", F.xxhash64("text"))
         known, shares = self._broadcast, self.shares
-        rows = self._joined_terms(rows) if known is None else rows.withColumn("terms", _term_hashes("text"))
 
         @F.arrow_udf("string")
         def fingerprint(terms: pa.Array, text_hashes: pa.Array) -> pa.Array:
             return _fingerprints(terms, text_hashes, shares, None if known is None else known.value)
 
-        extended = F.col("document").withField(name, fingerprint("terms", "text_hash"))
-        return rows.select(extended.alias("document")).select("document.*")
+        terms = terms_of("text") if terms is None else terms
+        if known is not None:
+            return docs.withColumn(name, fingerprint(terms["hashes"], terms["text_hash"]))
+        extended = F.col("document").withField(name, fingerprint("terms", "text_key.text_hash"))
+        return self._joined_terms(docs, terms).select(extended.alias("document")).select("document.*")
 
     @cached_property
     def _broadcast(self) -> Broadcast[np.ndarray] | None:
@@ -86,15 +86,24 @@ class Lexicon:
         terms = self.terms.select("term").toArrow()["term"].to_numpy()
         return self.terms.sparkSession.sparkContext.broadcast(terms.view(np.uint64))
 
-    def _joined_terms(self, rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("text_key", F.struct("doc_id", "text_hash"))
-        terms = rows.select("text_key", F.explode(_term_hashes("text")).alias("term"))
+    def _joined_terms(self, docs: DataFrame, terms: Column) -> DataFrame:
+        """Each whole ``document`` with its ``text_key`` and its lexicon ``terms``."""
+        text_key = F.struct("doc_id", terms["text_hash"].alias("text_hash")).alias("text_key")
+        rows = docs.select(F.struct("*").alias("document"), text_key)
+        found = docs.select(text_key, F.explode(terms["hashes"]).alias("term"))
         frequent = heavy_keys(self.terms, "term", F.col("n_docs"))
-        kept = salted_join(terms, self.terms.select("term"), "term", frequent, F.col("text_key"))
+        kept = salted_join(found, self.terms.select("term"), "term", frequent, F.col("text_key"))
         joined = rows.join(kept.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "text_key", "left")
         return joined.withColumn("terms", F.coalesce("terms", F.array()))
 
 
+def terms_of(text: Column | str) -> Column:
+    """All that a fingerprint needs of a whole text: the ``hashes`` of its distinct terms, and its ``text_hash``."""
+    terms = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(TERM), 0)
+    hashes = F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
+    return F.struct(hashes.alias("hashes"), F.xxhash64(text_or_empty(text)).alias("text_hash"))
+
+
 def likeness(one: Column | str, other: Column | str) -> Column:
     """The share of signatures on which two fingerprints agree, among those that either has: from 0 to 1."""
 
@@ -105,11 +114,6 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.array_remove(compared, False)) / F.size(compared)
 
 
-def _term_hashes(text: str) -> Column:
-    terms = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(TERM), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
-
-
 def _fingerprints(
     terms: pa.Array, text_hashes: pa.Array, shares: Sequence[float], known: np.ndarray | None
 ) -> pa.Array:
