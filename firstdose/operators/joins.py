@@ -41,11 +41,26 @@ def salted_join(
     task that is run again after a lost executor sends every row the same way. Both sides grow with the data,
     so a sort-merge join is asked for: it can spill, and a low size estimate cannot get either side broadcast.
     """
+    dealt, copied = salted(rows, facts, key, hot, spread_by)
+    return dealt.join(copied.hint("merge"), [key, "_slice"], how).drop("_slice")
+
+
+def salted(
+    rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spread_by: Column
+) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a ``salted_join``: each row with its ``_slice``, and each fact once per slice of its key."""
     hot = F.broadcast(hot)
     slices = F.coalesce("_slices", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copied = facts.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(copied.hint("merge"), [key, "_slice"], how).drop("_slice", "_slices")
+    return dealt.drop("_slices"), copied.drop("_slices")
+
+
+def lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: Column, *, small: bool | None = None) -> DataFrame:
+    """Inner join to stored ``facts``: a broadcast if they are ``small``, which is counted unless given, else salted."""
+    if is_small(facts) if small is None else small:
+        return rows.join(F.broadcast(facts), key)
+    return salted_join(rows, facts, key, hot_keys(rows, key), spread_by)
 
 
 def sieved(rows: DataFrame, patients: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from firstdose.functions.calendars import calendar_of
 from firstdose.functions.names import quoted
 from firstdose.layout import VISIT_KEY
+from firstdose.operators.joins import hot_keys
+
+DRUGS_PER_SLICE = 20
 
 
 def is_usable() -> Column:
@@ -27,8 +30,11 @@ def as_last_recorded(columns: Sequence[str]) -> list[Column]:
 
 
 def distinct_visits(visits: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Each usable visit once, with its first record's ``row_no`` and its last record's ``carry`` columns."""
-    return visits.where(is_usable()).groupBy(*VISIT_KEY).agg(F.min("row_no").alias("row_no"), *as_last_recorded(carry))
+    """Each usable visit once, with its last record's ``carry`` columns and its first record's ``row_no``, if any."""
+    usable = visits.where(is_usable())
+    if "row_no" not in visits.columns:
+        return usable.select(*VISIT_KEY).distinct()
+    return usable.groupBy(*VISIT_KEY).agg(F.min("row_no").alias("row_no"), *as_last_recorded(carry))
 
 
 def visit_days(visits: DataFrame) -> DataFrame:
@@ -46,6 +52,11 @@ def visit_calendars(visits: DataFrame) -> DataFrame:
     return visits.where(is_usable()).groupBy("id").agg(calendar_of("visitdate").alias("calendar"))
 
 
+def patients_with_many_drugs(records: DataFrame, drug: str) -> DataFrame:
+    """The ``hot_keys`` of a join in which each of a patient's drugs is looked up in that patient's calendar."""
+    return hot_keys(records.select("id", drug).distinct(), "id", DRUGS_PER_SLICE)
+
+
 def rows_of_day(row_no: Column | str) -> Column:
     """Aggregate the rows of one day into their ``count`` and their ``first`` and ``last`` row number."""
     return F.struct(F.count("*").alias("count"), F.min(row_no).alias("first"), F.max(row_no).alias("last"))

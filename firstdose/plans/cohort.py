@@ -2,7 +2,8 @@
 
 Every rule is decided on one row per initiator: exposures are reduced to initiations, stops and starts, and
 visits to one calendar per patient. Reports read those rows directly. Only the visit-level table goes back
-to the visits, in a single join that is salted for patients with very many of them.
+to the visits. The join to the calendars is salted for patients with very many drugs, and the join to the visits
+for those whose drugs times visits are very many.
 """
 
 from __future__ import annotations
@@ -16,16 +17,22 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.calendars import evaluated_once
 from firstdose.functions.labels import Labels, with_labels
-from firstdose.functions.names import Drugs, is_one_of, published_name, quoted
+from firstdose.functions.names import Drugs, drug_list, is_one_of, published_name, quoted
 from firstdose.layout import VISIT_KEY, Layout
 from firstdose.operators.baseline import BASELINE_COLUMNS, first_initiation, is_initiation, with_base_visit
 from firstdose.operators.followup import choose_followups, chosen_row, followup_group, window_array
-from firstdose.operators.joins import hot_keys, salted_join, sieved
+from firstdose.operators.joins import heavy_keys, salted_join, sieved
 from firstdose.operators.measures import with_baseline_values
 from firstdose.operators.prior import PRIOR_COLUMNS, prior_labels, with_prior_therapy
 from firstdose.operators.stops import STOP_ROLES, first_stop, stop_columns, stop_labels, with_stop_visit
 from firstdose.operators.switches import switch_columns, with_switch, with_switch_visit
-from firstdose.operators.visits import detailed_calendars, distinct_visits, visit_calendars
+from firstdose.operators.visits import (
+    DRUGS_PER_SLICE,
+    detailed_calendars,
+    distinct_visits,
+    patients_with_many_drugs,
+    visit_calendars,
+)
 from firstdose.protocol import DEFAULT_CUTOFF_DAYS, FollowupWindow, Protocol
 
 ROW_KEY = ("id", "druggrp", "visitdate", "indexn", "index_total")
@@ -59,9 +66,13 @@ class Cohort:
     layout: Layout = Layout()
     narrowed: bool = False
 
-    def visit_records(self, carry: Sequence[str] = ()) -> DataFrame:
-        """The visit records of at least the initiators, under the roles' names and with the ``carry`` columns."""
-        return self._sieved(self.layout.select(self.visits, *VISIT_KEY, "row_no", carry=carry))
+    def visit_records(self, carry: Sequence[str] = (), *, ordered: bool = True) -> DataFrame:
+        """The visit records of at least the initiators, under the roles' names and with the ``carry`` columns.
+
+        Unless they must be ``ordered``, to break ties, they may lack ``row_no``.
+        """
+        order = ["row_no"] if ordered or self.layout.row_no in self.visits.columns else []
+        return self._sieved(self.layout.select(self.visits, *VISIT_KEY, *order, carry=carry))
 
     def drug_records(self, *roles: str) -> DataFrame:
         """The records of the cohort's drugs: ``id``, ``druggrp``, flag, start and the given further roles."""
@@ -73,6 +84,14 @@ class Cohort:
         """The ``calendar`` of visit days of at least each initiating patient."""
         return visit_calendars(self._sieved(self.layout.select(self.visits, "id", "visitdate")))
 
+    def with_calendars(self, drugs: DataFrame, how: str = "inner", *, same_day_rows: bool = False) -> DataFrame:
+        """Join rows of a patient and ``druggrp`` to the patient's ``calendars`` or ``detailed_calendars``."""
+        calendars = detailed_calendars(distinct_visits(self.visit_records())) if same_day_rows else self.calendars()
+        many_drugs = self._patients_with_many_drugs()
+        if many_drugs is None:
+            return drugs.join(calendars, "id", how)
+        return salted_join(drugs, calendars, "id", many_drugs, F.col("druggrp"), how)
+
     def initiations(self, steps: Step = Step.BASELINE) -> DataFrame:
         """What the exposures alone tell: one row per patient and initiated drug, with or without a baseline.
 
@@ -102,8 +121,7 @@ class Cohort:
         ``same_day_rows`` also tells the visits of one day apart, at the price of two more aggregations: it adds
         ``day_rows`` (see ``detailed_calendars``) and ``followup_rows``, the ``row_no`` that each window chose.
         """
-        calendars = detailed_calendars(distinct_visits(self.visit_records())) if same_day_rows else self.calendars()
-        found = self._anchored(self.initiations(steps).join(calendars, "id"))
+        found = self._anchored(self.with_calendars(self.initiations(steps), same_day_rows=same_day_rows))
         if Step.STOP in steps:
             found = with_stop_visit(found)
         if Step.SWITCH in steps:
@@ -144,9 +162,26 @@ class Cohort:
 
     def visits_of(self, initiators: DataFrame, carry: Sequence[str]) -> DataFrame:
         """Repeat each initiator for its patient's distinct visits from ``base_visit`` on, with ``carry`` columns."""
-        records = self.visit_records(carry)
-        visits, hot = distinct_visits(records, carry), hot_keys(records, "id")
-        return salted_join(visits, initiators, "id", hot, F.col("row_no")).where("visitdate >= base_visit")
+        visits = distinct_visits(self.visit_records(carry, ordered=bool(carry)), carry)
+        spread_by = F.col("row_no") if "row_no" in visits.columns else F.struct(*VISIT_KEY)
+        return self.paired(visits, initiators, spread_by).where("visitdate >= base_visit")
+
+    def paired(self, visits: DataFrame, initiators: DataFrame, spread_by: Column) -> DataFrame:
+        """Join rows that stand for a patient's visits or visit days to all of that patient's ``initiators``."""
+        distinct = distinct_visits(self.visit_records(ordered=False))
+        # Counting a column that the other uses need too lets them all share one scan and shuffle of the visits.
+        sizes = distinct.groupBy("id").agg(F.count("row_no" if "row_no" in distinct.columns else "*").alias("load"))
+        many_drugs = self._patients_with_many_drugs()
+        if many_drugs is not None:
+            sizes = sizes.join(F.broadcast(many_drugs), "id", "left")
+            sizes = sizes.selectExpr("id", "load * coalesce(_slices, 1) AS load")
+        return salted_join(visits, initiators, "id", heavy_keys(sizes, "id", F.col("load")), spread_by)
+
+    def _patients_with_many_drugs(self) -> DataFrame | None:
+        """There can be none if the cohort has only a few drugs."""
+        if self.drugs is not None and len(drug_list(self.drugs)) <= DRUGS_PER_SLICE:
+            return None
+        return patients_with_many_drugs(self.drug_records(), "druggrp")
 
     def _sieved(self, visits: DataFrame) -> DataFrame:
         if self.drugs is None or self.narrowed:
@@ -188,11 +223,11 @@ def baseline_visits(
 ) -> DataFrame:
     """Step 1 on its own: the distinct visits of a drug's initiators from their baseline visit on.
 
-    The result has the roles' own column names, and keeps each visit's ``row_no`` for the later steps. With
-    ``publish`` the cohort can also be queried as the view ``<drug>_base_visit``.
+    The result has the roles' own column names, and keeps each visit's ``row_no``, if there is one, for the later
+    steps. With ``publish`` the cohort can also be queried as the view ``<drug>_base_visit``.
     """
     cohort = Cohort(visits, exposures, drug, Protocol(cutoff_days=cutoff_days), layout)
-    rows = cohort.table(Step.BASELINE, row_numbers=True)
+    rows = cohort.table(Step.BASELINE, row_numbers=layout.row_no in visits.columns)
     if publish:
         rows.drop("row_no").createOrReplaceTempView(published_name(drug))
     return rows

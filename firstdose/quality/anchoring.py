@@ -26,7 +26,7 @@ def _tier(visitdate: Column) -> Column:
 def _with_tier(cohort: Cohort, cutoff_days: int) -> DataFrame:
     base_visit = F.col("base_visit")
     why_none = F.when(F.isnull("calendar"), "no_visits").when(base_visit.isNull(), "out_of_range")
-    anchored = with_base_visit(cohort.initiations().join(cohort.calendars(), "id", "left"), cutoff_days)
+    anchored = with_base_visit(cohort.with_calendars(cohort.initiations(), "left"), cutoff_days)
     return anchored.withColumns(
         {"tier": why_none.otherwise(_tier(base_visit)), "offset_days": F.datediff(base_visit, "init_date")}
     )
@@ -49,7 +49,7 @@ def ranked_candidates(cohort: Cohort) -> DataFrame:
         return F.struct(~same_month(day, init_date), F.abs(offset), -offset, day.alias("visitdate"))
 
     in_order = F.sort_array(F.transform(_candidate_days(cohort.protocol.cutoff_days), sort_key))
-    initiations = cohort.initiations().join(cohort.calendars(), "id")
+    initiations = cohort.with_calendars(cohort.initiations())
     days = initiations.select("id", "druggrp", "init_date", F.posexplode(in_order).alias("place", "day"))
     visitdate = F.col("day.visitdate")
     return days.select(
@@ -107,7 +107,7 @@ def attrition(cohort: Cohort) -> DataFrame:
         "n_complete": reduce(and_, (seen(w.first_day, w.last_day) for w in windows)),
     }
     remaining = zip(rules, accumulate(rules.values(), and_), strict=True)
-    with_visits = pairs.join(cohort.calendars(), "id", "left")
+    with_visits = cohort.with_calendars(pairs, "left")
     return with_visits.groupBy("druggrp").agg(*(F.count_if(passed).alias(name) for name, passed in remaining))
 
 
@@ -120,5 +120,6 @@ def repeated_keys(cohort: Cohort) -> DataFrame:
         .where("n_visits > 1")
     )
     initiators = cohort.initiators(Step.BASELINE).select("id", "druggrp", "base_visit")
-    found = initiators.join(crowded_days, "id").where("visitdate >= base_visit")
-    return found.withColumn("at_baseline", F.col("visitdate") == F.col("base_visit")).drop("base_visit")
+    found = cohort.paired(crowded_days, initiators, F.col("visitdate")).where("visitdate >= base_visit")
+    at_baseline = (F.col("visitdate") == F.col("base_visit")).alias("at_baseline")
+    return found.select("id", "druggrp", "visitdate", "n_visits", "min_indexn", "max_indexn", at_baseline)

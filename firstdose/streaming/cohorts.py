@@ -9,8 +9,9 @@ from firstdose.functions.calendars import first_from
 from firstdose.functions.names import Drugs, is_one_of
 from firstdose.layout import VISIT_KEY
 from firstdose.operators.baseline import is_initiation
+from firstdose.operators.joins import salted_join
 from firstdose.operators.stops import STOP_ROLES, first_stop
-from firstdose.operators.visits import is_usable, visit_calendars
+from firstdose.operators.visits import is_usable, patients_with_many_drugs, visit_calendars
 from firstdose.plans.cohort import ROW_KEY, Cohort, Step
 from firstdose.protocol import Protocol
 from firstdose.sources.schemas import EXPOSURE_CONTENT
@@ -57,7 +58,8 @@ def stops_with_visits(visits: DataFrame, exposures: DataFrame) -> DataFrame:
     """Each patient's first stop of each drug, with the ``stop_visit`` that reveals it, or null while there is none."""
     closing = exposures.dropna(subset=["id", "generic_key", "generic_stop_date"])
     stops = closing.groupBy("id", "generic_key").agg(first_stop().alias("stop"))
-    return stops.join(visit_calendars(visits), "id", "left").select(
+    many_drugs = patients_with_many_drugs(closing, "generic_key")
+    return salted_join(stops, visit_calendars(visits), "id", many_drugs, F.col("generic_key"), "left").select(
         "id",
         "generic_key",
         F.col("stop.generic_stop_date").alias("first_stop_date"),
