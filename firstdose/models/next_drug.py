@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdose.models.fitting import fold
+from firstdose.operators.joins import lookup
+from firstdose.operators.ranking import with_place
 from firstdose.sources.store import publish
 from firstdose.sources.workspace import is_small, materialize
 
@@ -18,9 +20,39 @@ def count_transitions(lines: DataFrame) -> DataFrame:
     return counts.withColumn("n_after_any", F.sum("n_after_previous").over(Window.partitionBy("drug")))
 
 
-def _ranking(*counts: str) -> Column:
-    """Aggregate drugs into an array, the highest counts first and then by name."""
-    return F.sort_array(F.collect_list(F.struct(*(-F.col(name) for name in counts), "drug")))["drug"]
+def _untried_followers(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Per line, enough of the drugs that have followed the previous one. A drug's own line tells if it was tried."""
+    likeliest_first = F.struct(-F.col("n_after_previous"), -F.col("n_after_any"), "drug")
+    followers = model.groupBy("previous_drug").agg(F.sort_array(F.collect_list(likeliest_first))["drug"].alias("all"))
+    asking = lines.where("line_no > 1").select("id", "line_no", "previous_drug")
+    enough = F.slice("all", 1, F.col("line_no") - 1 + len(GUESSES))
+    candidates = lookup(asking, followers, "previous_drug", F.col("id"), small=is_small(model))
+    candidates = candidates.select("id", "line_no", F.posexplode(enough).alias("place", "drug"))
+    return _with_own_line(candidates, lines).where("coalesce(own_line >= line_no, true)").drop("own_line")
+
+
+def _untried_common_drugs(lines: DataFrame, model: DataFrame) -> DataFrame:
+    """Per line, the three most common drugs that the patient has not tried, in one pass per patient.
+
+    A drug is untried up to its own line. It is among the best three from the line after the third latest up to
+    which a more common drug is untried, so each drug serves one stretch of lines.
+    """
+    ranked = with_place(model.selectExpr("drug", "-n_after_any AS rarity").distinct(), [], ["rarity", "drug"])
+    patients = lines.groupBy("id").agg(F.max("line_no").alias("n_lines")).where("n_lines > 1")
+    places = patients.withColumn("place", F.explode(F.expr(f"sequence(0L, n_lines + {len(GUESSES) - 2})")))
+    candidates = lookup(places, materialize(ranked.select("place", "drug")), "place", F.col("id"))
+    candidates = _with_own_line(candidates, lines).withColumn("until", F.coalesce("own_line", "n_lines"))
+    more_common = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    candidates = candidates.withColumn("outranked_until", F.col("n_lines"))
+    for _ in GUESSES:
+        next_latest = F.max(F.least("until", "outranked_until")).over(more_common)
+        candidates = candidates.withColumn("outranked_until", F.coalesce(next_latest, F.lit(1)))
+    served = F.explode(F.sequence(F.col("outranked_until") + 1, "until"))
+    return candidates.where("outranked_until < until").select("id", served.alias("line_no"), "place", "drug")
+
+
+def _with_own_line(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+    return candidates.join(lines.selectExpr("id", "drug", "line_no AS own_line"), ["id", "drug"], "left")
 
 
 def with_guesses(lines: DataFrame, model: DataFrame) -> DataFrame:
@@ -29,16 +61,13 @@ def with_guesses(lines: DataFrame, model: DataFrame) -> DataFrame:
     Drugs that have followed the previous drug come first. The drugs that are common overall break ties and fill
     up, so a rare or unseen previous drug still gets guesses.
     """
-    followers = model.groupBy("previous_drug").agg(_ranking("n_after_previous", "n_after_any").alias("followers"))
-    common = model.select("drug", "n_after_any").distinct().agg(_ranking("n_after_any")).scalar()
-    earlier = Window.partitionBy("id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
-    later_lines = lines.withColumn("tried", F.collect_list("drug").over(earlier)).where("line_no > 1")
-    joined = later_lines.join(F.broadcast(followers) if is_small(model) else followers, "previous_drug", "left")
-
-    enough = F.size("tried") + len(GUESSES)
-    ranked = F.concat(F.slice(F.coalesce("followers", F.array()), 1, enough), F.slice(common, 1, enough))
-    untried = joined.withColumn("untried", F.array_except(ranked, "tried"))
-    return untried.select(*lines.columns, *(F.get("untried", place).alias(name) for place, name in enumerate(GUESSES)))
+    followers = _untried_followers(lines, model).withColumn("fills_up", F.lit(False))
+    candidates = followers.unionByName(_untried_common_drugs(lines, model).withColumn("fills_up", F.lit(True)))
+    in_order = F.array_distinct(F.sort_array(F.collect_list(F.struct("fills_up", "place", "drug")))["drug"])
+    guesses = (F.get(in_order, place).alias(name) for place, name in enumerate(GUESSES))
+    key = ["id", "line_no"]
+    guessed = lines.where("line_no > 1").join(candidates.groupBy(*key).agg(*guesses), key, "left")
+    return guessed.select(*lines.columns, *GUESSES)
 
 
 def train_and_guess(lines: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from firstdose.operators.courses import named_starts
 
 # Sketches keep 2**14 entries, for a standard error below one percent.
 _SKETCH_BITS = 14
-_PAIR_BLOCKS = 8
+_BLOCK_PAIRS_PER_TASK = 16
 
 
 def patient_counts(exposures: DataFrame) -> DataFrame:
@@ -51,16 +52,18 @@ def cohort_overlap(exposures: DataFrame, categories: Sequence[int]) -> DataFrame
         .groupBy("drug")
         .agg(F.theta_sketch_agg("id", _SKETCH_BITS).alias("patients"))
     )
+    n_tasks = int(exposures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = isqrt(_BLOCK_PAIRS_PER_TASK * n_tasks)
 
     def side(own: str, other: str) -> DataFrame:
         return sketches.select(
             F.col("drug").alias(f"drug_{own}"),
             F.col("patients").alias(own),
-            F.pmod(F.hash("drug"), F.lit(_PAIR_BLOCKS)).alias(f"block_{own}"),
-            F.explode(F.lit(list(range(_PAIR_BLOCKS)))).alias(f"block_{other}"),
-        )
+            F.pmod(F.hash("drug"), F.lit(n_blocks)).alias(f"block_{own}"),
+            F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias(f"block_{other}"),
+        ).repartition(n_tasks, "block_a", "block_b")
 
-    pairs = side("a", "b").join(side("b", "a"), ["block_a", "block_b"]).where("drug_a < drug_b")
+    pairs = side("a", "b").join(side("b", "a").hint("merge"), ["block_a", "block_b"]).where("drug_a < drug_b")
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("drug_a", "drug_b", either.alias("approx_either"), both.alias("approx_both"))

@@ -13,6 +13,7 @@ from firstdose.operators.visits import visit_days
 from firstdose.protocol import CONVENTIONAL
 
 _MONTHLY_COUNTS = ("n_patients", "n_starting", "n_stopping")
+_VISITS_PER_BLOCK = 32
 
 
 def _changes_in_use(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
@@ -32,7 +33,8 @@ def active_drugs(visits: DataFrame, exposures: DataFrame, categories: Sequence[i
 
     Visit days and changes in use are numbered on one line per patient. Each stretch of use then names the
     visits it covers by their numbers, so the work follows the size of the result, not visits times courses.
-    A visit is itself a stretch, without a drug, that covers just its own number.
+    A visit is itself a stretch, without a drug, that covers just its own number. Stretches are cut into blocks of
+    visit numbers and shuffled by block before they are spread out, so one patient's result is made by many tasks.
     """
     days = visit_days(visits).withColumn("day", F.col("visitdate"))
     line = days.unionByName(_changes_in_use(exposures, categories), allowMissingColumns=True)
@@ -43,17 +45,22 @@ def active_drugs(visits: DataFrame, exposures: DataFrame, categories: Sequence[i
     stretches = numbered.withColumn("last", F.coalesce(next_change, "total") - 1)
     covering = stretches.where((is_visit | F.col("use.active")) & (F.col("first") <= F.col("last")))
     names = F.array_join(F.sort_array(F.collect_list("drug")), "|")
+    block_starts = F.sequence(F.col("first") - F.col("first") % _VISITS_PER_BLOCK, "last", F.lit(_VISITS_PER_BLOCK))
+    in_block = F.sequence(F.greatest("first", "block"), F.least("last", F.col("block") + _VISITS_PER_BLOCK - 1))
     return (
-        covering.withColumn("visit_no", F.explode(F.sequence("first", "last")))
-        .groupBy("id", "visit_no")
+        covering.select("id", "visitdate", "drug", "use.conventional", "use.eligible", "first", "last")
+        .withColumn("block", F.explode(block_starts))
+        .repartition("id", "block")
+        .withColumn("visit_no", F.explode(in_block))
+        .groupBy("id", "block", "visit_no")
         .agg(
             F.max("visitdate").alias("visitdate"),
             F.count("drug").cast("int").alias("n_drugs"),
             F.when(F.count("drug") > 0, names).alias("drugs"),
-            (F.count_if("use.conventional") > 0).alias("on_conventional"),
-            (F.count_if("use.eligible") > 0).alias("on_eligible"),
+            (F.count_if("conventional") > 0).alias("on_conventional"),
+            (F.count_if("eligible") > 0).alias("on_eligible"),
         )
-        .drop("visit_no")
+        .drop("block", "visit_no")
     )
 
 

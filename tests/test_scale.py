@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,19 +22,26 @@ from firstdose import (
     codebook_of,
     study,
 )
+from firstdose.models import next_drug
 from firstdose.operators import joins
+from firstdose.operators.courses import therapy_lines
 from firstdose.operators.ranking import with_place
 from firstdose.operators.repeats import with_repeat_flag
 from firstdose.plans.narrowing import of_initiators
 from firstdose.plans.sql import STUDY_DRUG_TABLE_B
 from firstdose.quality import queries as quality
+from firstdose.quality.anchoring import repeated_keys
 from firstdose.reports import queries as reports
+from firstdose.reports.estimates import cohort_overlap
+from firstdose.reports.usage import active_drugs
 from firstdose.sources import workspace
 from tests.made_up import frame
 from tests.support import assert_matches_sql, assert_same, day
 
 N_ROWS = 300_000
 N_TASKS = 16
+N_DAYS = 3_300
+N_SPELLINGS = 2_000
 
 
 @pytest.fixture
@@ -69,17 +77,73 @@ def exposures(cluster):
     return frame(cluster, "exposures_a", [record | {"id": patient} for patient in range(1000)])
 
 
+@pytest.fixture
+def many_spellings(cluster):
+    """One patient who is seen daily, twice on every tenth day, and each day starts another drug for 300 days."""
+    first = day("2010-01-01")
+    seen = [(n, 1) for n in range(N_DAYS)] + [(n, 2) for n in range(0, N_DAYS, 10)]
+    visits = [{"id": 0, "visitdate": first + timedelta(n), "indexn": number} for n, number in seen]
+    records = [
+        {"id": 0, "generic_key": f"drug {n:04}", "init_generic": 1, "drug_category": 250}
+        | {"generic_start_date": first + timedelta(n), "generic_stop_date": first + timedelta(n + 300)}
+        for n in range(N_SPELLINGS)
+    ]
+    return Cohort(frame(cluster, "visits_a", visits), frame(cluster, "exposures_a", records))
+
+
 def plan_of(rows, capsys) -> str:
     rows.explain("formatted")
     return capsys.readouterr().out
 
 
-def assert_spread_evenly(rows) -> None:
+def assert_spread_evenly(rows) -> int:
     """No task of the last stage makes twice its share. Hashing all columns keeps Spark from skipping a join."""
     tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
     sizes = [size for _, size, _ in tasks.groupBy("task").agg(F.count("*"), F.max("content")).collect()]
     assert len(sizes) == N_TASKS
     assert max(sizes) < 2 * sum(sizes) / N_TASKS
+    return sum(sizes)
+
+
+def test_one_patients_thousands_of_drugs_are_spread_over_the_tasks(many_spellings):
+    crowded_days = sum(len(range(-(-start // 10) * 10, N_DAYS, 10)) for start in range(N_SPELLINGS))
+    all_days = sum(N_DAYS - start for start in range(N_SPELLINGS))
+    assert assert_spread_evenly(many_spellings.initiators()) == N_SPELLINGS
+    assert assert_spread_evenly(many_spellings.table()) == all_days + crowded_days
+    assert assert_spread_evenly(repeated_keys(many_spellings)) == crowded_days
+    alone = replace(many_spellings, drugs="drug 1234")
+    assert_same(many_spellings.table().where("druggrp = 'drug 1234'"), alone.table())
+
+
+def test_one_patients_active_drugs_are_spread_over_the_tasks(many_spellings):
+    active = active_drugs(many_spellings.visits, many_spellings.exposures, [250])
+    assert assert_spread_evenly(active) == N_DAYS
+    expected = [len(range(max(n - 299, 0), min(n + 1, N_SPELLINGS))) for n in range(N_DAYS)]
+    assert [row.n_drugs for row in active.orderBy("visitdate").select("n_drugs").collect()] == expected
+
+
+def test_one_patients_guesses_are_spread_over_the_tasks(cluster, many_spellings):
+    lines = workspace.materialize(therapy_lines(many_spellings.exposures, [250]))
+    counts = (("other", f"drug {n:04}", N_SPELLINGS - n, N_SPELLINGS - n) for n in range(N_SPELLINGS))
+    columns = "previous_drug string, drug string, n_after_previous bigint, n_after_any bigint"
+    guessed = next_drug.with_guesses(lines, workspace.small_table(cluster, counts, columns))
+    assert assert_spread_evenly(guessed) == N_SPELLINGS - 1
+    names = [f"drug {n:04}" for n in range(N_SPELLINGS)] + [None, None]
+    assert all(list(row[-3:]) == names[row.line_no - 1 : row.line_no + 2] for row in guessed.collect())
+
+
+def test_pairs_of_drugs_use_as_many_tasks_as_there_are(cluster, many_spellings):
+    starts = many_spellings.exposures.where("row_no <= 300")
+    assert assert_spread_evenly(cohort_overlap(starts, [250])) == 300 * 299 // 2
+    cluster.conf.set("spark.sql.shuffle.partitions", 100)
+    pairs = cohort_overlap(starts, [250]).select(F.spark_partition_id(), "approx_both").collect()
+    assert set(pairs) == {(task, 1.0) for task in range(100)}
+
+
+@pytest.mark.parametrize("step", [Step.BASELINE, Step.PRIOR, Step.STOP, Step.SWITCH, Step.FOLLOWUP])
+def test_a_step_scans_the_visits_at_most_twice(cluster, sample, capsys, step):
+    table = REGISTRY_A.cohort(Tables(cluster, sample), study.STUDY_DRUG).table(step)
+    assert 1 <= plan_of(table, capsys).count("visits_a.parquet") <= 2
 
 
 def test_a_catch_all_patient_is_spread_over_the_tasks(skewed_visits, exposures):
