@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from firstdose.functions.labels import Codebook, codebook_of
 from firstdose.functions.names import quoted
@@ -23,8 +23,22 @@ def with_patient_id(table: DataFrame) -> DataFrame:
     return table if "id" in table.columns else table.withColumnRenamed("subject_number", "id")
 
 
-def _differs(one: str, other: str, name: str) -> Column:
-    return ~F.col(one)[name].eqNullSafe(F.col(other)[name])
+def _differs(one: str, other: str, name: str, common_type: str | None = None) -> Column:
+    mine, theirs = (F.col(side)[name].cast(common_type) if common_type else F.col(side)[name] for side in (one, other))
+    return ~mine.eqNullSafe(theirs)
+
+
+def _common_type(one: DataType, other: DataType) -> str | None:
+    """The type in which to compare values of two types, if they cannot be compared as they are."""
+
+    def both(*kinds: type) -> bool:
+        return isinstance(one, kinds) and isinstance(other, kinds)
+
+    if one == other or both(NumericType):
+        return None
+    if both(NumericType, BooleanType):
+        return "double"
+    return "timestamp_ntz" if both(DateType, TimestampNTZType, TimestampType) else "string"
 
 
 @dataclass(frozen=True)
@@ -46,7 +60,10 @@ class Comparison:
                 raise SchemaError(f"the {side} table lacks the key columns {', '.join(missing)}")
 
     def column_status(self) -> dict[str, str]:
-        """Each non-key column as ``compared``, ``type_mismatch``, ``only_new`` or ``only_production``."""
+        """Each non-key column as ``compared``, ``type_mismatch``, ``only_new`` or ``only_production``.
+
+        Only text against something else is a mismatch. Other types are compared in a common one.
+        """
         new, production = ({c.name: c.dataType for c in table.schema} for table in (self.new, self.production))
 
         def status(name: str) -> str:
@@ -54,8 +71,8 @@ class Comparison:
                 return "only_new"
             if name not in new:
                 return "only_production"
-            both_numbers = isinstance(new[name], NumericType) and isinstance(production[name], NumericType)
-            return "compared" if both_numbers or new[name] == production[name] else "type_mismatch"
+            text_on_one_side = isinstance(new[name], StringType) != isinstance(production[name], StringType)
+            return "type_mismatch" if text_on_one_side else "compared"
 
         return {name: status(name) for name in new | production if name not in self.key}
 
@@ -71,7 +88,7 @@ class Comparison:
         def line(name: str, status: str) -> Column:
             differing = F.lit(None).cast("bigint")
             if status == "compared":
-                differing = F.count_if((kind == "matched") & _differs("new", "production", name))
+                differing = F.count_if((kind == "matched") & self._differs(name))
             label_conflict = new_labels.get(name) != production_labels.get(name)
             return F.struct(F.lit(name), F.lit(status), differing, F.lit(label_conflict))
 
@@ -86,7 +103,7 @@ class Comparison:
 
         def finding(name: str) -> Column:
             values = (F.col(side)[name].cast("string") for side in ("new", "production"))
-            return F.when(_differs("new", "production", name), F.struct(F.lit("value"), F.lit(name), *values))
+            return F.when(self._differs(name), F.struct(F.lit("value"), F.lit(name), *values))
 
         shape = "array<struct<kind: string, column_name: string, new_value: string, production_value: string>>"
         of_values = F.array(*map(finding, self._compared())).cast(shape)
@@ -94,6 +111,10 @@ class Comparison:
         findings = F.when(F.col("kind") == "matched", of_values).otherwise(of_key)
         return self._keys().select("key.*", F.inline(findings)).where("kind IS NOT NULL")
 
+    def _differs(self, name: str) -> Column:
+        types = (table.schema[name].dataType for table in (self.new, self.production))
+        return _differs("new", "production", name, _common_type(*types))
+
     def _compared(self) -> list[str]:
         return [name for name, status in self.column_status().items() if status == "compared"]
 

@@ -90,3 +90,11 @@ def test_joining_on_pieces_finds_every_near_name(spark, max_edits):
     assert tuples(found) == sorted(
         (name, best, 250) for name, (distance, best) in nearest.items() if distance <= max_edits
     )
+
+
+def test_types_other_than_text_are_compared_in_a_common_one(spark):
+    new = spark.range(3).selectExpr("id", "DATE'2020-01-01' AS seen", "id > 0 AS flag", "array(id) AS odd")
+    hours_later = "TIMESTAMP_NTZ'2020-01-01' + make_dt_interval(0, int(id)) AS seen"
+    production = spark.range(3).selectExpr("id", hours_later, "int(id) AS flag", "id AS odd")
+    summary = Comparison(new, production, ["id"]).summary().select("column_name", "status", "n_different")
+    assert tuples(summary) == [("flag", "compared", 1), ("odd", "compared", 3), ("seen", "compared", 2)]
