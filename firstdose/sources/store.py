@@ -3,7 +3,8 @@
 Spark's overwrite mode deletes the old table before the new one exists. Here every change is written to a
 new folder, and a small commit file then lists the folders that make up the table. A job that dies midway
 leaves an unlisted folder and an unchanged table. An upsert stores only the rows that changed, and readers
-apply it with one anti-join. Nothing is ever deleted; ``unused_folders`` tells what may be.
+apply it with one anti-join. Once the folders are many, the newest are merged. Nothing is ever deleted;
+``unused_folders`` tells what may be.
 
 A table takes one writer at a time and any number of readers.
 """
@@ -15,13 +16,17 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstdose.layout import SchemaError
 from firstdose.sources.files import Folder
 
+MAX_FOLDERS = 8
+N_BUCKETS = 4_096
+
+_BUCKET = "stored_bucket"
 _PART = "stored_part"
 _REMOVED = "stored_as_removed"
 
@@ -35,14 +40,20 @@ class _Commit:
     file_format: str
     partition_by: list[str]
     parts: dict[str, list[str]]
+    built_by: dict | None = None
 
 
 class StoredTable:
-    """A table under ``path``. Column metadata, and so labels, are stored with it in every file format."""
+    """A table under ``path``. Column metadata, and so labels, are stored with it in every file format.
+
+    With ``bucket_by``, each file is sorted by a hash of that column, so that a read of a few values skips most pages.
+    Rows that replace each other must agree in that column.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.bucket_by = bucket_by
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -54,27 +65,38 @@ class StoredTable:
         latest = self._latest()
         return latest.version if latest else 0
 
-    def read(self) -> DataFrame:
-        """The table as of now; later writes do not change the returned DataFrame."""
-        commit = self._required()
-        rows = self._scan(commit, list(commit.parts)).where(F.isnull(_REMOVED))
-        upserts: dict[tuple[str, ...], list[str]] = {}
-        for part, key in list(commit.parts.items())[1:]:
-            if key:
-                upserts.setdefault(tuple(key), []).append(part)
-        for key, parts in upserts.items():
-            newest = self._scan(commit, parts).groupBy(*key).agg(F.max(_PART).alias(_PART))
-            outdated = [rows[name].eqNullSafe(newest[name]) for name in key] + [rows[_PART] < newest[_PART]]
-            rows = rows.join(newest, outdated, "left_anti")
-        return rows.drop(_PART, _REMOVED)
+    def built_by(self) -> dict | None:
+        """What the last ``replace`` recorded about how the table was made; none if there is no table."""
+        latest = self._latest()
+        return latest.built_by if latest else None
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table as of now; later writes do not change the returned DataFrame.
 
-    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+        Given the rows ``near``, it may leave out all rows that share their ``bucket_by`` value with none of them.
+        """
+        commit, wanted = self._required(), F.lit(True)
+        if near is not None:
+            buckets = [str(bucket) for (bucket,) in near.select(self._bucket()).distinct().collect()]
+            if len(buckets) < N_BUCKETS / 4:
+                wanted = F.expr(f"{_BUCKET} IN ({', '.join(buckets) or -1}) OR {_BUCKET} IS NULL")
+        return _plain(self._current(commit, list(commit.parts), wanted))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        built_by: dict | None = None,
+    ) -> None:
         """Make ``rows`` the whole table."""
-        self._add(_Commit(self.version(), rows.schema.jsonValue(), file_format, list(partition_by), {}), rows, ())
+        empty = _Commit(self.version(), rows.schema.jsonValue(), file_format, list(partition_by), {}, built_by)
+        self._add(empty, rows, ())
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored."""
-        return self._newest_rows(self._add(self._extending(rows), rows, ()))
+        return self.upsert(rows, ())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, remove: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` replace all stored rows with the same ``key``, and return them as stored.
@@ -85,13 +107,16 @@ class StoredTable:
         base = self._extending(rows)
         if remove is not None:
             rows = rows.unionByName(remove.select(*key, F.lit(True).alias(_REMOVED)), allowMissingColumns=True)
-        return self._newest_rows(self._add(base, rows, key))
+        commit = self._add(base, rows, key)
+        if len(commit.parts) > MAX_FOLDERS:
+            # A folder is rewritten only once the newer ones add up to its size, so large ones are rewritten seldom.
+            sizes = [Folder(self.spark, self._folder(part)).size() for part in commit.parts]
+            self._merge(commit, next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), -2))
+        return _plain(self._scan(commit, list(commit.parts)[-1:]))
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that readers have no upserts left to apply."""
-        commit = self._required()
-        rows = self.read().hint("rebalance", *commit.partition_by)
-        self.replace(rows, partition_by=commit.partition_by, file_format=commit.file_format)
+        self._merge(self._required(), 0)
 
     def folders(self) -> list[str]:
         """The folders that hold the table. After ``replace`` or ``compact`` it is one, which any tool can read."""
@@ -123,16 +148,44 @@ class StoredTable:
     def _add(self, base: _Commit, rows: DataFrame, key: Sequence[str]) -> _Commit:
         version = base.version + 1
         part = f"{version:09d}-{uuid4().hex[:12]}"
-        rows.write.format(base.file_format).partitionBy(*base.partition_by).save(self._folder(part))
+        options = {}
+        if self.bucket_by:
+            rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
+            options = {"parquet.page.row.count.limit": 2_000}
+        rows.write.format(base.file_format).partitionBy(*base.partition_by).save(self._folder(part), **options)
         commit = replace(base, version=version, parts=base.parts | {part: list(key)})
         self._commits.create_text(f"{version:09d}.json", json.dumps(asdict(commit)))
         return commit
 
-    def _newest_rows(self, commit: _Commit) -> DataFrame:
-        return self._scan(commit, list(commit.parts)[-1:]).where(F.isnull(_REMOVED)).drop(_PART, _REMOVED)
+    def _merge(self, commit: _Commit, first: int) -> None:
+        """Rewrite the folders from the ``first`` on as one; all folders if those replace rows by different keys."""
+        parts = list(commit.parts)
+        key = commit.parts[parts[-1]]
+        first = first if all(commit.parts[part] == key for part in parts[first:]) else 0
+        rows = self._current(commit, parts[first:], F.lit(True))
+        rows = rows.drop(_PART, _BUCKET) if first else _plain(rows)
+        if self.bucket_by:
+            rows = rows.repartitionByRange(self._bucket(), F.hash(*rows))
+        else:
+            rows = rows.hint("rebalance", *commit.partition_by)
+        self._add(replace(commit, parts={part: commit.parts[part] for part in parts[:first]}), rows, key)
+
+    def _current(self, commit: _Commit, parts: Sequence[str], wanted: Column) -> DataFrame:
+        """The ``wanted`` rows and removal marks of some folders that no later one among them replaces."""
+        rows = self._scan(commit, parts).where(wanted)
+        for key in dict.fromkeys(tuple(commit.parts[part]) for part in parts[1:] if commit.parts[part]):
+            upserts = self._scan(commit, [part for part in parts[1:] if tuple(commit.parts[part]) == key])
+            newest = upserts.where(wanted).groupBy(*key).agg(F.max(_PART).alias(_PART))
+            outdated = [rows[name].eqNullSafe(newest[name]) for name in key] + [rows[_PART] < newest[_PART]]
+            rows = rows.join(newest, outdated, "left_anti")
+        return rows
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(N_BUCKETS)).cast("int")
 
     def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_REMOVED, "boolean").add(_PART, "string")
+        schema = StructType.fromJson(commit.schema).add(_REMOVED, "boolean").add(_BUCKET, "integer")
+        schema = schema.add(_PART, "string")
         reader = self.spark.read.format(commit.file_format).schema(schema).option("basePath", self.path)
         return reader.load([self._folder(part) for part in parts])
 
@@ -140,6 +193,10 @@ class StoredTable:
         return f"{self.path}/{_PART}={part}"
 
 
+def _plain(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_REMOVED)).drop(_PART, _REMOVED, _BUCKET)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` and return it as read back."""
     table = StoredTable(rows.sparkSession, path)

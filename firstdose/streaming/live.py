@@ -50,9 +50,9 @@ class LiveTable:
     every: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
-    def stored(self, name: str = "table") -> StoredTable:
+    def stored(self, name: str = "table", bucket_by: str | None = None) -> StoredTable:
         """The table itself, which exists from the first batch on, or a side table of the stream."""
-        return StoredTable(self.spark, f"{self.folder}/{name}")
+        return StoredTable(self.spark, f"{self.folder}/{name}", bucket_by)
 
     def start(self, writer: DataStreamWriter, name: str) -> None:
         """Start a query with its own checkpoint in the folder."""

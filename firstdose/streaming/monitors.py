@@ -85,8 +85,8 @@ def _monthly_counts(stops: DataFrame, drug_classes: DataFrame) -> DataFrame:
 def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFrame) -> LiveTable:
     """Maintain the number of distinct stops by month, drug class and kind of reason.
 
-    A late copy of a stop can change its reason, so the stops are stored too and the months that a batch
-    touches are counted again.
+    A late copy of a stop can change its reason, so the stops are stored too, by month. Only the months that a batch
+    touches are read and counted again.
     """
     classes, key = broadcast_if_small(drug_classes), ["id", "drug", "drugdate"]
     marked = events.where("stp IS NOT NULL").withColumn("drug", clean_name("drugkey")).dropna(subset=key)
@@ -94,9 +94,9 @@ def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFra
     stops = stops.withColumn("month_start", F.trunc("drugdate", "month"))
 
     def apply(changed: DataFrame) -> None:
-        stored_stops = live.stored("stops")
+        stored_stops = live.stored("stops", bucket_by="month_start")
         touched = stored_stops.upsert(changed, key).select("month_start").distinct()
-        affected = stored_stops.read().join(broadcast_if_small(touched), "month_start", "left_semi")
+        affected = stored_stops.read(near=touched).join(broadcast_if_small(touched), "month_start", "left_semi")
         live.stored().upsert(_monthly_counts(affected, classes), ["month_start"])
 
     return live.maintain(stops, apply)

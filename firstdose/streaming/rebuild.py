@@ -20,8 +20,8 @@ class PatientRebuild:
     """A live ``build(*streams)``, for a batch function whose result for a patient depends on their rows only.
 
     Each batch is added to a stored history. The patients that it touches are rebuilt from their whole history,
-    and their rows replace the stored ones. A batch that is done again repeats rows in the history, which
-    ``build`` must not mind.
+    and their rows replace the stored ones. History and table are sorted by a hash of the patient, so a small batch
+    reads little of either. A batch that is done again repeats rows in the history, which ``build`` must not mind.
 
     Attributes:
         needs: describes a record without which a patient has no result, and so spares rebuilding them.
@@ -44,15 +44,17 @@ class PatientRebuild:
         return live.maintain(arrivals.where("id IS NOT NULL"), partial(self._apply, live))
 
     def _apply(self, live: LiveTable, batch: DataFrame) -> None:
-        touched = live.stored("history").append(self._condensed(batch)).select("id").distinct()
-        history, table = live.stored("history").read(), live.stored()
+        arrivals, table = (live.stored(name, bucket_by="id") for name in ("history", "table"))
+        touched = arrivals.append(self._condensed(batch)).select("id").distinct()
+        history = arrivals.read(near=touched)
         patients = materialize(touched.join(history.where(self.needs).select("id").distinct(), "id"))
         known = materialize(rows_of_patients(history, patients))
         rebuilt = self.build(
             *(known.where(f"source = {number}").select(*stream.columns) for number, stream in enumerate(self.streams))
         )
         if self.row_key and table.exists():
-            changes = materialize(changed_rows(rows_of_patients(table.read(), patients), rebuilt, self.row_key))
+            before = rows_of_patients(table.read(near=patients), patients)
+            changes = materialize(changed_rows(before, rebuilt, self.row_key))
             table.upsert(rows_after(changes), self.row_key, remove=deleted_rows(changes))
         else:
             table.upsert(rebuilt, ["id"], remove=patients)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from firstdose import Labels, SchemaError, StoredTable, Tables, codebook_of, with_labels
-from firstdose.sources import workspace
+from firstdose.sources import store, workspace
 from firstdose.sources.files import Folder
 from firstdose.sources.workspace import bounded_rows, new_work_folder, small_table
 from tests.made_up import frame
@@ -107,3 +107,17 @@ def test_a_lookup_table_that_has_grown_is_not_cut_short(spark, monkeypatch):
     assert len(bounded_rows(spark.range(3), "labels")) == 3
     with pytest.raises(ValueError, match="labels has more than 3 rows"):
         bounded_rows(spark.range(4), "labels")
+
+
+@pytest.mark.parametrize("bucket_by", [None, "id"])
+def test_many_upserts_leave_few_folders_and_do_not_rewrite_a_large_one(spark, tmp_path, monkeypatch, bucket_by):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    table = StoredTable(spark, str(tmp_path), bucket_by)
+    table.replace(spark.range(20_000).withColumn("version", F.lit(0)), built_by={"rules": 1})
+    (large,) = table.folders()
+    for version in range(1, 7):
+        changed = spark.range(version, version + 2, numPartitions=1).withColumn("version", F.lit(version))
+        table.upsert(changed, ["id"], remove=spark.range(version - 1, version, numPartitions=1))
+        assert len(table.folders()) <= 3 and table.folders()[0] == large
+    assert tuples(table.read().where("id < 9")) == [(6, 6), (7, 6), (8, 0)]
+    assert (table.read().count(), table.built_by()) == (19_994, {"rules": 1})

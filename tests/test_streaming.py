@@ -6,8 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firstdose import REGISTRY_A, Tables, study
+from firstdose import REGISTRY_A, StoredTable, Tables, study
 from firstdose.plans.sql import STUDY_DRUG_TABLE
+from firstdose.sources import store
 from firstdose.sources.schemas import SCHEMAS
 from firstdose.streaming import cohorts, monitors, sql
 from firstdose.streaming.feeds import landing_stream, replay
@@ -46,7 +47,8 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_the_table_is_right_after_each_delivery_and_after_a_failure(spark, awkward, tmp_path, name):
+def test_the_table_is_right_after_each_delivery_and_after_a_failure(spark, awkward, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 2)
     start, statement = STREAMS[name]
     rows, n_deliveries = made_up.awkward_rows(seed=2), 3
     for table in STREAMED:
@@ -69,6 +71,8 @@ def test_the_table_is_right_after_each_delivery_and_after_a_failure(spark, awkwa
         (so_far := tmp_path / f"seen-{delivery}").mkdir()
         assert_matches_sql(catch_up(), statement, made_up.write_tables(so_far, seen))
 
+    stored = (StoredTable(spark, str(commits.parent)) for commits in tmp_path.glob("live/*/_commits"))
+    assert max(len(table.folders()) for table in stored) <= 2
     if name == "visits":
         quarantine = spark.read.parquet(str(tmp_path / "live" / "quarantine"))
         assert_matches_sql(quarantine, "FROM visits_a WHERE id IS NULL OR visitdate IS NULL", str(so_far))
@@ -93,3 +97,37 @@ def test_a_running_stream_picks_up_later_files(spark, tmp_path):
         assert live.stored().read().count() == 1
     finally:
         live.stop()
+
+
+def rows_scanned(rows) -> int:
+    """How many rows a plan without adaptive execution takes from its files."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_a_batch_about_one_patient_reads_little_of_history_and_table(spark, tmp_path, monkeypatch):
+    spark, n_patients = spark.newSession(), 20_000
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    days = [study.CUT_DATE.replace(month=month) for month in range(1, 7)]
+    start = {"generic_key": "X", "init_generic": 1, "generic_start_date": days[0]}
+
+    def deliver(name: str, number: int, rows: list[dict]) -> None:
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(made_up.arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+
+    def catch_up():
+        inputs = (landing_stream(spark, str(tmp_path / name), SCHEMAS[name], 1) for name in STREAMED[:2])
+        live = LiveTable(spark, str(tmp_path / "live"))
+        return cohorts.keep_initiator_table(live, *inputs, "X", REGISTRY_A.protocol).wait()
+
+    deliver("exposures_a", 0, [start | {"id": patient} for patient in range(n_patients)])
+    deliver("visits_a", 0, [{"id": patient, "visitdate": day} for patient in range(n_patients) for day in days[:5]])
+    catch_up()
+    deliver("visits_a", 1, [{"id": 7, "visitdate": days[5], "row_no": 0}])
+    read, reads = StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", lambda table, near=None: reads.append(read(table, near)) or reads[-1])
+    assert catch_up().count() == 5 * n_patients + 1
+    of_history, of_table, _ = reads
+    assert 0 < rows_scanned(of_history) < n_patients / 2 and 0 < rows_scanned(of_table) < n_patients / 2
