@@ -18,7 +18,7 @@ from firstdose.jobs.qc import COMPARISON_KEY, run_quality_check
 from firstdose.jobs.refresh import refresh_initiators
 from firstdose.jobs.snapshots import Cut, describe_snapshots, take_snapshots
 from firstdose.plans.registries import REGISTRIES
-from firstdose.protocol import FollowupWindow
+from firstdose.protocol import FollowupWindow, Protocol
 from firstdose.quality.records import validate_exposures
 from firstdose.session import build_session
 from firstdose.sources.tables import CURRENT_EDITION, Tables
@@ -31,6 +31,12 @@ def _cut(args: Namespace) -> Cut:
     return Cut(args.root, registry, args.cut_date or registry.cut_date(args.run_date))
 
 
+def _protocol(args: Namespace) -> Protocol:
+    given = {name: getattr(args, name) for name in ("cutoff_days", "categories", "windows")}
+    changes = {name: value for name, value in given.items() if value is not None}
+    return replace(REGISTRIES[args.registry].protocol, **changes)
+
+
 def snapshot(spark: SparkSession, args: Namespace) -> None:
     """File the rows entered before a cut as that cut's snapshot."""
     take_snapshots(Tables(spark, args.source), [_cut(args)])
@@ -40,9 +46,7 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 def monthly(spark: SparkSession, args: Namespace) -> None:
     """Build and store one drug's labelled initiator table from a cut's snapshot."""
     cut = _cut(args)
-    given = {name: getattr(args, name) for name in ("cutoff_days", "categories", "windows")}
-    protocol = replace(cut.registry.protocol, **{name: value for name, value in given.items() if value is not None})
-    run_monthly(spark, cut, args.drug, protocol=protocol, lookups=args.lookups)
+    run_monthly(spark, cut, args.drug, protocol=_protocol(args), lookups=args.lookups)
     for file_format in FILE_FORMATS:
         print(*drug_table(spark, cut, args.drug, file_format).folders())
 
@@ -50,15 +54,16 @@ def monthly(spark: SparkSession, args: Namespace) -> None:
 def all_drugs(spark: SparkSession, args: Namespace) -> None:
     """Build a cut's stacked initiator table for every drug, or rebuild only the listed drugs in it."""
     cut = _cut(args)
-    run_all_drugs(spark, cut, args.drugs, source=cut.tables(spark, args.lookups))
+    run_all_drugs(spark, cut, args.drugs, protocol=_protocol(args), source=cut.tables(spark, args.lookups))
     print(all_drugs_table(spark, cut).stored.path)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge the rows entered since a cut into that cut's stacked table, and log what changed."""
+    """Merge the rows entered since a cut into its stacked table, by the rules that built it, and log what changed."""
     cut = _cut(args)
-    cohort = cut.registry.cohort(Tables(spark, args.source, args.lookups))
-    log = refresh_initiators(all_drugs_table(spark, cut), cohort, args.since or cut.cut_date, f"{cut.folder}/changes")
+    table = all_drugs_table(spark, cut)
+    cohort = cut.registry.cohort(Tables(spark, args.source, args.lookups), protocol=table.protocol())
+    log = refresh_initiators(table, cohort, args.since or cut.cut_date, f"{cut.folder}/changes")
     log.groupBy("change_kind").count().show()
 
 
@@ -70,9 +75,10 @@ def compare(spark: SparkSession, args: Namespace) -> None:
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild one drug's table for a range of past cuts, skipping those that are finished."""
+    """Rebuild the table of one drug, of several or of all for a range of past cuts, skipping those that are finished."""
     live, registry = Tables(spark, args.source, args.lookups), REGISTRIES[args.registry]
-    summary = run_backfill(live, args.root, registry, args.drug, args.first_cut, args.last_cut, edition=CURRENT_EDITION)
+    drugs, span = args.drugs[0] if args.drugs and len(args.drugs) == 1 else args.drugs, (args.first_cut, args.last_cut)
+    summary = run_backfill(live, args.root, registry, drugs, *span, protocol=_protocol(args), edition=CURRENT_EDITION)
     summary.orderBy("cut_date").show(_SHOWN_ROWS)
 
 
@@ -124,13 +130,14 @@ _OPTIONS = {
     "last-cut": {**_DAY, "required": True},
 }
 _OF_CUT = ("root", "registry", "cut-date", "run-date")
+_OF_PROTOCOL = ("cutoff-days", "categories", "windows")
 _JOBS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     snapshot: (*_OF_CUT, "source"),
-    monthly: (*_OF_CUT, "lookups", "drug", "cutoff-days", "categories", "windows"),
-    all_drugs: (*_OF_CUT, "lookups", "drugs"),
+    monthly: (*_OF_CUT, "lookups", "drug", *_OF_PROTOCOL),
+    all_drugs: (*_OF_CUT, "lookups", "drugs", *_OF_PROTOCOL),
     refresh: (*_OF_CUT, "lookups", "source", "since"),
     compare: (*_OF_CUT, "new", "production", "key"),
-    backfill: ("root", "registry", "lookups", "source", "drug", "first-cut", "last-cut"),
+    backfill: ("root", "registry", "lookups", "source", "drugs", "first-cut", "last-cut", *_OF_PROTOCOL),
     intake: ("delivery", "output"),
     validate: ("source", "lookups", "output"),
     fixes: ("source", "output"),

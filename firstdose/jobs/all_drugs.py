@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firstdose.functions.names import Drugs, drug_list, is_one_of
+from firstdose.jobs.monthly import build_record
 from firstdose.jobs.snapshots import Cut
+from firstdose.protocol import Protocol
 from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import CURRENT_EDITION, Tables
 from firstdose.sources.workspace import small_table
@@ -31,10 +33,24 @@ class StackedTable:
             rows = rows.where(F.col(DRUG_FOLDER).isin([crc32(drug.encode()) for drug in drug_list(drugs)]))
         return rows.where(is_one_of(F.col("druggrp"), drugs)).drop(DRUG_FOLDER)
 
-    def replace(self, rows: DataFrame, drugs: Drugs = None) -> None:
-        """Make ``rows`` the content of the named drugs, or of the whole table. A named drug without rows is emptied."""
-        if drugs is None or not self.stored.exists():
-            self.stored.replace(_arranged(rows), partition_by=[DRUG_FOLDER])
+    def protocol(self) -> Protocol | None:
+        """The protocol that built the table, if there is a table and it was told."""
+        built_by = self.stored.built_by()
+        return Protocol.from_record(built_by["protocol"]) if built_by else None
+
+    def replace_all(self, rows: DataFrame, built_by: dict | None) -> None:
+        """Make ``rows`` the whole table, with a ``build_record``."""
+        self.stored.replace(_arranged(rows), partition_by=[DRUG_FOLDER], built_by=built_by)
+
+    def replace(self, rows: DataFrame, drugs: Drugs = None, protocol: Protocol | None = None) -> None:
+        """Make ``rows`` the content of the named drugs, or of the whole table. A named drug without rows is emptied.
+
+        Protocols never mix: if the table was built by another one, the other drugs' rows go as well.
+        """
+        earlier = self.protocol()
+        other_rules = protocol and earlier and protocol.as_record() != earlier.as_record()
+        if drugs is None or other_rules or not self.stored.exists():
+            self.replace_all(rows, build_record(protocol, drugs) if protocol else None)
         else:
             named = small_table(rows.sparkSession, ([drug] for drug in drug_list(drugs)), "druggrp string")
             self.upsert(rows, ["druggrp"], remove=named)
@@ -59,13 +75,16 @@ def run_all_drugs(
     cut: Cut,
     drugs: Drugs = None,
     *,
+    protocol: Protocol | None = None,
     source: Tables | None = None,
     edition: str | None = CURRENT_EDITION,
 ) -> DataFrame:
     """Build the initiators of the listed drugs, or of all, in one pass; store them and return the whole table.
 
-    Listed drugs replace only themselves. The input is the cut's snapshot unless another ``source`` is given.
+    The rules are the registry's unless a ``protocol`` is given. Under the stored table's protocol, listed drugs
+    replace only themselves. The input is the cut's snapshot unless another ``source`` is given.
     """
     table = all_drugs_table(spark, cut)
-    table.replace(cut.registry.cohort(source or cut.tables(spark), drugs, edition=edition).table(), drugs)
+    cohort = cut.registry.cohort(source or cut.tables(spark), drugs, protocol=protocol, edition=edition)
+    table.replace(cohort.table(), drugs, cohort.protocol)
     return table.read()

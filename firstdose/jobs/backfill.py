@@ -1,4 +1,4 @@
-"""Rebuilding one drug's initiator table as it stood at past cuts."""
+"""Rebuilding the initiator table of one drug, of several or of all as it stood at past cuts."""
 
 from __future__ import annotations
 
@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from firstdose.functions.dates import entered_before
-from firstdose.jobs.monthly import drug_table
+from firstdose.functions.names import Drugs
+from firstdose.jobs.all_drugs import StackedTable, all_drugs_table
+from firstdose.jobs.monthly import build_record, drug_table
 from firstdose.jobs.snapshots import Cut
 from firstdose.plans.cohort import Cohort
 from firstdose.plans.narrowing import of_initiators
 from firstdose.plans.registries import Registry
+from firstdose.protocol import Protocol
 from firstdose.sources.tables import Tables
 from firstdose.sources.workspace import run_together, small_table
 
@@ -28,32 +31,60 @@ def monthly_cuts(root: str, registry: Registry, first: date, last: date) -> list
     return [Cut.for_run(root, registry, date(month // 12, month % 12 + 1, 1)) for month in months]
 
 
-def _store_cut(cohort: Cohort, cut: Cut, drug: str) -> None:
-    known = entered_before(cut.cut_date)
-    as_of_cut = replace(cohort, visits=cohort.visits.where(known), exposures=cohort.exposures.where(known))
-    drug_table(cohort.visits.sparkSession, cut, drug).replace(as_of_cut.table())
+def _stacked_table(spark: SparkSession, cut: Cut, drugs: Drugs) -> StackedTable:
+    """A list of drugs has a table of its own, so that its backfill leaves the table of all drugs alone."""
+    return all_drugs_table(spark, cut) if drugs is None else StackedTable(spark, f"{cut.folder}/listed_initiators")
+
+
+def _built_by(spark: SparkSession, cut: Cut, drugs: Drugs) -> dict | None:
+    table = drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs).stored
+    return table.built_by()
+
+
+def _store_cut(cohort: Cohort, cut: Cut, drugs: Drugs) -> None:
+    spark, known = cohort.visits.sparkSession, entered_before(cut.cut_date)
+    rows = replace(cohort, visits=cohort.visits.where(known), exposures=cohort.exposures.where(known)).table()
+    if isinstance(drugs, str):
+        drug_table(spark, cut, drugs).replace(rows, built_by=build_record(cohort.protocol, drugs))
+    else:
+        _stacked_table(spark, cut, drugs).replace_all(rows, build_record(cohort.protocol, drugs))
+
+
+def read_cut(spark: SparkSession, cut: Cut, drugs: Drugs) -> DataFrame:
+    """The table that a backfill of these drugs keeps for a cut."""
+    return (drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs)).read()
 
 
 def run_backfill(
-    live: Tables, root: str, registry: Registry, drug: str, first: date, last: date, *, edition: str | None = None
+    live: Tables,
+    root: str,
+    registry: Registry,
+    drugs: Drugs,
+    first: date,
+    last: date,
+    *,
+    protocol: Protocol | None = None,
+    edition: str | None = None,
 ) -> DataFrame:
-    """Store the drug's table for each cut from ``first`` to ``last`` that lacks one, and describe all of them.
+    """Store the drugs' table for each cut from ``first`` to ``last`` that lacks it, and describe all of them.
 
-    The live tables are read once for all cuts, and each cut sees only the rows entered before it. A cut counts as
-    finished once its table is committed, so a restart skips those and redoes any that was half-written. The
-    tables are labelled if an ``edition`` is named.
+    Each cut sees only the rows entered before it. The rules are the registry's unless a ``protocol`` is given. A cut
+    counts as finished once a table of the same protocol and drugs is committed, so a restart skips those and redoes
+    any that was half-written or built by other rules. The tables are labelled if an ``edition`` is named.
     """
     spark, cuts = live.spark, monthly_cuts(root, registry, first, last)
-    unfinished = [cut for cut in cuts if not drug_table(spark, cut, drug).exists()]
+    wanted = build_record(protocol or registry.protocol, drugs)
+    unfinished = [cut for cut in cuts if _built_by(spark, cut, drugs) != wanted]
     if unfinished:
-        cohort = of_initiators(registry.cohort(live, drug, edition=edition), carry=["entered_at"])
-        run_together(spark, (partial(_store_cut, cohort, cut, drug) for cut in unfinished))
-    return describe_cuts(spark, cuts, drug)
+        cohort = registry.cohort(live, drugs, protocol=protocol, edition=edition)
+        cohort = cohort if drugs is None else of_initiators(cohort, carry=["entered_at"])
+        run_together(spark, (partial(_store_cut, cohort, cut, drugs) for cut in unfinished))
+    return describe_cuts(spark, cuts, drugs)
 
 
-def describe_cuts(spark: SparkSession, cuts: Sequence[Cut], drug: str) -> DataFrame:
+def describe_cuts(spark: SparkSession, cuts: Sequence[Cut], drugs: Drugs) -> DataFrame:
     """Count each cut's stored rows and patients, and the patients who entered or left since the cut before."""
-    tables = (drug_table(spark, cut, drug).read().withColumn("cut", F.lit(number)) for number, cut in enumerate(cuts))
+    tables = (read_cut(spark, cut, drugs).withColumn("cut", F.lit(number)) for number, cut in enumerate(cuts))
     patients = (
         reduce(DataFrame.unionByName, tables)
         .groupBy("id", "cut")

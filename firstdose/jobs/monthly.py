@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstdose.functions.names import folder_name
+from firstdose.functions.names import Drugs, drug_list, folder_name
 from firstdose.jobs.snapshots import Cut
 from firstdose.layout import VISIT_KEY
 from firstdose.plans.narrowing import of_initiators
@@ -15,6 +15,11 @@ from firstdose.sources.tables import CURRENT_EDITION
 FILE_FORMATS = ("parquet", "orc")
 
 
+def build_record(protocol: Protocol, drugs: Drugs) -> dict:
+    """What is stored with an initiator table to tell by which rules, and for which drugs, it was built."""
+    return {"protocol": protocol.as_record(), "drugs": None if drugs is None else sorted(drug_list(drugs))}
+
+
 def drug_table(spark: SparkSession, cut: Cut, drug: str, file_format: str = "parquet") -> StoredTable:
     """Where a cut keeps one drug's initiator table in one of the ``FILE_FORMATS``."""
     return StoredTable(spark, f"{cut.folder}/initiators/{folder_name(drug)}/{file_format}")
@@ -37,8 +42,9 @@ def run_monthly(
     second format is written from the first, so the table is built once.
     """
     rows = monthly_table(spark, cut, drug, protocol=protocol, lookups=lookups)
+    built_by = build_record(protocol or cut.registry.protocol, drug)
     for file_format in FILE_FORMATS:
         stored = drug_table(spark, cut, drug, file_format)
-        stored.replace(rows.orderBy(*VISIT_KEY), file_format=file_format)
+        stored.replace(rows.orderBy(*VISIT_KEY), file_format=file_format, built_by=built_by)
         rows = stored.read()
     return drug_table(spark, cut, drug).read()

@@ -6,13 +6,15 @@ Every call writes below a new folder in ``spark.checkpoint.dir`` and returns wha
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstdose import study
 from firstdose.functions.labels import codebook_of
 from firstdose.jobs.all_drugs import StackedTable, run_all_drugs
-from firstdose.jobs.backfill import run_backfill
+from firstdose.jobs.backfill import monthly_cuts, read_cut, run_backfill
 from firstdose.jobs.catalog import describe_published, publish_cohorts
 from firstdose.jobs.fixes import CorrectedExposures
 from firstdose.jobs.intake import take_in_delivery
@@ -85,6 +87,16 @@ def initiator_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return run_backfill(tables, root, REGISTRY_A, study.STUDY_DRUG, study.FIRST_BACKFILL_CUT, study.CUT_DATE)
 
 
+def study_protocol_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored, labelled table of all drugs at each of the last cuts, under a study's own protocol."""
+    tables, root = Tables(spark, folder), new_work_folder(spark, "study")
+    span = study.FIRST_STRICT_CUT, study.CUT_DATE
+    run_backfill(tables, root, REGISTRY_A, None, *span, protocol=study.STRICT_PROTOCOL, edition=CURRENT_EDITION)
+    cuts = monthly_cuts(root, REGISTRY_A, *span)
+    dated = (read_cut(spark, cut, None).select(F.lit(cut.cut_date).alias("cut_date"), "*") for cut in cuts)
+    return reduce(DataFrame.unionByName, dated)
+
+
 def exposure_fix_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Registry A's exposures after the clinics' corrections and withdrawals."""
     tables, corrected = Tables(spark, folder), CorrectedExposures(spark, new_work_folder(spark, "fixes"))

@@ -11,6 +11,7 @@ from firstdose.plans.sql import (
     TABLE_COLUMNS,
     each,
     initiator_table,
+    initiator_table,
     table_a,
 )
 from firstdose.sources.schemas import EXPOSURE_CONTENT
@@ -134,3 +135,14 @@ SELECT registry, init_year, count(DISTINCT patient) AS n_patients, count(DISTINC
     count(DISTINCT initiator) FILTER (fu_grp = 12) AS n_seen_12
 FROM pooled GROUP BY ROLLUP (registry, init_year) HAVING count(*) > 0
 """
+
+
+def _strict_table(cut: str) -> str:
+    entered = f"WHERE entered_at < TIMESTAMP '{cut}'"
+    drugs = f"SELECT *, generic_start_date AS switch_date FROM exposures_a {entered}"
+    windows = "(6, 120, 240, 180), (12, 300, 420, 360), (18, 480, 600, 540), (24, 660, 780, 720)"
+    table = initiator_table(f"FROM visits_a {entered}", drugs, "true", "250, 380, 390, 395", windows, cutoff=90)
+    return f"SELECT DATE '{cut}' AS cut_date, * FROM ({table})"
+
+
+STRICT_PROTOCOL_TABLES = " UNION ALL ".join(map(_strict_table, ("2024-11-01", "2024-12-01", "2025-01-01")))

@@ -38,12 +38,15 @@ def window_rows(windows: str = MONTHLY_WINDOWS) -> str:
 
 
 IN_MONTH = "date_trunc('month', v.visitdate) = date_trunc('month', i.init_date)"
-CAN_BE_BASELINE = f"({IN_MONTH} OR i.init_date - v.visitdate BETWEEN 1 AND 183)"
+_WITHIN_CUTOFF = f"({IN_MONTH} OR i.init_date - v.visitdate BETWEEN 1 AND {{}})"
+CAN_BE_BASELINE = _WITHIN_CUTOFF.format(183)
 BEST_BASELINE = f"first(v.visitdate ORDER BY {IN_MONTH} DESC, abs(v.visitdate - i.init_date), v.visitdate DESC)"
 _LAST_REASONS = each("last(# ORDER BY row_no) FILTER (# IS NOT NULL) AS #", REASONS)
 
 
-def anchoring(visits: str = "FROM visits_a", drugs: str = "FROM exposures_a", targets: str = "true") -> str:
+def anchoring(
+    visits: str = "FROM visits_a", drugs: str = "FROM exposures_a", targets: str = "true", cutoff: int = 183
+) -> str:
     """Common table expressions: distinct ``visits``, ``drugs``, first ``initiations`` and anchored ``initiators``."""
     return f"""
 visits AS (
@@ -57,14 +60,14 @@ initiations AS (
 ),
 initiators AS (
     SELECT id, druggrp, init_date, {BEST_BASELINE} AS base_visit
-    FROM initiations i JOIN visits v USING (id) WHERE {CAN_BE_BASELINE} GROUP BY id, druggrp, init_date
+    FROM initiations i JOIN visits v USING (id) WHERE {_WITHIN_CUTOFF.format(cutoff)} GROUP BY id, druggrp, init_date
 )"""
 
 
-def initiator_table(visits: str, drugs: str, targets: str, categories: str, windows: str) -> str:
+def initiator_table(visits: str, drugs: str, targets: str, categories: str, windows: str, cutoff: int = 183) -> str:
     """All five steps. ``drugs`` has registry A's columns and a ``switch_date``."""
     return f"""
-WITH {anchoring(visits, drugs, targets)},
+WITH {anchoring(visits, drugs, targets, cutoff)},
 cohort AS (
     SELECT *, (visitdate - init_date)::INT AS fu_days FROM initiators JOIN visits USING (id)
     WHERE visitdate >= base_visit
@@ -282,3 +285,25 @@ SELECT i.*, site_id, age, sex, {each("#", MEASURES)}, (
 FROM initiators i JOIN (FROM visits_a QUALIFY row_no = max(row_no) OVER (PARTITION BY id, visitdate)) v
     ON v.id = i.id AND v.visitdate = i.base_visit
 """
+
+_STATE = """CASE WHEN switched <= #_date THEN 'switched' WHEN stopped <= #_date THEN 'stopped' ELSE 'on_drug' END
+    AS #_state"""
+
+TREATMENT_INTERVALS = f"""
+WITH initiators AS (
+    SELECT id, druggrp, init_date, max(visitdate) AS last_visit, max(first_stop_date) AS stopped,
+        max(switch_start_date) AS switched
+    FROM ({ALL_DRUGS_TABLE_A}) GROUP BY ALL
+),
+cuts AS (
+    SELECT DISTINCT i.*, unnest([init_date, stopped, switched, visitdate]) AS from_date
+    FROM initiators i JOIN visits_a USING (id)
+),
+intervals AS (
+    SELECT *, lead(from_date) OVER (PARTITION BY id, druggrp ORDER BY from_date) AS to_date
+    FROM cuts WHERE from_date BETWEEN init_date AND last_visit QUALIFY to_date IS NOT NULL
+)
+SELECT i.id, druggrp, {each("(#_date - init_date)::INT AS #_day", ("from", "to"))}, {each(_STATE, ("from", "to"))},
+    {each("last(# ORDER BY visitdate, row_no) FILTER (# IS NOT NULL) AS #", MEASURES)}
+FROM intervals i LEFT JOIN visits_a v ON v.id = i.id AND visitdate <= from_date GROUP BY ALL
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from itertools import pairwise
 
 # Drug class codes shared by the registries.
@@ -77,3 +77,14 @@ class Protocol:
 
     def __post_init__(self) -> None:
         check_windows(self.windows)
+
+    def as_record(self) -> dict:
+        """The protocol as JSON values, to be stored with what it built."""
+        windows = [list(astuple(window)) for window in self.windows]
+        return {"cutoff_days": self.cutoff_days, "categories": sorted(set(self.categories)), "windows": windows}
+
+    @classmethod
+    def from_record(cls, record: dict) -> Protocol:
+        """The protocol that ``as_record`` describes."""
+        windows = tuple(FollowupWindow(*window) for window in record["windows"])
+        return cls(record["cutoff_days"], tuple(record["categories"]), windows)

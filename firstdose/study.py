@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from firstdose.protocol import FollowupWindow
+from firstdose.protocol import BIOLOGIC, JAK_INHIBITOR, PDE4_INHIBITOR, TYK2_INHIBITOR, FollowupWindow, Protocol
 
 STUDY_DRUG = "zelvoratinib"
 STUDY_DRUG_B = "ondrevel"
@@ -35,3 +35,16 @@ WIDE_WINDOWS = (
     FollowupWindow(18, 390, 690, 548),
     FollowupWindow(24, 570, 880, 730),
 )
+
+# A study with rules of its own, and the first cut that it covers.
+STRICT_PROTOCOL = Protocol(
+    cutoff_days=90,
+    categories=(BIOLOGIC, PDE4_INHIBITOR, JAK_INHIBITOR, TYK2_INHIBITOR),
+    windows=(
+        FollowupWindow(6, 120, 240, 180),
+        FollowupWindow(12, 300, 420, 360),
+        FollowupWindow(18, 480, 600, 540),
+        FollowupWindow(24, 660, 780, 720),
+    ),
+)
+FIRST_STRICT_CUT = date(2024, 11, 1)

@@ -18,20 +18,21 @@ from firstdose import (
     SchemaError,
     StoredTable,
     Tables,
+    baseline_visits,
     codebook_of,
     study,
 )
 from firstdose.cli import main
 from firstdose.jobs import sql
 from firstdose.jobs.all_drugs import StackedTable, all_drugs_table, run_all_drugs
-from firstdose.jobs.backfill import monthly_cuts, run_backfill
+from firstdose.jobs.backfill import monthly_cuts, read_cut, run_backfill
 from firstdose.jobs.catalog import publish_cohorts
 from firstdose.jobs.fixes import CorrectedExposures
 from firstdose.jobs.intake import take_in_delivery
 from firstdose.jobs.monthly import FILE_FORMATS, drug_table, run_monthly
 from firstdose.jobs.refresh import refresh_initiators
 from firstdose.jobs.snapshots import Cut, file_delivery, take_snapshots
-from firstdose.plans.sql import ALL_DRUGS_TABLE_A, STUDY_DRUG_TABLE
+from firstdose.plans.sql import ALL_DRUGS_TABLE_A, BASELINE_COHORT, STUDY_DRUG_TABLE
 from firstdose.quality.sql import BROKEN_EXPOSURE_RULES
 from tests.support import Interrupted, assert_matches_sql, assert_same, interrupted_commit, tuples
 
@@ -124,6 +125,30 @@ def test_backfill_resumes_with_the_half_written_cut_only(spark, awkward, tmp_pat
     assert [table.version() for table in tables] == [1, 1, 1, 1]
 
 
+def test_a_studys_own_protocol_reaches_every_job_and_never_mixes_with_another(spark, awkward, cut):
+    live, drug, strict = Tables(spark, awkward), study.STUDY_DRUG, study.STRICT_PROTOCOL
+    all_drugs = f"SELECT * EXCLUDE (cut_date) FROM ({sql.STRICT_PROTOCOL_TABLES}) WHERE cut_date = '{cut.cut_date}'"
+    one_drug, table = f"{all_drugs} AND druggrp = '{drug}'", all_drugs_table(spark, cut)
+
+    def backfill(drugs, protocol):
+        run_backfill(live, cut.root, REGISTRY_A, drugs, cut.cut_date, cut.cut_date, protocol=protocol)
+        return read_cut(spark, cut, drugs)
+
+    backfill(None, None)
+    rebuilt = run_all_drugs(spark, cut, [drug], protocol=strict, source=live.as_of(cut.cut_date))
+    assert assert_matches_sql(rebuilt, one_drug, awkward) > 0
+    for _ in range(2):
+        assert_matches_sql(backfill(None, strict), all_drugs, awkward)
+    for drugs in (drug, [drug]):
+        assert_matches_sql(backfill(drugs, strict), one_drug, awkward)
+    assert (table.stored.version(), table.protocol()) == (3, strict)
+
+
+def test_the_baseline_step_needs_no_row_numbers(spark, awkward):
+    visits, exposures = (Tables(spark, awkward).read(name).drop("row_no") for name in ("visits_a", "exposures_a"))
+    assert assert_matches_sql(baseline_visits(visits, exposures, study.STUDY_DRUG), BASELINE_COHORT, awkward) > 0
+
+
 def test_fixes_may_arrive_in_any_order_twice_and_across_a_stop(spark, awkward, tmp_path):
     exposures, fixes = (Tables(spark, awkward).read(name) for name in ("exposures_a", "exposure_fixes"))
     corrected = CorrectedExposures(spark, str(tmp_path))
@@ -202,7 +227,7 @@ def test_a_month_on_the_command_line(spark, awkward, tmp_path):
 
 def test_backfill_and_fixes_on_the_command_line(spark, awkward, tmp_path):
     span = ["--first-cut", "2025-01-05", "--last-cut", "2025-01-05"]
-    main(["backfill", "--root", str(tmp_path), "--registry", "B", "--source", awkward, "--drug", "ondrevel", *span])
+    main(["backfill", "--root", str(tmp_path), "--registry", "B", "--source", awkward, "--drugs", "ondrevel", *span])
     expected = REGISTRY_B.cohort(Tables(spark, awkward), "ondrevel").table()
     assert_same(drug_table(spark, Cut(str(tmp_path), REGISTRY_B, study.CUT_DATE_B), "ondrevel").read(), expected)
     main(["fixes", "--source", awkward, "--output", str(tmp_path)])
