@@ -17,13 +17,14 @@ from firstdose.plans.cohort import Cohort, Step
 _TRAITS = ("site_id", "age", "sex", *MEASURES)
 
 
-def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES) -> DataFrame:
+def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES, carry: Sequence[str] = ()) -> DataFrame:
     """One row per chosen follow-up visit with its measures, and the initiator's at baseline prefixed ``base_``.
 
-    A window chooses either the first or the last visit of a day, so each day is reduced to those two.
+    A window chooses either the first or the last visit of a day, so each day is reduced to those two. ``carry``
+    names further columns of the initiators.
     """
     records = cohort.visit_records(measures)
-    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "base_visit", "followups")
+    initiators = cohort.initiators(Step.FOLLOWUP).select("id", "druggrp", "base_visit", "followups", *carry)
     chosen = with_baseline_values(initiators, records, measures).select("*", F.inline("followups"))
     days = (
         distinct_visits(records, measures)
@@ -31,7 +32,7 @@ def followup_measures(cohort: Cohort, measures: Sequence[str] = MEASURES) -> Dat
         .agg(*(F.min_by(name, "row_no").alias(f"first_{name}") for name in measures), *as_last_recorded(measures))
     )
     return chosen.join(days, ["id", "visitdate"]).selectExpr(
-        *("id", "druggrp", "fu_grp", "visitdate"),
+        *("id", "druggrp", "fu_grp", "visitdate", *carry),
         *(f"base_{name}" for name in measures),
         *(f"if(after_stop, first_{name}, {name}) AS {name}" for name in measures),
     )

@@ -15,6 +15,7 @@ from firstdose.operators.prior import add_prior_therapy, collapse_exposures
 from firstdose.operators.stops import add_first_stop
 from firstdose.operators.switches import SWITCH_COLUMNS, add_first_switch
 from firstdose.plans.cohort import Cohort, Step, baseline_visits
+from firstdose.plans.intervals import treatment_intervals
 from firstdose.plans.measures import covariates
 from firstdose.plans.registries import REGISTRY_A, REGISTRY_B
 from firstdose.protocol import MONTHLY_WINDOWS, Protocol
@@ -142,3 +143,8 @@ def baseline_measures(spark: SparkSession, folder: str) -> DataFrame:
 def baseline_covariates(spark: SparkSession, folder: str) -> DataFrame:
     """One row of baseline traits and treatment history per initiator of any drug."""
     return covariates(all_drugs_cohort(spark, folder))
+
+
+def followup_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every initiator's follow-up as intervals, each with its treatment states and the last known measures."""
+    return treatment_intervals(all_drugs_cohort(spark, folder))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstdose import study
@@ -10,7 +12,7 @@ from firstdose.operators.compare import Comparison, with_patient_id
 from firstdose.operators.recode import recode_table
 from firstdose.plans.queries import all_drugs_cohort
 from firstdose.protocol import DEFAULT_WINDOWS, MONTHLY_WINDOWS
-from firstdose.quality import anchoring, followup, records, spelling
+from firstdose.quality import anchoring, followup, reconciling, records, spelling
 from firstdose.sources.store import publish
 from firstdose.sources.tables import CURRENT_EDITION, LEGACY_EDITION, Tables
 from firstdose.sources.workspace import new_work_folder
@@ -101,3 +103,10 @@ def stop_timing_audit(spark: SparkSession, folder: str) -> DataFrame:
 def followup_due_list(spark: SparkSession, folder: str) -> DataFrame:
     """The initiators whom the clinics should call in: their window is open at the cut and still has no visit."""
     return followup.due_list(all_drugs_cohort(spark, folder), study.CUT_DATE)
+
+
+def legacy_cohort_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """For every initiator, how the baseline cohort from the new visits differs from that of the older system's."""
+    new = all_drugs_cohort(spark, folder)
+    legacy = replace(new, visits=with_patient_id(Tables(spark, folder).read("legacy_visits")))
+    return reconciling.reconcile(new, legacy, new_work_folder(spark, "reconciliation"))

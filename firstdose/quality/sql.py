@@ -229,3 +229,24 @@ FROM initiators i JOIN last_rows USING (id)
 JOIN {window_rows()} ON DATE '2025-01-01' - init_date BETWEEN first_day AND last_day
 WHERE NOT EXISTS (FROM visits v WHERE v.id = i.id AND visitdate - init_date BETWEEN first_day AND last_day)
 """
+
+
+def _cohort_days(visits: str) -> str:
+    return f"""WITH {anchoring(visits)}
+    SELECT id, druggrp, init_date, base_visit, count(*) AS n_visits, list(DISTINCT visitdate) AS days
+    FROM initiators JOIN visits USING (id) WHERE visitdate >= base_visit GROUP BY ALL"""
+
+
+COHORT_RECONCILIATION = f"""
+SELECT id, druggrp, init_date, n.base_visit AS new_base_visit, l.base_visit AS legacy_base_visit,
+    coalesce(n.n_visits, 0) AS n_new_visits, coalesce(l.n_visits, 0) AS n_legacy_visits,
+    coalesce(len(n.days), 0) - coalesce(len(list_intersect(n.days, l.days)), 0) AS n_days_only_new,
+    coalesce(len(l.days), 0) - coalesce(len(list_intersect(n.days, l.days)), 0) AS n_days_only_legacy,
+    CASE WHEN l.days IS NULL THEN 'only_new' WHEN n.days IS NULL THEN 'only_legacy'
+        WHEN n.base_visit <> l.base_visit THEN 'baseline_moved'
+        WHEN n.n_visits <> l.n_visits OR list_sort(n.days) <> list_sort(l.days) THEN 'visits_differ'
+        ELSE 'same' END AS status
+FROM ({_cohort_days("FROM visits_a")}) n
+FULL JOIN ({_cohort_days("SELECT *, subject_number AS id, 0 AS row_no FROM legacy_visits")}) l
+    USING (id, druggrp, init_date)
+"""
