@@ -4,31 +4,30 @@ Fixed effects are the drug, the half-year of follow-up, baseline activity, age,
 clinic, and the patient within it, have random intercepts. Visits after a stop still count for the initiated drug.
 
 A patient has one intercept per initiated drug. The same visits serve several of their drugs, each from another
-baseline, so an intercept shared between the drugs would explain the drugs' differences away.
+baseline, so an intercept shared between the drugs would explain the drugs' differences away. The standard errors are
+clustered by patient instead.
 """
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.names import clean_name
 from firstdose.functions.scores import ACTIVITY_MEASURES, disease_activity
-from firstdose.models.fitting import Z_95, common_values
-from firstdose.models.nested import MixedFit, fit_nested_intercepts
+from firstdose.models.fitting import Z_95
+from firstdose.models.nested import fit_nested_intercepts
 from firstdose.plans.cohort import Cohort
 from firstdose.plans.measures import covariates
-from firstdose.sources.workspace import bounded_rows, materialize, small_table
+from firstdose.sources.workspace import materialize
 
 _ADJUSTERS = ("base_activity", "age", "female", "n_prior_drugs")
 # Half-years count from 0, and all from this one on share an effect.
 _LAST_HALF_YEAR = 4
-_MIN_INITIATORS_FOR_OWN_EFFECT = 10
 _ESTIMATES = (
     *("adjusted_change", "std_error", "ci_low", "ci_high"),
     *("difference", "difference_std_error"),
-    *("clinic_sd", "patient_sd", "residual_sd"),
+    *("clinic_sd", "patient_sd", "residual_sd", "patient_correlation"),
 )
 
 
@@ -55,40 +54,31 @@ def _centred_adjusters(rows: DataFrame) -> list[Column]:
     return [F.coalesce(term - F.lit(average), F.lit(0.0)) for term, average in zip(adjusters, averages, strict=True)]
 
 
-def _estimates(fit: MixedFit | None, place: int, comparator_place: int | None) -> tuple:
-    """The ``_ESTIMATES`` of the drug whose effect is at ``place`` among the coefficients."""
-    if fit is None:
-        return (None,) * len(_ESTIMATES)
-
-    def estimate(contrast: np.ndarray) -> tuple[float, float]:
-        return contrast @ fit.coefficients, np.sqrt(contrast @ fit.covariance @ contrast)
-
-    unit = np.eye(len(fit.coefficients))
-    change, error = estimate(unit[place])
-    difference = (None, None) if comparator_place is None else estimate(unit[place] - unit[comparator_place])
-    return change, error, change - Z_95 * error, change + Z_95 * error, *difference, *fit.deviations
-
-
 def compare_drugs(changes: DataFrame, comparator: str) -> DataFrame:
-    """Per drug: the raw change, the adjusted change, and its ``difference`` from the comparator's.
+    """For every drug, however rare: the raw change, the adjusted change, and its ``difference`` from the comparator's.
 
-    Spellings are taken together, and rare drugs share the row with a null ``drug``. A missing adjuster counts as
-    average. Every row repeats the three standard deviations.
+    Spellings are taken together. A missing adjuster counts as average. Every row repeats the three standard deviations
+    and the correlation between a patient's drugs. The estimates are null if the visits are too few to leave any
+    residual. It is an error if there are visits but none of the comparator.
     """
-    rows, drug = materialize(changes.withColumn("drug", clean_name("druggrp"))), F.col("drug")
-    common = common_values(rows.select("id", "drug").distinct(), "drug", _MIN_INITIATORS_FOR_OWN_EFFECT)
-    rows = rows.withColumn("drug", F.when(drug.isin(common), drug))
+    rows = materialize(changes.withColumn("drug", clean_name("druggrp")))
+    comparator = rows.sparkSession.range(1).select(clean_name(F.lit(comparator))).first()[0]
+    if rows.where(F.col("drug") == comparator).isEmpty() and not rows.isEmpty():
+        raise ValueError(f"the comparator '{comparator}' has no visit with a known change, so nothing can be compared")
     raw = rows.groupBy("drug").agg(
         F.count_distinct("id", "druggrp").alias("n_initiators"),
         F.count("*").alias("n_visits"),
         F.avg("change").alias("mean_change"),
     )
-    arms, fit = bounded_rows(raw, "the list of compared drugs"), None
-    places = {arm.drug: place for place, arm in enumerate(arms)}
-    if arms:
-        terms = [drug.eqNullSafe(name).cast("double") for name in places] + _centred_adjusters(rows)
-        inputs = {f"x{place}": term for place, term in enumerate(terms)}
-        fit = fit_nested_intercepts(rows.withColumns(inputs), list(inputs), "change", patient=["id", "druggrp"])
-    results = ((*arm, *_estimates(fit, places[arm.drug], places.get(comparator))) for arm in arms)
-    columns = [raw.schema.toDDL(), *(f"{name} double" for name in _ESTIMATES)]
-    return small_table(rows.sparkSession, results, ", ".join(columns))
+    inputs = {f"x{place}": term for place, term in enumerate(_centred_adjusters(rows))}
+    fit = fit_nested_intercepts(rows.withColumns(inputs), list(inputs), "change")
+    if fit is None:
+        return raw.withColumns({name: F.lit(None).cast("double") for name in _ESTIMATES})
+    change, error = F.col("effect"), F.sqrt("effect_variance")
+    estimates = (
+        *(change, error, change - Z_95 * error, change + Z_95 * error),
+        *("difference", F.sqrt("difference_variance")),
+        *(*map(F.lit, fit.deviations), "patient_correlation"),
+    )
+    estimated = raw.join(fit.drug_effects(comparator), "drug")
+    return estimated.select(*raw.columns, *estimates).toDF(*raw.columns, *_ESTIMATES)

@@ -14,8 +14,7 @@ from firstdose.sources.workspace import materialize, small_table
 
 SCORES = ("score_0", "score_6", "score_12")
 
-_MAX_PASSES = 100
-_SETTLED_SHARE = 0.99
+_MAX_PASSES = 1_000
 
 
 def rating_courses(cohort: Cohort) -> DataFrame:
@@ -46,7 +45,7 @@ def _describe(triples: DataFrame, grouping: Column, previous: Column) -> list[Ro
 
 
 def _k_means(triples: DataFrame, n_groups: int) -> tuple[Column, list[Row]]:
-    """Lloyd's algorithm, one aggregation per pass, until nearly every row is nearest to its own group's mean.
+    """Lloyd's algorithm, one aggregation per pass, until every row is nearest to its own group's mean.
 
     It starts from equal slices along the summed scores instead of from random centres, so the result is
     repeatable and never worse than those slices. An empty group is restarted at a triple of a larger one.
@@ -56,16 +55,18 @@ def _k_means(triples: DataFrame, n_groups: int) -> tuple[Column, list[Row]]:
     cuts = triples.agg(F.percentile(total, shares, F.col("count"))).first()[0] or []
     grouping = sum(((total > cut).cast("int") for cut in cuts), F.lit(0))
     groups = _describe(triples, grouping, grouping)
-    for _ in range(_MAX_PASSES if groups else 0):
+    if not groups:
+        return grouping, groups
+    for _ in range(_MAX_PASSES):
         centres = {group.number: group.mean for group in groups}
         unused = (number for number in range(n_groups) if number not in centres)
         restarted = dict(zip(unused, (group.spare for group in groups if group.spare), strict=False))
         regrouping = _nearest(centres | restarted)
         regrouped = _describe(triples, regrouping, grouping)
-        if not restarted and sum(g.kept for g in regrouped) >= _SETTLED_SHARE * sum(g.size for g in regrouped):
-            break
+        if not restarted and all(group.kept == group.size for group in regrouped):
+            return grouping, groups
         grouping, groups = regrouping, regrouped
-    return grouping, groups
+    raise ArithmeticError(f"no convergence after {_MAX_PASSES} passes: rows still change their group")
 
 
 def cluster_courses(courses: DataFrame, folder: str, n_groups: int = 4) -> DataFrame:

@@ -15,7 +15,6 @@ Derivatives = tuple[float, np.ndarray, np.ndarray]
 
 Z_95 = NormalDist().inv_cdf(0.975)
 
-_MAX_LEVELS = 60
 _MAX_EVALUATIONS = 100
 _LAST_STEP = 1e-6
 _NEGLIGIBLE = 1e-10
@@ -33,15 +32,6 @@ def fold() -> Column:
     return F.when(F.col("id") % 5 == 0, "test").otherwise("train")
 
 
-def common_values(rows: DataFrame, name: str, min_rows: int) -> list:
-    """The values of a column that are frequent enough for parameters of their own, the most frequent first.
-
-    There are at most ``_MAX_LEVELS``, which bounds a model's size. The rows of the others share one set.
-    """
-    counts = rows.groupBy(name).count().where(F.col("count") >= min_rows)
-    return [row[name] for row in counts.orderBy(F.desc("count"), name).take(_MAX_LEVELS)]
-
-
 def product_terms(inputs: Sequence[str]) -> list[str]:
     """SQL for the products of each two of ``1`` and the inputs: the upper triangle of their matrix, row by row."""
     factors = [f"double({name})" for name in ("1", *inputs)]

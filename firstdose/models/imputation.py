@@ -1,93 +1,108 @@
 """Response rates that do not count a missing measure as a failure: multiple imputation with Rubin's rules.
 
 The seven measures at baseline and at a follow-up visit are taken as jointly normal and missing at random.
-Each time point has its own model, and so has each common drug, so that imputing does not blur the drugs'
-differences. The models are fitted to cross-product sums, so fitting takes a single pass over the rows.
+Every drug has its own model at each time point, so that imputing does not blur the drugs' differences. It shrinks
+smoothly towards the model of all drugs, the more the fewer visits it has. The models are fitted to cross-product
+sums, so fitting takes a single pass over the rows, and they stay in a table however many drugs there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from firstdose.functions.names import clean_name
 from firstdose.functions.scores import RESPONSES, SCALE_TOPS, with_responses
-from firstdose.models import normal
-from firstdose.models.fitting import Z_95, common_values, cross_products
-from firstdose.sources.workspace import bounded_rows, materialize
+from firstdose.models.fitting import Z_95, cross_products, product_terms
+from firstdose.models.normal import Evidence, Normal, as_matrix, draw_missing, unpack_patterns
+from firstdose.operators.joins import hot_keys, salted
+from firstdose.sources.workspace import bounded_rows, materialize, ship_package
 
 _TOPS = {prefix + name: top for prefix in ("base_", "") for name, top in SCALE_TOPS.items()}
 _VALUES = list(_TOPS)
-_ALL_DRUGS = 0
-_MIN_VISITS_FOR_OWN_MODEL = 500
+_SIZE = len(_VALUES)
+_PARAMETERS = "mean array<double>, covariance array<double>"
 
-Fits = dict[tuple[int, int], tuple[float, np.ndarray, np.ndarray]]
 
+def _evidence(sums: pd.DataFrame, prior: Normal, prior_rows: int) -> Evidence:
+    """Rows of ``pattern`` and ``products``, with every measure's scale mapped onto -2 to 2."""
+    sums = sums.sort_values("pattern")
+    scaling = np.diag([1, *(4 / top for top in _TOPS.values())])
+    scaling[0, 1:] = -2
+    products = scaling.T @ np.array([as_matrix(triangle) for triangle in sums["products"]]) @ scaling
+    return Evidence(unpack_patterns(sums["pattern"].to_numpy(), _SIZE), products, prior, prior_rows)
 
-def _scaled(name: str) -> Column:
-    """A measure's scale mapped onto -2 to 2. Stray values count as the scale's end, and missing ones as 0."""
-    return F.expr(f"least(greatest(coalesce(4D * {name} / {_TOPS[name]} - 2, 0), -2), 2)")
 
+def _models_of_all_drugs(sums: DataFrame) -> dict[int, Normal]:
+    def fit(patterns: pd.DataFrame) -> pd.DataFrame:
+        model, _ = _evidence(patterns, Normal(np.zeros(_SIZE), np.eye(_SIZE)), prior_rows=1).fit()
+        return pd.DataFrame([(patterns["fu_grp"].iloc[0], model.mean, model.covariance.ravel())])
 
-def _fit_models(visits: DataFrame) -> Fits:
-    """A model per time point and ``model_no``; the one for rare drugs is fitted to all drugs' visits."""
-    size = len(_VALUES)
+    totals = ", ".join(f"sum(products[{place}])" for place in range(len(product_terms(_VALUES))))
+    patterns = sums.groupBy("fu_grp", "pattern").agg(F.expr(f"array({totals}) AS products"))
+    fits = bounded_rows(patterns.groupBy("fu_grp").applyInPandas(fit, f"fu_grp int, {_PARAMETERS}"), "the time points")
+    return {row.fu_grp: Normal(np.array(row.mean), np.reshape(row.covariance, (_SIZE, _SIZE))) for row in fits}
 
-    def fit(sums: pd.DataFrame) -> pd.DataFrame:
-        patterns = [
-            (normal.unpack_pattern(pattern, size), normal.as_matrix(np.sum(list(products), axis=0)))
-            for pattern, products in sums.groupby("pattern")["products"]
-        ]
-        n_rows, mean, covariance = normal.fit(patterns)
-        return pd.DataFrame([(*sums.iloc[0][["fu_grp", "model_no"]], n_rows, mean, covariance.ravel())])
 
-    scaled = visits.withColumns({name: _scaled(name) for name in _VALUES})
-    sums = scaled.groupBy("fu_grp", "model_no", "pattern").agg(cross_products(_VALUES).alias("products"))
-    shared = sums.withColumn("model_no", F.explode(F.array_distinct(F.array("model_no", F.lit(_ALL_DRUGS)))))
-    fits = shared.groupBy("fu_grp", "model_no").applyInPandas(
-        fit, "fu_grp int, model_no int, n_rows double, mean array<double>, covariance array<double>"
-    )
-    return {
-        (row.fu_grp, row.model_no): (row.n_rows, np.array(row.mean), np.reshape(row.covariance, (size, size)))
-        for row in bounded_rows(fits, "the list of imputation models")
-    }
+def _drawn_models(visits: DataFrame, imputations: int, seed: int) -> DataFrame:
+    """For each ``model``, one set of parameters per imputation. Stray values count as their scale's end.
+
+    The sums are of whole numbers, so they do not depend on the order in which rows are added up.
+    """
+    bounded = {name: F.expr(f"least(greatest({name}, 0), {top})") for name, top in _TOPS.items()}
+    sums = visits.withColumns(bounded).groupBy("model", "fu_grp", "pattern")
+    sums = materialize(sums.agg(cross_products(_VALUES).alias("products")))
+    priors = _models_of_all_drugs(sums)
+
+    def draw(patterns: pd.DataFrame) -> pd.DataFrame:
+        name, fu_grp = patterns.iloc[0][["model", "fu_grp"]]
+        random = np.random.default_rng([seed, crc32(name.encode())])
+        models = _evidence(patterns, priors[fu_grp], prior_rows=_SIZE).draw(imputations, random)
+        return pd.DataFrame([(name, models.mean.ravel(), models.covariance.ravel())])
+
+    # The sums are few but costly, so Spark must not merge their partitions.
+    spread = sums.repartition(int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions")), "model")
+    return materialize(spread.groupBy("model").applyInPandas(draw, f"model string, {_PARAMETERS}"))
 
 
 def impute(visits: DataFrame, imputations: int = 10, seed: int = 0) -> DataFrame:
     """Each row of ``followup_measures`` once per ``imputation``, with its missing measures drawn within their scales.
 
-    Values that are present stay. The draws depend on the seed and the row, not on partitioning or retries.
+    Values that are present stay. Spellings of a drug share a model. The draws depend on the seed and the rows, not on
+    partitioning or retries.
     """
-    visits = materialize(visits)
-    own_models = F.lit(common_values(visits, "druggrp", _MIN_VISITS_FOR_OWN_MODEL)).cast("array<string>")
-    visits = visits.withColumns(
+    ship_package(visits.sparkSession)
+    visits = materialize(visits).withColumns(
         {
-            "model_no": F.array_position(own_models, F.col("druggrp")).cast("int"),
+            "model": F.concat_ws(" ", "fu_grp", clean_name("druggrp")),
             "pattern": F.expr(" + ".join(f"if({name} IS NULL, {1 << bit}, 0)" for bit, name in enumerate(_VALUES))),
             "row_seed": F.xxhash64(F.lit(seed), "id", "druggrp", "fu_grp"),
         }
     )
-    random = np.random.default_rng(seed)
-    drawn = {key: normal.draw_parameters(*fit, imputations, random) for key, fit in sorted(_fit_models(visits).items())}
     tops, kept = np.array(list(_TOPS.values())), ["id", "druggrp", "fu_grp"]
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            stored, seeds = batch[_VALUES].to_numpy(float), batch["row_seed"].to_numpy()
-            scaled, filled = np.nan_to_num(4 * stored / tops - 2).clip(-2, 2), np.empty((imputations, *stored.shape))
-            for (*key, pattern), rows in batch.groupby(["fu_grp", "model_no", "pattern"]).indices.items():
-                missing = normal.unpack_pattern(pattern, len(tops))
-                filled[:, rows] = normal.draw_missing(scaled[rows], missing, *drawn[tuple(key)], seeds[rows])
-            values = np.where(np.isnan(stored), np.clip(np.rint((filled + 2) * tops / 4), 0, tops), stored)
-            for number, copy in enumerate(values.astype("int32"), 1):
-                yield batch[kept].assign(imputed=True, imputation=number, **dict(zip(_VALUES, copy.T, strict=True)))
+    def fill(rows: pd.DataFrame, drawn: pd.DataFrame) -> pd.DataFrame:
+        models = Normal(drawn["mean"][0].reshape(-1, _SIZE), drawn["covariance"][0].reshape(-1, _SIZE, _SIZE))
+        stored, seeds = rows[_VALUES].to_numpy(float), rows["row_seed"].to_numpy()
+        scaled, filled = np.nan_to_num(4 * stored / tops - 2).clip(-2, 2), np.empty((imputations, *stored.shape))
+        for pattern, places in rows.groupby("pattern").indices.items():
+            filled[:, places] = draw_missing(scaled[places], pattern, models, seeds[places])
+        values = np.where(np.isnan(stored), np.clip(np.rint((filled + 2) * tops / 4), 0, tops), stored)
+        return pd.concat(
+            rows[kept].assign(imputed=True, imputation=number, **dict(zip(_VALUES, copy.T, strict=True)))
+            for number, copy in enumerate(values.astype("int32"), 1)
+        )
 
     copies = F.explode(F.sequence(F.lit(1), F.lit(imputations))).alias("imputation")
     complete = visits.where("pattern = 0").select(*kept, F.lit(False).alias("imputed"), copies, *_VALUES)
-    return complete.union(visits.where("pattern != 0").mapInPandas(fill, complete.schema))
+    gappy, models = visits.where("pattern != 0"), _drawn_models(visits, imputations, seed)
+    sides = salted(gappy, models, "model", hot_keys(gappy, "model"), F.col("row_seed"))
+    rows, drawn = (side.groupBy("model", "_slice") for side in sides)
+    return complete.union(rows.cogroup(drawn).applyInPandas(fill, complete.schema))
 
 
 def _wilson_interval(rate: Column, n_rows: Column) -> dict[str, Column]:

@@ -1,138 +1,254 @@
-"""A linear model with random intercepts for clinics and their patients, by restricted maximum likelihood.
+"""A linear model with an effect for every drug, and random intercepts for clinics and for the series within them.
 
-For nested intercepts the inverse covariance has a closed form. With ``Z`` the inputs and the outcome, ``s`` a
-patient's column sums over their ``n`` rows, and ``p`` and ``c`` the patient and clinic variances relative to the
-residual one::
+A series is the visits of one patient under one initiated name. With ``Z`` the inputs and the outcome, ``s`` a series'
+column sums over its ``n`` rows, and ``p`` the series' variance relative to the residual one, the series' intercepts
+leave the normal equations in closed form::
 
-    Z' V^-1 Z = Z'Z - sum over patients of p / (1 + n p) s s' - sum over clinics of c / (1 + c m) t t'
+    Z' V^-1 Z = Z'Z - sum over series of p / (1 + n p) s s'
 
-where a clinic's ``t`` adds up ``s / (1 + n p)`` and its ``m`` adds up ``n / (1 + n p)``. Everything is thus a sum that
-Spark can compute, no matrix is larger than the fixed effects, and no clinic's rows are ever gathered.
+A series has one drug, so the drugs' block of those equations is diagonal, and each drug is eliminated on its own, in
+whichever task holds its sums. What remains has a row per clinic and input, however many drugs and patients there are.
+The two variances are found by restricted maximum likelihood.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.sources.workspace import materialize, run_together
+from firstdose.models.fitting import cross_products, linear_predictor
+from firstdose.models.normal import as_matrix
+from firstdose.operators.joins import lookup, null_safe_join
+from firstdose.sources.workspace import bounded_rows, materialize, ship_package, small_table
 
-_GRID_POINTS = 13
-_GRID_PASSES = 4
+MAX_CLINICS = 3_000
+
+_GOLDEN = (np.sqrt(5) - 1) / 2
+_BRACKET_WIDTH = 2e-3
+_NEGLIGIBLE = 1e-9
 
 
 @dataclass(frozen=True)
 class MixedFit:
-    """The fixed effects with their covariance, and the standard deviations of clinic, patient and residual."""
+    """A fitted model.
+
+    Attributes:
+        series: the stored ``id``, ``drug``, ``clinic`` number, ``size`` and column sums of each series.
+        drugs: the stored ``lines`` of each drug: per clinic and size, these two, the series' count and their sums.
+        coefficients: the clinics' intercepts followed by the inputs' slopes, with their ``covariance``.
+        deviations: the standard deviations of clinic, series and residual.
+    """
 
+    series: DataFrame
+    drugs: DataFrame
+    columns: Sequence[str]
     coefficients: np.ndarray
     covariance: np.ndarray
     deviations: tuple[float, float, float]
 
+    def drug_effects(self, comparator: str) -> DataFrame:
+        """Per ``drug``: its ``effect`` and its ``difference`` from the comparator's, each with its ``_variance``.
+
+        A patient's series share visits. The variances are therefore clustered by patient: they allow for the
+        ``patient_correlation`` between the residuals of one patient's series, which is estimated over all drugs.
+        """
+        effects = materialize(self._with_adjustment_variances(comparator))
+        n_slopes, residual_variance = len(self.columns) - 1, self.deviations[2] ** 2
+        intercepts, slopes = np.split(self.coefficients, [len(self.coefficients) - n_slopes])
+        level = F.col("effect") + F.get(F.lit(intercepts), "clinic")
+        residual = linear_predictor(self.columns, [*-slopes, 1]) / F.col("size") - level
+        root = F.sqrt(F.col("size") / (1 + F.col("size") * float(self._series_ratio)))
+        scored = lookup(self.series, effects, "drug", F.col("id")).withColumns({"root": root, "score": root * residual})
+
+        patients = scored.groupBy("id").agg(*map(F.expr, ("count(*) n", "sum(score) total", "sum(score * score) own")))
+        alike = F.expr("try_divide(sum((total * total - own) / (n - 1)), sum(own))")
+        correlation = min(max(patients.where("n > 1").agg(alike).first()[0] or 0.0, 0.0), 1.0)
+
+        shares = scored.groupBy("id", "drug").agg(F.sum("root").alias("root"), F.expr("sum(root * root) AS weight"))
+        compared = shares.where(F.col("drug") == comparator).selectExpr("id", "root AS compared_root")
+        sums = shares.join(compared, "id", "left").groupBy("drug").agg(
+            F.sum("weight").alias("weight"),
+            F.sum((1 - correlation) * F.col("weight") + correlation * F.col("root") ** 2).alias("with_itself"),
+            F.sum(correlation * F.col("root") * F.coalesce("compared_root", F.lit(0.0))).alias("with_comparator"),
+        )
+        sums = materialize(sums.withColumn("own", F.col("with_itself") / F.col("weight") ** 2))
+        other = sums.where(F.col("drug") == comparator).first()
+        apart = F.col("own") + other.own - 2 * F.col("with_comparator") / (F.col("weight") * other.weight)
+        apart = F.when(F.col("drug") == comparator, 0.0).otherwise(F.greatest(apart, F.lit(0.0)))
+        return effects.join(sums, "drug").select(
+            *("drug", "effect", "difference"),
+            (F.col("effect_variance") + F.col("own") * residual_variance).alias("effect_variance"),
+            (F.col("difference_variance") + apart * residual_variance).alias("difference_variance"),
+            F.lit(correlation).alias("patient_correlation"),
+        )
 
-@dataclass(frozen=True)
-class _Sums:
-    """All that the likelihood needs.
+    @property
+    def _series_ratio(self) -> float:
+        return (self.deviations[1] / self.deviations[2]) ** 2
 
-    Attributes:
-        row_products: ``Z'Z``.
-        patients: one row per patient with their number of rows, ``size``, followed by ``s``.
-        clinics: one row per clinic. Patients of equal size weigh the same in ``t``, so its ``lines`` hold just one
-            entry per size: the size, the number of such patients and their summed ``s``.
-    """
+    def _with_adjustment_variances(self, comparator: str) -> DataFrame:
+        """The effects and differences, with the part of their variances that comes from the clinics and slopes."""
+        ratio, covariance, adjusting = self._series_ratio, self.covariance, np.append(-self.coefficients, 1)
+        n_clinics, width = len(adjusting) - len(self.columns), len(self.columns)
 
-    n_rows: float
-    row_products: np.ndarray
-    patients: DataFrame
-    clinics: DataFrame
-
-    def weighted(self, patient_variance: np.ndarray, clinic_variance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """``Z' V^-1 Z`` and ``log det V`` for many pairs of relative variances at once."""
-        width, n_pairs = len(self.row_products), len(patient_variance)
-        distinct_variances, which = np.unique(patient_variance, return_inverse=True)
-
-        def of_patients(batch: pd.DataFrame) -> np.ndarray:
-            size, sums = np.split(batch.to_numpy(float), [1], axis=1)
-            return np.array([(variance / (1 + size * variance) * sums).T @ sums for variance in distinct_variances])
-
-        def of_clinic(lines: np.ndarray) -> np.ndarray:
-            size, count, sums = np.split(lines.reshape(-1, width + 2), [1, 2], axis=1)
-            patient_factor = 1 + size * patient_variance
-            clinic_factor = 1 + clinic_variance * (count * size / patient_factor).sum(axis=0)
-            total = (1 / patient_factor).T @ sums
-            products = np.einsum("g,gi,gj->gij", clinic_variance / clinic_factor, total, total)
-            log_determinant = np.log(clinic_factor) + (count * np.log(patient_factor)).sum(axis=0)
-            return np.column_stack([products.reshape(n_pairs, -1), log_determinant])
-
-        patient_part, clinic_part = run_together(
-            self.patients.sparkSession,
-            [
-                lambda: _add_up(self.patients, of_patients).reshape(len(distinct_variances), -1)[which],
-                lambda: _add_up(self.clinics, lambda batch: sum(map(of_clinic, batch["lines"]))).reshape(n_pairs, -1),
-            ],
-        )
-        return self.row_products - (patient_part + clinic_part[:, :-1]).reshape(-1, width, width), clinic_part[:, -1]
+        def average(lines: np.ndarray) -> np.ndarray:
+            weights, sums = _by_clinic(lines, ratio, n_clinics, width)
+            return np.append(weights, sums.sum(axis=0)) / weights.sum()
 
+        compared = average(np.array(self.drugs.where(F.col("drug") == comparator).first().lines))
 
-def _add_up(rows: DataFrame, of_batch: Callable[[pd.DataFrame], np.ndarray]) -> np.ndarray:
-    """The flattened sum of a fixed-size array over all batches of a table, first within tasks and then by a shuffle."""
+        def estimate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                averages = np.array([average(lines) for lines in batch["lines"]])
+                for name, contrasts in (("effect", averages), ("difference", averages - compared)):
+                    batch[name] = contrasts @ adjusting
+                    batch[f"{name}_variance"] = (contrasts[:, :-1] @ covariance * contrasts[:, :-1]).sum(axis=1).clip(0)
+                yield batch.drop(columns="lines")
 
-    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.ravel(sum(map(of_batch, batches), 0.0))
-        yield pd.DataFrame({"place": np.arange(len(total)), "value": total})
+        columns = "drug string, effect double, effect_variance double, difference double, difference_variance double"
+        return self.drugs.mapInPandas(estimate, columns)
+
+
+class _Equations:
+    """The normal equations of clinics, inputs and outcome, once series and drugs are eliminated."""
+
+    def __init__(self, matrix: np.ndarray, n_clinics: int, log_determinant: float) -> None:
+        self.products, self._log_determinant = matrix[n_clinics:, n_clinics:], log_determinant
+        values, self._axes = np.linalg.eigh(matrix[:n_clinics, :n_clinics])
+        self._values, self._cross = values.clip(0), self._axes.T @ matrix[:n_clinics, n_clinics:]
+
+    def solve(self, clinic_ratio: float, rank: int, freedom: float) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """The restricted deviance, the residual variance, the slopes, and their covariance relative to it."""
+        products = self.products - self._cross.T * self._shrinkage(clinic_ratio) @ self._cross
+        values, vectors = (part[..., len(products) - 1 - rank :] for part in np.linalg.eigh(products[:-1, :-1]))
+        inverse = vectors / values @ vectors.T
+        slopes = inverse @ products[:-1, -1]
+        variance = (products[-1, -1] - slopes @ products[:-1, -1]) / freedom
+        determinants = self._log_determinant + np.log1p(clinic_ratio * self._values).sum() + np.log(values).sum()
+        return freedom * np.log(variance) + determinants, variance, slopes, inverse
+
+    def with_clinics(self, clinic_ratio: float, slopes: np.ndarray, inverse: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The clinics' intercepts followed by the slopes, and the relative covariance of them all."""
+        shrunk = self._axes * self._shrinkage(clinic_ratio)
+        pull = shrunk @ self._cross
+        through_slopes = np.vstack((-pull[:, :-1], np.eye(len(slopes))))
+        covariance = through_slopes @ inverse @ through_slopes.T
+        covariance[: len(pull), : len(pull)] += shrunk @ self._axes.T
+        return np.append(pull @ np.append(-slopes, 1), slopes), covariance
 
-    parts = rows.mapInPandas(of_task, "place bigint, value double")
-    return parts.groupBy("place").agg(F.sum("value").alias("total")).toArrow().sort_by("place")["total"].to_numpy()
+    def _shrinkage(self, clinic_ratio: float) -> np.ndarray:
+        return clinic_ratio / (1 + clinic_ratio * self._values)
 
 
-def _reduce(rows: DataFrame, columns: list[str], patient: Sequence[str]) -> _Sums:
-    def products_and_count(batch: pd.DataFrame) -> np.ndarray:
-        values = batch.to_numpy(float)
-        return np.append(values.T @ values, len(values))
+def best_ratio(deviance: Callable[[float], float]) -> float:
+    """The variance ratio from 0 up with the least deviance, by golden-section search; an error if it has no bound.
 
+    The search runs over ``g`` from 0 to 1, which stands for a ratio of standard deviations of ``g / (1 - g)``.
+    """
+
+    def probe(point: float) -> tuple[float, float, float]:
+        ratio = (point / (1 - point)) ** 2
+        return deviance(ratio), point, ratio
+
+    low, high, left, right = 0.0, 1.0, probe(1 - _GOLDEN), probe(_GOLDEN)
+    while high - low > _BRACKET_WIDTH:
+        if left[0] <= right[0] + _NEGLIGIBLE * abs(right[0]):
+            high, right = right[1], left
+            left = probe(high - _GOLDEN * (high - low))
+        else:
+            low, left = left[1], right
+            right = probe(low + _GOLDEN * (high - low))
+    if high == 1 or not np.isfinite(left[0]):
+        raise ArithmeticError("no convergence: the residual variance vanishes beside that of the clinics or series")
+    return min(left, right)[2]
+
+
+def _by_clinic(lines: np.ndarray, series_ratio: float, n_clinics: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A drug's weight and weighted column sums in each clinic."""
+    clinic, size, count, sums = np.split(lines.reshape(-1, 3 + width), [1, 2, 3], axis=1)
+    totals = np.zeros((n_clinics, 1 + width))
+    np.add.at(totals, clinic[:, 0].astype(int), np.hstack((count * size, sums)) / (1 + size * series_ratio))
+    return totals[:, 0], totals[:, 1:]
+
+
+def _drug_terms(drugs: DataFrame, series_ratio: float, n_clinics: int, width: int) -> tuple[np.ndarray, float]:
+    """What the drugs add to the equations' matrix and log determinant, summed within tasks and then by a shuffle."""
+    size = n_clinics + width
+
+    def of_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matrix, log_determinant = np.zeros((size, size)), 0.0
+        for lines in (lines for batch in batches for lines in batch["lines"]):
+            weights, sums = _by_clinic(lines, series_ratio, n_clinics, width)
+            totals = np.append(weights, sums.sum(axis=0))
+            used = np.flatnonzero(totals)
+            matrix[np.diag_indices(n_clinics)] += weights
+            matrix[:n_clinics, n_clinics:] += sums
+            matrix[np.ix_(used, used)] -= np.outer(totals[used], totals[used]) / weights.sum()
+            log_determinant += np.log(weights.sum())
+        flat = np.append(matrix[np.triu_indices(size)], log_determinant)
+        yield pd.DataFrame({"place": np.flatnonzero(flat), "value": flat[flat != 0]})
+
+    parts = drugs.select("lines").mapInPandas(of_task, "place bigint, value double")
+    places, values = parts.groupBy("place").sum("value").toArrow().columns
+    flat = np.zeros(size * (size + 1) // 2 + 1)
+    flat[places.to_numpy()] = values.to_numpy()
+    return as_matrix(flat[:-1]), flat[-1]
+
+
+def _reduce(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame, int]:
+    """The ``series`` and ``drugs`` of a ``MixedFit``, and the number of clinics."""
+    sites = bounded_rows(rows.select("site_id").distinct(), "the list of clinics")
+    if len(sites) > MAX_CLINICS:
+        raise ValueError(f"{len(sites)} clinics are too many to solve for at once; the limit is {MAX_CLINICS}")
+    numbers = ((site.site_id, number) for number, site in enumerate(sites))
+    clinics = small_table(rows.sparkSession, numbers, f"{rows.select('site_id').schema.toDDL()}, clinic int")
     totals = [F.sum(name).alias(name) for name in columns]
-    patients = materialize(rows.groupBy("site_id", *patient).agg(F.count("*").alias("size"), *totals))
-    by_size = patients.groupBy("site_id", "size").agg(F.count("*").alias("patients"), *totals)
-    lines = F.flatten(F.collect_list(F.array("size", "patients", *columns)))
-    of_rows = _add_up(rows.select(*columns), products_and_count)
-    return _Sums(
-        n_rows=of_rows[-1],
-        row_products=of_rows[:-1].reshape(len(columns), -1),
-        patients=patients.select("size", *columns),
-        clinics=materialize(by_size.groupBy("site_id").agg(lines.alias("lines"))),
-    )
-
-
-def fit_nested_intercepts(
-    rows: DataFrame, inputs: Sequence[str], outcome: str, patient: Sequence[str] = ("id",)
-) -> MixedFit | None:
-    """Fit ``outcome`` on ``inputs`` with random intercepts for ``site_id`` and for the ``patient`` key within it.
-
-    The two deviations, relative to the residual one, are searched on a grid that narrows with each pass; a grid
-    value ``g`` stands for ``g / (1 - g)``. Inputs that add nothing are tolerated. There is no fit if the inputs
-    explain the outcome exactly.
+    series = rows.groupBy("site_id", "id", "druggrp", "drug").agg(F.count("*").alias("size"), *totals)
+    series = materialize(null_safe_join(series, F.broadcast(clinics), ["site_id"]))
+    alike = series.groupBy("drug", "clinic", "size").agg(F.count("*").alias("count"), *totals)
+    lines = F.flatten(F.collect_list(F.array("clinic", "size", "count", *columns))).cast("array<double>")
+    return series, materialize(alike.groupBy("drug").agg(lines.alias("lines"))), len(sites)
+
+
+def fit_nested_intercepts(rows: DataFrame, inputs: Sequence[str], outcome: str) -> MixedFit | None:
+    """Fit ``outcome`` on ``drug`` and ``inputs``, with intercepts for ``site_id`` and each ``(id, druggrp)`` in it.
+
+    Inputs that add nothing are tolerated. There is no fit without rows, or if drugs and inputs explain them exactly.
     """
-    sums = _reduce(rows, [*inputs, outcome], patient)
-    rank = np.linalg.matrix_rank(sums.row_products[:-1, :-1], hermitian=True)
-    if np.linalg.matrix_rank(sums.row_products, hermitian=True) <= rank:
+    columns = [*inputs, outcome]
+    series, drugs, n_clinics = _reduce(rows, columns)
+    if not n_clinics:
         return None
-    freedom, centre, reach = sums.n_rows - rank, np.array([0.5, 0.5]), 0.5
-    for _ in range(_GRID_PASSES):
-        axes = np.linspace(np.maximum(centre - reach, 0), np.minimum(centre + reach, 0.99), _GRID_POINTS).T
-        grid = np.array(np.meshgrid(*axes)).reshape(2, -1)
-        relative_sds = grid / (1 - grid)
-        products, log_determinants = sums.weighted(*relative_sds**2)
-        values, vectors = (part[..., -rank:] for part in np.linalg.eigh(products[:, :-1, :-1]))
-        inverses = (vectors / values[:, None]) @ vectors.mT
-        coefficients = np.einsum("gij,gj->gi", inverses, products[:, :-1, -1])
-        variances = (products[:, -1, -1] - (coefficients * products[:, :-1, -1]).sum(axis=1)) / freedom
-        best = np.nanargmin(freedom * np.log(variances) + log_determinants + np.log(values).sum(axis=1))
-        centre, reach = grid[:, best], 3 * reach / (_GRID_POINTS - 1)
-    residual_sd = np.sqrt(variances[best])
-    patient_sd, clinic_sd = residual_sd * relative_sds[:, best]
-    return MixedFit(coefficients[best], variances[best] * inverses[best], (clinic_sd, patient_sd, residual_sd))
+    ship_package(rows.sparkSession)
+    of_rows = as_matrix(rows.agg(cross_products(columns)).first()[0])
+    by_size = bounded_rows(series.groupBy("size").agg(cross_products(columns)), "the list of series' lengths")
+    sizes, of_series = np.array([size for size, _ in by_size]), np.array([as_matrix(sums) for _, sums in by_size])
+
+    @lru_cache(maxsize=4)
+    def equations(series_ratio: float) -> _Equations:
+        matrix, log_determinant = _drug_terms(drugs, series_ratio, n_clinics, len(columns))
+        factors = 1 + sizes * series_ratio
+        matrix[n_clinics:, n_clinics:] += (of_rows - np.tensordot(series_ratio / factors, of_series, 1))[1:, 1:]
+        return _Equations(matrix, n_clinics, log_determinant + of_series[:, 0, 0] @ np.log(factors))
+
+    plain, noise = equations(0.0).products, _NEGLIGIBLE * np.trace(of_rows)
+    rank = int((np.linalg.eigvalsh(plain[:-1, :-1]) > noise).sum())
+    if (np.linalg.eigvalsh(plain) > noise).sum() <= rank:
+        return None
+    freedom = of_rows[0, 0] - drugs.count() - rank
+
+    def clinic_ratio(series_ratio: float) -> float:
+        return best_ratio(lambda ratio: equations(series_ratio).solve(ratio, rank, freedom)[0])
+
+    series_ratio = best_ratio(lambda ratio: equations(ratio).solve(clinic_ratio(ratio), rank, freedom)[0])
+    ratios = np.array([clinic_ratio(series_ratio), series_ratio, 1])
+    _, variance, slopes, inverse = equations(series_ratio).solve(ratios[0], rank, freedom)
+    coefficients, covariance = equations(series_ratio).with_clinics(ratios[0], slopes, inverse)
+    deviations = tuple(np.sqrt(variance * ratios).tolist())
+    return MixedFit(series, drugs, columns, coefficients, variance * covariance, deviations)

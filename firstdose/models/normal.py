@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 from math import isqrt
 
 import numpy as np
-from pyspark import cloudpickle
 
-# Tasks get this module's code with their closure, so executors need only numpy, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_MAX_ITERATIONS = 200
+MAX_ITERATIONS = 20_000
+_TOLERANCE = 1e-4
 
 
 def as_matrix(triangle: Sequence[float]) -> np.ndarray:
@@ -23,65 +20,105 @@ def as_matrix(triangle: Sequence[float]) -> np.ndarray:
     return matrix + np.triu(matrix, 1).T
 
 
-def unpack_pattern(pattern: int, size: int) -> np.ndarray:
-    """Which values are missing, from one bit per value."""
-    return (pattern >> np.arange(size)) & 1 == 1
+def unpack_patterns(patterns: np.ndarray, size: int) -> np.ndarray:
+    """Which values are missing, from one bit per value; a row for each pattern."""
+    return (patterns[:, None] >> np.arange(size)) & 1 == 1
+
+
+@dataclass(frozen=True)
+class Normal:
+    """A multivariate normal model, or a stack of them along the first axis."""
 
+    mean: np.ndarray
+    covariance: np.ndarray
 
-def _regression(covariance: np.ndarray, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slopes of the missing values on the present ones, and the covariance that remains; for one model or a stack."""
-    of_present, of_missing = covariance[..., ~missing, :], covariance[..., missing, :]
-    slopes = np.linalg.solve(of_present[..., ~missing], of_present[..., missing])
-    return slopes, of_missing[..., missing] - of_missing[..., ~missing] @ slopes
+    def given_the_rest(self, missing: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pattern, two matrices that complete a row ``(1, *values)`` by multiplying it from the right.
 
+        The first gives the expected row. The second turns standard normal noise into the departures from that.
+        """
+        precision, mean = np.linalg.inv(self.covariance)[..., None, :, :], self.mean[..., None, None, :]
+        unit, among_missing = np.eye(missing.shape[1]), missing[:, :, None] & missing[:, None, :]
+        root = np.linalg.cholesky(np.linalg.inv(np.where(among_missing, precision, unit))).mT * among_missing
+        slopes = unit - precision @ root.mT @ root
+        expecting = np.zeros((*slopes.shape[:-2], len(unit) + 1, len(unit) + 1))
+        expecting[..., 0, 0], expecting[..., :1, 1:], expecting[..., 1:, 1:] = 1, mean - mean @ slopes, slopes
+        return expecting, np.concatenate((np.zeros_like(root[..., :1]), root), axis=-1)
 
-def fit(patterns: Sequence[tuple[np.ndarray, np.ndarray]]) -> tuple[float, np.ndarray, np.ndarray]:
-    """Rows, mean and covariance by expectation maximisation, for values of about unit spread around 0.
 
-    The data are needed only as each pattern of missing values with its cross-products of ``(1, *values)``.
-    One imaginary standard normal row keeps the covariance invertible when rows are few.
+@dataclass(frozen=True)
+class Evidence:
+    """Incomplete rows, reduced to sums, and a prior belief about them.
+
+    Attributes:
+        missing: the patterns of missing values.
+        products: for each pattern, the cross-products of ``(1, *values)``.
+        prior: what the fit shrinks to. Its mean weighs as much as one row, and its covariance as ``prior_rows``.
     """
-    size = len(patterns[0][0])
-    mean, covariance = np.zeros(size), np.eye(size)
-    for _ in range(_MAX_ITERATIONS):
-        expected = np.eye(size + 1)
-        for missing, products in patterns:
-            slopes, spread = _regression(covariance, missing)
-            gaps, known = np.flatnonzero(missing) + 1, np.flatnonzero(~missing) + 1
-            complete = np.diag(np.append(1.0, ~missing))
-            complete[gaps, 0] = mean[missing] - mean[~missing] @ slopes
-            complete[np.ix_(gaps, known)] = slopes.T
-            expected += complete @ products @ complete.T
-            expected[np.ix_(gaps, gaps)] += products[0, 0] * spread
-        n_rows, previous = expected[0, 0], covariance
-        mean = expected[0, 1:] / n_rows
-        covariance = expected[1:, 1:] / n_rows - np.outer(mean, mean)
-        if np.abs(covariance - previous).max() < 1e-4:
-            break
-    return n_rows, mean, covariance
-
-
-def draw_parameters(
-    n_rows: float, mean: np.ndarray, covariance: np.ndarray, draws: int, random: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Stacks of means and covariances from the normal-inverse-Wishart distribution around a fit (Bartlett's method)."""
-    size = len(mean)
-    bartlett = np.tril(random.standard_normal((draws, size, size)), -1)
-    bartlett += np.eye(size) * np.sqrt(random.chisquare(n_rows + size + 1 - np.arange(size), (draws, 1, size)))
-    root = np.linalg.inv(bartlett) @ np.linalg.cholesky(n_rows * covariance).T
-    return mean + random.standard_normal((draws, 1, size)) @ root / np.sqrt(n_rows), root.mT @ root
-
-
-def draw_missing(
-    rows: np.ndarray, missing: np.ndarray, means: np.ndarray, covariances: np.ndarray, seeds: np.ndarray
-) -> np.ndarray:
-    """One copy of the rows per drawn model, with the ``missing`` columns drawn given the others."""
-    slopes, spread = _regression(covariances, missing)
-    noise = _noise(seeds, len(means) * missing.sum()).reshape(len(rows), len(means), -1).swapaxes(0, 1)
-    expected = means[..., missing] + (rows[:, ~missing] - means[..., ~missing]) @ slopes
-    copies = np.repeat(rows[None], len(means), axis=0)
-    copies[..., missing] = expected + noise @ np.linalg.cholesky(spread).mT
-    return copies
+
+    missing: np.ndarray
+    products: np.ndarray
+    prior: Normal
+    prior_rows: int
+
+    def fit(self, max_iterations: int = MAX_ITERATIONS) -> tuple[Normal, int]:
+        """The best model by expectation maximisation, and the iterations that it took."""
+        model, counts = self.prior, self.products[:, :1, :1]
+        for iteration in range(1, max_iterations + 1):
+            expecting, spreading = model.given_the_rest(self.missing)
+            completed = expecting.mT @ self.products @ expecting + counts * spreading.mT @ spreading
+            mean, scatter = self._with_prior(completed)
+            previous, model = model, Normal(mean, scatter / (counts.sum() + self.prior_rows))
+            if max(abs(mean - previous.mean).max(), abs(model.covariance - previous.covariance).max()) < _TOLERANCE:
+                return model, iteration
+        raise ArithmeticError(f"no convergence after {max_iterations} iterations; too many values may be missing")
+
+    def draw(self, n_draws: int, random: np.random.Generator) -> Normal:
+        """A stack of models from the posterior given the present values only, by data augmentation.
+
+        Each chain draws the missing values and then the parameters, in turn. It forgets its start at the rate at
+        which the fit converges, so it runs for as many steps. Single rows are not needed: a pattern's rows can be
+        rotated into a few with the same cross-products and a remainder of zeros, whose noise sums to a Wishart matrix.
+        """
+        (model, n_steps), size = self.fit(), self.missing.shape[1]
+        counts = np.rint(self.products[:, 0, 0])
+        values, vectors = np.linalg.eigh(self.products)
+        is_row = (np.arange(size + 1)[::-1] < counts[:, None])[..., None]
+        rotated = np.sqrt(values.clip(0))[..., None] * vectors.mT
+        n_zero_rows = np.broadcast_to((counts - size - 1).clip(0), (n_draws, len(counts)))
+        for _ in range(n_steps):
+            expecting, spreading = model.given_the_rest(self.missing)
+            noise = random.standard_normal((n_draws, len(counts), size + 1, size))
+            rows = is_row * (rotated @ expecting + noise @ spreading)
+            remainder = _wishart_root(n_zero_rows, size, random) @ spreading
+            mean, scatter = self._with_prior(rows.mT @ rows + remainder.mT @ remainder)
+            freedom = np.full(n_draws, counts.sum() + self.prior_rows + size + 1)
+            root = np.linalg.solve(_wishart_root(freedom, size, random).mT, np.linalg.cholesky(scatter).mT)
+            shift = (random.standard_normal((n_draws, 1, size)) @ root)[:, 0] / np.sqrt(counts.sum() + 1)
+            model = Normal(mean + shift, root.mT @ root)
+        return model
+
+    def _with_prior(self, completed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The mean, and the sums of squares around it, of all patterns' completed cross-products and the prior."""
+        prior_row = np.append(1, self.prior.mean)
+        total = completed.sum(axis=-3) + np.outer(prior_row, prior_row)
+        mean = total[..., :1, 1:] / total[..., :1, :1]
+        return mean[..., 0, :], total[..., 1:, 1:] - total[..., 1:, :1] @ mean + self.prior_rows * self.prior.covariance
+
+
+def draw_missing(rows: np.ndarray, pattern: int, models: Normal, seeds: np.ndarray) -> np.ndarray:
+    """One copy of the rows per model of a stack, with the values that the pattern lacks drawn given the others."""
+    n_models, size = models.mean.shape
+    expecting, spreading = (part[:, 0] for part in models.given_the_rest(unpack_patterns(np.array([pattern]), size)))
+    noise = _noise(seeds, n_models * size).reshape(len(rows), n_models, size).swapaxes(0, 1)
+    return (np.column_stack((np.ones(len(rows)), rows)) @ expecting + noise @ spreading)[..., 1:]
+
+
+def _wishart_root(freedom: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """Triangular matrices with the cross-products of ``freedom`` standard normal rows (Bartlett's method)."""
+    left = freedom[..., None] - np.arange(size)
+    diagonal = np.sqrt(random.chisquare(np.maximum(left, 1)))[..., None] * np.eye(size)
+    return (np.triu(random.standard_normal(diagonal.shape), 1) + diagonal) * (left > 0)[..., None]
 
 
 def _noise(seeds: np.ndarray, width: int) -> np.ndarray:

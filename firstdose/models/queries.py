@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firstdose import study
 from firstdose.models import activity, clusters, early_stop, hazards, imputation, next_drug, propensity, raking
+from firstdose.models.effectiveness import compare_outcomes
 from firstdose.operators.courses import therapy_lines
 from firstdose.plans.measures import covariates, followup_measures, with_covariates
 from firstdose.plans.queries import all_drugs_cohort
@@ -47,6 +48,12 @@ def propensity_matching(spark: SparkSession, folder: str) -> DataFrame:
     return propensity.match_arms(_study_arms(spark, folder), new_work_folder(spark, "matching"))
 
 
+def comparative_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted response and persistence of the study drug against the comparator; who stopped has not responded."""
+    work = new_work_folder(spark, "effectiveness")
+    return compare_outcomes(all_drugs_cohort(spark, folder), study.STUDY_DRUG, study.COMPARATOR, work)
+
+
 def stop_hazard_model(spark: SparkSession, folder: str) -> DataFrame:
     """How age, sex, baseline severity and earlier drugs change the hazard of stopping."""
     return hazards.hazard_ratios(_times_and_covariates(spark, folder))

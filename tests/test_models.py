@@ -14,6 +14,7 @@ from firstdose.functions.scores import SCALE_TOPS
 from firstdose.layout import MEASURES
 from firstdose.models import activity, clusters, early_stop, imputation, nested, next_drug, propensity, queries
 from firstdose.models.fitting import maximise
+from firstdose.models.normal import Evidence, Normal
 from firstdose.plans.sql import ALL_DRUGS_TABLE_A, BASELINE_COVARIATES, with_measures
 from firstdose.reports.sql import FOLLOWUP_MEASURES, RESPONSES, THERAPY_LINES, TIME_ON_DRUG
 from firstdose.sources.workspace import small_table
@@ -221,21 +222,67 @@ def test_pooled_rates_cover_every_visit_and_equal_the_plain_ones_where_nothing_i
     assert np.allclose(complete.response_rate, complete.rate)
 
 
+def made_up_measures(drug: np.ndarray, gain: np.ndarray, random: np.random.Generator) -> pd.DataFrame:
+    base = random.normal(0.6, 0.08, len(drug))
+    later = base - random.normal(gain, 0.08)
+    measures = pd.DataFrame({"id": range(len(drug)), "druggrp": drug, "fu_grp": np.int32(6)})
+    for prefix, level in (("base_", base), ("", later)):
+        for name, top in SCALE_TOPS.items():
+            measures[prefix + name] = pd.array(np.rint(top * random.normal(level, 0.05).clip(0, 1)), "Int32")
+    return measures
+
+
+def test_small_strong_drugs_keep_their_rates_among_many_weak_ones(spark):
+    random, sizes = np.random.default_rng(2), {"strong 60": 60, "strong 499": 499, "strong 500": 500}
+    drug = np.repeat([*sizes, *(f"weak {n}" for n in range(70))], [*sizes.values(), *[100] * 70])
+    truth = made_up_measures(drug, np.where(np.isin(drug, list(sizes)), 0.3, 0.05), random)
+    hidden = truth.copy()
+    hidden.loc[random.random(len(drug)) < 0.4, list(MEASURES)] = None
+    hidden.loc[hidden.id.between(60, 99), ["druggrp", *MEASURES]] = [" Strong 499", *[None] * len(MEASURES)]
+
+    def rates(visits: pd.DataFrame) -> pd.DataFrame:
+        pooled = imputation.pool_response_rates(imputation.impute(spark.createDataFrame(visits)))
+        return pooled.where("criterion = 'acr20'").toPandas().set_index("druggrp")
+
+    wanted, found = rates(truth).response_rate, rates(hidden)
+    assert len(found) == 74 and wanted["strong 60"] > 0.8 > 0.3 > wanted["weak 0"]
+    assert all(found.ci_low[name] < wanted[name] < found.ci_high[name] for name in sizes)
+    errors = (found.response_rate - wanted).abs()
+    assert errors["strong 60"] < 0.1 and max(errors["strong 499"], errors["strong 500"]) < 0.03
+    assert found.response_rate[" Strong 499"] > 0.8
+
+
+def test_parameter_draws_are_as_uncertain_as_the_present_values_leave_them():
+    rows = np.column_stack([np.ones(1000), np.random.default_rng(1).standard_normal((1000, 2))])
+    complete, gappy = rows[:100], rows[100:] * [1, 1, 0]
+    products = np.array([complete.T @ complete, gappy.T @ gappy])
+    evidence = Evidence(np.array([[False, False], [False, True]]), products, Normal(np.zeros(2), np.eye(2)), 1)
+    drawn = evidence.draw(500, np.random.default_rng(2))
+    assert drawn.mean.std(axis=0) == pytest.approx([1000**-0.5, complete[:, 2].std() * 100**-0.5], rel=0.15)
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        evidence.fit(max_iterations=3)
+
+
+def test_unsettled_clusters_and_unbounded_variances_are_errors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    courses = small_table(spark, ((5, 5, n * n) for n in range(20)), "score_0 int, score_6 int, score_12 int")
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        clusters.cluster_courses(courses, str(tmp_path))
+    with pytest.raises(ArithmeticError, match="no convergence"):
+        nested.best_ratio(lambda ratio: -ratio)
+    assert nested.best_ratio(lambda ratio: (ratio - 4) ** 2) == pytest.approx(4, rel=0.02)
+
+
 def test_imputing_recovers_the_rates_that_hiding_values_distorts(spark):
     random, size = np.random.default_rng(5), 6_000
     drug = random.choice(["strong", "weak", "rare"], size, p=[0.48, 0.48, 0.04])
-    base = random.normal(0.6, 0.08, size)
-    later = base - random.normal(np.where(drug == "strong", 0.25, 0.1), 0.08)
-    truth = pd.DataFrame({"id": range(size), "druggrp": drug, "fu_grp": np.int32(6)})
-    for prefix, level in (("base_", base), ("", later)):
-        for name, top in SCALE_TOPS.items():
-            truth[prefix + name] = pd.array(np.rint(top * random.normal(level, 0.05).clip(0, 1)), "Int32")
+    truth = made_up_measures(drug, np.where(drug == "strong", 0.25, 0.1), random)
     hidden = truth.copy()
     for name in ("tender_joints", "md_global", "esr", "base_pt_pain"):
         hidden.loc[random.random(size) < np.where(truth.pt_global < 40, 0.7, 0.1), name] = None
 
     def rates(imputed) -> pd.DataFrame:
-        pooled = imputation.pool_response_rates(imputed).where("druggrp != 'rare'").toPandas()
+        pooled = imputation.pool_response_rates(imputed).toPandas()
         return pooled.set_index(["druggrp", "criterion"]).sort_index()
 
     imputed = imputation.impute(spark.createDataFrame(hidden))
@@ -253,13 +300,13 @@ def test_the_mixed_model_equals_dense_restricted_maximum_likelihood(spark):
     random = np.random.default_rng(3)
     patient = np.repeat(np.arange(150), [120, *random.integers(1, 5, 149)])
     site = random.integers(0, 12, 150)[patient]
-    inputs = np.column_stack(
-        [np.ones(len(patient)), random.normal(size=len(patient)), random.normal(size=150)[patient]]
-    )
-    outcome = inputs @ [1, 2, -1] + random.normal(0, 1.5, 12)[site] + random.normal(0, 2, 150)[patient]
+    drug = random.integers(0, 3, 150)[patient]
+    inputs = np.column_stack([np.eye(3)[drug], random.normal(size=len(patient)), random.normal(size=150)[patient]])
+    outcome = inputs @ [1, 0, 3, 2, -1] + random.normal(0, 1.5, 12)[site] + random.normal(0, 2, 150)[patient]
     outcome += random.normal(size=len(patient))
-    rows = pd.DataFrame(inputs, columns=["a", "b", "c"]).assign(y=outcome, id=patient, site_id=site, unused=0.0)
-    fit = nested.fit_nested_intercepts(spark.createDataFrame(rows), ["a", "b", "c", "unused"], "y")
+    rows = pd.DataFrame(inputs[:, 3:], columns=["b", "c"]).assign(y=outcome, id=patient, site_id=site, unused=0.0)
+    rows["drug"] = rows["druggrp"] = drug.astype(str)
+    fit = nested.fit_nested_intercepts(spark.createDataFrame(rows), ["b", "c", "unused"], "y")
 
     def dense(deviations: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
         levels = (site, patient, np.arange(len(patient)))
@@ -273,8 +320,11 @@ def test_the_mixed_model_equals_dense_restricted_maximum_likelihood(spark):
         return deviance, coefficients, covariance
 
     deviance, coefficients, covariance = dense(fit.deviations)
-    assert fit.coefficients == pytest.approx([*coefficients, 0])
-    assert fit.covariance[:3, :3] == pytest.approx(covariance)
+    effects, contrasts = fit.drug_effects("0").orderBy("drug").toPandas(), np.eye(5)[:3] - np.eye(5)[0]
+    assert [*effects.effect, *fit.coefficients[-3:]] == pytest.approx([*coefficients, 0])
+    assert fit.covariance[-3:-1, -3:-1] == pytest.approx(covariance[3:, 3:])
+    assert list(effects.effect_variance) == pytest.approx(np.diag(covariance)[:3])
+    assert list(effects.difference_variance) == pytest.approx(np.diag(contrasts @ covariance @ contrasts.T))
     assert all(
         dense(fit.deviations * (1 + sign * nudge))[0] > deviance for nudge in 0.02 * np.eye(3) for sign in (-1, 1)
     )
@@ -304,3 +354,54 @@ def test_the_drug_comparison_removes_confounding_by_severity(spark):
     assert found.mean_change["new"] < found.mean_change["old"]
     assert found.difference["new"] == pytest.approx(2, abs=3 * found.difference_std_error["new"])
     assert list(found.loc["new", ["clinic_sd", "patient_sd", "residual_sd"]]) == pytest.approx([2, 3, 4], abs=0.5)
+
+
+def made_up_changes(series: pd.DataFrame, random: np.random.Generator) -> pd.DataFrame:
+    """Three noisy visits for each row of ``id``, ``druggrp`` and ``change``."""
+    alike = series.assign(site_id=series.id % 7, base_activity=20.0, age=50, female=1, n_prior_drugs=0)
+    visits = pd.concat([alike.assign(half_year=number) for number in range(3)], ignore_index=True)
+    return visits.assign(change=visits.change + random.normal(size=len(visits)))
+
+
+def test_a_hundred_drugs_are_each_compared_with_a_rare_comparator(spark):
+    random = np.random.default_rng(4)
+    drug = np.repeat(np.arange(100), [2, 1, *random.integers(3, 30, 98)])
+    series = pd.DataFrame({"id": range(len(drug)), "druggrp": [f"drug {n:02}" for n in drug]})
+    changes = spark.createDataFrame(made_up_changes(series.assign(change=random.normal(drug)), random))
+    found = activity.compare_drugs(changes, "Drug 00").orderBy("drug").toPandas()
+    assert list(found.drug) == sorted(set(series.druggrp))
+    assert ((found.difference - np.arange(100)).abs() <= 4 * found.difference_std_error).all()
+    assert found.difference_std_error[1:].between(0.5, 2).all()
+    with pytest.raises(ValueError, match="comparator 'absent'"):
+        activity.compare_drugs(changes, "absent")
+
+
+def test_counting_patients_under_two_spellings_does_not_shrink_the_standard_error(spark):
+    random = np.random.default_rng(6)
+    series = pd.DataFrame({"id": range(600), "druggrp": ["once", "twice"] * 300, "change": random.normal(0, 3, 600)})
+    visits = made_up_changes(series, random)
+    visits = pd.concat([visits, visits[visits.druggrp == "twice"].assign(druggrp="TWICE")])
+    once, twice = activity.compare_drugs(spark.createDataFrame(visits), "once").orderBy("drug").collect()
+    assert twice.n_initiators == 2 * once.n_initiators and twice.patient_correlation == pytest.approx(1)
+    assert twice.std_error == pytest.approx(once.std_error, rel=0.01)
+
+
+def test_weighted_outcomes_equal_those_of_single_patients(spark, tables):
+    stops = f"SELECT id, druggrp, fu_grp, cumstop FROM ({ALL_DRUGS_TABLE_A})"
+    arms = "(VALUES ('zelvoratinib', 1), ('altrevomab', 0)) a (druggrp, treated)"
+    joined = f"FROM ({RESPONSES}) JOIN ({stops}) USING (id, druggrp, fu_grp) JOIN {arms} USING (druggrp)"
+    visits = sql_frame(joined, tables).assign(on_drug=1).merge(queries.propensity_weights(spark, tables).toPandas())
+    found = queries.comparative_effectiveness(spark, tables).collect()
+    assert len(found) == len({row[:2] for row in found}) == 28
+
+    def arm(row, treated: int) -> tuple:
+        own = visits[(visits.fu_grp == row.fu_grp) & (visits.treated == treated)]
+        value = own[row.outcome].where(own.cumstop == 0, 0).dropna()
+        share = own.weight[value.index] / own.weight[value.index].sum()
+        rate = share @ value if len(value) else np.nan
+        return len(value), rate, ((share * (value - rate)) ** 2).sum(min_count=1)
+
+    for row in found:
+        (n_one, one, one_variance), (n_other, other, other_variance) = arm(row, 1), arm(row, 0)
+        expected = [n_one, n_other, one, other, one - other, np.sqrt(one_variance + other_variance)]
+        assert np.array(row[2:], float) == pytest.approx(expected, nan_ok=True, abs=1e-9)
