@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,19 +82,37 @@ def with_counts(docs: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so that a long text costs n log n comparisons, not n squared."""
+    """Sorting the windows brings equal ones together, so that a long text costs n log n comparisons, not n squared.
+
+    Numbers sort much faster than texts. Each window is therefore first packed into a hash above its start, and only
+    the few that share their hash with another are compared as texts.
+    """
     steps = range(REPEAT_WINDOW_WORDS)
 
-    def window_at(start: Column) -> Column:
-        text = F.concat_ws(" ", *(F.get(words, start + step) for step in steps))
-        return F.struct(text.alias("text"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in steps]
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window["text"].isin(F.get(windows, place - 1)["text"], F.get(windows, place + 1)["text"])
+    def as_number(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.filter(windows, has_twin)["start"]
+    def as_text(number: Column) -> Column:
+        start = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - len(steps)), window_at)
-    covered = F.transform(bind(F.sort_array(windows), repeated), lambda start: F.array(*(start + n for n in steps)))
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - len(steps)), as_number)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, 32))
+    repeats = _with_twins(F.transform(suspects, as_text), lambda suspect: suspect["text"])
+    covered = F.transform(repeats["start"], lambda start: F.array(*(start + step for step in steps)))
     return F.when(F.size(words) > len(steps), F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key``, which leads their order, equals that of another."""
+
+    def neighbours_agree(ordered: Column) -> Column:
+        def has_twin(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(ordered, place - 1))) | (key(item) == key(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(items), neighbours_agree)
