@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 import string
+from calendar import monthrange
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -26,6 +27,28 @@ ALPHABETS = (
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
 
+# The countries that issue international bank account numbers, by the number of characters in theirs.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
 _END = r"(?![A-Za-z0-9])"
 _NUMBER_START = r"(?<!\d\.)"
 _NUMBER_END = r"(?![A-Za-z0-9]|\.\d)"
@@ -38,12 +61,14 @@ class Format:
     Attributes:
         pattern: a Java regular expression, tried wherever no ASCII letter or digit precedes.
         head, tail: regular expressions for the beginning and the end of a value, which stay as they are.
+        alphabets: the sets within which its letters and digits are replaced.
     """
 
     kind: str
     pattern: str
     head: str = ""
     tail: str = ""
+    alphabets: tuple[str, ...] = ALPHABETS
 
     def is_valid(self, value: Column) -> Column:
         """Whether a match of the pattern really is such a value."""
@@ -53,7 +78,7 @@ class Format:
         """A valid value's numerals. They do not depend on its case or separators."""
 
         def as_numeral(character: Column) -> Column:
-            alphabet = _alphabet_of(character)
+            alphabet = self._alphabet_of(character)
             return numeral(F.instr(alphabet, F.lower(character)) - 1, F.length(alphabet))
 
         return F.transform(_symbols(self._part(value, 2)), as_numeral)
@@ -62,7 +87,7 @@ class Format:
         """The value with other ``numbers`` for its numerals."""
 
         def as_character(old: Column, number: Column) -> Column:
-            new = F.substring(_alphabet_of(old), number + 1, 1)
+            new = F.substring(self._alphabet_of(old), number + 1, 1)
             return F.when(old == F.lower(old), new).otherwise(F.upper(new))
 
         def rewritten(body: Column) -> Column:
@@ -70,6 +95,9 @@ class Format:
 
         return F.concat(self._part(value, 1), bind(self._part(value, 2), rewritten), self._part(value, 3))
 
+    def _alphabet_of(self, symbol: Column) -> Column:
+        return F.filter(F.lit(list(self.alphabets)), lambda alphabet: alphabet.contains(F.lower(symbol)))[0]
+
     def _part(self, value: Column, number: int) -> Column:
         return F.regexp_extract(value, rf"(?s)\A({self.head})(.*?)({self.tail})\z", number)
 
@@ -171,6 +199,16 @@ class Ipv4Address(Format):
         return F.when(octet < 10, 0).when(octet < 100, 10).otherwise(100)
 
 
+@dataclass(frozen=True)
+class Ipv6Address(Format):
+    """Eight groups of hexadecimal digits, or fewer around a double colon. Digits stay digits and letters letters."""
+
+    alphabets: tuple[str, ...] = (string.digits, "abcdef")
+
+    def is_valid(self, value: Column) -> Column:
+        return ~value.contains("::") | (F.regexp_count(value, F.lit("[^:]+")) < 8)
+
+
 @dataclass(frozen=True)
 class CalendarDate(Format):
     """A day that exists, from 1900 to 2099. It gets the same other day in whichever ``layout`` it is written."""
@@ -204,19 +242,55 @@ class CalendarDate(Format):
         return F.datediff(F.try_to_date(value, self.layout), F.lit(self._FIRST))
 
 
+@dataclass(frozen=True)
+class DayFirstDate(Format):
+    """A date like 25/12/2020, whose day cannot be a month.
+
+    It becomes another such date, because a pseudonym that reads either way could not be reversed. It is therefore
+    linked only to the same day in this layout. A leap day becomes that of one of the 49 leap years from 1904 on.
+    """
+
+    _DAYS = tuple(f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1))
+
+    def is_valid(self, value: Column) -> Column:
+        return F.try_to_date(value, "dd/MM/yyyy").isNotNull()
+
+    def read(self, value: Column) -> Column:
+        year, day = _numbers(value)[2] - 1900, F.array_position(self._days(), F.left(value, F.lit(5))) - 1
+        leap_year = F.floor(year / 4) - 1
+        as_leap_day = F.array(numeral(F.floor(leap_year / 7), 7), numeral(leap_year % 7, 7))
+        as_other_day = F.array(numeral(year, 200), numeral(day, len(self._DAYS)))
+        return F.when(value.startswith("29/02"), as_leap_day).otherwise(as_other_day)
+
+    def write(self, value: Column, numbers: Column) -> Column:
+        leap_day = F.format_string("29/02/%d", 1904 + 4 * (7 * numbers[0] + numbers[1]))
+        other_day = F.format_string("%s/%d", F.get(self._days(), numbers[1]), 1900 + numbers[0])
+        return F.when(value.startswith("29/02"), leap_day).otherwise(other_day)
+
+    def _days(self) -> Column:
+        return F.split(F.lit(" ".join(self._DAYS)), " ")
+
+
 _MAILBOX = r"[\p{L}\p{N}._%+-]"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _SECRET_LABEL = rf"""{_SECRET_NAME}["']? ?(?:=|:(?= ?\S{{0,200}}\d)) ?["']?"""
 _KEY_PREFIX = r"A[KS]IA|gh[opsu]_"
 _NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
-_INTERNATIONAL = r"\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){6,13}(?!-\d)"
+# A match that fails validation stays whole, so patterns must not run on into the words and numbers after a value.
+_BETWEEN_DIGITS = r"[ .-]?|[ .-]?\((?=\d{1,4}\)[ .-]?\d)|(?<=\(\d{1,4})\)[ .-]?"
+_INTERNATIONAL = rf"\+\d(?:(?:{_BETWEEN_DIGITS})\d){{6,14}}(?!-\d)"
+_IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+# The first group of a global, a unique local or a link-local address.
+_IPV6_RANGE = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
+_IPV6_GROUP = r"(?::\p{XDigit}{1,4})"
+_IPV6 = rf"{_IPV6_RANGE}(?:{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}})"
 _DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
 
 DEFAULT_FORMATS = (
     Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,9}}\p{{L}}{{2,}}+", tail=r"\.\p{L}+"),
     Format("secret", rf"""{_SECRET_LABEL}[^\s"']{{6,}}+""", head=_SECRET_LABEL),
     Format("secret", rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}}+", head=_KEY_PREFIX),
-    Iban("iban", rf"[A-Z]{{2}}\d\d(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_END}", head="...."),
+    Iban("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}", head="...."),
     Phone("phone", rf"(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}){_NUMBER_END}", head=r"\+[17]|\+\d\d|"),
     Card(
         "card",
@@ -226,7 +300,9 @@ DEFAULT_FORMATS = (
     ),
     SocialSecurityNumber("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
     Ipv4Address("ip", rf"{_NUMBER_START}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_NUMBER_END}"),
+    Ipv6Address("ip", rf"{_IPV6}{_NUMBER_END}", head="...."),
     *map(CalendarDate.written_as, _DATE_LAYOUTS),
+    DayFirstDate("date", rf"{_NUMBER_START}(?:1[3-9]|[23]\d)/\d\d/(?:19|20)\d\d(?!\.?\d)"),
 )
 
 _SYMBOL = f"[{''.join(ALPHABETS)}{''.join(ALPHABETS[1:]).upper()}]"
@@ -241,10 +317,6 @@ def _symbols(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
 
 
-def _alphabet_of(symbol: Column) -> Column:
-    return F.filter(F.lit(list(ALPHABETS)), lambda alphabet: alphabet.contains(F.lower(symbol)))[0]
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast("array<int>")
 
