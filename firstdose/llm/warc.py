@@ -39,6 +39,7 @@ _ENTRY = (
 )
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BYTES_PER_BATCH = 1 << 22
+_LEAST_BYTES_PER_ROW = 1 << 9
 _GZIP_LEVEL = 3
 
 
@@ -100,7 +101,7 @@ def read_archives(
                 with _opened(name.as_py(), size.as_py(), content) as read:
                     for entry in warc_format.salvage(read, size.as_py(), max_record_bytes):
                         rows.append(_as_row(name.as_py(), entry))
-                        n_bytes += max(entry.length, rows[-1].get("payload_bytes", 0))
+                        n_bytes += _row_bytes(entry)
                         if n_bytes >= _BYTES_PER_BATCH:
                             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                             rows, n_bytes = [], 0
@@ -216,6 +217,12 @@ def _opened(path: str, size: int, content: pa.BinaryScalar) -> Iterator[warc_for
         yield read
 
 
+def _row_bytes(entry: warc_format.Record | warc_format.Gap) -> int:
+    if isinstance(entry, warc_format.Gap):
+        return _LEAST_BYTES_PER_ROW
+    return _LEAST_BYTES_PER_ROW + len(entry.block) + sum(len(name) + len(value) for name, value in entry.fields.items())
+
+
 def _as_row(path: str, entry: warc_format.Record | warc_format.Gap) -> dict:
     place = {"path": path, "offset": entry.offset, "length": entry.length}
     if isinstance(entry, warc_format.Gap):

@@ -6,8 +6,9 @@ import hashlib
 import re
 import zlib
 from base64 import b32encode
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
 
 ReadAt = Callable[[int, int], bytes]
 """Reads ``(n_bytes, offset)`` from a file, or fewer at its end."""
@@ -24,6 +25,7 @@ _FIELD = re.compile(r"([!#-'*+.0-9A-Z^-z|~-]+):[ \t]*([^\r\n]*)")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _CHECKED_DIGESTS = ("md5", "sha1", "sha256")
 _CHUNK_BYTES = 1 << 14
+_SMALL_MEMBER_BYTES = 1 << 22
 
 
 class Damage(ValueError):
@@ -77,17 +79,19 @@ def salvage(read: ReadAt, size: int, max_record_bytes: int, *, gzip: bool = True
     """The records of a file, plain or in gzip members, and the gaps between them, which account for every other byte.
 
     After a failed check the search for the next member or version line starts one byte on, not after the damaged
-    record, whose length cannot be trusted. Failures up to the next sound record make one gap. A member that inflates
-    but holds damage is a gap as well as the place of its sound records. A record or member of over ``max_record_bytes``
-    counts as damaged, which bounds the memory that a wrong length or a decompression bomb can claim.
+    record, whose length cannot be trusted. Failures up to the next sound record make one gap. A member of several
+    records, such as a file gzipped as a whole, may have any size; if it holds damage or breaks off, it is a gap as well
+    as the place of its sound records. A record of over ``max_record_bytes`` counts as damaged, and so does the rest of
+    a member after that many bytes without one. This bounds the memory that a wrong length or a bomb can claim.
     """
     offset, gap = 0, None
     while offset < size:
         try:
             if gzip and read(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
-                entries = _read_member(read, offset, max_record_bytes)
+                entries, length = _read_member(read, offset, max_record_bytes)
             else:
-                entries = [_read_record(read, offset, max_record_bytes)]
+                record = _read_record(read, offset, max_record_bytes)
+                entries, length = [record], record.length
         except Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_start(read, offset + 1, size)
@@ -95,7 +99,7 @@ def salvage(read: ReadAt, size: int, max_record_bytes: int, *, gzip: bool = True
         if gap:
             yield replace(gap, length=offset - gap.offset)
         yield from entries
-        offset, gap = offset + entries[0].length, None
+        offset, gap = offset + length, None
     if gap:
         yield replace(gap, length=size - gap.offset)
 
@@ -108,25 +112,82 @@ def _next_start(read: ReadAt, offset: int, size: int) -> int:
     return size
 
 
-def _read_member(read: ReadAt, offset: int, max_bytes: int) -> list[Record | Gap]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), offset
+class _Member:
+    """A gzip member, inflated once to learn its ``end``, the ``size`` of its content and any ``problem``.
+
+    The content of a small member is kept from that pass. A large one is inflated again as its records are read.
+    """
+
+    def __init__(self, read: ReadAt, offset: int) -> None:
+        self.end, self.size, self.problem = offset, 0, None
+        kept, n_pieces = [], 0
+        try:
+            for piece, end in _inflate(read, offset):
+                self.end, self.size, n_pieces = end, self.size + len(piece), n_pieces + 1
+                if self.size <= _SMALL_MEMBER_BYTES:
+                    kept.append(piece)
+        except Damage as damage:
+            self.problem = str(damage)
+        again = (piece for piece, _ in islice(_inflate(read, offset), n_pieces))
+        self._pieces = iter(kept) if len(kept) == n_pieces else again
+
+    def entries(self, max_bytes: int) -> Iterator[Record | Gap]:
+        """The records and gaps of the content, of which only what follows the last sound record is held."""
+        held, start = bytearray(), 0
+
+        def read(n_bytes: int, offset: int) -> bytes:
+            first = offset - start
+            while len(held) < min(first + n_bytes, max_bytes) and (piece := next(self._pieces, None)) is not None:
+                held.extend(piece)
+            return bytes(memoryview(held)[first : first + n_bytes])
+
+        for entry in salvage(read, self.size, max_bytes, gzip=False):
+            if isinstance(entry, Record):
+                del held[: entry.offset + entry.length - start]
+                start = entry.offset + entry.length
+            elif entry.length > max_bytes:
+                entry = replace(entry, problem="gzip member is too large")
+            yield entry
+
+
+def _inflate(read: ReadAt, offset: int) -> Iterator[tuple[bytes, int]]:
+    """A member's content in pieces, each with the offset up to which the file has been used."""
+    inflater = zlib.decompressobj(wbits=31)
     while not inflater.eof:
-        chunk = read(_CHUNK_BYTES, end)
+        chunk = read(_CHUNK_BYTES, offset)
         if not chunk:
             raise Damage("gzip member is cut short")
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise Damage("gzip member is corrupt") from error
-        if len(content) > max_bytes:
-            raise Damage("gzip member is too large")
-        end += len(chunk) - len(inflater.unused_data)
-    inside = list(salvage(in_memory(memoryview(content)), len(content), max_bytes, gzip=False))
-    if not any(isinstance(entry, Record) for entry in inside):
-        raise Damage(inside[0].problem if inside else "gzip member is empty")
-    if read(len(EMPTY_MEMBER), end) == EMPTY_MEMBER:
+        offset += len(chunk) - len(inflater.unused_data)
+        yield piece, offset
+
+
+def _read_member(read: ReadAt, offset: int, max_bytes: int) -> tuple[Iterable[Record | Gap], int]:
+    """A member's entries and its length. If it fails its own check, a lone record in it is taken to be the cause."""
+    member = _Member(read, offset)
+    inside = member.entries(max_bytes)
+    # Gaps never follow each other, so four entries tell whether there are two records.
+    ahead = list(islice(inside, 4))
+    if sum(isinstance(entry, Record) for entry in ahead) < (2 if member.problem else 1):
+        raise Damage(member.problem or (ahead[0].problem if ahead else "gzip member is empty"))
+    entries, end = chain(ahead, inside), member.end
+    if member.problem:
+        records = (entry for entry in entries if isinstance(entry, Record))
+        entries, end = chain(records, [Gap(0, 0, member.problem)]), _next_sound_member(read, offset, end)
+    elif read(len(EMPTY_MEMBER), end) == EMPTY_MEMBER:
         end += len(EMPTY_MEMBER)
-    return [replace(entry, offset=offset, length=end - offset) for entry in inside]
+    return (replace(entry, offset=offset, length=end - offset) for entry in entries), end - offset
+
+
+def _next_sound_member(read: ReadAt, offset: int, end: int) -> int:
+    """Inflating a member that breaks off may run on into later ones. The first of those, or else ``end``."""
+    while (offset := _next_start(read, offset + 1, end)) < end:
+        if _Member(read, offset).problem is None:
+            return offset
+    return end
 
 
 def _read_record(read: ReadAt, offset: int, max_bytes: int) -> Record:

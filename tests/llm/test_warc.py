@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import tracemalloc
 from base64 import b32encode
 from collections import Counter
 from itertools import accumulate
@@ -91,6 +92,31 @@ def test_nested_records_whole_file_gzip_and_a_cut_end():
     assert outline(b"") == []
 
 
+def test_a_file_gzipped_as_a_whole_is_read_in_little_memory_whatever_its_size():
+    content = gzip.compress(b"".join(record(n, prose(n, 300).encode() * 20) for n in range(1500)), 1)
+    tracemalloc.start()
+    try:
+        sizes = [len(entry.block) for entry in salvage(in_memory(content), len(content), 1 << 20)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(sizes) == 1500 and peak < sum(sizes) / 8
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("later", [[], [900, 901]])
+def test_a_member_of_many_records_that_breaks_off_gives_the_earlier_ones_once(level, later):
+    whole = gzip.compress(b"".join(map(record, range(400))), level)
+    broken = whole[: len(whole) * 3 // 4]
+    entries = entries_of(broken + b"".join(gzip.compress(record(n)) for n in later))
+    numbers = [int(entry.fields["warc-record-id"][10:-1]) for entry in entries if isinstance(entry, Record)]
+    n_earlier = len(numbers) - len(later)
+    assert n_earlier > 200 and numbers == [*range(n_earlier), *later]
+    assert all(entry.block == prose(n, 80).encode() for n, entry in enumerate(entries[:n_earlier]))
+    gaps = [entry for entry in entries if isinstance(entry, Gap)]
+    assert gaps[0].problem.startswith("gzip member is") and sum(gap.length for gap in gaps) == len(broken)
+
+
 @pytest.mark.parametrize(("zipped", "min_bytes", "broadcast_rows"), [(True, 0, 100), (False, 1, 0)])
 def test_odd_pages_come_back_exactly(spark, tmp_path, monkeypatch, zipped, min_bytes, broadcast_rows):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", broadcast_rows)
