@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstdose.sources.workspace import broadcast_if_small
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder: ``documents``, ``labels`` or ``pages``."""
@@ -18,13 +16,10 @@ def row_key(*more: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"), *more)
 
 
-def fetch_documents(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """Add the whole row of ``docs``, as the struct ``document``, to each row of ``wanted``.
+def keyed_documents(docs: DataFrame, key: Column) -> DataFrame:
+    """Each distinct ``key`` of ``docs`` as ``row_key``, with one whole row that has it as the struct ``document``.
 
-    ``wanted`` is a stored table of short rows with a distinct ``row_key``, which ``key`` computes from a document,
-    and ``n_rows``, the number of documents that have it. One of those stands for all.
+    Decisions about documents grow with the corpus, so they meet this table in a sort-merge join, never in a broadcast.
+    Repeated rows fold on the map side, and a join on ``row_key`` shuffles the texts no second time.
     """
-    whole = docs.select(key.alias("row_key"), F.struct("*").alias("document"))
-    if not wanted.where("n_rows > 1").isEmpty():
-        whole = whole.dropDuplicates(["row_key"])
-    return whole.join(broadcast_if_small(wanted), "row_key")
+    return docs.select(key.alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"]).hint("merge")

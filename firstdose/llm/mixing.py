@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstdose.llm.corpus import fetch_documents, row_key
+from firstdose.llm.corpus import keyed_documents, row_key
 from firstdose.llm.expressions import WORD, text_or_empty
 from firstdose.llm.offsets import cut_into_windows, with_offsets
-from firstdose.operators.joins import heavy_keys, salted_join
+from firstdose.operators.joins import heavy_keys, hot_keys, salted_join
 from firstdose.sources.workspace import broadcast_if_small, is_small, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -101,12 +101,11 @@ class Mix:
         readings = self.pieces().groupBy("row_no", "epoch", "row_key", "size")
         readings = readings.agg(F.sum("length").alias("taken"), F.min(F.struct("slot", "offset")).alias("place"))
         readings = materialize(readings.where("2 * taken >= size").select("row_key", "place"))
-        keys = materialize(self.sizes.groupBy("row_key").agg(F.count("*").alias("n_rows")))
-        whole = fetch_documents(docs, row_key("source"), keys)
-        if is_small(readings):
-            mixed = whole.join(F.broadcast(readings), "row_key")
+        whole, repeated = keyed_documents(docs, row_key("source")), hot_keys(readings, "row_key")
+        # Salt costs the texts one more shuffle, and only a row that is repeated thousands of times needs it.
+        if repeated.isEmpty():
+            mixed = readings.join(whole, "row_key")
         else:
-            repeated = heavy_keys(keys, "row_key", F.col("n_rows"))
             mixed = salted_join(readings, whole, "row_key", repeated, F.col("place"))
         return mixed.orderBy("place.slot", "place.offset").select("document.*")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from firstdose.llm.batches import bounds_of, hash_lists
 from firstdose.llm.components import connected_components
-from firstdose.llm.corpus import fetch_documents, row_key
+from firstdose.llm.corpus import keyed_documents, row_key
 from firstdose.llm.expressions import bind, text_or_empty, words_of
 from firstdose.llm.gray_index import GrayIndex
 from firstdose.operators.joins import heavy_keys, salted_join
@@ -69,10 +69,8 @@ def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 3, max_distanc
 
     It is the one with the smallest id; null ids come last. Of repeated rows, too, only one stays.
     """
-    prints = _stored_fingerprints(docs, shingle_words)
-    kept = _group(prints, max_distance)[1].select("first.row_key")
-    counted = prints.groupBy("row_key").agg(F.count("*").alias("n_rows")).join(kept.hint("merge"), "row_key")
-    return fetch_documents(docs, row_key(), materialize(counted)).select("document.*")
+    _, groups = _group(_stored_fingerprints(docs, shingle_words), max_distance)
+    return groups.select("first.row_key").join(keyed_documents(docs, row_key()), "row_key").select("document.*")
 
 
 def _stored_fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:

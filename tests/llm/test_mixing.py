@@ -9,6 +9,7 @@ import pytest
 
 from firstdose.llm import queries
 from firstdose.llm.mixing import plan_mix
+from firstdose.operators.joins import ROWS_PER_SLICE
 from firstdose.sources import workspace
 from tests.llm.support import documents, odd_rows, prose, read_rows, words
 from tests.support import assert_same
@@ -87,6 +88,15 @@ def test_documents_come_whole_interleaved_and_evenly_repeated(three_sources):
     assert sorted(small[:40]) == sorted(small[40:80]) != small[:40] != small[40:80]
 
 
+def test_a_row_that_is_repeated_very_often_counts_as_so_many_documents(spark):
+    n_copies = 2 * ROWS_PER_SLICE
+    docs = documents(spark, [(-1, "the same", "copied")] * n_copies + [(n, f"text {n}") for n in range(n_copies)])
+    mixed = plan_mix(docs, {"copied": 3, "web": 1}).documents(docs)
+    readings = Counter(row.doc_id for row in mixed.select("doc_id").collect())
+    assert readings.pop(-1) == 3 * n_copies // 2
+    assert list(readings.values()) == [1] * (n_copies // 2)
+
+
 def test_no_documents_give_an_empty_mix(no_documents):
     mix = plan_mix(no_documents, (1, 2, 3))
     assert mix.report().count() == mix.documents(no_documents).count() == 0

@@ -48,6 +48,7 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert len({row.text.split()[-1] for row in results["pii"]} - {ADDRESS}) == 1
     assert Counter(row.source for row in results["mixing"]) == {"a": 15, "b": 30, "c": 45}
     assert not any(word in plans[name] for name in ("quality_rules", "pii", "mixing") for word in ("Python", "Arrow"))
+    assert not any("Broadcast" in plans[name] for name in ("near_duplicates", "mixing"))
     ids = defaultdict(list)
     for piece in sorted(results["packing"], key=lambda piece: (piece.sequence_id, piece.offset)):
         ids[piece.doc_position] += np.frombuffer(piece.ids, ID_TYPE).tolist()
