@@ -22,4 +22,7 @@ def keyed_documents(docs: DataFrame, key: Column) -> DataFrame:
     Decisions about documents grow with the corpus, so they meet this table in a sort-merge join, never in a broadcast.
     Repeated rows fold on the map side, and a join on ``row_key`` shuffles the texts no second time.
     """
-    return docs.select(key.alias("row_key"), F.struct("*").alias("document")).dropDuplicates(["row_key"]).hint("merge")
+    # Every field of a stored key is nullable. Were it not so here, the join would cast the key and shuffle anew.
+    as_stored = key.cast(docs.select(key).schema.toNullable()[0].dataType)
+    keyed = docs.select(as_stored.alias("row_key"), F.struct("*").alias("document"))
+    return keyed.dropDuplicates(["row_key"]).hint("merge")
