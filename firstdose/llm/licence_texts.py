@@ -1,4 +1,4 @@
-"""The licences that a scan knows unless it is given others: the short ones in full, and the usual notices of all."""
+"""The licences that a scan knows by default: short ones in full, long ones by digest, and the usual notices of all."""
 
 from __future__ import annotations
 
@@ -18,12 +18,19 @@ _LICENCES = {
     "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
     "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
     "Apache-2.0": ("permissive", "Apache License 2.0", "Apache License, Version 2.0"),
+    "Artistic-1.0-Perl": ("permissive", "Perl Artistic"),
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License 1.1", "Mozilla Public License, Version 1.1"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "LGPL-2.0": ("copyleft", "LGPLv2", "GNU Library General Public License, version 2"),
+    "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
+    "GPL-1.0": ("copyleft", "GPLv1", "GNU General Public License, version 1"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License v2.0", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License v3.0", "GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
+    "GFDL-1.2": ("copyleft", "GNU Free Documentation License, Version 1.2"),
+    "GFDL-1.3": ("copyleft", "GNU Free Documentation License, Version 1.3"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "CC-BY-NC-4.0": ("non-commercial", "Creative Commons Attribution-NonCommercial 4.0 International"),
     "CC-BY-NC-SA-4.0": ("non-commercial", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
@@ -34,6 +41,9 @@ _LICENCES = {
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is", "Text is")
 _GRANTS = ("licensed under", "released under", "distributed under", "available under")
 _TAGS = ("SPDX-License-Identifier:", "License:")
+# Current SPDX identifiers of the GNU licences end in a word on whether later versions apply too.
+_GNU_FAMILIES = ("GPL", "LGPL", "AGPL", "GFDL")
+_VERSION_CHOICES = ("only", "or-later")
 
 # The standard wording of the short licences and of the long ones' headers.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -100,12 +110,43 @@ _HEADERS = {
     RESERVED: "All rights reserved.",
 }
 
+# The canonical digests of the long licences' published texts, as Debian ships them. A licence's second digest is that
+# of its terms without the closing advice on how to apply them, which many projects leave out.
+_DIGESTS = {
+    "e0929963cae25d28421ba695a02eb9efb3f3a9574c784d3cffd80f86b9f89247": "Apache-2.0",
+    "684a675767c339db44e69d3369a039b3f375c333c699da6457e6149857e6f325": "Apache-2.0",
+    "849da581ebf5347dadefca7951fa708a621b14ce27f221c390c63a78433e4e9a": "Artistic-1.0-Perl",
+    "6237fc9edc3ab4746bfc41190b6c46b697e6ec1efafa666dc935a459bc0a0d81": "CC0-1.0",
+    "9052931302c5d70673b1528e04d697d358165dbf8aa89a10b2951d199d6bbf63": "GFDL-1.2",
+    "26e634f962eeea2918b0df668d2376688e76988021c3ce3dda556c010844ddaf": "GFDL-1.3",
+    "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b": "GPL-1.0",
+    "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4": "GPL-1.0",
+    "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b": "GPL-2.0",
+    "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39": "GPL-2.0",
+    "c2ef546407516fe0a76bd3121d8f794b3e6a5c31997a03ea460425146de1f90e": "GPL-3.0",
+    "285dd280b6da18053b8147291aef195dadfb3d03d0d3944b35fb4c33566a34c0": "GPL-3.0",
+    "85255a6108bbc020151243d532ece099b608d5c1f321a5e4ca9b87e97847af3b": "LGPL-2.0",
+    "b964e48e22cd7b0665cdb7e2bb9d7eef45ef22d40db01dafd133d64ae7227409": "LGPL-2.0",
+    "87f8ab6fd440c07fd588054519a92b3cb8606cb300a7fe462213417c5fe1b44c": "LGPL-2.1",
+    "228f69b824d2e627b3470677df6b29a757d8e25faedd638ee38b736258d6895e": "LGPL-2.1",
+    "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45": "LGPL-3.0",
+    "1211c141cafe0e355479fa60c70090dfe60a98f1d8c4a8e7c05a9e335f2832ab": "MPL-1.1",
+    "9a6bf2ec3c551bb85253cf37e16e1874ac8f85ae61aae38f66cd6af01d7f29e0": "MPL-2.0",
+}
+
+
+def known_digests() -> list[dict[str, str]]:
+    """Records of ``licence``, ``terms`` and ``digest``: the licences that are too long to be spelt out here."""
+    return [{"licence": name, "terms": _LICENCES[name][0], "digest": digest} for digest, name in _DIGESTS.items()]
+
 
 def known_texts() -> list[dict[str, str]]:
     """Records of ``licence``, ``terms`` and ``text``: each wording of each licence."""
     lead_ins = [*_TAGS, *map(" ".join, product(_SUBJECTS, _GRANTS, ("", "the", "a")))]
     records = []
     for licence, (terms, *names) in _LICENCES.items():
+        if licence.startswith(_GNU_FAMILIES):
+            names += (f"{licence}-{choice}" for choice in _VERSION_CHOICES)
         texts = [" ".join(parts) for parts in product(lead_ins, (licence, *names), ("", "License"))]
         if licence in _HEADERS:
             texts.append(_HEADERS[licence])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.calendars import evaluated_once
 from firstdose.llm.expressions import bind, text_or_empty
-from firstdose.llm.licence_texts import RESERVED, TERMS, known_texts
+from firstdose.llm.licence_texts import RESERVED, TERMS, known_digests, known_texts
 from firstdose.operators.joins import hot_keys, salted_join
 from firstdose.sources.workspace import is_small, materialize
 
@@ -58,9 +58,12 @@ _BETWEEN_WORDS = r" *[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| {2,}"
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in table of ``licence``, ``terms`` and ``text``. Add rows of your own for other wordings."""
-    schema = "array<struct<licence: string, terms: string, text: string>>"
-    records = F.from_json(F.lit(json.dumps(known_texts())), schema)
+    """The built-in table of ``licence``, ``terms`` and either a ``text`` or its ``canonical_digest`` as ``digest``.
+
+    Add rows of your own for other wordings.
+    """
+    schema = "array<struct<licence: string, terms: string, text: string, digest: string>>"
+    records = F.from_json(F.lit(json.dumps([*known_texts(), *known_digests()])), schema)
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
@@ -70,7 +73,7 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Look up every document among the ``known`` texts, by default the ``known_licences``. Per document:
+    """Look up every document among the ``known`` texts and digests, by default the ``known_licences``. Per document:
 
     - ``doc_id``, and the ``digest`` of its entire text;
     - ``licence``: the licence that the entire text is, else null;
@@ -80,12 +83,7 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     "All rights reserved" counts only where no licence is granted. Null and empty texts match nothing. Rows that agree
     in id and canonical text give one row. Of two licences with the same canonical text, the stricter is reported.
     """
-    known = known_licences(docs.sparkSession) if known is None else known
-    strictness = F.coalesce(F.nullifzero(F.array_position(F.lit(list(TERMS)), F.col("terms"))), F.lit(len(TERMS) + 1))
-    match = F.struct(strictness.alias("strictness"), "licence", "terms").alias("match")
-    digests = known.select(evaluated_once(_canonical_lines("text")).alias("lines"), match).where(_has_wording("lines"))
-    digests = materialize(digests.groupBy(_digest("lines").alias("part_digest")).agg(F.max("match").alias("match")))
-
+    digests = materialize(_matches_by_digest(known_licences(docs.sparkSession) if known is None else known))
     texts = docs.select("doc_id", evaluated_once(_canonical_lines("text")).alias("lines"))
     smaller_parts = F.array_union(F.split("lines", "\n\n"), F.split("lines", "\n"))
     texts = texts.select("doc_id", _digest("lines").alias("digest"), F.transform(smaller_parts, _digest).alias("parts"))
@@ -105,6 +103,17 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _matches_by_digest(known: DataFrame) -> DataFrame:
+    """The strictest ``match`` for each ``part_digest``, from a table with a ``text``, a ``digest`` or both."""
+    known = known.withColumns({name: F.lit(None).cast("string") for name in {"text", "digest"} - set(known.columns)})
+    strictness = F.coalesce(F.nullifzero(F.array_position(F.lit(list(TERMS)), F.col("terms"))), F.lit(len(TERMS) + 1))
+    match = F.struct(strictness.alias("strictness"), "licence", "terms").alias("match")
+    wordings = known.select(evaluated_once(_canonical_lines("text")).alias("lines"), "digest", match)
+    digest = F.when(_has_wording("lines"), _digest("lines")).otherwise(F.lower("digest"))
+    matches = wordings.select(digest.alias("part_digest"), "match").where("part_digest IS NOT NULL")
+    return matches.groupBy("part_digest").agg(F.max("match").alias("match"))
+
+
 def _canonical_lines(text: Column | str) -> Column:
     """The canonical form, still with its line breaks: lower-case words with one space between them."""
 

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from firstdose.llm import queries
-from firstdose.llm.licence_texts import RESERVED, known_texts
+from firstdose.llm.licence_texts import RESERVED, known_digests, known_texts
 from firstdose.llm.licences import canonical_digest, known_licences, scan_licences
 from firstdose.sources import workspace
 from firstdose.sources.workspace import small_table
 from tests.llm.support import documents, odd_rows, prose, read_rows
 from tests.support import assert_same
 
+PUBLISHED = Path("/usr/share/common-licenses")
+FILE_NAMES = {"Artistic-1.0-Perl": "Artistic", "Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-2.0": "MPL-2.0"}
+
 
 def full_text(licence: str) -> str:
     texts = (record["text"] for record in known_texts() if record["licence"] == licence and len(record["text"]) > 600)
@@ -37,6 +41,8 @@ def cases() -> list[tuple]:
         ("# SPDX-License-Identifier: GPL-3.0\n// Released under the MIT licence", None, ["GPL-3.0", "MIT"], "copyleft"),
         (f"{prose(3, 40)}\n© 2020 Sample Press. All Rights Reserved", None, [RESERVED], "proprietary"),
         ("Licensed under a GPL-3.0 licence.", "GPL-3.0", ["GPL-3.0"], "copyleft"),
+        ("/* SPDX-License-Identifier: GPL-2.0-only */\nint main;", None, ["GPL-2.0"], "copyleft"),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1", ["LGPL-2.1"], "copyleft"),
         ("It is not released under the MIT License.", None, [], None),
         ("Copyright 2020 Pat Sample", None, [], None),
     ]
@@ -51,10 +57,34 @@ def test_each_case_is_recognised_with_and_without_a_broadcast(spark, cases, monk
 
 
 def test_no_two_known_licences_share_a_digest(spark):
-    digests = known_licences(spark).select(canonical_digest("text").alias("digest"), "licence").distinct()
+    known = known_licences(spark)
+    of_texts = known.where("digest IS NULL").select(canonical_digest("text").alias("digest"), "licence")
+    digests = of_texts.union(known.where("digest IS NOT NULL").select("digest", "licence")).distinct()
     assert digests.groupBy("digest").count().where("count > 1").isEmpty()
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system does not ship the licences' texts")
+def test_long_licences_are_recognised_whole_unless_their_wording_is_changed(spark):
+    cases = []
+    for licence in sorted({record["licence"] for record in known_digests()}):
+        text = (PUBLISHED / FILE_NAMES.get(licence, licence.removesuffix(".0"))).read_text()
+        terms_alone = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        # The holder's name is made up.
+        signed = text.replace("[yyyy] [name of copyright owner]", "2024 Sample Ltd").replace("http:", "https:")
+        comment = textwrap.indent(signed.upper(), "# ").replace("\n", "\r\n")
+        cases += [(text, licence), (terms_alone, licence), (comment, licence), (text.replace(" not ", " ", 1), None)]
+    scanned = sorted(scan_licences(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])).collect())
+    assert [row.licence for row in scanned] == [licence for _, licence in cases]
+    assert {row.digest for row in scanned if row.licence} == {record["digest"] for record in known_digests()}
+
+
+def test_a_caller_may_give_digests_in_place_of_texts(spark, odd):
+    digest = odd.where("doc_id = 1").select(canonical_digest("text")).first()[0]
+    rows = [("House", "permissive", digest.upper()), ("Null", "permissive", None)]
+    scanned = scan_licences(odd, small_table(spark, rows, "licence string, terms string, digest string"))
+    assert {row.doc_id: row.licence for row in scanned.collect() if row.licences} == {1: "House", 9: "House"}
+
+
 def test_a_callers_licences_are_looked_up_and_empty_ones_match_nothing(spark, odd):
     rows = [("House", "ask first", prose(1, 200).upper()), ("Blank", "permissive", "?!"), ("Null", None, None)]
     scanned = scan_licences(odd, small_table(spark, rows, "licence string, terms string, text string"))
