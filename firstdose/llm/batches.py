@@ -32,6 +32,19 @@ def by_text_size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[rows]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[list[pa.RecordBatch]]:
+    """The batches of ``by_text_size`` in groups, each of which ends once it holds ``at_once`` bytes."""
+    group, n_bytes = [], 0
+    for batch in by_text_size(batches):
+        group.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= at_once:
+            yield group
+            group, n_bytes = [], 0
+    if group:
+        yield group
+
+
 def hash_lists(lists: pa.Array, at_once: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """Lists of 64-bit hashes in ``portions``: the rows, their hashes end to end as unsigned numbers, their lengths."""
     lengths = pc.list_value_length(lists).to_numpy()

@@ -22,6 +22,9 @@ MAX_FILE_BYTES = 64 << 20
 _BYTE_LEVEL_SPLIT = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # The bytes that a byte-level vocabulary spells as themselves. The others are spelt from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {
+    chr(0x100 + number): byte for number, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)))
+}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -68,9 +71,7 @@ class Encoder:
         special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         ids = {token: number for token, number in spec["model"]["vocab"].items() if token not in special}
         merged = [ids[left + right] for left, right in spec["model"]["merges"]]
-        unprintable = sorted(set(range(256)) - set(_PRINTABLE_BYTES))
-        byte_of = {chr(byte): byte for byte in _PRINTABLE_BYTES} | {chr(256 + n): b for n, b in enumerate(unprintable)}
-        split = self._tokenizer.model.tokenize
+        byte_of, split = BYTE_OF_SYMBOL, self._tokenizer.model.tokenize
         if merged != sorted(set(merged)) or byte_of.keys() - ids.keys() or any(len(split(token)) > 1 for token in ids):
             return None
         ranks = {bytes(map(byte_of.__getitem__, token)): number for token, number in ids.items()}
