@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstdose.llm import recipe
+from firstdose.llm import bpe, recipe
 from firstdose.llm.corpus import read_table
 from firstdose.llm.decision_list import DecisionList
+from firstdose.llm.digests import member_digests
+from firstdose.llm.divergence import SourceProfiles
 from firstdose.llm.licences import scan_licences
 from firstdose.llm.mixing import plan_mix
 from firstdose.llm.packing import file_order, pack
+from firstdose.llm.prefix_trie import PrefixTrie
 from firstdose.llm.pseudonyms import pseudonymise
 from firstdose.llm.rule_ensemble import RuleEnsemble
 from firstdose.llm.rules import is_held_out
@@ -94,3 +97,34 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     over_limit = (F.col("n_tokens") > recipe.CONTEXT_LIMIT).alias("over_limit")
     fitting = longest_prefix_within("prefix_tokens", recipe.CONTEXT_LIMIT).alias("chars_in_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, fitting)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every text and decode its ids again; the number of ids, and digests of them and of the decoded text."""
+    tokenizer = tokenizer_file(recipe.ENCODING_TOKENIZER)
+    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words lie from each other source of its language (``pair``), and its telling ``term``s."""
+    profiles = SourceProfiles.of(read_table(spark, folder, "documents"), min_docs=recipe.MIN_TERM_DOCUMENTS)
+
+    def part(findings: DataFrame, name: str, item: str) -> DataFrame:
+        named = findings.withColumnsRenamed({item: "item", "divergence": "value"})
+        return named.select("lang", "source", F.lit(name).alias("part"), "item", "value", "rank")
+
+    terms = profiles.telling_terms(recipe.TELLING_TERMS)
+    return part(profiles.divergences(), "pair", "other").union(part(terms, "term", "term"))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with ``ends_sha256``: the digest of the ids of the conversations that end there."""
+    ends = member_digests(trie.ends(), "node", "conv_id").hint("merge")
+    digest = F.coalesce("digest", F.sha2(F.lit(""), 256))
+    return trie.nodes().join(ends, "node", "left").withColumn("ends_sha256", digest).drop("node", "digest")

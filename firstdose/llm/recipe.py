@@ -24,6 +24,11 @@ MAX_BIT_DISTANCE = 3
 
 QUALITY_THRESHOLD = 0.3
 
+ENCODING_TOKENIZER = "byte_bpe_50k.json"
+
+MIN_TERM_DOCUMENTS = 10
+TELLING_TERMS = 10
+
 PSEUDONYM_KEY_SETTING = "spark.firstdose.pseudonyms.secret"
 _TRIAL_KEY = "for trials only"
 
