@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.dates import as_day
 from firstdose.functions.names import quoted
+from firstdose.sources.ordinals import has_stored_order, with_row_numbers
 
 REASONS = ("reason_1", "reason_2", "reason_3", "reason_1_category", "reason_2_category", "reason_3_category")
 MEASURES = ("tender_joints", "swollen_joints", "pt_global", "md_global", "pt_pain", "disability", "esr")
@@ -28,7 +29,8 @@ class Layout:
     """Maps each role to the caller's column name; a role that is left out keeps its own name.
 
     Date roles accept dates, timestamps and typed text. ``row_no`` stands for stored order, which a
-    distributed table does not have: it breaks ties and must not repeat within a patient.
+    distributed table does not have: it breaks ties and must not repeat within a patient. A table that is
+    read straight from files need not have it; see ``numbered``.
     ``switch_date`` is for registries that date a switch by another column than other starts.
     """
 
@@ -66,6 +68,12 @@ class Layout:
         """The caller's names for all roles."""
         return {self.name(role.name) for role in fields(self)}
 
+    def numbered(self, table: DataFrame) -> DataFrame:
+        """The table with its stored order as ``row_no``, if it lacks that column and comes straight from files."""
+        if self.row_no in table.columns or not has_stored_order(table):
+            return table
+        return with_row_numbers(table, self.row_no)
+
     def column(self, table: DataFrame, role: str) -> Column:
         """The column of ``table`` that plays a role, with dates as days and drug names as unlabelled text."""
         name = self.name(role)
@@ -78,6 +86,7 @@ class Layout:
 
     def select(self, table: DataFrame, *roles: str, carry: Sequence[str] = ()) -> DataFrame:
         """Just these roles of ``table`` under the roles' names, followed by the ``carry`` columns as they are."""
+        table = self.numbered(table) if "row_no" in roles else table
         return table.select(*(self.column(table, role) for role in roles), *map(quoted, carry)).toDF(*roles, *carry)
 
 

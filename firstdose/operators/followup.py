@@ -79,6 +79,7 @@ def add_followup_visits(
     """
     require_absent(table, FOLLOWUP_COLUMNS)
     check_windows(windows)
+    table = layout.numbered(table)
     day, row_no, init_date, stop_date = (
         layout.column(table, role) for role in ("visitdate", "row_no", "init_date", "first_stop_date")
     )

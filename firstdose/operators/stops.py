@@ -67,6 +67,7 @@ def add_first_stop(
     show the stop's record. Every row is kept. ``per`` names columns that separate several series of one patient.
     """
     require_absent(table, (*STOP_COLUMNS, "stop_visit"))
+    table = layout.numbered(table)
     records = layout.select(exposures, "id", "generic_key", *STOP_ROLES)
     closing = records.where(is_one_of(F.col("generic_key"), drugs) & F.isnotnull("generic_stop_date"))
     stops = closing.groupBy("id").agg(first_stop().alias("stop"))

@@ -25,7 +25,7 @@ def of_patients(cohort: Cohort, patients: DataFrame, carry: Sequence[str] = ())
     def narrowed(rows: DataFrame) -> DataFrame:
         return materialize(rows_of_patients(rows.drop(*(name for name in rows.columns if name not in kept)), patients))
 
-    inputs = (partial(narrowed, rows) for rows in (cohort.visits, cohort.exposures))
+    inputs = (partial(narrowed, cohort.layout.numbered(rows)) for rows in (cohort.visits, cohort.exposures))
     visits, exposures = run_together(patients.sparkSession, inputs)
     return replace(cohort, visits=visits, exposures=exposures)
 

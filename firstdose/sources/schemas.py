@@ -89,6 +89,9 @@ SCHEMAS = {
     "value_labels": _schema(column_name=_TEXT, edition=_TEXT, code=_INT, label=_TEXT),
 }
 
+# The tables whose row_no is their own stored order.
+SNAPSHOT_TABLES = ("visits_a", "exposures_a", "visits_b", "drug_events_b")
+
 # Maintained by hand and shared by all cuts; these do not grow with the patients.
 LOOKUP_TABLES = ("drug_classes", "column_labels", "value_labels")
 

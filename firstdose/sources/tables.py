@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.dates import entered_before
 from firstdose.functions.labels import Codebook, Labels
-from firstdose.sources.schemas import LOOKUP_TABLES, SCHEMAS, check_schema
+from firstdose.sources.ordinals import with_row_numbers
+from firstdose.sources.schemas import LOOKUP_TABLES, SCHEMAS, SNAPSHOT_TABLES, check_schema
 from firstdose.sources.store import StoredTable
 from firstdose.sources.workspace import bounded_rows, run_together, small_table
 
@@ -27,12 +29,14 @@ class Tables:
     Attributes:
         lookups: where the class list and the labels lie, if not in ``folder``.
         cut_date: hide the rows that were entered on or after this day.
+        copies: checked copies of some tables, which are read in their place.
     """
 
     spark: SparkSession
     folder: str
     lookups: str | None = None
     cut_date: date | None = None
+    copies: Mapping[str, DataFrame] = field(default_factory=dict, compare=False)
 
     def as_of(self, cut_date: date) -> Tables:
         """The same tables as they stood at an earlier cut."""
@@ -42,16 +46,18 @@ class Tables:
         """A table with exactly its declared columns.
 
         The files are checked first, because Spark would silently fill a declared but missing column with nulls.
+        Visits and drug records that are delivered without ``row_no`` are numbered in their stored order.
         """
         path = f"{self.lookups if self.lookups and name in LOOKUP_TABLES else self.folder}/{name}"
         declared, filed = SCHEMAS[name], StoredTable(self.spark, path)
-        if filed.exists():
+        if name in self.copies:
+            rows = self.copies[name]
+        elif filed.exists():
             found = filed.read()
             check_schema(found.schema, name)
             rows = found.select(*declared.names)
         else:
-            check_schema(self.spark.read.parquet(f"{path}.parquet").schema, name)
-            rows = self.spark.read.schema(declared).parquet(f"{path}.parquet")
+            rows = self._delivered(f"{path}.parquet", name)
         return rows.where(entered_before(self.cut_date)) if self.cut_date and "entered_at" in declared.names else rows
 
     def variable_labels(self, edition: str = CURRENT_EDITION) -> dict[str, str]:
@@ -72,6 +78,14 @@ class Tables:
         variables, values = run_together(self.spark, readers)
         return {name: Labels(variables.get(name), values.get(name, {})) for name in variables.keys() | values.keys()}
 
+    def _delivered(self, path: str, name: str) -> DataFrame:
+        declared, found = SCHEMAS[name], self.spark.read.parquet(path).schema
+        if name not in SNAPSHOT_TABLES or "row_no" in found.names:
+            check_schema(found, name)
+            return self.spark.read.schema(declared).parquet(path)
+        check_schema(found.add(declared["row_no"]), name)
+        return with_row_numbers(self.spark.read.schema(declared).parquet(path))
+
 
 def codebook_table(spark: SparkSession, codebook: Codebook) -> DataFrame:
     """A codebook as rows: one per labelled code, and one with a null ``code`` per variable label."""
