@@ -46,11 +46,14 @@ def salted_join(
 
 
 def salted(
-    rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spread_by: Column
+    rows: DataFrame, facts: DataFrame, key: str, hot: DataFrame, spread_by: Column, coarser: int = 1
 ) -> tuple[DataFrame, DataFrame]:
-    """The two sides of a ``salted_join``: each row with its ``_slice``, and each fact once per slice of its key."""
+    """The two sides of a ``salted_join``: each row with its ``_slice``, and each fact once per slice of its key.
+
+    Where facts are many and so dear to copy, ``coarser`` takes that many slices for one.
+    """
     hot = F.broadcast(hot)
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce(F.ceil(F.col("_slices") / coarser).cast("int"), F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_slice", F.pmod(F.hash(spread_by), slices))
     copied = facts.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.drop("_slices"), copied.drop("_slices")

@@ -41,7 +41,11 @@ def collapse_exposures(
 
 
 def with_prior_therapy(
-    initiations: DataFrame, exposures: DataFrame, categories: Sequence[int], layout: Layout
+    initiations: DataFrame,
+    exposures: DataFrame,
+    categories: Sequence[int],
+    layout: Layout,
+    many_drugs: DataFrame | None = None,
 ) -> DataFrame:
     """Add the prior therapy to rows with an ``id`` and an ``init_date``, given once per drug or day.
 
@@ -50,7 +54,7 @@ def with_prior_therapy(
     courses = collapse_exposures(exposures, categories, layout)
     by_name = F.struct(F.isnull("generic_key").alias("unnamed"), *_SHOWN.values())
     starts = courses.groupBy("id", "generic_start_date").agg(F.min(by_name).alias("course"))
-    line = Timeline.of(initiations, "init_date", starts, "generic_start_date")
+    line = Timeline.of(initiations, "init_date", starts, "generic_start_date", many_drugs=many_drugs)
     found = line.with_columns(_prior=line.nearest(line.earlier)).probes()
     shown = (f"_prior.course.{source} AS {name}" for name, source in _SHOWN.items())
     return found.selectExpr("*", *shown).drop("_prior")
@@ -74,6 +78,7 @@ def add_prior_therapy(
     without a patient, a date or an earlier drug. A patient may have any number of dates.
     """
     require_absent(table, PRIOR_COLUMNS)
+    table = layout.numbered(table)
     series = Series.of(table, layout, layout.column(table, "init_date"), per=["_day"], n_slices=_SLICES_PER_DAY)
     found = with_prior_therapy(series.reduced(F.max("_day").alias("init_date")), exposures, categories, layout)
     extended = series.extended(found, PRIOR_COLUMNS, {name: F.col(name) for name in PRIOR_COLUMNS})

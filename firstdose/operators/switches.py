@@ -38,7 +38,12 @@ def _possible_switches(exposures: DataFrame, categories: Sequence[int], layout:
 
 
 def with_switch(
-    series: DataFrame, stop_date: str, exposures: DataFrame, categories: Sequence[int], layout: Layout
+    series: DataFrame,
+    stop_date: str,
+    exposures: DataFrame,
+    categories: Sequence[int],
+    layout: Layout,
+    many_drugs: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``switch``: the first start on or after ``stop_date`` of a drug other than the row's ``druggrp``.
 
@@ -46,7 +51,7 @@ def with_switch(
     which the same scan finds however many restarts lie between.
     """
     starts = _possible_switches(exposures, categories, layout)
-    line = Timeline.of(series, stop_date, starts, "switch_date", tie_break=["drug", "row_no"])
+    line = Timeline.of(series, stop_date, starts, "switch_date", tie_break=["drug", "row_no"], many_drugs=many_drugs)
     onward, following = line.onward, F.col("_next")
     line = line.with_columns(_next=line.nearest(onward))
     name_change = F.when(following["drug"] != line.event["drug"], following)
@@ -86,6 +91,7 @@ def add_first_switch(
     stacked over drugs, pass ``per=["druggrp"]``.
     """
     require_absent(table, (*SWITCH_COLUMNS, "switch_visit"))
+    table = layout.numbered(table)
     day, row_no, stop_date, drug = (
         layout.column(table, role) for role in ("visitdate", "row_no", "first_stop_date", "druggrp")
     )

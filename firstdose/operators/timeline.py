@@ -2,7 +2,9 @@
 
 Rows that ask about a day (probes) and the dated events of the same patient are put in one table and
 scanned once in day order, so the work is their sum rather than their product. Callers reduce both sides
-first, to a row per day or per drug; a patient's share is then bounded however many records they have.
+first, to a row per day or per drug; a patient's share is then bounded however many records they have. A patient
+with very many drugs has too many probes even so, perhaps all on one day. Those are dealt into slices, and
+each slice is scanned with its own copy of the events.
 """
 
 from __future__ import annotations
@@ -13,6 +15,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from firstdose.operators.joins import salted
+
+# A scan costs a drug far less than its lookups in a calendar, so a slice here is many of the slices there.
+_COARSER = 25
+
 
 @dataclass(frozen=True)
 class Timeline:
@@ -20,15 +27,29 @@ class Timeline:
 
     rows: DataFrame
     tie_break: Sequence[str] = ()
+    scanned_by: Sequence[str] = ("id",)
 
     @classmethod
     def of(
-        cls, probes: DataFrame, probe_day: str, events: DataFrame, event_day: str, tie_break: Sequence[str] = ()
+        cls,
+        probes: DataFrame,
+        probe_day: str,
+        events: DataFrame,
+        event_day: str,
+        tie_break: Sequence[str] = (),
+        many_drugs: DataFrame | None = None,
     ) -> Timeline:
-        """Interleave two tables that both name the patient ``id``."""
+        """Interleave two tables that both name the patient ``id``.
+
+        Given the ``patients_with_many_drugs``, their probes are dealt out by ``druggrp``.
+        """
         content = F.struct(*(name for name in events.columns if name != "id"))
-        dated = events.select("id", F.col(event_day).alias("_day"), content.alias("_event"))
-        return cls(probes.withColumn("_day", F.col(probe_day)).unionByName(dated, allowMissingColumns=True), tie_break)
+        dated, key = events.select("id", F.col(event_day).alias("_day"), content.alias("_event")), ["id"]
+        if many_drugs is not None:
+            probes, dated = salted(probes, dated, "id", many_drugs, F.col("druggrp"), _COARSER)
+            key.append("_slice")
+        rows = probes.withColumn("_day", F.col(probe_day)).unionByName(dated, allowMissingColumns=True)
+        return cls(rows, tie_break, key)
 
     @property
     def event(self) -> Column:
@@ -59,11 +80,10 @@ class Timeline:
 
     def probes(self) -> DataFrame:
         """The probes again, with the columns that were added."""
-        return self.rows.where(self.event.isNull()).drop("_day", "_event")
+        return self.rows.where(self.event.isNull()).drop("_day", "_event", "_slice")
 
     def _order(self) -> list[Column]:
         return [F.col("_day"), self.event.isNotNull(), *(self.event[name] for name in self.tie_break)]
 
-    @staticmethod
-    def _rows_ahead(order: list[Column]) -> WindowSpec:
-        return Window.partitionBy("id").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    def _rows_ahead(self, order: list[Column]) -> WindowSpec:
+        return Window.partitionBy(*self.scanned_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

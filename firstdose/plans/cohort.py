@@ -2,14 +2,14 @@
 
 Every rule is decided on one row per initiator: exposures are reduced to initiations, stops and starts, and
 visits to one calendar per patient. Reports read those rows directly. Only the visit-level table goes back
-to the visits. The join to the calendars is salted for patients with very many drugs, and the join to the visits
-for those whose drugs times visits are very many.
+to the visits. The as-of lookups and the join to the calendars are salted for patients with very many drugs, and
+the join to the visits for those whose drugs times visits are very many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Flag, auto
 
 from pyspark.sql import Column, DataFrame
@@ -56,7 +56,7 @@ class Cohort:
     """The initiators of some drugs in a registry's visits and exposures. A patient's drugs never mix.
 
     For named drugs, most visits of other patients are sieved out as they are read. ``narrowed`` tells that the
-    inputs hold only initiators anyway.
+    inputs hold only initiators anyway. If they are not ``skewed``, no patient is large and nothing is salted.
     """
 
     visits: DataFrame
@@ -65,6 +65,7 @@ class Cohort:
     protocol: Protocol = Protocol()
     layout: Layout = Layout()
     narrowed: bool = False
+    skewed: bool = True
 
     def visit_records(self, carry: Sequence[str] = (), *, ordered: bool = True) -> DataFrame:
         """The visit records of at least the initiators, under the roles' names and with the ``carry`` columns.
@@ -89,7 +90,7 @@ class Cohort:
         calendars = detailed_calendars(distinct_visits(self.visit_records())) if same_day_rows else self.calendars()
         many_drugs = self._patients_with_many_drugs()
         if many_drugs is None:
-            return drugs.join(calendars, "id", how)
+            return drugs.join(calendars if self.skewed else calendars.hint("merge"), "id", how)
         return salted_join(drugs, calendars, "id", many_drugs, F.col("druggrp"), how)
 
     def initiations(self, steps: Step = Step.BASELINE) -> DataFrame:
@@ -104,11 +105,10 @@ class Cohort:
         else:
             records, facts = self.drug_records().where(is_initiation()), [first_initiation().alias("init_date")]
         found = records.groupBy("id", "druggrp").agg(*facts).where("init_date IS NOT NULL")
-        categories = self.protocol.categories
-        if Step.SWITCH in steps:
-            found = with_switch(found, "stop.generic_stop_date", self.exposures, categories, self.layout)
-        if Step.PRIOR in steps:
-            found = with_prior_therapy(found, self.exposures, categories, self.layout)
+        if Step.SWITCH in steps or Step.PRIOR in steps:
+            among = self.exposures, self.protocol.categories, self.layout, self._patients_with_many_drugs()
+            found = with_switch(found, "stop.generic_stop_date", *among) if Step.SWITCH in steps else found
+            found = with_prior_therapy(found, *among) if Step.PRIOR in steps else found
         return found
 
     def initiators(self, steps: Step = Step.ALL, *, same_day_rows: bool = False) -> DataFrame:
@@ -139,6 +139,9 @@ class Cohort:
         ``measures`` names columns of the visits to add, at each visit and, prefixed ``base_``, at baseline.
         ``row_numbers`` adds each visit's ``row_no``, which steps that are applied separately need for ties.
         """
+        breaks_ties = Step.FOLLOWUP in steps or measures or row_numbers
+        if breaks_ties and (numbered := self.layout.numbered(self.visits)) is not self.visits:
+            return replace(self, visits=numbered).table(steps, measures=measures, row_numbers=row_numbers)
         initiators = self.initiators(steps, same_day_rows=Step.FOLLOWUP in steps)
         if measures:
             initiators = with_baseline_values(initiators, self.visit_records(measures), measures)
@@ -168,6 +171,8 @@ class Cohort:
 
     def paired(self, visits: DataFrame, initiators: DataFrame, spread_by: Column) -> DataFrame:
         """Join rows that stand for a patient's visits or visit days to all of that patient's ``initiators``."""
+        if not self.skewed:
+            return visits.join(initiators.hint("merge"), "id")
         distinct = distinct_visits(self.visit_records(ordered=False))
         # Counting a column that the other uses need too lets them all share one scan and shuffle of the visits.
         sizes = distinct.groupBy("id").agg(F.count("row_no" if "row_no" in distinct.columns else "*").alias("load"))
@@ -179,7 +184,7 @@ class Cohort:
 
     def _patients_with_many_drugs(self) -> DataFrame | None:
         """There can be none if the cohort has only a few drugs."""
-        if self.drugs is not None and len(drug_list(self.drugs)) <= DRUGS_PER_SLICE:
+        if not self.skewed or (self.drugs is not None and len(drug_list(self.drugs)) <= DRUGS_PER_SLICE):
             return None
         return patients_with_many_drugs(self.drug_records(), "druggrp")
 
@@ -223,9 +228,10 @@ def baseline_visits(
 ) -> DataFrame:
     """Step 1 on its own: the distinct visits of a drug's initiators from their baseline visit on.
 
-    The result has the roles' own column names, and keeps each visit's ``row_no``, if there is one, for the later
+    The result has the roles' own column names, and keeps each visit's given or derived ``row_no`` for the later
     steps. With ``publish`` the cohort can also be queried as the view ``<drug>_base_visit``.
     """
+    visits = layout.numbered(visits)
     cohort = Cohort(visits, exposures, drug, Protocol(cutoff_days=cutoff_days), layout)
     rows = cohort.table(Step.BASELINE, row_numbers=layout.row_no in visits.columns)
     if publish:
