@@ -25,7 +25,11 @@ class Labels:
     @classmethod
     def of(cls, table: DataFrame, name: str) -> Labels:
         """The labels that a column carries."""
-        metadata = table.schema[name].metadata
+        return cls.from_metadata(table.schema[name].metadata)
+
+    @classmethod
+    def from_metadata(cls, metadata: Mapping) -> Labels:
+        """The labels in a column's metadata."""
         return cls(metadata.get("label"), {int(code): text for code, text in metadata.get("labels", {}).items()})
 
     def metadata(self) -> dict:
@@ -59,17 +63,18 @@ def with_labels(table: DataFrame, codebook: Codebook) -> DataFrame:
     return table.select(*map(labelled, table.columns))
 
 
+def value_label(table: DataFrame, name: str) -> Column:
+    """The label of each code in a column; null for null and for codes without one."""
+    values = Labels.of(table, name).values
+    if not values:
+        return F.lit(None).cast("string")
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col(quoted(name))]
+
+
 def with_codes_as_text(table: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Replace the codes in some columns by their value labels, for tools that drop metadata.
 
     A code without a label is kept as its digits, and null stays null.
     """
-    codebook = {name: Labels.of(table, name) for name in columns}
-
-    def as_text(name: str) -> Column:
-        code, values = F.col(quoted(name)), codebook[name].values
-        texts = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-        return F.coalesce(texts[code], code.cast("string")) if values else code.cast("string")
-
-    decoded = table.withColumns({name: as_text(name) for name in codebook})
-    return with_labels(decoded, {name: Labels(labels.variable) for name, labels in codebook.items()})
+    texts = {name: F.coalesce(value_label(table, name), F.col(quoted(name)).cast("string")) for name in columns}
+    return with_labels(table.withColumns(texts), {name: Labels(Labels.of(table, name).variable) for name in texts})

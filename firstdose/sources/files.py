@@ -1,11 +1,19 @@
-"""Small files and folder listings on any file system that the Spark session can reach."""
+"""Files and folder listings on shared file systems: for the session, and for the Python side of its tasks."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Sequence
+from io import BufferedReader
+from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
+_READ_AHEAD_BYTES = 1 << 18
+
 
 class Folder:
     """A folder on HDFS, an object store or a mounted disk, reached through Spark's Hadoop client."""
@@ -16,6 +24,14 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The path in full, with its file system, so that it means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in the folder; none if it does not exist."""
         if not self._files.exists(self._path):
@@ -53,3 +69,50 @@ class Folder:
         final = self._new_path(self._path, new_name)
         if self._files.exists(final) or not self._files.rename(self._new_path(self._path, name), final):
             raise FileExistsError(f"{final.toString()} was written by another run in the meantime")
+
+
+class TaskFolder:
+    """A folder as a task's Python reaches it, which has no Hadoop client: through PyArrow's file systems."""
+
+    def __init__(self, path: str) -> None:
+        self._files, self._path = _arrow_path(path)
+
+    @classmethod
+    def sizes(cls, paths: Sequence[str]) -> dict[str, int]:
+        """The bytes of each of some files, from one listing per folder."""
+        folders = {path.rpartition("/")[0] for path in paths}
+        listed = {f"{folder}/{name}": size for folder in folders for name, size in cls(folder)._listing().items()}
+        return {path: listed[path] for path in paths}
+
+    def names(self) -> list[str]:
+        """The sorted names in the folder; none if it does not exist."""
+        return sorted(self._listing())
+
+    def create(self, name: str, content: Iterable[bytes]) -> None:
+        """Make a file that gets its name only once it is whole. Until then it is ``_draft-<name>.tmp``."""
+        self._files.create_dir(self._path)
+        draft = f"{self._path}/_draft-{name}.tmp"
+        with self._files.open_output_stream(draft, compression=None) as stream:
+            for piece in content:
+                stream.write(piece)
+        self._files.move(draft, f"{self._path}/{name}")
+
+    def remove_own(self, mark: str, keep: Iterable[str] = ()) -> None:
+        """Remove the files that this run made under a random ``mark`` in their names, but for those to ``keep``."""
+        for name in {name for name in self.names() if mark in name}.difference(keep):
+            self._files.delete_file(f"{self._path}/{name}")
+
+    def _listing(self) -> dict[str, int]:
+        found = self._files.get_file_info(FileSelector(self._path, allow_not_found=True))
+        return {info.base_name: info.size for info in found}
+
+
+def open_in_task(path: str) -> BinaryIO:
+    """Open a file for reading at any offset, as a ``TaskFolder`` would reach it."""
+    files, name = _arrow_path(path)
+    return BufferedReader(files.open_input_file(name), _READ_AHEAD_BYTES)
+
+
+def _arrow_path(path: str) -> tuple[FileSystem, str]:
+    uri = f"file:{path}" if path.startswith("/") else re.sub(r"^s3[an]:", "s3:", path)
+    return FileSystem.from_uri(quote(uri, safe=":/@"))
