@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firstdose.functions.labels import codebook_of, with_labels
 from firstdose.jobs.all_drugs import DRUG_FOLDER
 from firstdose.jobs.snapshots import Cut
 from firstdose.operators.compare import KEY_COUNTS, Comparison, with_patient_id
@@ -26,13 +27,18 @@ def run_quality_check(
     production_path: str,
     report_date: date,
     key: Sequence[str] = COMPARISON_KEY,
+    *,
+    null_text_is_empty: bool = False,
 ) -> DataFrame:
     """Compare two stored tables on all variables, types and labels, and return one line per column.
 
     The report is kept in the cut's ``QC`` folder under its date, together with both paths and the key.
+    ``null_text_is_empty`` is for a copy that came through a format without null text.
     """
     new, production = (with_patient_id(read_any(spark, path)).drop(DRUG_FOLDER) for path in (new_path, production_path))
-    report = Comparison(new, production, key).summary()
+    if null_text_is_empty:
+        new, production = (with_labels(table.fillna(""), codebook_of(table)) for table in (new, production))
+    report = Comparison(new, production, key, mostly_equal=True).summary()
     annotated = report.withColumns(
         {
             "error_code": F.when(F.col("status") == "type_mismatch", TYPE_MISMATCH_CODE).otherwise(0),

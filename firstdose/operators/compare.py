@@ -4,19 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
-
+from pyspark.sql.types import (
+    AtomicType,
+    BooleanType,
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from firstdose.functions.digests import row_hash, sum_of_hashes
 from firstdose.functions.labels import Codebook, codebook_of
 from firstdose.functions.names import quoted
 from firstdose.layout import SchemaError
-from firstdose.operators.joins import null_safe_join
+from firstdose.operators.joins import SIEVE_WORD_BITS, null_safe_join
+from firstdose.sources.workspace import materialize
 
 _KEY_KINDS = ("only_new", "only_production", "ambiguous", "matched")
 KEY_COUNTS = tuple(f"n_{kind}" for kind in _KEY_KINDS)
 
+_SPARE_BITS = 64 - SIEVE_WORD_BITS - 6
+_WORD, _BIT = "shiftright(_bucket, 6)", "shiftleft(1L, int(_bucket & 63))"
+
 
 def with_patient_id(table: DataFrame) -> DataFrame:
     """Call the patient column ``id`` in tables of the older system, which calls it ``subject_number``."""
@@ -47,11 +62,15 @@ class Comparison:
 
     A key is *matched* if each side has exactly one row for it. With several rows on either side it is
     *ambiguous* and its values are not compared, so repeated keys never multiply.
+
+    Tables that are ``mostly_equal`` are first compared by the digests of small buckets of rows, and only the rows of
+    buckets that differ are shuffled with their values. That costs one more scan and changes no finding.
     """
 
     new: DataFrame
     production: DataFrame
     key: Sequence[str]
+    mostly_equal: bool = False
 
     def __post_init__(self) -> None:
         for side, table in (("new", self.new), ("production", self.production)):
@@ -96,7 +115,10 @@ class Comparison:
             "array<struct<column_name: string, status: string, n_different: bigint, label_conflict: boolean>>"
         )
         key_counts = (F.count_if(kind == value).alias(name) for value, name in zip(_KEY_KINDS, KEY_COUNTS, strict=True))
-        return self._keys().agg(lines.alias("lines"), *key_counts).select(F.inline("lines"), *KEY_COUNTS)
+        keys = self._keys()
+        if self._by_digests():
+            keys = keys.unionByName(self._settled_keys(), allowMissingColumns=True)
+        return keys.agg(lines.alias("lines"), *key_counts).select(F.inline("lines"), *KEY_COUNTS)
 
     def differences(self) -> DataFrame:
         """One row per unmatched or ambiguous key, and one per differing value with both sides as text."""
@@ -118,13 +140,62 @@ class Comparison:
     def _compared(self) -> list[str]:
         return [name for name, status in self.column_status().items() if status == "compared"]
 
+    def _by_digests(self) -> bool:
+        """Keys that are equal only after a conversion, like 7 and '07', could fall into different buckets."""
+        types = ((self.new.schema[name].dataType, self.production.schema[name].dataType) for name in self.key)
+        return self.mostly_equal and not any(_common_type(*pair) for pair in types)
+
+    def _alike(self, name: str) -> Column:
+        """A column in the type that both sides are compared in, so that equal values hash alike."""
+        new, production = (table.select(quoted(name)) for table in (self.new, self.production))
+        types = [table.schema[0].dataType for table in (new, production)]
+        if types[0] == types[1]:
+            return F.col(quoted(name))
+        return F.col(quoted(name)).cast(_common_type(*types) or new.union(production).schema[0].dataType)
+
+    def _bucketed(self, table: DataFrame) -> DataFrame:
+        """The rows that take part, each with its ``_bucket``.
+
+        A bucket's rows agree in all of the key but its last column. Such rows tend to be stored together, so most
+        digests are complete on the map side.
+        """
+        bucket = F.shiftrightunsigned(row_hash([self._alike(name) for name in self.key[:-1] or self.key]), _SPARE_BITS)
+        return table.dropna(subset=[quoted(name) for name in self.key]).withColumn("_bucket", bucket)
+
+    @cached_property
+    def _disputed(self) -> DataFrame:
+        """The buckets that differ, as one bit each in words of 64: at most a million rows, and so safe to broadcast."""
+        types = {column.name: column.dataType for column in self.new.schema}
+        values = [
+            self._alike(name) if isinstance(types[name], AtomicType) else F.to_json(self._alike(name))
+            for name in (*self.key, *self._compared())
+        ]
+        new, production = (
+            self._bucketed(table).select("_bucket", F.lit(sign).alias("sign"), row_hash(values).alias("hash"))
+            for table, sign in ((self.new, 1), (self.production, -1))
+        )
+        signed_hash = F.col("sign") * F.shiftright("hash", 1)
+        differs = (F.sum("sign") != 0) | (sum_of_hashes(signed_hash) != 0)
+        buckets = new.union(production).groupBy("_bucket").agg(differs.alias("differs")).where("differs")
+        return materialize(buckets.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BIT}) AS _bits")))
+
+    def _in_dispute(self, table: DataFrame, how: str = "left_semi") -> DataFrame:
+        is_marked = F.expr(f"_word = {_WORD} AND _bits & {_BIT} != 0")
+        return self._bucketed(table).join(F.broadcast(self._disputed), is_marked, how)
+
+    def _settled_keys(self) -> DataFrame:
+        """The ``kind`` of each key in the buckets that agree. One side's keys are enough to tell it."""
+        keys = self._in_dispute(self.new, "left_anti").groupBy(*map(quoted, self.key))
+        kind = F.when(F.count("*") > 1, "ambiguous").otherwise("matched")
+        return keys.agg(kind.alias("_kind")).select(F.col("_kind").alias("kind"))
+
     def _keys(self) -> DataFrame:
-        """One row per distinct ``key`` with its ``kind``, and a row of each side as ``new`` and ``production``."""
+        """One row per unsettled ``key`` with its ``kind``, and a row of each side as ``new`` and ``production``."""
         key = [quoted(name) for name in self.key]
         values = F.struct(*map(quoted, self._compared()))
 
         def once(table: DataFrame, side: str) -> DataFrame:
-            groups = table.dropna(subset=key).groupBy(*key)
+            groups = (self._in_dispute(table) if self._by_digests() else table.dropna(subset=key)).groupBy(*key)
             return groups.agg(F.count("*").alias(f"_n_{side}"), F.any_value(values).alias(f"_{side}"))
 
         kind = (

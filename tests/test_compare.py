@@ -6,16 +6,18 @@ from functools import cache
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstdose import Comparison, Labels, SchemaError, with_labels
+from firstdose.operators import compare
 from firstdose.operators.compare import changed_rows
 from firstdose.quality.spelling import nearest_listed
-from firstdose.sources.workspace import small_table
+from firstdose.sources.workspace import materialize, small_table
 from tests.support import tuples
 
 
-@pytest.fixture
-def comparison(spark):
+@pytest.fixture(params=[False, True], ids=["whole", "by digests"])
+def comparison(spark, request):
     new = small_table(
         spark,
         [(1, 5, 1, 0), (2, None, 1, 0), (3, 5, 1, 0), (4, 5, 1, 0), (4, 5, 1, 0), (None, 5, 1, 0)],
@@ -26,7 +28,7 @@ def comparison(spark):
         [(1, 5, "1", 0), (2, 7, "1", 0), (4, 6, "1", 0), (5, 5, "1", 0), (5, 5, "1", 0), (None, 5, "1", 0)],
         "`the.key` int, kind bigint, number string, dropped int",
     )
-    return Comparison(with_labels(new, {"kind": Labels(values={5: "five"})}), production, ["the.key"])
+    return Comparison(with_labels(new, {"kind": Labels(values={5: "five"})}), production, ["the.key"], request.param)
 
 
 def test_summary_tells_presence_types_labels_and_values_apart(comparison):
@@ -98,3 +100,38 @@ def test_types_other_than_text_are_compared_in_a_common_one(spark):
     production = spark.range(3).selectExpr("id", hours_later, "int(id) AS flag", "id AS odd")
     summary = Comparison(new, production, ["id"]).summary().select("column_name", "status", "n_different")
     assert tuples(summary) == [("flag", "compared", 1), ("odd", "compared", 3), ("seen", "compared", 2)]
+
+
+def bytes_shuffled(plan) -> int:
+    """What a plan without adaptive execution wrote to shuffle files."""
+    own, children = plan.metrics().get("shuffleBytesWritten"), plan.children()
+    below = sum(bytes_shuffled(children.apply(n)) for n in range(children.size()))
+    return below + (own.get().value() if own.isDefined() else 0)
+
+
+def test_tables_that_mostly_agree_give_the_same_report_for_a_fraction_of_the_shuffle(spark, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(compare, "materialize", lambda digests: digests)
+    values = (f"nullif(hash(id, {number}) % 1000, 0) AS value_{number}" for number in range(25))
+    rows = spark.range(200_000).selectExpr("id AS n", "id DIV 12 AS patient", "id % 12 AS visit", *values)
+    repeated = rows.where("n % 20000 = 3")
+    new = materialize(rows.union(repeated).where("n != 50").drop("n"))
+    changed = rows.withColumn("value_7", F.expr("if(n % 1000 = 0, NULL, double(value_7))"))
+    production = materialize(changed.union(repeated).union(rows.where("n = 99")).where("n != 70").drop("n"))
+    reports, shuffled = [], []
+    for mostly_equal in (False, True):
+        comparison = Comparison(new, production, ["patient", "visit"], mostly_equal)
+        summary = comparison.summary()
+        reports.append(summary.collect() + tuples(comparison.differences()))
+        shuffled.append(bytes_shuffled(summary._jdf.queryExecution().executedPlan()))
+    assert reports[0] == reports[1] and reports[0][0][-4:] == (1, 1, 11, 199_987)
+    assert shuffled[1] < shuffled[0] / 10
+
+
+def test_digests_notice_a_moved_null_and_keys_of_other_types_are_still_matched(spark):
+    new = small_table(spark, [(7, None, 1, [1, None])], "key int, a int, b int, c array<int>")
+    for key, kind in ((7.0, "double"), ("07", "string")):
+        production = small_table(spark, [(key, 1, None, [None, 1])], f"key {kind}, a int, b int, c array<int>")
+        summary = Comparison(new, production, ["key"], mostly_equal=True).summary()
+        assert tuples(summary.select("n_different", "n_matched")) == [(1, 1)] * 3
