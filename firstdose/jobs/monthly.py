@@ -26,22 +26,38 @@ def drug_table(spark: SparkSession, cut: Cut, drug: str, file_format: str = "par
 
 
 def monthly_table(
-    spark: SparkSession, cut: Cut, drug: str, *, protocol: Protocol | None = None, lookups: str | None = None
+    spark: SparkSession,
+    cut: Cut,
+    drug: str,
+    *,
+    protocol: Protocol | None = None,
+    lookups: str | None = None,
+    check_keys: bool = False,
 ) -> DataFrame:
-    """One drug's labelled initiator table from a cut's snapshot, by the registry's protocol unless one is given."""
-    cohort = cut.registry.cohort(cut.tables(spark, lookups), drug, protocol=protocol, edition=CURRENT_EDITION)
-    return of_initiators(cohort).table()
+    """One drug's labelled initiator table from a cut's snapshot, by the registry's protocol unless one is given.
+
+    With ``check_keys``, a snapshot that breaks one of the registry's key rules raises ``CardinalityError``.
+    """
+    tables = cut.tables(spark, lookups)
+    source = cut.registry.checked(tables) if check_keys else tables
+    return of_initiators(cut.registry.cohort(source, drug, protocol=protocol, edition=CURRENT_EDITION)).table()
 
 
 def run_monthly(
-    spark: SparkSession, cut: Cut, drug: str, *, protocol: Protocol | None = None, lookups: str | None = None
+    spark: SparkSession,
+    cut: Cut,
+    drug: str,
+    *,
+    protocol: Protocol | None = None,
+    lookups: str | None = None,
+    check_keys: bool = False,
 ) -> DataFrame:
     """Store the ``monthly_table`` in both file formats, replacing an earlier run, and return it as read back.
 
     The rows are sorted by patient and visit across all files, which also splits a very large patient. The
     second format is written from the first, so the table is built once.
     """
-    rows = monthly_table(spark, cut, drug, protocol=protocol, lookups=lookups)
+    rows = monthly_table(spark, cut, drug, protocol=protocol, lookups=lookups, check_keys=check_keys)
     built_by = build_record(protocol or cut.registry.protocol, drug)
     for file_format in FILE_FORMATS:
         stored = drug_table(spark, cut, drug, file_format)

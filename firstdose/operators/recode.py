@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from firstdose.functions.names import clean_name
 from firstdose.functions.reasons import EFFECTIVENESS, OTHER_REASON, SAFETY, category_name, reason_category
+from firstdose.operators.guards import UniqueKey
 from firstdose.operators.joins import null_safe_join
 from firstdose.protocol import OTHER_DRUG
 
 _REASON_FIELDS = ("reason1", "reason2", "reason3")
 
+ONE_CLASS_PER_NAME = UniqueKey("drug_classes", ("drug_name",))
+
 
 def with_drug_category(events: DataFrame, drug_classes: DataFrame, drug: str = "drugkey") -> DataFrame:
-    """Add the ``drug_category`` listed for the cleaned drug name; null and unlisted names get the class "other"."""
-    listed = drug_classes.select(F.col("drug_name").alias("_listed"), F.col("drug_category").alias("_category"))
+    """Add the ``drug_category`` listed for the cleaned drug name; null and unlisted names get the class "other".
+
+    A name that is listed twice would double its events, so it fails the job.
+    """
+    classes = ONE_CLASS_PER_NAME.enforced(drug_classes)
+    listed = classes.select(F.col("drug_name").alias("_listed"), F.col("drug_category").alias("_category"))
     matched = events.join(listed, clean_name(drug) == F.col("_listed"), "left")
     return matched.withColumn("drug_category", F.coalesce("_category", F.lit(OTHER_DRUG))).drop("_listed", "_category")
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from firstdose.functions.labels import with_labels
 from firstdose.functions.names import Drugs
 from firstdose.layout import Layout
-from firstdose.operators.recode import events_as_exposures
+from firstdose.operators.guards import CardinalityError, UniqueKey, Violation
+from firstdose.operators.recode import ONE_CLASS_PER_NAME, events_as_exposures
 from firstdose.plans.cohort import Cohort
 from firstdose.protocol import BIOLOGIC, JAK_INHIBITOR, MONTHLY_WINDOWS, PDE4_INHIBITOR, TYK2_INHIBITOR, Protocol
 from firstdose.sources.tables import Tables
@@ -45,6 +47,27 @@ class Registry:
         """What "every drug" means here: each name that occurs, as it is spelt."""
         return None
 
+    def key_rules(self) -> list[UniqueKey]:
+        """The keys that the steps rely on not to repeat."""
+        return [UniqueKey(name, (self.layout.id, self.layout.row_no)) for name in (self.visits_table, self.drugs_table)]
+
+    def checked(self, tables: Tables) -> Tables:
+        """The tables, read once into copies of the columns that the steps need, if they keep all ``key_rules``.
+
+        Otherwise a ``CardinalityError`` names each table and rule that is broken, whether or not a cohort would notice.
+        """
+
+        def staged(key: UniqueKey) -> tuple[DataFrame, Violation | None]:
+            rows = tables.read(key.table_name)
+            unused = set(rows.columns) - self.layout.names() - {"entered_at"}
+            return key.staged(rows.drop(*unused) if key.table_name == self.visits_table else rows)
+
+        keys = self.key_rules()
+        copies, violations = zip(*run_together(tables.spark, (partial(staged, key) for key in keys)), strict=True)
+        if any(violations):
+            raise CardinalityError(list(filter(None, violations)))
+        return replace(tables, copies={key.table_name: copy for key, copy in zip(keys, copies, strict=True)})
+
     def cohort(
         self, tables: Tables, drugs: Drugs = None, *, protocol: Protocol | None = None, edition: str | None = None
     ) -> Cohort:
@@ -67,6 +90,9 @@ class EventRegistry(Registry):
     def exposures(self, tables: Tables) -> DataFrame:
         return events_as_exposures(tables.read(self.drugs_table), broadcast_if_small(tables.read("drug_classes")))
 
+    def key_rules(self) -> list[UniqueKey]:
+        return [*super().key_rules(), ONE_CLASS_PER_NAME]
+
     def all_drugs(self, tables: Tables) -> Drugs:
         """What "every drug" means here: the names that the class list puts in an eligible class."""
         eligible = tables.read("drug_classes").where(F.col("drug_category").isin(*self.protocol.categories))
