@@ -19,6 +19,7 @@ from firstdose.plans.cohort import Cohort
 from firstdose.plans.narrowing import of_initiators
 from firstdose.plans.registries import Registry
 from firstdose.protocol import Protocol
+from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import Tables
 from firstdose.sources.workspace import run_together, small_table
 
@@ -36,9 +37,8 @@ def _stacked_table(spark: SparkSession, cut: Cut, drugs: Drugs) -> StackedTable:
     return all_drugs_table(spark, cut) if drugs is None else StackedTable(spark, f"{cut.folder}/listed_initiators")
 
 
-def _built_by(spark: SparkSession, cut: Cut, drugs: Drugs) -> dict | None:
-    table = drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs).stored
-    return table.built_by()
+def _stored(spark: SparkSession, cut: Cut, drugs: Drugs) -> StoredTable:
+    return drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs).stored
 
 
 def _store_cut(cohort: Cohort, cut: Cut, drugs: Drugs) -> None:
@@ -55,6 +55,23 @@ def read_cut(spark: SparkSession, cut: Cut, drugs: Drugs) -> DataFrame:
     return (drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs)).read()
 
 
+def read_cuts(spark: SparkSession, cuts: Sequence[Cut], drugs: Drugs) -> DataFrame:
+    """Several cuts' tables as one, with ``cut_date`` first.
+
+    However many they are, they take one scan, which tells each row's cut from its file's dated folder. Only a table
+    that has had upserts since it was built is read on its own.
+    """
+    folders = {cut.cut_date: _stored(spark, cut, drugs).folders() for cut in cuts}
+    plain = [cut for cut in cuts if len(folders[cut.cut_date]) == 1]
+    amended = (cut for cut in cuts if cut not in plain)
+    tables = [read_cut(spark, cut, drugs).select(F.lit(cut.cut_date).alias("cut_date"), "*") for cut in amended]
+    if plain:
+        reader = spark.read.schema(read_cut(spark, plain[0], drugs).schema).option("recursiveFileLookup", True)
+        cut_date = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1).cast("date").alias("cut_date")
+        tables.append(reader.parquet(*(folders[cut.cut_date][0] for cut in plain)).select(cut_date, "*"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def run_backfill(
     live: Tables,
     root: str,
@@ -74,7 +91,7 @@ def run_backfill(
     """
     spark, cuts = live.spark, monthly_cuts(root, registry, first, last)
     wanted = build_record(protocol or registry.protocol, drugs)
-    unfinished = [cut for cut in cuts if _built_by(spark, cut, drugs) != wanted]
+    unfinished = [cut for cut in cuts if _stored(spark, cut, drugs).built_by() != wanted]
     if unfinished:
         cohort = registry.cohort(live, drugs, protocol=protocol, edition=edition)
         cohort = cohort if drugs is None else of_initiators(cohort, carry=["entered_at"])
@@ -84,10 +101,10 @@ def run_backfill(
 
 def describe_cuts(spark: SparkSession, cuts: Sequence[Cut], drugs: Drugs) -> DataFrame:
     """Count each cut's stored rows and patients, and the patients who entered or left since the cut before."""
-    tables = (read_cut(spark, cut, drugs).withColumn("cut", F.lit(number)) for number, cut in enumerate(cuts))
+    number = F.array_position(F.lit([cut.cut_date for cut in cuts]), F.col("cut_date")).cast("int") - 1
     patients = (
-        reduce(DataFrame.unionByName, tables)
-        .groupBy("id", "cut")
+        read_cuts(spark, cuts, drugs)
+        .groupBy("id", number.alias("cut"))
         .agg(
             F.count("*").alias("rows"),
             F.count("fu_grp").alias("followups"),
