@@ -12,6 +12,7 @@ from firstdose import (
     REGISTRY_A,
     REGISTRY_B,
     Cohort,
+    Labels,
     Step,
     StoredTable,
     Tables,
@@ -21,7 +22,9 @@ from firstdose import (
     add_prior_therapy,
     codebook_of,
     study,
+    with_labels,
 )
+from firstdose.jobs.bucketing import BucketedSnapshot
 from firstdose.models import next_drug
 from firstdose.operators import joins
 from firstdose.operators.courses import therapy_lines
@@ -115,6 +118,33 @@ def test_one_patients_thousands_of_drugs_are_spread_over_the_tasks(many_spelling
     assert_same(many_spellings.table().where("druggrp = 'drug 1234'"), alone.table())
 
 
+def test_the_lookups_of_a_patient_with_very_many_spellings_are_spread_even_within_a_day(cluster, skewed_visits):
+    n_spellings, start = 1_000_000, day("2020-01-31")
+    others = [("before", start - timedelta(9)), ("after", start + timedelta(40))]
+    records = [{"id": 0, "generic_key": name, "generic_start_date": on, "drug_category": 250} for name, on in others]
+    spellings = cluster.range(n_spellings).selectExpr("0L AS id", "id + 3 AS row_no", "string(id) AS generic_key")
+    course = {"init_generic": 1, "generic_start_date": start, "generic_stop_date": start + timedelta(30)}
+    spellings = spellings.withColumns({name: F.lit(value) for name, value in course.items()})
+    exposures = frame(cluster, "exposures_a", records).unionByName(spellings, allowMissingColumns=True)
+    found = Cohort(skewed_visits, exposures).initiations(Step.PRIOR | Step.SWITCH)
+    right = found.where("base_prev_generic = 'before' AND switch.generic_key = 'after'")
+    assert assert_spread_evenly(right) == n_spellings
+
+
+def test_a_bucketed_snapshot_shuffles_only_the_catch_all_patient(cluster, skewed_visits, exposures, tmp_path, capsys):
+    labelled = with_labels(exposures, {"reason_1": Labels("Why", {1: "a"})})
+    cohort = Cohort(skewed_visits.where("row_no < 60000"), labelled)
+    snapshot = BucketedSnapshot(cluster, str(tmp_path / "registry A's cut"))
+    snapshot.store(cohort)
+    for table in cluster.catalog.listTables(pattern="snapshot_*"):
+        cluster.sql(f"DROP TABLE {table.name}")
+    ordinary, heavy = snapshot.cohorts()
+    assert "Exchange" not in plan_of(ordinary.table(), capsys)
+    assert heavy.visits.select("id").distinct().collect() == [(0,)]
+    assert_same(snapshot.table(), cohort.table())
+    assert codebook_of(snapshot.table()) == codebook_of(cohort.table())
+
+
 def test_one_patients_active_drugs_are_spread_over_the_tasks(many_spellings):
     active = active_drugs(many_spellings.visits, many_spellings.exposures, [250])
     assert assert_spread_evenly(active) == N_DAYS
