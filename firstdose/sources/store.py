@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,9 +24,7 @@ from firstdose.layout import SchemaError
 from firstdose.sources.files import Folder
 
 MAX_FOLDERS = 8
-N_BUCKETS = 4_096
 
-_BUCKET = "stored_bucket"
 _PART = "stored_part"
 _REMOVED = "stored_as_removed"
 
@@ -44,16 +42,11 @@ class _Commit:
 
 
 class StoredTable:
-    """A table under ``path``. Column metadata, and so labels, are stored with it in every file format.
+    """A table under ``path``. Column metadata, and so labels, are stored with it in every file format."""
 
-    With ``bucket_by``, each file is sorted by a hash of that column, so that a read of a few values skips most pages.
-    Rows that replace each other must agree in that column.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.bucket_by = bucket_by
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
@@ -70,17 +63,10 @@ class StoredTable:
         latest = self._latest()
         return latest.built_by if latest else None
 
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The table as of now; later writes do not change the returned DataFrame.
-
-        Given the rows ``near``, it may leave out all rows that share their ``bucket_by`` value with none of them.
-        """
-        commit, wanted = self._required(), F.lit(True)
-        if near is not None:
-            buckets = [str(bucket) for (bucket,) in near.select(self._bucket()).distinct().collect()]
-            if len(buckets) < N_BUCKETS / 4:
-                wanted = F.expr(f"{_BUCKET} IN ({', '.join(buckets) or -1}) OR {_BUCKET} IS NULL")
-        return _plain(self._current(commit, list(commit.parts), wanted))
+    def read(self) -> DataFrame:
+        """The table as of now; later writes do not change the returned DataFrame."""
+        commit = self._required()
+        return _plain(self._current(commit, list(commit.parts)))
 
     def replace(
         self,
@@ -148,11 +134,7 @@ class StoredTable:
     def _add(self, base: _Commit, rows: DataFrame, key: Sequence[str]) -> _Commit:
         version = base.version + 1
         part = f"{version:09d}-{uuid4().hex[:12]}"
-        options = {}
-        if self.bucket_by:
-            rows = rows.withColumn(_BUCKET, self._bucket()).sortWithinPartitions(_BUCKET)
-            options = {"parquet.page.row.count.limit": 2_000}
-        rows.write.format(base.file_format).partitionBy(*base.partition_by).save(self._folder(part), **options)
+        rows.write.format(base.file_format).partitionBy(*base.partition_by).save(self._folder(part))
         commit = replace(base, version=version, parts=base.parts | {part: list(key)})
         self._commits.create_text(f"{version:09d}.json", json.dumps(asdict(commit)))
         return commit
@@ -162,30 +144,22 @@ class StoredTable:
         parts = list(commit.parts)
         key = commit.parts[parts[-1]]
         first = first if all(commit.parts[part] == key for part in parts[first:]) else 0
-        rows = self._current(commit, parts[first:], F.lit(True))
-        rows = rows.drop(_PART, _BUCKET) if first else _plain(rows)
-        if self.bucket_by:
-            rows = rows.repartitionByRange(self._bucket(), F.hash(*rows))
-        else:
-            rows = rows.hint("rebalance", *commit.partition_by)
+        rows = self._current(commit, parts[first:])
+        rows = (rows.drop(_PART) if first else _plain(rows)).hint("rebalance", *commit.partition_by)
         self._add(replace(commit, parts={part: commit.parts[part] for part in parts[:first]}), rows, key)
 
-    def _current(self, commit: _Commit, parts: Sequence[str], wanted: Column) -> DataFrame:
-        """The ``wanted`` rows and removal marks of some folders that no later one among them replaces."""
-        rows = self._scan(commit, parts).where(wanted)
+    def _current(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
+        """The rows and removal marks of some folders that no later one among them replaces."""
+        rows = self._scan(commit, parts)
         for key in dict.fromkeys(tuple(commit.parts[part]) for part in parts[1:] if commit.parts[part]):
             upserts = self._scan(commit, [part for part in parts[1:] if tuple(commit.parts[part]) == key])
-            newest = upserts.where(wanted).groupBy(*key).agg(F.max(_PART).alias(_PART))
+            newest = upserts.groupBy(*key).agg(F.max(_PART).alias(_PART))
             outdated = [rows[name].eqNullSafe(newest[name]) for name in key] + [rows[_PART] < newest[_PART]]
             rows = rows.join(newest, outdated, "left_anti")
         return rows
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(N_BUCKETS)).cast("int")
-
     def _scan(self, commit: _Commit, parts: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add(_REMOVED, "boolean").add(_BUCKET, "integer")
-        schema = schema.add(_PART, "string")
+        schema = StructType.fromJson(commit.schema).add(_REMOVED, "boolean").add(_PART, "string")
         reader = self.spark.read.format(commit.file_format).schema(schema).option("basePath", self.path)
         return reader.load([self._folder(part) for part in parts])
 
@@ -194,7 +168,7 @@ class StoredTable:
 
 
 def _plain(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(_REMOVED)).drop(_PART, _REMOVED, _BUCKET)
+    return rows.where(F.isnull(_REMOVED)).drop(_PART, _REMOVED)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

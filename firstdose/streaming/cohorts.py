@@ -12,7 +12,7 @@ from firstdose.operators.baseline import is_initiation
 from firstdose.operators.joins import salted_join
 from firstdose.operators.stops import STOP_ROLES, first_stop
 from firstdose.operators.visits import is_usable, patients_with_many_drugs, visit_calendars
-from firstdose.plans.cohort import ROW_KEY, Cohort, Step
+from firstdose.plans.cohort import Cohort, Step
 from firstdose.protocol import Protocol
 from firstdose.sources.schemas import EXPOSURE_CONTENT
 from firstdose.streaming.live import LiveTable
@@ -40,7 +40,7 @@ def keep_initiator_table(
         visits.where(is_usable()).select("row_no", *VISIT_KEY),
         exposures.where(relevant).select("row_no", *EXPOSURE_CONTENT),
     ]
-    return PatientRebuild(streams, table, needs=is_target & is_initiation(), row_key=ROW_KEY).start(live)
+    return PatientRebuild(streams, table, needs=is_target & is_initiation()).start(live)
 
 
 def keep_baseline_anchors(live: LiveTable, visits: DataFrame, exposures: DataFrame, protocol: Protocol) -> LiveTable:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from firstdose.functions.names import clean_name
 from firstdose.functions.reasons import EFFECTIVENESS, OTHER_REASON, SAFETY, reason_category
 from firstdose.layout import MEASURES, VISIT_KEY
 from firstdose.operators.recode import with_drug_category
 from firstdose.operators.visits import as_last_recorded, is_usable, visit_calendars
-from firstdose.sources.workspace import broadcast_if_small
+from firstdose.sources.workspace import broadcast_if_small, ship_package
 from firstdose.streaming.live import LiveTable
 
+_COUNTED = {"n_effectiveness": EFFECTIVENESS, "n_safety": SAFETY, "n_other": OTHER_REASON, "n_unknown": 0}
+
 
 def keep_visits(live: LiveTable, visits: DataFrame) -> LiveTable:
     """Maintain one row per distinct visit with the values last recorded for it.
@@ -67,36 +72,45 @@ def with_lapsed(stored_spells: DataFrame, today: date, max_gap_days: int = 365)
     return stored_spells.withColumn("lapsed", F.datediff(F.lit(today), "last_visit") > max_gap_days)
 
 
-def _monthly_counts(stops: DataFrame, drug_classes: DataFrame) -> DataFrame:
-    kind = reason_category(F.col("reason"))
-    return (
-        with_drug_category(stops, drug_classes, "drug")
-        .groupBy("month_start", "drug_category")
-        .agg(
-            F.count("*").alias("n_stops"),
-            F.count_if(kind == EFFECTIVENESS).alias("n_effectiveness"),
-            F.count_if(kind == SAFETY).alias("n_safety"),
-            F.count_if(kind == OTHER_REASON).alias("n_other"),
-            F.count_if(kind.isNull()).alias("n_unknown"),
-        )
-    )
+def _recount(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What new copies of a stop change: the first by ``row_no`` counts, and takes back any that counted before."""
+    counted = [tuple(state.get)] if state.exists else []
+    firsts = (min(zip(frame["row_no"].tolist(), frame["kind"].tolist(), strict=True)) for frame in copies)
+    first = min([*counted, *firsts])
+    if counted != [first]:
+        state.update(first)
+        changes = [(*key[1:], first[1], 1), *((*key[1:], kind, -1) for _, kind in counted)]
+        yield pd.DataFrame(changes, columns=["drug", "day", "kind", "change"])
 
 
 def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFrame) -> LiveTable:
     """Maintain the number of distinct stops by month, drug class and kind of reason.
 
-    A late copy of a stop can change its reason, so the stops are stored too, by month. Only the months that a batch
-    touches are read and counted again.
+    A late copy of a stop can change its reason, so the state holds the reason that counts for each stop. A batch looks
+    up only its own stops and adds what they change to the table, which has a row per month and class. The table records
+    the last batch in it, so that one which is done again is not added twice.
     """
-    classes, key = broadcast_if_small(drug_classes), ["id", "drug", "drugdate"]
-    marked = events.where("stp IS NOT NULL").withColumn("drug", clean_name("drugkey")).dropna(subset=key)
-    stops = marked.groupBy(*key).agg(F.min_by("reason1", "row_no").alias("reason"))
-    stops = stops.withColumn("month_start", F.trunc("drugdate", "month"))
-
-    def apply(changed: DataFrame) -> None:
-        stored_stops = live.stored("stops", bucket_by="month_start")
-        touched = stored_stops.upsert(changed, key).select("month_start").distinct()
-        affected = stored_stops.read(near=touched).join(broadcast_if_small(touched), "month_start", "left_semi")
-        live.stored().upsert(_monthly_counts(affected, classes), ["month_start"])
-
-    return live.maintain(stops, apply)
+    ship_package(live.spark)
+    classes, key = broadcast_if_small(drug_classes), ["id", "drug", "day"]
+    kind = F.coalesce(reason_category(F.col("reason1")), F.lit(_COUNTED["n_unknown"]))
+    described = {"drug": clean_name("drugkey"), "day": F.unix_date("drugdate"), "kind": kind}
+    marked = events.where("stp IS NOT NULL").withColumns(described).dropna(subset=key)
+    stops = marked.select(*key, "row_no", "kind").groupBy(*key)
+    schemas = "drug string, day int, kind int, change bigint", "row_no bigint, kind int"
+    changes = stops.applyInPandasWithState(_recount, *schemas, "update", GroupStateTimeout.NoTimeout)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        change, table = F.col("change"), live.stored()
+        if table.built_by() == {"batch": number}:
+            # The batch has to be run all the same, for the state to take it in.
+            batch.write.format("noop").mode("append").save()
+            return
+        counts = {"n_stops": change} | {name: F.when(F.col("kind") == code, change) for name, code in _COUNTED.items()}
+        month = F.trunc(F.date_from_unix_date("day"), "month").alias("month_start")
+        cells = with_drug_category(batch, classes, "drug").withColumns(counts).select(month, "drug_category", *counts)
+        cells = (cells.union(table.read()) if table.exists() else cells).fillna(0)
+        totals = cells.groupBy("month_start", "drug_category").agg(*(F.sum(name).alias(name) for name in counts))
+        table.replace(totals, built_by={"batch": number})
+
+    live.start(changes.writeStream.outputMode("update").foreachBatch(apply), "table")
+    return live

@@ -2,62 +2,93 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from firstdose.operators.compare import changed_rows, deleted_rows, rows_after
 from firstdose.operators.joins import rows_of_patients
-from firstdose.sources.workspace import materialize
+from firstdose.sources.store import StoredTable
+from firstdose.sources.workspace import materialize, ship_package
 from firstdose.streaming.live import LiveTable
 
+MAX_HELD_ROWS = 5_000
+MAX_ROWS_AT_ONCE = 500
+
+_N_SLICES = 256
+_N_FOLDERS = 256
+
 
 @dataclass(frozen=True)
 class PatientRebuild:
     """A live ``build(*streams)``, for a batch function whose result for a patient depends on their rows only.
 
-    Each batch is added to a stored history. The patients that it touches are rebuilt from their whole history,
-    and their rows replace the stored ones. History and table are sorted by a hash of the patient, so a small batch
-    reads little of either. A batch that is done again repeats rows in the history, which ``build`` must not mind.
+    Spark's state store holds each patient's rows. A batch looks up just the patients that it touches, rebuilds them,
+    and lets their rows replace the stored ones without reading those.
+
+    No state grows beyond ``MAX_HELD_ROWS``. A patient with more is *heavy*: their rows move to a stored history, which
+    all tasks can share. So do those of a patient who sends one task over ``MAX_ROWS_AT_ONCE`` together, and these are
+    dealt over many keys on the way. A batch that is done again repeats rows there, which ``build`` must not mind.
 
     Attributes:
         needs: describes a record without which a patient has no result, and so spares rebuilding them.
         once_per: if given, ``build`` needs only the smallest of the rows that agree in these columns, comparing
-            the other columns in order. Only that one is kept, which keeps a catch-all patient's history short.
-        row_key: if given, only the result rows that differ are written. That matters where one patient can
-            have very many.
+            the other columns in order. Only that one is stored, which keeps a catch-all patient's history short.
     """
 
     streams: Sequence[DataFrame]
     build: Callable[..., DataFrame]
     needs: Column
     once_per: Sequence[str] = ()
-    row_key: Sequence[str] = ()
 
     def start(self, live: LiveTable) -> LiveTable:
         """Start maintaining the table. The streams run as one query, so it never has two writers."""
+        ship_package(live.spark)
         tagged = (stream.withColumn("source", F.lit(number)) for number, stream in enumerate(self.streams))
-        arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-        return live.maintain(arrivals.where("id IS NOT NULL"), partial(self._apply, live))
+        arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).where("id IS NOT NULL")
+        packed = arrivals.select(
+            F.xxhash64("id").alias("patient"),
+            (F.pmod(F.xxhash64("*"), F.lit(_N_SLICES)) + 1).alias("slice"),
+            F.to_json(F.struct("*")).alias("row"),
+            F.coalesce(self.needs, F.lit(False)).alias("needed"),
+            F.lit(False).alias("heavy"),
+        )
+        dealt = packed.mapInPandas(partial(_deal, MAX_ROWS_AT_ONCE), packed.schema).groupBy("patient", "slice")
+        recalled = dealt.applyInPandasWithState(
+            partial(_recall, MAX_HELD_ROWS),
+            "rows array<string>, heavy boolean",
+            "rows array<string>, needed boolean, heavy boolean",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
+        rows = recalled.select(F.explode("rows").alias("row"), "heavy")
+        unpacked = rows.select(F.inline(F.array(F.from_json("row", arrivals.schema))), "heavy")
+        return live.maintain(unpacked, partial(self._apply, live))
 
     def _apply(self, live: LiveTable, batch: DataFrame) -> None:
-        arrivals, table = (live.stored(name, bucket_by="id") for name in ("history", "table"))
-        touched = arrivals.append(self._condensed(batch)).select("id").distinct()
-        history = arrivals.read(near=touched)
-        patients = materialize(touched.join(history.where(self.needs).select("id").distinct(), "id"))
-        known = materialize(rows_of_patients(history, patients))
+        rows = materialize(batch)
+        known = rows.where("NOT heavy").drop("heavy")
+        folders = [number for (number,) in rows.where("heavy").select(_folder()).distinct().collect()]
+        if folders:
+            known = known.unionByName(self._heavy_history(live.stored("history"), rows.where("heavy"), folders))
         rebuilt = self.build(
             *(known.where(f"source = {number}").select(*stream.columns) for number, stream in enumerate(self.streams))
         )
-        if self.row_key and table.exists():
-            before = rows_of_patients(table.read(near=patients), patients)
-            changes = materialize(changed_rows(before, rebuilt, self.row_key))
-            table.upsert(rows_after(changes), self.row_key, remove=deleted_rows(changes))
+        live.stored().upsert(rebuilt, ["id"], remove=rows.select("id").distinct())
+
+    def _heavy_history(self, history: StoredTable, arrivals: DataFrame, folders: Sequence[int]) -> DataFrame:
+        """Store the new rows of some heavy patients, and return all of their rows from just their ``folders``."""
+        added = self._condensed(arrivals.drop("heavy")).withColumn("folder", _folder())
+        if history.exists():
+            history.append(added)
         else:
-            table.upsert(rebuilt, ["id"], remove=patients)
+            history.replace(added, partition_by=["folder"])
+        nearby = history.read().where(F.col("folder").isin(folders)).drop("folder")
+        return materialize(rows_of_patients(nearby, arrivals.select("id").distinct()))
 
     def _condensed(self, batch: DataFrame) -> DataFrame:
         if not self.once_per:
@@ -65,3 +96,31 @@ class PatientRebuild:
         key = ["source", *self.once_per]
         others = F.struct(*(name for name in batch.columns if name not in key))
         return batch.groupBy(*key).agg(F.min(others).alias("smallest")).select(*key, "smallest.*")
+
+
+def _folder() -> Column:
+    return F.pmod(F.hash("id"), F.lit(_N_FOLDERS))
+
+
+def _deal(max_rows: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A patient's state is in slice 0. Of a heavy patient's rows only one goes there, to tell it so."""
+    for frame in frames:
+        patients = frame.groupby("patient")["slice"]
+        heavy = patients.transform("size") > max_rows
+        yield frame.assign(slice=frame["slice"].where(heavy & (patients.cumcount() > 0), 0), heavy=heavy)
+
+
+def _recall(max_rows: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """All rows of an ordinary patient who can have a result; of a heavy patient, those that are not stored yet."""
+    rows, needed, heavy = state.get if state.exists else ([], False, False)
+    for frame in frames:
+        rows = list(dict.fromkeys([*rows, *frame["row"].values]))
+        needed = needed or bool(frame["needed"].values.any())
+        heavy = heavy or len(rows) > max_rows or bool(frame["heavy"].values.any())
+        if heavy:
+            yield pd.DataFrame({"rows": [rows], "heavy": [True]})
+            rows = []
+    if key[1] == 0:
+        state.update((rows, needed, heavy))
+    if rows and needed:
+        yield pd.DataFrame({"rows": [rows], "heavy": [False]})

@@ -109,10 +109,9 @@ def test_a_lookup_table_that_has_grown_is_not_cut_short(spark, monkeypatch):
         bounded_rows(spark.range(4), "labels")
 
 
-@pytest.mark.parametrize("bucket_by", [None, "id"])
-def test_many_upserts_leave_few_folders_and_do_not_rewrite_a_large_one(spark, tmp_path, monkeypatch, bucket_by):
+def test_many_upserts_leave_few_folders_and_do_not_rewrite_a_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "MAX_FOLDERS", 3)
-    table = StoredTable(spark, str(tmp_path), bucket_by)
+    table = StoredTable(spark, str(tmp_path))
     table.replace(spark.range(20_000).withColumn("version", F.lit(0)), built_by={"rules": 1})
     (large,) = table.folders()
     for version in range(1, 7):

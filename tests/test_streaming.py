@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +13,11 @@ from firstdose import REGISTRY_A, StoredTable, Tables, study
 from firstdose.plans.sql import STUDY_DRUG_TABLE
 from firstdose.sources import store
 from firstdose.sources.schemas import SCHEMAS
-from firstdose.streaming import cohorts, monitors, sql
+from firstdose.streaming import cohorts, monitors, rebuild, sql
 from firstdose.streaming.feeds import landing_stream, replay
 from firstdose.streaming.live import LiveTable
 from tests import made_up
-from tests.support import assert_matches_sql, interrupted_commit
+from tests.support import Interrupted, assert_matches_sql, interrupted_commit
 
 STREAMED = ("visits_a", "exposures_a", "drug_events_b")
 
@@ -49,6 +52,8 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_the_table_is_right_after_each_delivery_and_after_a_failure(spark, awkward, tmp_path, monkeypatch, name):
     monkeypatch.setattr(store, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(rebuild, "MAX_HELD_ROWS", 14)
+    monkeypatch.setattr(rebuild, "MAX_ROWS_AT_ONCE", 6)
     start, statement = STREAMS[name]
     rows, n_deliveries = made_up.awkward_rows(seed=2), 3
     for table in STREAMED:
@@ -99,35 +104,57 @@ def test_a_running_stream_picks_up_later_files(spark, tmp_path):
         live.stop()
 
 
-def rows_scanned(rows) -> int:
-    """How many rows a plan without adaptive execution takes from its files."""
-    rows.collect()
-    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+def last_batch(live: LiveTable) -> tuple[int, int]:
+    """The keys of the state that the last batch touched, and the rows that it wrote."""
+    written = live.spark.read.parquet(live.stored().folders()[-1])
+    return live.queries[0].lastProgress.stateOperators[0].numRowsUpdated, written.count()
 
 
-def test_a_batch_about_one_patient_reads_little_of_history_and_table(spark, tmp_path, monkeypatch):
-    spark, n_patients = spark.newSession(), 20_000
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    spark.conf.set("spark.sql.shuffle.partitions", 2)
-    days = [study.CUT_DATE.replace(month=month) for month in range(1, 7)]
+def test_a_batch_costs_what_it_touches(spark, tmp_path):
+    n_patients, days = 8_000, [study.CUT_DATE.replace(month=month) for month in range(1, 7)]
     start = {"generic_key": "X", "init_generic": 1, "generic_start_date": days[0]}
 
     def deliver(name: str, number: int, rows: list[dict]) -> None:
         (tmp_path / name).mkdir(exist_ok=True)
         pq.write_table(made_up.arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
 
-    def catch_up():
+    def catch_up() -> LiveTable:
         inputs = (landing_stream(spark, str(tmp_path / name), SCHEMAS[name], 1) for name in STREAMED[:2])
-        live = LiveTable(spark, str(tmp_path / "live"))
-        return cohorts.keep_initiator_table(live, *inputs, "X", REGISTRY_A.protocol).wait()
+        live = cohorts.keep_initiator_table(LiveTable(spark, str(tmp_path / "live")), *inputs, "X", REGISTRY_A.protocol)
+        live.queries[0].awaitTermination()
+        return live
 
     deliver("exposures_a", 0, [start | {"id": patient} for patient in range(n_patients)])
     deliver("visits_a", 0, [{"id": patient, "visitdate": day} for patient in range(n_patients) for day in days[:5]])
+    with patch.object(StoredTable, "read", side_effect=AssertionError("a batch read a stored table")):
+        live = catch_up()
+        for touched in (range(11), range(100, 200), range(1_000, 6_000)):
+            deliver("visits_a", len(touched), [{"id": n, "visitdate": days[5], "row_no": 0} for n in touched])
+            assert last_batch(catch_up()) == (len(touched), (len(days) + 1) * len(touched))
+    assert live.stored().read().count() == 5 * n_patients + 5_111
+
+
+def test_late_copies_in_many_months_touch_only_their_own_stops_and_count_once(spark, awkward, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    days = [study.CUT_DATE - timedelta(n) for n in range(1_000)]
+    stops = [{"id": 1, "drugkey": "tvx", "stp": 1, "drugdate": day, "reason1": 1} for day in days]
+
+    def catch_up() -> LiveTable:
+        events = landing_stream(spark, str(landing), SCHEMAS["drug_events_b"], 1)
+        live = LiveTable(spark, str(tmp_path / "live"))
+        monitors.keep_monthly_stops(live, events, Tables(spark, awkward).read("drug_classes")).wait()
+        return live
+
+    def commit_and_die(table: StoredTable, *rows, **options) -> None:
+        replace(table, *rows, **options)
+        raise Interrupted
+
+    pq.write_table(made_up.arrow_table("drug_events_b", stops), landing / "0.parquet")
     catch_up()
-    deliver("visits_a", 1, [{"id": 7, "visitdate": days[5], "row_no": 0}])
-    read, reads = StoredTable.read, []
-    monkeypatch.setattr(StoredTable, "read", lambda table, near=None: reads.append(read(table, near)) or reads[-1])
-    assert catch_up().count() == 5 * n_patients + 1
-    of_history, of_table, _ = reads
-    assert 0 < rows_scanned(of_history) < n_patients / 2 and 0 < rows_scanned(of_table) < n_patients / 2
+    replace, late = StoredTable.replace, [stop | {"row_no": 0, "reason1": None} for stop in stops[::40]]
+    pq.write_table(made_up.arrow_table("drug_events_b", late), landing / "1.parquet")
+    with patch.object(StoredTable, "replace", commit_and_die), pytest.raises(StreamingQueryException):
+        catch_up()
+    live = catch_up()
+    assert last_batch(live) == (25, 34)
+    assert live.stored().read().groupBy().sum("n_stops", "n_safety", "n_unknown").first() == (1_000, 975, 25)
