@@ -11,16 +11,21 @@ from pyspark.sql import SparkSession
 
 from firstdose.jobs.all_drugs import all_drugs_table, run_all_drugs
 from firstdose.jobs.backfill import run_backfill
+from firstdose.jobs.exchange import compare_with_stata, export_table
 from firstdose.jobs.fixes import CorrectedExposures
+from firstdose.jobs.history import run_history
 from firstdose.jobs.intake import take_in_delivery
 from firstdose.jobs.monthly import FILE_FORMATS, drug_table, run_monthly
 from firstdose.jobs.qc import COMPARISON_KEY, run_quality_check
 from firstdose.jobs.refresh import refresh_initiators
+from firstdose.jobs.release import Release
 from firstdose.jobs.snapshots import Cut, describe_snapshots, take_snapshots
+from firstdose.layout import VISIT_KEY
 from firstdose.plans.registries import REGISTRIES
 from firstdose.protocol import FollowupWindow, Protocol
 from firstdose.quality.records import validate_exposures
 from firstdose.session import build_session
+from firstdose.sources.stata import stata_files
 from firstdose.sources.tables import CURRENT_EDITION, Tables
 
 _SHOWN_ROWS = 200
@@ -46,7 +51,7 @@ def snapshot(spark: SparkSession, args: Namespace) -> None:
 def monthly(spark: SparkSession, args: Namespace) -> None:
     """Build and store one drug's labelled initiator table from a cut's snapshot."""
     cut = _cut(args)
-    run_monthly(spark, cut, args.drug, protocol=_protocol(args), lookups=args.lookups)
+    run_monthly(spark, cut, args.drug, protocol=_protocol(args), lookups=args.lookups, check_keys=args.check_keys)
     for file_format in FILE_FORMATS:
         print(*drug_table(spark, cut, args.drug, file_format).folders())
 
@@ -54,10 +59,29 @@ def monthly(spark: SparkSession, args: Namespace) -> None:
 def all_drugs(spark: SparkSession, args: Namespace) -> None:
     """Build a cut's stacked initiator table for every drug, or rebuild only the listed drugs in it."""
     cut = _cut(args)
-    run_all_drugs(spark, cut, args.drugs, protocol=_protocol(args), source=cut.tables(spark, args.lookups))
+    tables = cut.tables(spark, args.lookups)
+    source = cut.registry.checked(tables) if args.check_keys else tables
+    run_all_drugs(spark, cut, args.drugs, protocol=_protocol(args), source=source)
     print(all_drugs_table(spark, cut).stored.path)
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Publish a delivery's table of all drugs if its keys are sound; otherwise keep the last good one, and fail."""
+    published = Release(spark, args.output, REGISTRIES[args.registry])
+    delivery = Tables(spark, args.source, args.lookups)
+    run = published.offer(delivery, protocol=_protocol(args), edition=CURRENT_EDITION)
+    run.show(truncate=False, vertical=True)
+    if run.first().violations:
+        raise SystemExit("the delivery was refused")
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Write the table that the monthly job stored for one drug as labelled Stata files, and check them."""
+    table = drug_table(spark, _cut(args), args.drug).read()
+    export_table(table, args.output, order=VISIT_KEY, single_file=args.single_file)
+    print(*stata_files(spark, args.output), sep="\n")
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge the rows entered since a cut into its stacked table, by the rules that built it, and log what changed."""
     cut = _cut(args)
@@ -71,17 +95,25 @@ def compare(spark: SparkSession, args: Namespace) -> None:
     """Compare a cut's stacked table, or another one, with production's and keep the report in the cut's QC folder."""
     cut = _cut(args)
     new_path = args.new or all_drugs_table(spark, cut).stored.path
-    run_quality_check(spark, cut, new_path, args.production, args.run_date, args.key).show(_SHOWN_ROWS, truncate=False)
+    check = compare_with_stata if args.stata or args.production.endswith(".dta") else run_quality_check
+    check(spark, cut, new_path, args.production, args.run_date, args.key).show(_SHOWN_ROWS, truncate=False)
 
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the table of one drug, of several or of all for a range of past cuts, skipping those that are finished."""
+    """Rebuild the table of one drug, of several or of all for a range of past cuts, skipping the finished ones."""
     live, registry = Tables(spark, args.source, args.lookups), REGISTRIES[args.registry]
     drugs, span = args.drugs[0] if args.drugs and len(args.drugs) == 1 else args.drugs, (args.first_cut, args.last_cut)
     summary = run_backfill(live, args.root, registry, drugs, *span, protocol=_protocol(args), edition=CURRENT_EDITION)
     summary.orderBy("cut_date").show(_SHOWN_ROWS)
 
 
+def history(spark: SparkSession, args: Namespace) -> None:
+    """Keep what was known of every initiator at each of a range of cuts, and write the history of its revisions."""
+    live, span = Tables(spark, args.source, args.lookups), (args.first_cut, args.last_cut)
+    versions = run_history(live, args.root, REGISTRIES[args.registry], *span, protocol=_protocol(args))
+    versions.where("version_no > 1").groupBy("valid_from").count().orderBy("valid_from").show(_SHOWN_ROWS)
+
+
 def intake(spark: SparkSession, args: Namespace) -> None:
     """Check a visit delivery with typed dates, store the accepted rows and quarantine the others."""
     take_in_delivery(spark.read.parquet(args.delivery), args.output).groupBy("status").count().show()
@@ -124,7 +156,10 @@ _OPTIONS = {
     "windows": {"type": _window, "nargs": "+", "metavar": "LABEL:FIRST:LAST:TARGET", "help": "like 6:91:273:183"},
     "since": {**_DAY, "help": "first day of entry to merge; default: the cut date"},
     "new": {"help": "table to check; default: the cut's stacked table"},
-    "production": {"required": True, "help": "stored table or Parquet folder to compare with"},
+    "production": {"required": True, "help": "stored table, Parquet folder or .dta file to compare with"},
+    "stata": {"action": "store_true", "help": "production's table is a folder of Stata files"},
+    "single-file": {"action": "store_true", "help": "one file rather than one for each task"},
+    "check-keys": {"action": "store_true", "help": "stop if a patient's row number or a listed drug name repeats"},
     "key": {"nargs": "+", "default": COMPARISON_KEY},
     "first-cut": {**_DAY, "required": True},
     "last-cut": {**_DAY, "required": True},
@@ -133,11 +168,14 @@ _OF_CUT = ("root", "registry", "cut-date", "run-date")
 _OF_PROTOCOL = ("cutoff-days", "categories", "windows")
 _JOBS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     snapshot: (*_OF_CUT, "source"),
-    monthly: (*_OF_CUT, "lookups", "drug", *_OF_PROTOCOL),
-    all_drugs: (*_OF_CUT, "lookups", "drugs", *_OF_PROTOCOL),
+    monthly: (*_OF_CUT, "lookups", "drug", *_OF_PROTOCOL, "check-keys"),
+    all_drugs: (*_OF_CUT, "lookups", "drugs", *_OF_PROTOCOL, "check-keys"),
+    release: ("registry", "source", "lookups", "output", *_OF_PROTOCOL),
+    export: (*_OF_CUT, "drug", "output", "single-file"),
     refresh: (*_OF_CUT, "lookups", "source", "since"),
-    compare: (*_OF_CUT, "new", "production", "key"),
+    compare: (*_OF_CUT, "new", "production", "stata", "key"),
     backfill: ("root", "registry", "lookups", "source", "drugs", "first-cut", "last-cut", *_OF_PROTOCOL),
+    history: ("root", "registry", "lookups", "source", "first-cut", "last-cut", *_OF_PROTOCOL),
     intake: ("delivery", "output"),
     validate: ("source", "lookups", "output"),
     fixes: ("source", "output"),

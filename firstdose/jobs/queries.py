@@ -6,26 +6,28 @@ Every call writes below a new folder in ``spark.checkpoint.dir`` and returns wha
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from firstdose import study
-from firstdose.functions.labels import codebook_of
+from firstdose.functions.labels import codebook_of, value_label
 from firstdose.jobs.all_drugs import StackedTable, run_all_drugs
-from firstdose.jobs.backfill import monthly_cuts, read_cut, run_backfill
+from firstdose.jobs.backfill import monthly_cuts, read_cuts, run_backfill
+from firstdose.jobs.bucketing import BucketedSnapshot
 from firstdose.jobs.catalog import describe_published, publish_cohorts
+from firstdose.jobs.exchange import export_table
 from firstdose.jobs.fixes import CorrectedExposures
+from firstdose.jobs.history import run_history
 from firstdose.jobs.intake import take_in_delivery
 from firstdose.jobs.monthly import monthly_table, run_monthly
 from firstdose.jobs.pooling import pool_registries, summarise_pool
 from firstdose.jobs.refresh import rebuild_patients, refresh_initiators
 from firstdose.jobs.snapshots import Cut, describe_snapshots, file_delivery, take_snapshots
+from firstdose.layout import VISIT_KEY
 from firstdose.plans.registries import REGISTRIES, REGISTRY_A, REGISTRY_B
 from firstdose.sources.store import publish
 from firstdose.sources.tables import CURRENT_EDITION, Tables, codebook_table
-from firstdose.sources.workspace import new_work_folder
+from firstdose.sources.workspace import materialize, new_work_folder
 
 
 def registry_a_initiators(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,9 +94,7 @@ def study_protocol_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     tables, root = Tables(spark, folder), new_work_folder(spark, "study")
     span = study.FIRST_STRICT_CUT, study.CUT_DATE
     run_backfill(tables, root, REGISTRY_A, None, *span, protocol=study.STRICT_PROTOCOL, edition=CURRENT_EDITION)
-    cuts = monthly_cuts(root, REGISTRY_A, *span)
-    dated = (read_cut(spark, cut, None).select(F.lit(cut.cut_date).alias("cut_date"), "*") for cut in cuts)
-    return reduce(DataFrame.unionByName, dated)
+    return read_cuts(spark, monthly_cuts(root, REGISTRY_A, *span), None)
 
 
 def exposure_fix_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,3 +127,24 @@ def pooled_registry_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store both registries' all-drug tables as one, and count initiators and outcomes by registry and year."""
     cohorts = {name: registry.cohort(Tables(spark, folder)) for name, registry in REGISTRIES.items()}
     return summarise_pool(pool_registries(cohorts, new_work_folder(spark, "pooled")))
+
+
+def stata_initiator_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the study drug's table to Stata files; its rows as read back, with the files' words for two reasons."""
+    table = materialize(REGISTRY_A.cohort(Tables(spark, folder), study.STUDY_DRUG, edition=CURRENT_EDITION).table())
+    exported = export_table(table, new_work_folder(spark, "stata"), order=VISIT_KEY)
+    worded = {"prev_reason_text": "base_prev_reason_1", "stop_reason_text": "stop_reason_1"}
+    return exported.withColumns({name: value_label(exported, coded) for name, coded in worded.items()})
+
+
+def initiator_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each initiator's facts over three years of monthly cuts, with the cuts for which it held."""
+    tables, root = Tables(spark, folder), new_work_folder(spark, "history")
+    return run_history(tables, root, REGISTRY_A, study.FIRST_HISTORY_CUT, study.CUT_DATE)
+
+
+def bucketed_initiators(spark: SparkSession, folder: str) -> DataFrame:
+    """Lay registry A out by patient, and build its table of all drugs without shuffling any ordinary patient's rows."""
+    snapshot = BucketedSnapshot(spark, new_work_folder(spark, "bucketed"))
+    snapshot.store(REGISTRY_A.cohort(Tables(spark, folder), edition=CURRENT_EDITION))
+    return snapshot.table(protocol=REGISTRY_A.protocol)

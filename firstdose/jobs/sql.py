@@ -8,10 +8,10 @@ from firstdose.plans.sql import (
     ALL_DRUGS_TABLE_B,
     DATED_VISITS_B,
     MONTHLY_WINDOWS,
+    STUDY_DRUG_TABLE,
     TABLE_COLUMNS,
     each,
     initiator_table,
-    initiator_table,
     table_a,
 )
 from firstdose.sources.schemas import EXPOSURE_CONTENT
@@ -146,3 +146,34 @@ def _strict_table(cut: str) -> str:
 
 
 STRICT_PROTOCOL_TABLES = " UNION ALL ".join(map(_strict_table, ("2024-11-01", "2024-12-01", "2025-01-01")))
+
+_REASON_TEXTS = "(SELECT code, label FROM value_labels WHERE column_name = 'reason_1' AND edition = 'current')"
+
+EXPORTED_TABLE = f"""
+SELECT t.* REPLACE ({each("coalesce(#, '') AS #", ("base_prev_generic", "switchname"))}),
+    earlier.label AS prev_reason_text, stop.label AS stop_reason_text
+FROM ({STUDY_DRUG_TABLE}) t
+LEFT JOIN {_REASON_TEXTS} earlier ON earlier.code = base_prev_reason_1
+LEFT JOIN {_REASON_TEXTS} stop ON stop.code = stop_reason_1
+"""
+
+_HISTORY_CUTS = [f"{2022 + month // 12}-{month % 12 + 1:02d}-01" for month in range(1, 37)]
+_FIXED_FACTS = ("init_date", "base_visit", "base_prev_generic")
+_REVEALED_FACTS = ("first_stop_date", "stop_reason_1", "switchname", "switch_start_date")
+_FACTS = each("#", _FIXED_FACTS + _REVEALED_FACTS)
+_CUT_STATES = " UNION ALL ".join(
+    f"""
+SELECT {number} AS cut, id, druggrp, {each("#", _FIXED_FACTS)}, {each("max(#) AS #", _REVEALED_FACTS)}
+FROM ({table_a(before=cut)}) GROUP BY ALL
+"""
+    for number, cut in enumerate(_HISTORY_CUTS, 1)
+)
+
+REVISION_HISTORY = f"""
+WITH states AS (
+    SELECT *, cut - row_number() OVER (PARTITION BY id, druggrp, {_FACTS} ORDER BY cut) AS run FROM ({_CUT_STATES})
+)
+SELECT id, druggrp, (row_number() OVER (PARTITION BY id, druggrp ORDER BY min(cut)))::INT AS version_no,
+    {_HISTORY_CUTS}[min(cut)]::DATE AS valid_from, {_HISTORY_CUTS}[max(cut) + 1]::DATE AS valid_to, {_FACTS}
+FROM states GROUP BY id, druggrp, run, {_FACTS}
+"""
