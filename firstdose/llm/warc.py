@@ -6,29 +6,30 @@ that passes, and reports the bytes in between as a quarantined gap. One bad byte
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from io import BufferedReader
-from urllib.parse import quote
+from functools import partial
+from itertools import chain
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from firstdose.llm import warc_format
 from firstdose.llm.expressions import text_or_empty
 from firstdose.operators.joins import heavy_keys, hot_keys, salted_join
-from firstdose.sources.files import Folder
+from firstdose.sources.files import Folder, open_in_task
 from firstdose.sources.workspace import is_small, materialize, ship_package
+from firstdose.sources.writers import WholeFileWriter, append_through
 
+FILE_BYTES = 48 << 20
 MAX_RECORD_BYTES = 1 << 30
 STREAM_ABOVE_BYTES = 64 << 20
 
@@ -120,35 +121,51 @@ def write_archives(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = 0,
     gzip: bool = True,
-    records_per_file: int = 2_000,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into the new folder ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response and the
     others are revisits of it. Null html is an empty payload, a null url is ``about:blank``, and a null id comes last.
-    A repeated row is written as the same record again.
+    A repeated row is written as the same record again. Other columns are ignored, and no rows give no archive.
 
-    The bytes go through Spark's text sink, so that any file system works and a retried task leaves no second copy.
+    A task ends a file with the record that brings it to ``file_bytes``, and gives it its final name itself. A retried
+    task leaves no second copy; see ``WholeFileWriter``.
     """
-    spark = pages.sparkSession
-    ship_package(spark)
+    if Folder(pages.sparkSession, path).names():
+        raise FileExistsError(f"{path} is not a new folder")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    # The sink ends every row with a separator, so each row is a record without the bytes that all records end with.
-    ending = warc_format.EMPTY_MEMBER[-1:] if gzip else warc_format.SEPARATOR
+    append_through(_Sink, _with_originals(pages, min_revisit_bytes), path, date=date, gzip=gzip, file_bytes=file_bytes)
+
+
+class _Sink(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "warc"
+
+    def writer(self, schema: StructType, overwrite: bool) -> WholeFileWriter:
+        suffix = ".warc.gz" if self.options["gzip"] == "true" else ".warc"
+        return _Writer(self.options["path"], suffix, self.options["date"], int(self.options["file_bytes"]))
 
-    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = (_page_record(date, **page) for page in batch.to_pylist())
-            rows = [(_gzipped(record) if gzip else record).removesuffix(ending) for record in records]
-            yield pa.record_batch({"value": pa.array(rows, pa.binary())})
 
-    rows = _with_originals(pages, min_revisit_bytes).mapInArrow(serialise, "value binary")
-    sink = rows.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", records_per_file)
-    sink.text(path, compression="none", lineSep=ending.decode())
-    folder = Folder(spark, path)
-    for name in folder.names():
-        if name.endswith(".txt"):
-            folder.rename(name, name.removesuffix(".txt") + (".warc.gz" if gzip else ".warc"))
+@dataclass
+class _Writer(WholeFileWriter):
+    date: str
+    file_bytes: int
+
+    def files(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+        plain = (_page_record(self.date, **page) for batch in batches for page in batch.to_pylist())
+        records = map(partial(zlib.compress, level=_GZIP_LEVEL, wbits=31), plain) if "gz" in self.suffix else plain
+
+        def file_from(first: bytes) -> Iterator[bytes]:
+            n_bytes = 0
+            for record in chain([first], records):
+                yield record
+                n_bytes += len(record)
+                if n_bytes >= self.file_bytes:
+                    return
+
+        return map(file_from, records)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -196,19 +213,12 @@ def _page_record(date: str, page: dict, payload: bytes, payload_key: str, origin
     return warc_format.format_record(fields, http.encode() + (b"" if original else payload))
 
 
-def _gzipped(record: bytes) -> bytes:
-    """A member ends with the top byte of its size. Where that is not zero, from 16 MiB on, an empty member follows."""
-    member = zlib.compress(record, _GZIP_LEVEL, wbits=31)
-    return member + warc_format.EMPTY_MEMBER if member[-1] else member
-
-
 @contextmanager
 def _opened(path: str, size: int, content: pa.BinaryScalar) -> Iterator[warc_format.ReadAt]:
     if content.is_valid:
         yield warc_format.in_memory(memoryview(content.as_buffer()))
         return
-    files, name = FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe=":/@"))
-    with BufferedReader(files.open_input_file(name), _BYTES_PER_BATCH) as file:
+    with open_in_task(path) as file:
 
         def read(n_bytes: int, offset: int) -> bytes:
             file.seek(min(offset, size))

@@ -15,7 +15,6 @@ ReadAt = Callable[[int, int], bytes]
 
 SEPARATOR = b"\r\n\r\n"
 EMPTY_MEMBER = zlib.compress(b"", wbits=31)
-MAX_HEADER_BYTES = 1 << 22
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
@@ -26,6 +25,7 @@ _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"
 _CHECKED_DIGESTS = ("md5", "sha1", "sha256")
 _CHUNK_BYTES = 1 << 14
 _SMALL_MEMBER_BYTES = 1 << 22
+_NO_RECORD = "no record starts here"
 
 
 class Damage(ValueError):
@@ -47,6 +47,11 @@ class Record:
         is_http = self.fields.get("content-type", "").startswith("application/http")
         return self.block.partition(SEPARATOR)[2] if is_http else self.block
 
+    @property
+    def has_checked_digest(self) -> bool:
+        """Whether it states a block digest of a kind that the reader checks."""
+        return self.fields.get("warc-block-digest", "").strip().lower().partition(":")[0] in _CHECKED_DIGESTS
+
 
 @dataclass(frozen=True)
 class Gap:
@@ -75,31 +80,35 @@ def in_memory(content: bytes | memoryview) -> ReadAt:
     return lambda n_bytes, offset: bytes(content[offset : offset + n_bytes])
 
 
-def salvage(read: ReadAt, size: int, max_record_bytes: int, *, gzip: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    read: ReadAt, size: int, max_record_bytes: int, *, gzip: bool = True, advance: ReadAt | None = None
+) -> Iterator[Record | Gap]:
     """The records of a file, plain or in gzip members, and the gaps between them, which account for every other byte.
 
     After a failed check the search for the next member or version line starts one byte on, not after the damaged
     record, whose length cannot be trusted. Failures up to the next sound record make one gap. A member of several
     records, such as a file gzipped as a whole, may have any size; if it holds damage or breaks off, it is a gap as well
-    as the place of its sound records. A record of over ``max_record_bytes`` counts as damaged, and so does the rest of
-    a member after that many bytes without one. This bounds the memory that a wrong length or a bomb can claim.
+    as the place of its sound records. A record of over ``max_record_bytes`` counts as damaged, which bounds the memory
+    that a wrong length or a bomb can claim, and costs no other record.
+
+    The search reads through ``advance``, if given: no later read goes back before one of those.
     """
     offset, gap = 0, None
     while offset < size:
         try:
             if gzip and read(len(_GZIP_MAGIC), offset) == _GZIP_MAGIC:
-                entries, length = _read_member(read, offset, max_record_bytes)
+                entries, length, problem = _read_member(read, offset, max_record_bytes)
             else:
                 record = _read_record(read, offset, max_record_bytes)
-                entries, length = [record], record.length
+                entries, length, problem = [record], record.length, None
         except Damage as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            offset = _next_start(read, offset + 1, size)
+            offset = _next_start(advance or read, offset + 1, size)
             continue
         if gap:
             yield replace(gap, length=offset - gap.offset)
         yield from entries
-        offset, gap = offset + length, None
+        offset, gap = offset + length, Gap(offset, 0, problem) if problem else None
     if gap:
         yield replace(gap, length=size - gap.offset)
 
@@ -132,54 +141,70 @@ class _Member:
         self._pieces = iter(kept) if len(kept) == n_pieces else again
 
     def entries(self, max_bytes: int) -> Iterator[Record | Gap]:
-        """The records and gaps of the content, of which only what follows the last sound record is held."""
+        """The records and gaps of the content, of which only the record that is being tried is held."""
         held, start = bytearray(), 0
 
         def read(n_bytes: int, offset: int) -> bytes:
             first = offset - start
-            while len(held) < min(first + n_bytes, max_bytes) and (piece := next(self._pieces, None)) is not None:
+            while len(held) < first + n_bytes and (piece := next(self._pieces, None)) is not None:
                 held.extend(piece)
             return bytes(memoryview(held)[first : first + n_bytes])
 
-        for entry in salvage(read, self.size, max_bytes, gzip=False):
+        def advance(n_bytes: int, offset: int) -> bytes:
+            nonlocal start
+            found = read(n_bytes, offset)
+            del held[: offset - start]
+            start = offset
+            return found
+
+        for entry in salvage(read, self.size, max_bytes, gzip=False, advance=advance):
             if isinstance(entry, Record):
-                del held[: entry.offset + entry.length - start]
-                start = entry.offset + entry.length
-            elif entry.length > max_bytes:
+                advance(0, entry.offset + entry.length)
+            elif entry.length > max_bytes and entry.problem == _NO_RECORD:
                 entry = replace(entry, problem="gzip member is too large")
             yield entry
 
 
 def _inflate(read: ReadAt, offset: int) -> Iterator[tuple[bytes, int]]:
-    """A member's content in pieces, each with the offset up to which the file has been used."""
-    inflater = zlib.decompressobj(wbits=31)
+    """A member's content in pieces, each with the offset up to which the file has been used.
+
+    zlib gives nothing of a chunk in which it fails. Such a chunk is fed again in ever smaller steps, which recovers all
+    that precedes the failing byte wherever the chunks happen to end.
+    """
+    inflater, step = zlib.decompressobj(wbits=31), _CHUNK_BYTES
     while not inflater.eof:
-        chunk = read(_CHUNK_BYTES, offset)
+        chunk, before = read(step, offset), inflater.copy()
         if not chunk:
             raise Damage("gzip member is cut short")
         try:
             piece = inflater.decompress(chunk)
         except zlib.error as error:
-            raise Damage("gzip member is corrupt") from error
+            if len(chunk) == 1:
+                raise Damage("gzip member is corrupt") from error
+            inflater, step = before, len(chunk) // 2
+            continue
         offset += len(chunk) - len(inflater.unused_data)
         yield piece, offset
 
 
-def _read_member(read: ReadAt, offset: int, max_bytes: int) -> tuple[Iterable[Record | Gap], int]:
-    """A member's entries and its length. If it fails its own check, a lone record in it is taken to be the cause."""
+def _read_member(read: ReadAt, offset: int, max_bytes: int) -> tuple[Iterable[Record | Gap], int, str | None]:
+    """A member's entries, its length and its own problem, if any.
+
+    In a member with a problem, a lone record is taken to be the cause unless a block digest vouches for it.
+    """
     member = _Member(read, offset)
     inside = member.entries(max_bytes)
     # Gaps never follow each other, so four entries tell whether there are two records.
     ahead = list(islice(inside, 4))
-    if sum(isinstance(entry, Record) for entry in ahead) < (2 if member.problem else 1):
+    records = [entry for entry in ahead if isinstance(entry, Record)]
+    if not records or (member.problem and len(records) == 1 and not records[0].has_checked_digest):
         raise Damage(member.problem or (ahead[0].problem if ahead else "gzip member is empty"))
     entries, end = chain(ahead, inside), member.end
     if member.problem:
-        records = (entry for entry in entries if isinstance(entry, Record))
-        entries, end = chain(records, [Gap(0, 0, member.problem)]), _next_sound_member(read, offset, end)
+        entries, end = (entry for entry in entries if isinstance(entry, Record)), _next_sound_member(read, offset, end)
     elif read(len(EMPTY_MEMBER), end) == EMPTY_MEMBER:
         end += len(EMPTY_MEMBER)
-    return (replace(entry, offset=offset, length=end - offset) for entry in entries), end - offset
+    return (replace(entry, offset=offset, length=end - offset) for entry in entries), end - offset, member.problem
 
 
 def _next_sound_member(read: ReadAt, offset: int, end: int) -> int:
@@ -191,7 +216,7 @@ def _next_sound_member(read: ReadAt, offset: int, end: int) -> int:
 
 
 def _read_record(read: ReadAt, offset: int, max_bytes: int) -> Record:
-    head = _read_head(read, offset)
+    head = _read_head(read, offset, max_bytes)
     fields = _parse_fields(head)
     block_offset, n_bytes = offset + len(head) + len(SEPARATOR), int(fields["content-length"])
     if n_bytes > max_bytes:
@@ -204,16 +229,18 @@ def _read_record(read: ReadAt, offset: int, max_bytes: int) -> Record:
     return record
 
 
-def _read_head(read: ReadAt, offset: int) -> bytes:
+def _read_head(read: ReadAt, offset: int, max_bytes: int) -> bytes:
+    """A head may be as long as a record, but is given up as soon as it runs into the next version line."""
     if not _VERSION_LINE.match(read(_LONGEST_START, offset)):
-        raise Damage("no record starts here")
+        raise Damage(_NO_RECORD)
     n_bytes = 1 << 10
-    while n_bytes <= MAX_HEADER_BYTES:
+    while True:
         head, separator, _ = read(n_bytes, offset).partition(SEPARATOR)
         if separator:
             return head
-        n_bytes *= 4
-    raise Damage("header has no end")
+        if len(head) < n_bytes or n_bytes >= max_bytes or b"\r\nWARC/" in head:
+            raise Damage("header has no end")
+        n_bytes = min(4 * n_bytes, max_bytes)
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:

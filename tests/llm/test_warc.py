@@ -7,16 +7,18 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import random
 import tracemalloc
 from base64 import b32encode
 from collections import Counter
 from itertools import accumulate
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from firstdose.llm import queries
+from firstdose.llm import queries, warc_format
 from firstdose.llm.warc import read_archives, write_archives
 from firstdose.llm.warc_format import Gap, Record, format_record, in_memory, salvage
 from firstdose.sources import workspace
@@ -59,7 +61,9 @@ def test_any_damage_spares_the_other_records_and_all_bytes_are_accounted_for(zip
     start = int(where * len(whole))
     damaged = whole[:start] + junk + whole[start + n_lost :]
     entries = entries_of(damaged)
-    assert [entry.offset for entry in entries] + [len(damaged)] == [0, *accumulate(entry.length for entry in entries)]
+    # A record that is salvaged from a damaged member shares its bytes with that member's gap.
+    lengths = {entry.offset: entry.length for entry in entries}
+    assert [*lengths, len(damaged)] == [0, *accumulate(lengths.values())]
     blocks = {entry.block for entry in entries if isinstance(entry, Record)}
     untouched = {prose(n, 80).encode() for n in range(6) if bounds[n + 1] <= start or bounds[n] >= start + n_lost}
     assert untouched <= blocks <= {prose(n, 80).encode() for n in range(6)}
@@ -74,7 +78,7 @@ def test_any_damage_spares_the_other_records_and_all_bytes_are_accounted_for(zip
         (record(1).replace(b"WARC-Date", b"Some-Date"), "header lacks a required field"),
         (record(1)[:25], "header is malformed"),
         (b"junk WARC/1.0\r\n \x1f\x8b\x08 " * 3 + bytes(40_000), "no record starts here"),
-        (gzip.compress(record(1))[:-8] + bytes(8), "gzip member is corrupt"),
+        (gzip.compress(record(1).replace(b"Block-Digest", b"Remark"))[:-8] + bytes(8), "gzip member is corrupt"),
         (gzip.compress(bytes(5 << 20)), "gzip member is too large"),
     ],
     ids=lambda value: value if isinstance(value, str) else "",
@@ -92,6 +96,31 @@ def test_nested_records_whole_file_gzip_and_a_cut_end():
     assert outline(b"") == []
 
 
+@pytest.mark.parametrize("count", [1, 60, 100, 400])
+def test_a_wrong_checksum_is_logged_and_costs_no_record(count):
+    content = gzip.compress(b"".join(map(record, range(count))))[:-8] + bytes(8)
+    assert outline(content + record(900)) == [*range(count), "gzip member is corrupt", 900]
+    assert entries_of(content)[-1].length == len(content)
+
+
+@settings(deadline=None, database=None, max_examples=40)
+@given(st.floats(0, 1, exclude_max=True), st.integers(1, 255))
+def test_nothing_depends_on_the_size_of_the_chunks(where, flipped_bits):
+    content = bytearray(gzip.compress(b"".join(map(record, range(60)))) + gzip.compress(record(60)))
+    content[int(where * len(content))] ^= flipped_bits
+    expected = entries_of(bytes(content))
+    for chunk_bytes in (7, 1_000, 1 << 20):
+        with patch.object(warc_format, "_CHUNK_BYTES", chunk_bytes):
+            assert entries_of(bytes(content)) == expected
+
+
+def test_a_record_that_is_too_large_costs_only_itself_and_a_long_header_nothing():
+    content = b"".join(record(n, random.Random(n).randbytes(2 << 20) if n == 3 else None) for n in range(24))
+    assert outline(gzip.compress(content)) == outline(content) == [0, 1, 2, "record is too large", *range(4, 24)]
+    long_url = record(1).replace(b"WARC-Date", b"WARC-Target-URI: data:," + b"x" * (5 << 20) + b"\r\nWARC-Date")
+    assert outline(gzip.compress(long_url), 1 << 30) == [1]
+
+
 def test_a_file_gzipped_as_a_whole_is_read_in_little_memory_whatever_its_size():
     content = gzip.compress(b"".join(record(n, prose(n, 300).encode() * 20) for n in range(1500)), 1)
     tracemalloc.start()
@@ -124,11 +153,11 @@ def test_odd_pages_come_back_exactly(spark, tmp_path, monkeypatch, zipped, min_b
     pages = [(5, "same"), (3, "same"), (None, "same"), (4, None), (6, ""), (7, tricky), (7, tricky), (8, huge)]
     rows = small_table(spark, [(n, n and "http://a.example/\r\nb", html, "extra", "extra") for n, html in pages], PAGES)
     folder = tmp_path / "my archives"
-    write_archives(rows.repartition(2), str(folder), gzip=zipped, min_revisit_bytes=min_bytes, records_per_file=3)
+    write_archives(rows.repartition(2), str(folder), gzip=zipped, min_revisit_bytes=min_bytes, file_bytes=900)
 
     files = sorted(folder.glob("*.warc.gz" if zipped else "*.warc"))
     plain = [gzip.decompress(file.read_bytes()) if zipped else file.read_bytes() for file in files]
-    assert sum(len(entries_of(content, 1 << 30)) for content in plain) == len(pages)
+    assert sum(len(entries_of(content, 1 << 30)) for content in plain) == len(pages) and len(files) > 2
     archives = read_archives(spark, str(folder), stream_above=2000).stored()
     assert archives.gaps.isEmpty()
     responses = archives.records.where("record_type = 'response'").collect()
