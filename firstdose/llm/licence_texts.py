@@ -113,25 +113,25 @@ _HEADERS = {
 # The canonical digests of the long licences' published texts, as Debian ships them. A licence's second digest is that
 # of its terms without the closing advice on how to apply them, which many projects leave out.
 _DIGESTS = {
-    "e0929963cae25d28421ba695a02eb9efb3f3a9574c784d3cffd80f86b9f89247": "Apache-2.0",
-    "684a675767c339db44e69d3369a039b3f375c333c699da6457e6149857e6f325": "Apache-2.0",
+    "e38234134db618af0e31400c00066acbd87cd260615ffa5534c66b73b868cab6": "Apache-2.0",
+    "20d9585dfc5c56521c182d4180f556c7713c5dd06260b04ca9072f7a4f1bcd8a": "Apache-2.0",
     "849da581ebf5347dadefca7951fa708a621b14ce27f221c390c63a78433e4e9a": "Artistic-1.0-Perl",
     "6237fc9edc3ab4746bfc41190b6c46b697e6ec1efafa666dc935a459bc0a0d81": "CC0-1.0",
     "9052931302c5d70673b1528e04d697d358165dbf8aa89a10b2951d199d6bbf63": "GFDL-1.2",
-    "26e634f962eeea2918b0df668d2376688e76988021c3ce3dda556c010844ddaf": "GFDL-1.3",
-    "c306b3615801c36b1db5bea9ea7a151745b51407263b2ad066cec7e2dcf13f6b": "GPL-1.0",
-    "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4": "GPL-1.0",
-    "900758e41e829e2d70e5d6efd9883ea34bd2f990abef5f05b12ece4bafa17d2b": "GPL-2.0",
-    "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39": "GPL-2.0",
-    "c2ef546407516fe0a76bd3121d8f794b3e6a5c31997a03ea460425146de1f90e": "GPL-3.0",
-    "285dd280b6da18053b8147291aef195dadfb3d03d0d3944b35fb4c33566a34c0": "GPL-3.0",
-    "85255a6108bbc020151243d532ece099b608d5c1f321a5e4ca9b87e97847af3b": "LGPL-2.0",
-    "b964e48e22cd7b0665cdb7e2bb9d7eef45ef22d40db01dafd133d64ae7227409": "LGPL-2.0",
-    "87f8ab6fd440c07fd588054519a92b3cb8606cb300a7fe462213417c5fe1b44c": "LGPL-2.1",
-    "228f69b824d2e627b3470677df6b29a757d8e25faedd638ee38b736258d6895e": "LGPL-2.1",
-    "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45": "LGPL-3.0",
-    "1211c141cafe0e355479fa60c70090dfe60a98f1d8c4a8e7c05a9e335f2832ab": "MPL-1.1",
-    "9a6bf2ec3c551bb85253cf37e16e1874ac8f85ae61aae38f66cd6af01d7f29e0": "MPL-2.0",
+    "e3ca0c9387d93dd68578c26a62a9454f8afc299d2590251ee0928ec55749cf91": "GFDL-1.3",
+    "0c50b050cf8f88a4d178d6e6a4ee819e8eb79650cde301899b7f77408f0ade37": "GPL-1.0",
+    "0ab4a3c8c3596a4d951a73b519debb7d4d2714e14812e43f6420c16caf49ced5": "GPL-1.0",
+    "c8df7e242250419caaafe792998b999f99a619df23682768e0601f7806117234": "GPL-2.0",
+    "d75153ff9bee2fd3aeae83d77a4e7551c0a909294f511aec01060e2c18d86879": "GPL-2.0",
+    "cd3b2639468c86f6b5748944d85d8f0662fd76ed3149f6fae473657f5d5d06b7": "GPL-3.0",
+    "32fbc72dfd9633bad2cdf4333afcc2a39ebf3ffec62b351c1bcd5d63f6823de3": "GPL-3.0",
+    "a34f3e3fc9d635f1fc6b50022d9664348a0cff3e66830b59837e84bbb4606b19": "LGPL-2.0",
+    "2c13e391828fae5e9258d8b421860f87a291e3933453774922bcee05fec20844": "LGPL-2.0",
+    "3e3f5d31b5f256551c9918118c302c625a33ea2a6d137eb13d4c62e13c1ff6fa": "LGPL-2.1",
+    "baa2652ab8c21e4101b89dfd4bd835e37356dcbc87ab1084f95898695d7a32e1": "LGPL-2.1",
+    "accac2eda9011d3f3018b6a6b669c6507d103d98c2d5e8ba84daf721525af49f": "LGPL-3.0",
+    "2ce877989939d78bf7cdce8e5eb0c4c187042e8931388602c80bc8cb1841e54a": "MPL-1.1",
+    "53f6cbf4d0c24ef0d67f0d4192da0c92fa30cefab42b3f0527ad813acc3dc1af": "MPL-2.0",
 }
 
 

@@ -1,10 +1,11 @@
 """Licence scans by canonical digest lookup.
 
 A text is brought into a canonical form in which nothing is left that differs between copies of one licence: case,
-punctuation, white space, comment marks, list numbers, copyright lines and equivalent spellings. Its SHA-256 is then
-joined to the digests of known licences. The entire text is looked up, which finds licence files, and so is each entire
-paragraph and line, which finds notices inside other documents. A licence with one word changed is another licence and
-does not match, nor does a sentence that merely mentions one.
+punctuation, white space and line breaks, comment marks, list numbers, copyright statements, the holder's name and
+equivalent spellings. Its SHA-256 is then joined to the digests of known licences. The entire text is looked up, which
+finds licence files. So is each paragraph, each line, each passage from a licence's first words to its last and each
+licence of an SPDX expression, which finds licences and notices inside other documents. A licence with one word changed
+is another licence and does not match, nor does a sentence that merely mentions one.
 
 Only DataFrame functions are used, and no text is shuffled.
 """
@@ -50,9 +51,40 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
-_MARGIN = r"(?m)^[^\p{L}\p{N}\n©(]*+"
-_COPYRIGHT = r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[\[<{])|(?:©|\(c\)) *\d{4})(?:.*?(?=all rights reserved)|.*)"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)](?= +\S)"
+# Words that belong to no holder's name. They end a copyright statement even where no full stop does.
+PROSE_WORDS = (
+    "all any are as available be by can commercial confidential distributed distribution do everyone except for "
+    "forbidden if is it licence licenced licensed license may me must no noncommercial not only permission please "
+    "prohibited proprietary redistribution released see shall spdx subject that these this to under unauthorised "
+    "unauthorized unless us use we will with without written you"
+).split()
+MAX_HOLDER_WORDS = 10
+
+# The first and last words, in canonical form, of the licences that are often quoted whole inside another text.
+PASSAGES = {
+    "permission is hereby granted free of charge": "dealings in the software",
+    "permission to use copy modify and or distribute": "performance of this software",
+    "redistribution and use in source and binary forms": "possibility of such damage",
+    "apache license version 2 0 january": "end of terms and conditions",
+    "gnu (?:lesser |library )?general public license version [0-9 ]+(?:february|june)": "end of terms and conditions",
+}
+
+_SPDX_TAG = "spdx license identifier "
+
+# No pattern tells a line break from a space, or minds the comment marks that may follow one.
+_BLANK = r"[\s#*/;%]"
+_NO_WORD = r"[^\p{L}\p{N}]*+"
+_SIGN = r"(?:\(c\)|©)"
+_CLAIM = rf"(?:copyright:?{_BLANK}*+(?:{_SIGN}|\d{{4}}|[\[<{{])|{_SIGN}{_BLANK}*+\d{{4}})"
+_YEARS = rf"(?:{_NO_WORD}(?:\d{{4}}|present|by)\b|-\d\d\b)*+"
+_TITLE = rf"(?:the{_NO_WORD})?(?:mit|isc|bsd(?:{_NO_WORD}\d{_NO_WORD}clause)?){_NO_WORD}licen"
+_SENTENCE_GOES_ON = rf"(?:(?<![.!?])|(?<=\s\p{{L}}\.)|(?={_BLANK}*+(?:and\b|[&<])))"
+_PROSE = rf"(?:{'|'.join(PROSE_WORDS)})(?![\p{{L}}\p{{N}}@])"
+_HOLDER_WORD = rf"(?:{_SENTENCE_GOES_ON}{_NO_WORD}(?!{_CLAIM}|{_TITLE}|{_PROSE})[\p{{L}}\p{{N}}]\S*+)"
+# A name that does not end within its bound is no name, and stays.
+_COPYRIGHT = rf"(?=[c(©]){_CLAIM}{_YEARS}(?:{_HOLDER_WORD}{{1,{MAX_HOLDER_WORDS}}}+(?!{_HOLDER_WORD}))?"
+_LIST_NUMBER = rf"([.:;]\s{_BLANK}*+)\(?(?:\d{{1,2}}|[a-h])[.)](?=\s)"
+_NAMED_HOLDER = r"(?=[npe])(name of|provided by|event shall) (?:\S++ ){1,12}?(?=nor the names|as is|be liable)"
 # What lies between two words of a line, unless it is a single space already.
 _BETWEEN_WORDS = r" *[^\p{L}\p{N}\n ][^\p{L}\p{N}\n]*| {2,}"
 
@@ -77,16 +109,18 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
 
     - ``doc_id``, and the ``digest`` of its entire text;
     - ``licence``: the licence that the entire text is, else null;
-    - ``licences``: the sorted licences that the text, or any paragraph or line of it, is;
+    - ``licences``: the sorted licences that the text, or any of those parts of it, is;
     - ``terms``: the strictest of their terms, null if there is none. Terms that are not in ``TERMS`` are the strictest.
 
     "All rights reserved" counts only where no licence is granted. Null and empty texts match nothing. Rows that agree
     in id and canonical text give one row. Of two licences with the same canonical text, the stricter is reported.
+    Other columns are ignored whatever their names, and an empty table gives an empty one.
     """
     digests = materialize(_matches_by_digest(known_licences(docs.sparkSession) if known is None else known))
     texts = docs.select("doc_id", evaluated_once(_canonical_lines("text")).alias("lines"))
-    smaller_parts = F.array_union(F.split("lines", "\n\n"), F.split("lines", "\n"))
-    texts = texts.select("doc_id", _digest("lines").alias("digest"), F.transform(smaller_parts, _digest).alias("parts"))
+    texts = texts.withColumn("whole", evaluated_once(_on_one_line("lines")))
+    of_parts = F.transform(_smaller_parts(F.col("lines"), F.col("whole")), _digest)
+    texts = texts.select("doc_id", F.sha2("whole", 256).alias("digest"), of_parts.alias("parts"))
     parts = texts.select("doc_id", "digest", F.explode(F.array_prepend("parts", F.col("digest"))).alias("part_digest"))
     if is_small(digests):
         looked_up = parts.join(F.broadcast(digests), "part_digest", "left")
@@ -124,14 +158,36 @@ def _canonical_lines(text: Column | str) -> Column:
         has_variant = lowered.rlike(f"(?<![a-z])(?:{'|'.join(EQUIVALENT_SPELLINGS)})")
         return F.when(has_variant, changed).otherwise(lowered)
 
-    lowered = F.regexp_replace(F.lower(text_or_empty(text)), f"{_MARGIN}(?:{_COPYRIGHT}|{_LIST_NUMBER})", "")
+    unclaimed = F.regexp_replace(F.lower(text_or_empty(text)), _COPYRIGHT, "\n")
+    lowered = F.regexp_replace(unclaimed, _LIST_NUMBER, "$1")
     spaced = F.regexp_replace(F.replace(bind(lowered, respelt), F.lit("&"), F.lit(" and ")), _BETWEEN_WORDS, " ")
-    return F.array_join(F.transform(F.split(spaced, "\n"), lambda line: F.trim(line)), "\n")
+    unnamed = F.regexp_replace(spaced, _NAMED_HOLDER.replace(" ", r"\s++"), "$1 ")
+    return F.array_join(F.transform(F.split(unnamed, "\n"), lambda line: F.trim(line)), "\n")
+
+
+def _smaller_parts(lines: Column, whole: Column) -> Column:
+    """The distinct paragraphs, lines, passages and SPDX tags of a canonical text, given with and without its breaks."""
+
+    def passages(first: str, last: str) -> Column:
+        found = F.regexp_extract_all(whole, F.lit(f"{first}(?:(?!{first}|{last}).)*+{last}"), 0)
+        return F.when(whole.contains(last), found).otherwise(F.array())
+
+    def single_tags(line: Column) -> Column:
+        names = F.split(F.substr(line, F.lit(len(_SPDX_TAG) + 1)), " (?:or(?! later)|and|with) ")
+        return F.transform(names, lambda name: F.concat(F.lit(_SPDX_TAG), name))
+
+    tags = F.flatten(F.transform(F.filter(F.split(lines, "\n"), lambda line: line.startswith(_SPDX_TAG)), single_tags))
+    quoted = (passages(first, last) for first, last in PASSAGES.items())
+    return F.array_distinct(F.concat(F.split(lines, "\n\n"), F.split(lines, "\n"), tags, *quoted))
 
 
 def _has_wording(lines: str) -> Column:
     return F.col(lines).rlike("[^\n]")
 
 
+def _on_one_line(lines: Column | str) -> Column:
+    return F.concat_ws(" ", F.array_remove(F.split(lines, "\n"), ""))
+
+
 def _digest(lines: Column | str) -> Column:
-    return F.sha2(F.concat_ws(" ", F.array_remove(F.split(lines, "\n"), "")), 256)
+    return F.sha2(_on_one_line(lines), 256)

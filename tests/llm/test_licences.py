@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+import random
+import re
 import textwrap
+from collections.abc import Iterator
+from itertools import dropwhile, pairwise, takewhile
 from pathlib import Path
 
 import pytest
 
 from firstdose.llm import queries
 from firstdose.llm.licence_texts import RESERVED, known_digests, known_texts
-from firstdose.llm.licences import canonical_digest, known_licences, scan_licences
+from firstdose.llm.licences import (
+    EQUIVALENT_SPELLINGS,
+    MAX_HOLDER_WORDS,
+    PROSE_WORDS,
+    canonical_digest,
+    known_licences,
+    scan_licences,
+)
 from firstdose.sources import workspace
 from firstdose.sources.workspace import small_table
-from tests.llm.support import documents, odd_rows, prose, read_rows
+from tests.llm.support import documents, odd_rows, prose, read_rows, words
 from tests.support import assert_same
 
 PUBLISHED = Path("/usr/share/common-licenses")
@@ -24,6 +36,32 @@ def full_text(licence: str) -> str:
     return min(texts, key=len)
 
 
+def without_claims(tokens: list[str]) -> Iterator[str]:
+    """Lower-case tokens without statements like "copyright (c) 2020, 2021 some name ltd."."""
+    while tokens:
+        if tokens[0] == "copyright" and tokens[1:2] and re.fullmatch(r"\(c\)|©|\d{4},?", tokens[1]):
+            tokens = list(dropwhile(lambda token: re.fullmatch(r"\d{4},?", token), tokens[2:]))
+            name = list(takewhile(lambda token: token.strip(".,:;") not in PROSE_WORDS, tokens))
+            length = next((n for n, token in enumerate(name, 1) if token.endswith(".")), len(name))
+            tokens = tokens[length:] if length <= MAX_HOLDER_WORDS else tokens
+        else:
+            yield tokens.pop(0)
+
+
+def plain_digest(text: str) -> str:
+    """The digest of the canonical form, worked out token by token and so blind to line breaks."""
+    tokens = list(without_claims(words(text.lower())))
+    is_number = re.compile(r"\(?(\d\d?|[a-h])[.)]").fullmatch
+    kept = (token for before, token in pairwise(["x", *tokens]) if not (before[-1] in ".:;" and is_number(token)))
+    spelt = " ".join(kept).replace("&", " and ")
+    for variant, standard in EQUIVALENT_SPELLINGS.items():
+        spelt = re.sub(f"(?<![a-z]){variant}", standard, spelt)
+    plain = " ".join("".join(c if c.isalnum() else " " for c in spelt).split())
+    for lead, sequel in (("name of", "nor the names"), ("provided by", "as is"), ("event shall", "be liable")):
+        plain = re.sub(rf"{lead} (\S+ ){{1,12}}?{sequel}", f"{lead} {sequel}", plain)
+    return hashlib.sha256(plain.encode()).hexdigest()
+
+
 @pytest.fixture(scope="module")
 def cases() -> list[tuple]:
     """Texts with what they are and what they carry. The holders' names are made up."""
@@ -31,6 +69,8 @@ def cases() -> list[tuple]:
     comment = "/*\r\n * (C) 2019 Pat Sample\r\n" + "".join(f" * {line}\r\n" for line in textwrap.wrap(mit, 50)) + " */"
     british = mit.replace("sublicense", "sub-license").replace("HOLDERS", "owners").replace('"', "”")
     starred = bsd.replace("\n1.", "\n *").replace("\n2.", "\n *").replace("\n3.", "\n *")
+    one_line, as_mit = f"Copyright (c) 2020 Sample Ltd. {' '.join(mit.split())}", ("MIT", ["MIT"], "permissive")
+    named = f"Copyright (c) The Regents of the University of Sampleton.\n{bsd.replace('copyright holder', 'School')}"
     return [
         (f"The MIT Licence\n\nCopyright © 2024 Sample Ltd\n\n{british.upper()}", "MIT", ["MIT"], "permissive"),
         (comment, "MIT", ["MIT"], "permissive"),
@@ -45,6 +85,16 @@ def cases() -> list[tuple]:
         ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1", ["LGPL-2.1"], "copyleft"),
         ("It is not released under the MIT License.", None, [], None),
         ("Copyright 2020 Pat Sample", None, [], None),
+        (one_line, "MIT", ["MIT"], "permissive"),
+        (textwrap.fill(one_line, 72), "MIT", ["MIT"], "permissive"),
+        (f"Copyright 2019-21 P. Sample <me@example.com>\n© 2022 Sample, Inc. and others\nMIT License\n{mit}", *as_mit),
+        ("Copyright 2020 Sample Ltd. Licensed under the GPLv3.", "GPL-3.0", ["GPL-3.0"], "copyleft"),
+        (f"Copyright 2020 Sample Ltd. Commercial use is forbidden.\n{mit}", None, *as_mit[1:]),
+        (f"Copyright 2020 Sample Ltd\nEvaluation only\n{mit}", None, *as_mit[1:]),
+        (named.replace("THE COPYRIGHT HOLDER", "THE REGENT"), "BSD-3-Clause", ["BSD-3-Clause"], "permissive"),
+        (textwrap.indent(bsd.replace(".\n", ".\n\n"), "// ") + "int main;", None, ["BSD-3-Clause"], "permissive"),
+        ("SPDX-License-Identifier: MIT OR Apache-2.0", None, ["Apache-2.0", "MIT"], "permissive"),
+        ("SPDX-License-Identifier: (GPL-2.0-or-later WITH X-note) AND ISC", None, ["GPL-2.0", "ISC"], "copyleft"),
     ]
 
 
@@ -56,6 +106,19 @@ def test_each_case_is_recognised_with_and_without_a_broadcast(spark, cases, monk
     assert sorted(scan_licences(docs).collect()) == sorted(scanned.collect())
 
 
+def test_the_query_has_the_plain_canonical_form_wherever_lines_break(spark, sample, tmp_path):
+    # The holders' names are made up.
+    claims = ("", "Copyright (c) 2020 Sample Ltd.", "COPYRIGHT 1999, 2004 Pat Sample", "Copyright © 2020 Pat. No use.")
+    bodies = [*map(full_text, ("MIT", "ISC", "BSD-3-Clause")), prose(1, 60), prose(2, 60), "R&D: a) non-free licence"]
+    texts = [f"{claim} {body}" for claim in claims for body in bodies] * 4 + [row["text"] for row in read_rows(sample)]
+    chance, breaks = random.Random(1), [" ", " ", "\n", "\r\n", "\n\n", "\n * ", "\n# "]
+    broken = ["".join(word + chance.choice(breaks) for word in words(text)) for text in texts]
+    documents(spark, list(enumerate(broken))).write.parquet(f"{tmp_path}/documents.parquet")
+    scanned = sorted(queries.licence_scan(spark, str(tmp_path)).collect())
+    assert [row.digest for row in scanned] == list(map(plain_digest, texts))
+    assert len({row.digest for row in scanned[len(bodies) : 2 * len(bodies)]}) == len(bodies)
+
+
 def test_no_two_known_licences_share_a_digest(spark):
     known = known_licences(spark)
     of_texts = known.where("digest IS NULL").select(canonical_digest("text").alias("digest"), "licence")
@@ -73,9 +136,13 @@ def test_long_licences_are_recognised_whole_unless_their_wording_is_changed(spar
         signed = text.replace("[yyyy] [name of copyright owner]", "2024 Sample Ltd").replace("http:", "https:")
         comment = textwrap.indent(signed.upper(), "# ").replace("\n", "\r\n")
         cases += [(text, licence), (terms_alone, licence), (comment, licence), (text.replace(" not ", " ", 1), None)]
+        cases.append((" ".join(text.split()), licence))
     scanned = sorted(scan_licences(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])).collect())
     assert [row.licence for row in scanned] == [licence for _, licence in cases]
     assert {row.digest for row in scanned if row.licence} == {record["digest"] for record in known_digests()}
+    quoted = [(PUBLISHED / "BSD").read_text(), prose(1, 9) + (PUBLISHED / "GPL-3").read_text() + prose(2, 9)]
+    found = sorted(scan_licences(documents(spark, list(enumerate(quoted)))).collect())
+    assert [(row.licence, row.licences) for row in found] == [("BSD-3-Clause", ["BSD-3-Clause"]), (None, ["GPL-3.0"])]
 
 
 def test_a_caller_may_give_digests_in_place_of_texts(spark, odd):
