@@ -1,7 +1,7 @@
 """From raw documents to training sequences: filter, deduplicate, pseudonymise, mix and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the stage before it kept. All but the last
-return the columns of the documents.
+return the columns of the documents, further ones included whatever their names. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -19,18 +19,24 @@ from firstdose.sources.workspace import materialize
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or a decision list learned from the folder's labels reject, null and empty texts too."""
+    """Drop what the base rules or a decision list learned from the folder's labels reject, null and empty texts too.
+
+    Repeated rows stay or go together.
+    """
     return DecisionList.learn(docs, recipe.training_labels(spark, sf_dir)).keep(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows."""
+    """Keep the document with the smallest id of each group of near duplicates, and one of any repeated rows.
+
+    Null, empty and other wordless texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=recipe.SHINGLE_WORDS, max_distance=recipe.MAX_BIT_DISTANCE)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with pseudonyms. Every row stays, and texts without any, null ones too, are unchanged."""
-    return pseudonymise(docs, recipe.pseudonym_key(spark))
+    """Replace personal data with pseudonyms. All rows stay, repeats too; null texts and clean ones are unchanged."""
+    return pseudonymise(docs, recipe.pseudonym_key(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +45,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents, in their stored order and with every repeat, into the pieces of the training sequences."""
+    """Cut the documents, in their stored order and with every repeat, into the pieces of the training sequences.
+
+    A null or empty text is packed as the end-of-document id alone.
+    """
     return packed(docs)
 
 

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from firstdose.llm.expressions import bind
 from firstdose.llm.feistel import numeral
 
-# A letter or digit is replaced by one of the same alphabet and case. Other characters stay.
+# A letter or digit is replaced by one of the same alphabet and case. ``Wording`` finds alphabets for all others.
 ALPHABETS = (
     string.digits,
     string.ascii_lowercase,
-    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
     "αβγδεζηθικλμνξοπρστυφχψω",
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
@@ -49,6 +49,9 @@ IBAN_COUNTRIES = {
     33: "RU",
 }
 
+# The country calling codes that fix the number of digits after them, by that number.
+CALLING_CODES = {8: "45|47|65|852", 9: "27|31|33|34|41|48|61|351|380|420", 10: "1|7|30|44|52|90|91"}
+
 _END = r"(?![A-Za-z0-9])"
 _NUMBER_START = r"(?<!\d\.)"
 _NUMBER_END = r"(?![A-Za-z0-9]|\.\d)"
@@ -70,38 +73,88 @@ class Format:
     tail: str = ""
     alphabets: tuple[str, ...] = ALPHABETS
 
+    _SYMBOL = "[0-9A-Za-z]"
+
+    def pieces(self, match: Column) -> Column | None:
+        """If a match may hold several values or more than a value: its pieces, or null where it is not to be cut."""
+        return None
+
     def is_valid(self, value: Column) -> Column:
         """Whether a match of the pattern really is such a value."""
         return F.lit(True)
 
     def read(self, value: Column) -> Column:
         """A valid value's numerals. They do not depend on its case or separators."""
-
-        def as_numeral(character: Column) -> Column:
-            alphabet = self._alphabet_of(character)
-            return numeral(F.instr(alphabet, F.lower(character)) - 1, F.length(alphabet))
-
-        return F.transform(_symbols(self._part(value, 2)), as_numeral)
+        return F.transform(self._symbols(self._part(value, 2)), self._as_numeral)
 
     def write(self, value: Column, numbers: Column) -> Column:
         """The value with other ``numbers`` for its numerals."""
 
-        def as_character(old: Column, number: Column) -> Column:
-            new = F.substring(self._alphabet_of(old), number + 1, 1)
-            return F.when(old == F.lower(old), new).otherwise(F.upper(new))
-
         def rewritten(body: Column) -> Column:
-            return interleave(F.split(body, _SYMBOL), F.zip_with(_symbols(body), numbers, as_character))
+            return interleave(F.split(body, self._SYMBOL), F.zip_with(self._symbols(body), numbers, self._as_symbol))
 
         return F.concat(self._part(value, 1), bind(self._part(value, 2), rewritten), self._part(value, 3))
 
+    def _as_numeral(self, symbol: Column) -> Column:
+        alphabet = self._alphabet_of(F.lower(symbol))
+        return numeral(F.instr(alphabet, F.lower(symbol)) - 1, F.length(alphabet))
+
+    def _as_symbol(self, old: Column, number: Column) -> Column:
+        new = F.substring(self._alphabet_of(F.lower(old)), number + 1, 1)
+        return F.when(old == F.lower(old), new).otherwise(F.upper(new))
+
     def _alphabet_of(self, symbol: Column) -> Column:
-        return F.filter(F.lit(list(self.alphabets)), lambda alphabet: alphabet.contains(F.lower(symbol)))[0]
+        return F.get(F.filter(F.lit(list(self.alphabets)), lambda alphabet: alphabet.contains(symbol)), 0)
+
+    @classmethod
+    def _symbols(cls, text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(cls._SYMBOL), 0)
 
     def _part(self, value: Column, number: int) -> Column:
         return F.regexp_extract(value, rf"(?s)\A({self.head})(.*?)({self.tail})\z", number)
 
 
+@dataclass(frozen=True)
+class Wording(Format):
+    """A value in any script, every letter, mark and digit of which is replaced.
+
+    For one that none of the ``alphabets`` holds, the alphabet is its like among the 128 code points around it: digits,
+    marks, letters with a capital, or other letters.
+    """
+
+    _SYMBOL = r"[\p{L}\p{M}\p{N}]"
+
+    def _as_numeral(self, symbol: Column) -> Column:
+        small = _folded(symbol)
+        return bind(self._alphabet_of(small), lambda letters: numeral(F.instr(letters, small) - 1, F.length(letters)))
+
+    def _as_symbol(self, old: Column, number: Column) -> Column:
+        small = _folded(old)
+        new = F.substring(self._alphabet_of(small), number + 1, 1)
+        return bind(new, lambda symbol: F.when(old == small, symbol).otherwise(F.upper(symbol)))
+
+    def _alphabet_of(self, symbol: Column) -> Column:
+        def kind(character: Column) -> Column:
+            has_capital = (_kept(F.upper(character)) != character) & (_folded(_kept(F.upper(character))) == character)
+            return (
+                F.when(F.lit("".join(self.alphabets)).contains(character) | (character != _folded(character)), None)
+                .when(character.rlike(r"\p{N}"), "digit")
+                .when(character.rlike(r"\p{M}"), "mark")
+                .when(~character.rlike(r"\p{L}"), None)
+                .when(has_capital, "cased")
+                .otherwise("letter")
+            )
+
+        def spelt(point: Column) -> Column:
+            return F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32")
+
+        block = F.transform(F.sequence(F.ascii(symbol).bitwiseAND(-128), F.ascii(symbol).bitwiseOR(127)), spelt)
+        kinds = F.transform(block, lambda other: F.struct(other.alias("symbol"), kind(other).alias("kind")))
+        own = F.ascii(symbol).bitwiseAND(127)
+        alike = bind(kinds, lambda known: F.filter(known, lambda other: other["kind"] == known[own]["kind"]))["symbol"]
+        return F.coalesce(super()._alphabet_of(symbol), F.concat_ws("", alike))
+
+
 @dataclass(frozen=True)
 class Phone(Format):
     """A telephone number of 7 to 15 digits."""
@@ -120,6 +173,36 @@ class Card(Format):
 
     mistyped_lengths: tuple[int, ...] = (16,)
 
+    def pieces(self, match: Column) -> Column:
+        """Cut a run of more than four groups of four digits, such as a year and a card number, around its cards.
+
+        Of overlapping candidates the best is taken: by one kind of separator, then by an issuer's first digit, then by
+        the Luhn check.
+        """
+        last = F.floor(F.length(match) / 5).cast("int") - 3
+
+        def candidate(group: Column) -> Column:
+            return F.substring(match, 5 * group + 1, 19)
+
+        def merit(card: Column) -> Column:
+            marks = ~(card.contains(" ") & card.contains("-")), card.rlike("^[3-6]"), self._luhn(card) == 0
+            return F.array(*marks)
+
+        def cut(merits: Column) -> Column:
+            def step(bounds: Column, group: Column) -> Column:
+                is_best = F.get(merits, group) == F.array_max(F.slice(merits, group + 1, 4))
+                is_free = 5 * group >= F.element_at(bounds, -1)
+                return F.when(is_free & is_best, F.concat(bounds, F.array(5 * group, 5 * group + 19))).otherwise(bounds)
+
+            return F.aggregate(F.sequence(F.lit(0), last), F.array(F.lit(0)).cast("array<int>"), step, between)
+
+        def between(bounds: Column) -> Column:
+            ends = F.array_append(F.slice(bounds, 2, F.size(bounds)), F.length(match))
+            return F.zip_with(bounds, ends, lambda start, end: F.substring(match, start + 1, end - start))
+
+        merits = F.transform(F.sequence(F.lit(0), last), lambda group: bind(candidate(group), merit))
+        return F.when(match.rlike(r"\A\d{4}(?:[ -]\d{4}){4,}+\z"), bind(merits, cut))
+
     def is_valid(self, value: Column) -> Column:
         return (self._luhn(value) == 0) | F.size(_digits(value)).isin(*self.mistyped_lengths)
 
@@ -148,14 +231,14 @@ class Iban(Format):
     def write(self, value: Column, numbers: Column) -> Column:
         return bind(super().write(value, numbers), lambda new: F.overlay(new, self._check_digits(new), 3))
 
-    @staticmethod
-    def _check_digits(value: Column) -> Column:
+    @classmethod
+    def _check_digits(cls, value: Column) -> Column:
         def extended(remainder: Column, character: Column) -> Column:
             number = F.conv(character, 36, 10).cast("int")
             return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
 
         rearranged = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(2)), F.lit("00"))
-        return F.lpad((98 - F.aggregate(_symbols(rearranged), F.lit(0), extended)).cast("string"), 2, "0")
+        return F.lpad((98 - F.aggregate(cls._symbols(rearranged), F.lit(0), extended)).cast("string"), 2, "0")
 
 
 @dataclass(frozen=True)
@@ -172,7 +255,8 @@ class SocialSecurityNumber(Format):
 
     def write(self, value: Column, numbers: Column) -> Column:
         area, group, serial = (numbers[place] + 1 for place in range(3))
-        return F.format_string("%03d-%02d-%04d", area + (area >= 666).cast("int"), group, serial)
+        dashed = F.format_string("%03d-%02d-%04d", area + (area >= 666).cast("int"), group, serial)
+        return F.replace(dashed, F.lit("-"), F.substring(value, 4, 1))
 
 
 @dataclass(frozen=True)
@@ -211,21 +295,23 @@ class Ipv6Address(Format):
 
 @dataclass(frozen=True)
 class CalendarDate(Format):
-    """A day that exists, from 1900 to 2099. It gets the same other day in whichever ``layout`` it is written."""
+    """A day that exists, from 1900 to 2099. It gets the same other day in whichever of the ``layouts`` it is written.
 
-    layout: str = "yyyy-MM-dd"
+    The pseudonym has the first layout that fits the value. Turning it back gives the same day, but perhaps in a
+    neighbouring layout: "May 10" does not tell whether its month is short or its day padded.
+    """
+
+    layouts: tuple[str, ...] = ("yyyy-MM-dd",)
 
     _FIRST = date(1900, 1, 1)
     # The 73,049 days of those years as a product of two radices.
     _RADICES = (17, 4297)
 
     @classmethod
-    def written_as(cls, layout: str) -> CalendarDate:
-        """The format for a layout made of ``yyyy``, ``MMMM``, ``MM``, ``dd``, ``d`` and separators."""
-        months = "January|February|March|April|May|June|July|August|September|October|November|December"
-        fields = {"yyyy": r"\d{4}", "MMMM": f"(?:{months})", "MM": r"\d\d", "dd": r"\d\d", "d": r"[1-9]\d?"}
-        pattern = re.sub("|".join([*fields, "."]), lambda part: fields.get(part[0]) or re.escape(part[0]), layout)
-        return cls("date", rf"{_NUMBER_START}{pattern}(?!\.?\d)", layout=layout)
+    def written_as(cls, *layouts: str) -> CalendarDate:
+        """The format for layouts made of ``yyyy``, ``M`` to ``MMMM``, ``d``, ``dd`` and separators."""
+        patterns = map(cls._pattern, layouts)
+        return cls("date", rf"(?=[\dA-S]){_NUMBER_START}(?:{'|'.join(patterns)})(?!\.?\d)", layouts=layouts)
 
     def is_valid(self, value: Column) -> Column:
         return self._day_number(value).between(0, self._RADICES[0] * self._RADICES[1] - 1)
@@ -236,10 +322,21 @@ class CalendarDate(Format):
 
     def write(self, value: Column, numbers: Column) -> Column:
         day = F.date_add(F.lit(self._FIRST), numbers[0] * self._RADICES[1] + numbers[1])
-        return F.date_format(day, self.layout)
+        return self._by_layout(value, lambda layout: F.date_format(day, layout))
 
     def _day_number(self, value: Column) -> Column:
-        return F.datediff(F.try_to_date(value, self.layout), F.lit(self._FIRST))
+        return F.datediff(self._by_layout(value, lambda layout: F.try_to_date(value, layout)), F.lit(self._FIRST))
+
+    def _by_layout(self, value: Column, action: Callable[[str], Column]) -> Column:
+        fitting = (F.when(value.rlike(f"^{self._pattern(layout)}$"), action(layout)) for layout in self.layouts)
+        return F.coalesce(*fitting)
+
+    @staticmethod
+    def _pattern(layout: str) -> str:
+        months = "January February March April May June July August September October November December".split()
+        names = {"MMMM": f"(?:{'|'.join(months)})", "MMM": f"(?:{'|'.join(month[:3] for month in months)})"}
+        fields = names | {"yyyy": r"\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"[1-9]\d?"}
+        return re.sub("|".join([*fields, "."]), lambda part: fields.get(part[0]) or re.escape(part[0]), layout)
 
 
 @dataclass(frozen=True)
@@ -253,68 +350,99 @@ class DayFirstDate(Format):
     _DAYS = tuple(f"{day}/{month:02}" for month in range(1, 13) for day in range(13, monthrange(1900, month)[1] + 1))
 
     def is_valid(self, value: Column) -> Column:
-        return F.try_to_date(value, "dd/MM/yyyy").isNotNull()
+        return F.try_to_date(value, "dd/M/yyyy").isNotNull()
 
     def read(self, value: Column) -> Column:
-        year, day = _numbers(value)[2] - 1900, F.array_position(self._days(), F.left(value, F.lit(5))) - 1
+        padded = F.format_string("%d/%02d", _numbers(value)[0], _numbers(value)[1])
+        year, day = _numbers(value)[2] - 1900, F.array_position(self._days(), padded) - 1
         leap_year = F.floor(year / 4) - 1
         as_leap_day = F.array(numeral(F.floor(leap_year / 7), 7), numeral(leap_year % 7, 7))
         as_other_day = F.array(numeral(year, 200), numeral(day, len(self._DAYS)))
-        return F.when(value.startswith("29/02"), as_leap_day).otherwise(as_other_day)
+        return F.when(value.rlike("^29/0?2/"), as_leap_day).otherwise(as_other_day)
 
     def write(self, value: Column, numbers: Column) -> Column:
         leap_day = F.format_string("29/02/%d", 1904 + 4 * (7 * numbers[0] + numbers[1]))
         other_day = F.format_string("%s/%d", F.get(self._days(), numbers[1]), 1900 + numbers[0])
-        return F.when(value.startswith("29/02"), leap_day).otherwise(other_day)
+        return F.when(value.rlike("^29/0?2/"), leap_day).otherwise(other_day)
 
     def _days(self) -> Column:
         return F.split(F.lit(" ".join(self._DAYS)), " ")
 
 
-_MAILBOX = r"[\p{L}\p{N}._%+-]"
-_SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)"
-_SECRET_LABEL = rf"""{_SECRET_NAME}["']? ?(?:=|:(?= ?\S{{0,200}}\d)) ?["']?"""
+_MAILBOX = r"\p{L}\p{M}\p{N}._%+\-"
+_HOST = r"\p{L}\p{M}\p{N}\-"
+_TOP_DOMAIN = r"\p{L}[\p{L}\p{M}]++"
+_LOCAL_PART = rf"(?<![{_MAILBOX}])(?<![{_MAILBOX}]['’])[{_MAILBOX}][{_MAILBOX}'’]*+"
+_EMAIL = rf"{_LOCAL_PART}@(?:(?:[{_HOST}]++\.(?=[{_HOST}]))++|[{_HOST}][{_HOST}.]*\.){_TOP_DOMAIN}"
+_KEY_NAME = r"(?i:secret|token|(?:api|access|secret)[_-]?key)"
+_SECRET_NAME = rf"(?:(?i:password|passwd|pwd)|{_KEY_NAME})"
+_SECRET_LABEL = rf"""{_SECRET_NAME}["']? ?(?:=|:(?= ?(?:(?!{_SECRET_NAME}:)[^\s\d])*+\d)) ?["']?"""
+# Code that passes a variable on, like token=config.access_token.
+_REFERENCE = rf"{_KEY_NAME} ?= ?[A-Za-z_]++(?:\.[A-Za-z_]++)++(?![^\s,;()\[])"
 _KEY_PREFIX = r"A[KS]IA|gh[opsu]_"
-_NORTH_AMERICAN = r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+# Four digits that open a card number, a date or an IPv6 address do not close the number before them.
+_NO_OPENING = r"(?!\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4}|[-/]\d\d[-/]\d\d|:\p{XDigit}{0,4}:))"
+_NATIONAL = rf"0(?:\d\d {_NO_OPENING}\d{{4}} \d{{4}}|\d{{3}} \d{{3}} \d{{4}}|\d{{4}} \d{{6}}|\d(?:[ .]\d\d){{4}})"
+_NORTH_AMERICAN = rf"(?:\+1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-](?!{_NATIONAL}))\d{{3}}[ .-]{_NO_OPENING}\d{{4}}"
+_TRUNK = r"(?: ?\(0\))?+"
+# Calling codes have three digits, but for these.
+_CALLING_CODE = rf"\+(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{{1,3}}){_TRUNK}"
 # A match that fails validation stays whole, so patterns must not run on into the words and numbers after a value.
-_BETWEEN_DIGITS = r"[ .-]?|[ .-]?\((?=\d{1,4}\)[ .-]?\d)|(?<=\(\d{1,4})\)[ .-]?"
-_INTERNATIONAL = rf"\+\d(?:(?:{_BETWEEN_DIGITS})\d){{6,14}}(?!-\d)"
+_NEXT_DIGIT = r"(?:(?:[ .-]?|[ .-]?\((?=\d{1,4}\)[ .-]?\d)|(?<=\(\d{1,4})\)[ .-]?)\d)"
+_FIXED_LENGTH = "|".join(rf"\+(?:{codes}){_TRUNK}{_NEXT_DIGIT}{{{length}}}" for length, codes in CALLING_CODES.items())
+# Elsewhere a number ends with the group that brings it to nine digits after the calling code, or with its last.
+_ANY_LENGTH = rf"{_CALLING_CODE}(?:{_NEXT_DIGIT}{{9,12}}?| ?\d{{13}}|{_NEXT_DIGIT}{{4,8}})"
+_INTERNATIONAL = rf"(?=\+)(?:{_FIXED_LENGTH}|{_ANY_LENGTH})(?!-\d)"
+_FOURS = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{4}(?![A-Za-z0-9]|[./]\d|-\d\d?\b))*+"
 _IBAN = "|".join(rf"(?:{countries})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
 # The first group of a global, a unique local or a link-local address.
 _IPV6_RANGE = r"(?i:[23]\p{XDigit}{3}|f[cd]\p{XDigit}{2}|fe80)"
 _IPV6_GROUP = r"(?::\p{XDigit}{1,4})"
 _IPV6 = rf"{_IPV6_RANGE}(?:{_IPV6_GROUP}{{7}}|{_IPV6_GROUP}{{0,5}}:{_IPV6_GROUP}{{1,6}})"
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "MMMM d, yyyy", "d MMMM yyyy")
+_DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "MM/dd/yyyy", "M/d/yyyy"),
+    *("MMMM d, yyyy", "MMMM dd, yyyy", "MMM d, yyyy", "MMM dd, yyyy", "d MMMM yyyy", "d MMM yyyy"),
+)
 
 DEFAULT_FORMATS = (
-    Format("email", rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,9}}\p{{L}}{{2,}}+", tail=r"\.\p{L}+"),
-    Format("secret", rf"""{_SECRET_LABEL}[^\s"']{{6,}}+""", head=_SECRET_LABEL),
+    Wording("email", _EMAIL, tail=rf"\.{_TOP_DOMAIN}"),
+    Wording("secret", rf"""(?=(?i:[psta]))(?!{_REFERENCE}){_SECRET_LABEL}[^\s"']{{6,}}+""", head=_SECRET_LABEL),
     Format("secret", rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}}+", head=_KEY_PREFIX),
     Iban("iban", rf"(?=[A-Z]{{2}}\d)(?:{_IBAN}){_END}", head="...."),
-    Phone("phone", rf"(?:{_NORTH_AMERICAN}|{_INTERNATIONAL}){_NUMBER_END}", head=r"\+[17]|\+\d\d|"),
+    Phone(
+        "phone",
+        rf"(?=[\d(+])(?:{_NORTH_AMERICAN}|{_NATIONAL}|{_INTERNATIONAL}){_NUMBER_END}",
+        head=rf"{_CALLING_CODE}|(?={_NATIONAL}\z)0|",
+    ),
     Card(
         "card",
-        rf"{_NUMBER_START}(?:\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}){_NUMBER_END}",
+        rf"(?=\d){_NUMBER_START}(?:\d{{13,19}}|{_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}){_NUMBER_END}",
         head=".",
         tail=".",
     ),
-    SocialSecurityNumber("ssn", rf"\d{{3}}-\d\d-\d{{4}}{_END}"),
+    SocialSecurityNumber("ssn", rf"\d{{3}}(?:-\d\d-| \d\d {_NO_OPENING})\d{{4}}{_END}"),
     Ipv4Address("ip", rf"{_NUMBER_START}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_NUMBER_END}"),
     Ipv6Address("ip", rf"{_IPV6}{_NUMBER_END}", head="...."),
-    *map(CalendarDate.written_as, _DATE_LAYOUTS),
+    CalendarDate.written_as(*_DATE_LAYOUTS),
     DayFirstDate("date", rf"{_NUMBER_START}(?:1[3-9]|[23]\d)/\d\d/(?:19|20)\d\d(?!\.?\d)"),
 )
 
-_SYMBOL = f"[{''.join(ALPHABETS)}{''.join(ALPHABETS[1:]).upper()}]"
-
 
 def interleave(gaps: Column, values: Column) -> Column:
     """The text that has each of the ``values`` between two of the ``gaps``."""
     return F.concat_ws("", F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)))
 
 
-def _symbols(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(_SYMBOL), 0)
+def _folded(character: Column) -> Column:
+    """A capital's own small letter. Any other character, even a capital that shares its small letter, stays."""
+    small = _kept(F.lower(character))
+    is_pair = (small != character) & (F.upper(small) == character) & F.concat(character, small).rlike(r"^\p{L}{2}$")
+    return F.when(is_pair, small).otherwise(character)
+
+
+def _kept(recased: Column) -> Column:
+    """The same text. Without this, the optimiser would take upper(lower(x)) for upper(x), and the other way round."""
+    return F.concat_ws("", recased)
 
 
 def _digits(value: Column) -> Column:

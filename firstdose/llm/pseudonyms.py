@@ -33,7 +33,8 @@ def pseudonymise(
     ``kinds_column`` names a column to add, or overwrite, with the kind of each replaced value in turn. Other columns
     stay, except that ``n_chars``, if there is one, follows a text whose length changes. Texts without personal data,
     null and empty ones included, are unchanged, as are matches that fail validation. Where formats overlap, the value
-    that begins first wins, and then the format that is listed first.
+    that begins first wins, and then the format that is listed first. Every row gives one row, repeated ones too, no
+    other column's name can clash, and an empty table gives an empty one.
     """
     if not key or not formats:
         raise ValueError("pseudonyms need a key and at least one format")
@@ -53,12 +54,17 @@ def _rewritten(text: Column, key: Column, formats: Sequence[Format], inverse: bo
     anywhere = f"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{known.pattern})' for known in formats)})"
 
     def spliced(found: Column) -> Column:
-        kinds = F.array_compact(found["kind"])
-        new_text = F.when(F.size(kinds) > 0, interleave(F.split(text, anywhere), found["text"])).otherwise(text)
+        kinds = F.array_compact(F.flatten(found)["kind"])
+        texts = F.transform(found, lambda pieces: F.concat_ws("", pieces["text"]))
+        new_text = F.when(F.size(kinds) > 0, interleave(F.split(text, anywhere), texts)).otherwise(text)
         return F.struct(new_text.alias("text"), kinds.alias("kinds"))
 
+    def replaced(match: Column) -> Column:
+        cuts = (pieces for known in formats if (pieces := known.pieces(match)) is not None)
+        return F.transform(F.coalesce(*cuts, F.array(match)), lambda value: _pseudonym(value, key, formats, inverse))
+
     matches = F.coalesce(F.regexp_extract_all(text, F.lit(anywhere), 0), F.array())
-    return bind(F.transform(matches, lambda value: _pseudonym(value, key, formats, inverse)), spliced)
+    return bind(F.transform(matches, replaced), spliced)
 
 
 def _pseudonym(value: Column, key: Column, formats: Sequence[Format], inverse: bool) -> Column:

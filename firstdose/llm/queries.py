@@ -75,7 +75,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text with pseudonyms for its personal data, and how many values of which kinds were replaced."""
     texts = read_table(spark, folder, "documents").select("doc_id", "text")
-    changed = pseudonymise(texts, recipe.pseudonym_key(spark), kinds_column="replaced")
+    changed = pseudonymise(texts, recipe.pseudonym_key(texts), kinds_column="replaced")
     return changed.withColumn("n_replaced", F.size("replaced"))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from firstdose.functions.digests import sum_of_hashes
 from firstdose.llm.corpus import read_table
 from firstdose.llm.rules import is_held_out
 
@@ -30,7 +32,6 @@ MIN_TERM_DOCUMENTS = 10
 TELLING_TERMS = 10
 
 PSEUDONYM_KEY_SETTING = "spark.firstdose.pseudonyms.secret"
-_TRIAL_KEY = "for trials only"
 
 
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,9 +39,13 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "labels").where(~is_held_out())
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The session's key for pseudonyms. Without one, a warning is given and a key that anyone can read is used."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so anyone can reverse these pseudonyms", stacklevel=2)
-    return key or _TRIAL_KEY
+def pseudonym_key(docs: DataFrame) -> str:
+    """The session's key for pseudonyms, or with a warning one that only whoever has all these texts can work out.
+
+    That one is a digest of the texts and costs a scan. Reruns agree, but pseudonyms are not linked to another corpus's.
+    """
+    if key := docs.sparkSession.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key
+    warnings.warn(f"{PSEUDONYM_KEY_SETTING} is not set, so the pseudonyms hold for this corpus only", stacklevel=2)
+    hashes = (F.xxhash64(F.lit(seed), "text") for seed in range(4))
+    return " ".join(map(str, docs.agg(*map(sum_of_hashes, hashes)).first()))
