@@ -11,7 +11,7 @@ A fingerprint is the signatures in hexadecimal, joined by dashes. A subset witho
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
+from firstdose.functions.names import quoted
 from firstdose.llm.batches import bounds_of, hash_lists
 from firstdose.llm.expressions import text_or_empty
 from firstdose.operators.joins import heavy_keys, salted_join
@@ -51,7 +52,10 @@ class Lexicon:
     def fit(
         cls, docs: DataFrame, *, idf_band: tuple[float, float] = DEFAULT_BAND, shares: Sequence[float] = DEFAULT_SHARES
     ) -> Lexicon:
-        """Count over all documents, and keep the terms whose ``ln(documents / documents with it)`` is in the band."""
+        """Count over all documents, and keep the terms whose ``ln(documents / documents with it)`` is in the band.
+
+        Repeated rows count as so many documents, and no documents give an empty lexicon.
+        """
         if not shares or shares[0] != 1 or not all(0 < share <= 1 for share in shares):
             raise ValueError("the first share must be 1, and the others above 0 and at most 1")
         counted = docs.select(F.explode(terms_of("text")["hashes"]).alias("term")).groupBy("term")
@@ -64,7 +68,15 @@ class Lexicon:
         Equal texts get equal fingerprints. A text without any lexicon term, such as an empty or null one, gets the
         hash of the whole text as its only signature, so that it matches nothing but its copies.
 
-        A lexicon that is small enough is broadcast. A larger one is joined to the terms, with the same result.
+        Every row is kept, repeated ones too, with all its other columns whatever their names.
+        """
+        return self.with_fingerprints(docs, {name: terms_of("text") if terms is None else terms})
+
+    def with_fingerprints(self, docs: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
+        """``with_fingerprint`` for the ``terms_of`` several texts in each row, by the names of the new columns.
+
+        A lexicon that is small enough is broadcast. A larger one is joined, with the same result, to narrow rows of all
+        versions' terms. The documents are then computed once and shuffled once.
         """
         ship_package(docs.sparkSession)
         known, shares = self._broadcast, self.shares
@@ -73,11 +85,13 @@ class Lexicon:
         def fingerprint(terms: pa.Array, text_hashes: pa.Array) -> pa.Array:
             return _fingerprints(terms, text_hashes, shares, None if known is None else known.value)
 
-        terms = terms_of("text") if terms is None else terms
         if known is not None:
-            return docs.withColumn(name, fingerprint(terms["hashes"], terms["text_hash"]))
-        extended = F.col("document").withField(name, fingerprint("terms", "text_key.text_hash"))
-        return self._joined_terms(docs, terms).select(extended.alias("document")).select("document.*")
+            return docs.withColumns({name: fingerprint(of["hashes"], of["text_hash"]) for name, of in versions.items()})
+        document = F.col("document")
+        for number, name in enumerate(versions):
+            terms = F.coalesce(F.col("terms")[number], F.array())
+            document = document.withField(name, fingerprint(terms, F.col("text_hashes")[number]))
+        return self._joined_terms(docs, versions).select(document.alias("document")).select("document.*")
 
     @cached_property
     def _broadcast(self) -> Broadcast[np.ndarray] | None:
@@ -86,15 +100,18 @@ class Lexicon:
         terms = self.terms.select("term").toArrow()["term"].to_numpy()
         return self.terms.sparkSession.sparkContext.broadcast(terms.view(np.uint64))
 
-    def _joined_terms(self, docs: DataFrame, terms: Column) -> DataFrame:
-        """Each whole ``document`` with its ``text_key`` and its lexicon ``terms``."""
-        text_key = F.struct("doc_id", terms["text_hash"].alias("text_hash")).alias("text_key")
-        rows = docs.select(F.struct("*").alias("document"), text_key)
-        found = docs.select(text_key, F.explode(terms["hashes"]).alias("term"))
+    def _joined_terms(self, docs: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
+        """Each whole ``document`` with the ``text_hashes`` and the lexicon ``terms`` of its versions."""
+        kept = (F.lit(False).alias(name) if name in versions else F.col(quoted(name)) for name in docs.columns)
+        numbered = docs.select(F.monotonically_increasing_id(), F.struct(*kept), F.array(*versions.values()))
+        rows = materialize(numbered.toDF("row", "document", "versions"))
+        found = rows.select("row", F.posexplode("versions.hashes").alias("version", "hashes"))
+        found = found.select("row", "version", F.explode("hashes").alias("term"))
         frequent = heavy_keys(self.terms, "term", F.col("n_docs"))
-        kept = salted_join(found, self.terms.select("term"), "term", frequent, F.col("text_key"))
-        joined = rows.join(kept.groupBy("text_key").agg(F.collect_set("term").alias("terms")), "text_key", "left")
-        return joined.withColumn("terms", F.coalesce("terms", F.array()))
+        known = salted_join(found, self.terms.select("term"), "term", frequent, F.col("row"))
+        lists = (F.collect_list(F.when(F.col("version") == number, F.col("term"))) for number in range(len(versions)))
+        terms = known.groupBy("row").agg(F.array(*lists).alias("terms")).hint("merge")
+        return rows.selectExpr("row", "document", "versions.text_hash AS text_hashes").join(terms, "row", "left")
 
 
 def terms_of(text: Column | str) -> Column:
