@@ -20,9 +20,11 @@ def keyed_documents(docs: DataFrame, key: Column) -> DataFrame:
     """Each distinct ``key`` of ``docs`` as ``row_key``, with one whole row that has it as the struct ``document``.
 
     Decisions about documents grow with the corpus, so they meet this table in a sort-merge join, never in a broadcast.
-    Repeated rows fold on the map side, and a join on ``row_key`` shuffles the texts no second time.
+    Repeated rows fold on the map side, and a join on ``row_key`` shuffles the texts no second time. Of rows that
+    differ only in other columns, the one that comes first when those are written as JSON is taken.
     """
     # Every field of a stored key is nullable. Were it not so here, the join would cast the key and shuffle anew.
     as_stored = key.cast(docs.select(key).schema.toNullable()[0].dataType)
     keyed = docs.select(as_stored.alias("row_key"), F.struct("*").alias("document"))
-    return keyed.dropDuplicates(["row_key"]).hint("merge")
+    others = F.to_json(F.col("document").dropFields("text"))
+    return keyed.groupBy("row_key").agg(F.min_by("document", others).alias("document")).hint("merge")

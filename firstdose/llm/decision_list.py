@@ -61,7 +61,8 @@ class DecisionList:
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, the ``BASE_COUNTS``, ``base_failed``, ``kept`` and the ``reason`` if it is not.
 
-        Whole texts are counted. Null and empty ones are too short. Repeated rows each get a row.
+        Whole texts are counted. Null and empty ones are too short. Repeated rows each get a row. Other columns are
+        ignored whatever their names, and an empty table gives an empty one.
         """
         counts = F.col("counts")
         return with_counts(docs, {*BASE_COUNTS, *counts_used(self.rules)}).select(

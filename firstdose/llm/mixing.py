@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.llm.corpus import keyed_documents, row_key
@@ -134,7 +134,7 @@ def plan_mix(
     partitioned.
 
     The null source is a source. Null and empty texts have no words and are never taken. A long text spans several
-    blocks. Repeated rows count as so many documents.
+    blocks. Repeated rows count as so many documents. Other columns play no part, and no documents give an empty mix.
     """
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0 or share < 0 or max_epochs < 1 or block_words < 1:

@@ -52,7 +52,7 @@ def pack(
     - its ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     A null or empty text is the end id alone. A long one spans as many sequences as it needs. Repeated rows are each
-    packed, and differ in ``doc_position``.
+    packed, and differ in ``doc_position``. Other columns are ignored, and an empty table gives no pieces.
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")

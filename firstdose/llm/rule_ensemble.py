@@ -57,7 +57,10 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-_balanced_sum([F.lit(self.intercept), *terms])))
 
     def scores(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the ``score`` of each whole text. Null and empty texts score as texts whose counts are 0."""
+        """``doc_id`` and the ``score`` of each whole text. Null and empty texts score as texts whose counts are 0.
+
+        Repeated rows each get a row, other columns are ignored, and an empty table gives an empty one.
+        """
         counted = with_counts(docs, counts_used(self.weights))
         return counted.select("document.doc_id", self.column(F.col("counts")).alias("score"))
 

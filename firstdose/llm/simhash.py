@@ -52,7 +52,8 @@ def near_duplicate_groups(docs: DataFrame, *, shingle_words: int = 3, max_distan
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and no link is missed.
     ``component_id`` is the smallest id that links lead to, and null only if all of them are. Texts without words
-    share the fingerprint zero and so a group. Repeated rows each get a row.
+    share the fingerprint zero and so a group. Repeated rows each get a row. Other columns are ignored whatever their
+    names, and an empty table gives an empty one.
     """
     prints = _stored_fingerprints(docs, shingle_words)
     classes, groups = _group(prints, max_distance)

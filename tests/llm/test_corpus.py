@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import permutations
 
 from firstdose.llm.corpus import keyed_documents, row_key
-from firstdose.sources.workspace import materialize
+from firstdose.sources.workspace import materialize, small_table
 
 
 def test_each_side_is_shuffled_once_and_repeated_rows_fold(odd):
@@ -15,3 +16,9 @@ def test_each_side_is_shuffled_once_and_repeated_rows_fold(odd):
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == plan.count("Exchange hashpartitioning") == 2
     assert Counter(found.collect()) == Counter(set(odd.collect()))
+
+
+def test_rows_that_differ_only_in_other_columns_have_a_fixed_winner(spark):
+    for langs in permutations(["fr", None, "de"]):
+        docs = small_table(spark, [(1, "same", lang) for lang in langs], "doc_id int, text string, lang string")
+        assert keyed_documents(docs, row_key()).select("document.lang").collect() == [("de",)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -15,6 +16,7 @@ from firstdose.llm.corpus import read_table
 from firstdose.llm.decision_list import DecisionList, cover
 from firstdose.llm.rule_ensemble import RuleEnsemble
 from firstdose.llm.rules import Condition, Examples, Rule, is_held_out, labelled_examples
+from firstdose.llm.text_statistics import FEATURES, counts_for, feature, with_counts
 from firstdose.sources.workspace import small_table
 from tests.llm.support import documents, odd_rows, prose, read_rows, words
 
@@ -32,6 +34,25 @@ def base_counts(text: str | None) -> tuple:
     return len(tokens), sum(map(len, tokens)), symbols, len(lines) - len(set(lines)), len(repeated), failed
 
 
+def plain_features(text: str | None) -> dict[str, float]:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, _ = base_counts(text)
+    characters, n_lines = Counter(text), sum(bool(words(line)) for line in (text or "").split("\n"))
+    shares = {
+        "words": (n_words, 1),
+        "word_length": (word_chars, n_words),
+        "line_length": (n_words, n_lines),
+        "distinct_word_share": (len(set(words(text))), n_words),
+        "repeated_word_share": (n_repeat_words, n_words),
+        "repeated_line_share": (n_dup_lines, n_lines),
+        "symbols_per_word": (n_symbols, n_words),
+        "stops_per_word": (sum(characters[stop] for stop in ".,;:"), n_words),
+        "exclamations_per_word": (characters["!"] + characters["?"], n_words),
+        "capital_share": (sum(n for c, n in characters.items() if unicodedata.category(c) == "Lu"), word_chars),
+        "digit_share": (sum(characters[digit] for digit in "0123456789"), word_chars),
+    }
+    return {name: count / max(per, 1) for name, (count, per) in shares.items()}
+
+
 def noisy_examples(seed: int, noise: float) -> Examples:
     """Bad if both symbols and capitals are high, or if lines are repeated; some labels are flipped."""
     chance = np.random.default_rng(seed)
@@ -88,6 +109,36 @@ def test_the_ensemble_is_sparse_and_accurate():
     assert len(model.weights) < 60 and ((log_odds > 0) == unseen.good).mean() > 0.985
 
 
+def test_the_lasso_meets_the_conditions_of_its_optimum():
+    examples, penalty = noisy_examples(1, noise=0.05), 0.2
+    rules = [Rule((Condition(name, True, edge),)) for name in examples.features for edge in (0.3, 0.6, 0.7, 0.9)]
+    intercept, *weights = rule_ensemble._Cells.of(rules, examples).lasso(penalty)
+    met = np.array([rule.covers(examples) for rule in rules], float)
+    misses = examples.good - 1 / (1 + np.exp(-intercept - weights @ met))
+    pulls, is_used = met @ misses / np.sqrt(len(examples)) / penalty, np.array(weights) != 0
+    assert abs(misses.mean()) < 1e-5 and 0 < is_used.sum() < len(rules)
+    assert pulls[is_used] == pytest.approx(np.sign(weights)[is_used], abs=0.01) and max(abs(pulls[~is_used])) < 1.01
+
+
+def test_features_scores_and_verdicts_equal_their_plain_readings(spark, odd, larger_sample):
+    docs, labels = (read_table(spark, larger_sample, name) for name in ("documents", "labels"))
+    counted = with_counts(odd.select("text").union(docs.select("text")), counts_for(FEATURES))
+    for text, *found in counted.select("document.text", *(feature(F.col("counts"), f) for f in FEATURES)).collect():
+        assert dict(zip(FEATURES, found, strict=True)) == plain_features(text)
+
+    def holds(rule: Rule, values: dict[str, float]) -> bool:
+        return all((values[part.feature] > part.threshold) == part.above for part in rule.conditions)
+
+    decisions, model = DecisionList.learn(docs, labels), RuleEnsemble.learn(docs, labels)
+    kept, scores = dict(decisions.verdicts(docs).select("doc_id", "kept").collect()), dict(model.scores(docs).collect())
+    assert decisions.rules and model.weights
+    for row in read_rows(larger_sample):
+        values = plain_features(row["text"])
+        rejected = base_counts(row["text"])[-1] or any(holds(rule, values) for rule in decisions.rules)
+        log_odds = model.intercept + sum(weight for rule, weight in model.weights.items() if holds(rule, values))
+        assert kept[row["doc_id"]] != rejected and scores[row["doc_id"]] == pytest.approx(1 / (1 + np.exp(-log_odds)))
+
+
 def test_an_unfinished_lasso_is_an_error(monkeypatch):
     monkeypatch.setattr(rule_ensemble, "_MAX_STEPS", 2)
     with pytest.raises(RuntimeError, match="converged"):
