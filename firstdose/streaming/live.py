@@ -9,8 +9,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from firstdose.sources.files import Folder
 from firstdose.sources.store import StoredTable
 
+ROWS_PER_STATE_KEY = 500
+
 # No row is too late, so state never expires and must not live on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,17 +46,28 @@ class LiveTable:
     Attributes:
         every: how often to look for new rows, like ``"5 minutes"``. Without it the queries take in what has
             arrived and then end.
+        expected_rows: roughly how many rows the streams will come to have. A few patients then share each key of the
+            state, which makes large batches much cheaper than a key for each. The first start fixes this.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
+    expected_rows: int | None = None
     queries: list[StreamingQuery] = field(default_factory=list, init=False)
 
     def stored(self, name: str = "table") -> StoredTable:
         """The table itself, which exists from the first batch on, or a side table of the stream."""
         return StoredTable(self.spark, f"{self.folder}/{name}")
 
+    def n_state_keys(self) -> int:
+        """The number of keys that the patients are hashed to."""
+        folder, name = Folder(self.spark, self.folder), "state_keys.txt"
+        if name not in folder.names():
+            n_keys = 2**62 if self.expected_rows is None else self.expected_rows // ROWS_PER_STATE_KEY + 1
+            folder.create_text(name, str(n_keys))
+        return int(folder.read_text(name))
+
     def start(self, writer: DataStreamWriter, name: str) -> None:
         """Start a query with its own checkpoint in the folder."""
         timed = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)

@@ -27,28 +27,28 @@ def _replayed(table: DataFrame) -> DataFrame:
     return replay(table, new_work_folder(table.sparkSession, "landing"), study.DELIVERY_DATES)
 
 
-def _visits_and_exposures(spark: SparkSession, folder: str, *visit_columns: str) -> list[DataFrame]:
+def _cohort_feeds(spark: SparkSession, folder: str, *visit_columns: str) -> tuple[LiveTable, DataFrame, DataFrame]:
+    """A new live table that is sized for registry A, and the streams of its visits and exposures."""
     tables = Tables(spark, folder)
     inputs = tables.read("visits_a").select(*visit_columns, "entered_at"), tables.read("exposures_a")
-    return run_together(spark, (partial(_replayed, table) for table in inputs))
+    live = LiveTable(spark, new_work_folder(spark, "live"), expected_rows=sum(table.count() for table in inputs))
+    return live, *run_together(spark, (partial(_replayed, table) for table in inputs))
 
 
 def stream_initiator_table(spark: SparkSession, folder: str) -> DataFrame:
     """The study drug's full initiator table, kept current as visits and exposures arrive."""
-    visits, exposures = _visits_and_exposures(spark, folder, "row_no", *VISIT_KEY)
-    return cohorts.keep_initiator_table(_live(spark), visits, exposures, study.STUDY_DRUG, REGISTRY_A.protocol).wait()
+    feeds = _cohort_feeds(spark, folder, "row_no", *VISIT_KEY)
+    return cohorts.keep_initiator_table(*feeds, study.STUDY_DRUG, REGISTRY_A.protocol).wait()
 
 
 def stream_baseline_anchor(spark: SparkSession, folder: str) -> DataFrame:
     """Every drug's initiators with their baseline visit, revised as better evidence arrives."""
-    visits, exposures = _visits_and_exposures(spark, folder, "id", "visitdate")
-    return cohorts.keep_baseline_anchors(_live(spark), visits, exposures, REGISTRY_A.protocol).wait()
+    return cohorts.keep_baseline_anchors(*_cohort_feeds(spark, folder, "id", "visitdate"), REGISTRY_A.protocol).wait()
 
 
 def stream_stop_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Each first stop with the visit that reveals it, including stops that still wait for one."""
-    visits, exposures = _visits_and_exposures(spark, folder, "id", "visitdate")
-    return cohorts.keep_stop_visits(_live(spark), visits, exposures).wait()
+    return cohorts.keep_stop_visits(*_cohort_feeds(spark, folder, "id", "visitdate")).wait()
 
 
 def stream_visit_intake(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 
 import pandas as pd
@@ -30,8 +32,8 @@ class PatientRebuild:
     Spark's state store holds each patient's rows. A batch looks up just the patients that it touches, rebuilds them,
     and lets their rows replace the stored ones without reading those.
 
-    No state grows beyond ``MAX_HELD_ROWS``. A patient with more is *heavy*: their rows move to a stored history, which
-    all tasks can share. So do those of a patient who sends one task over ``MAX_ROWS_AT_ONCE`` together, and these are
+    It holds at most ``MAX_HELD_ROWS`` of a patient. One with more is *heavy*, and moves to a stored history that
+    all tasks can share. So does a patient who sends one task over ``MAX_ROWS_AT_ONCE`` together, whose rows are
     dealt over many keys on the way. A batch that is done again repeats rows there, which ``build`` must not mind.
 
     Attributes:
@@ -52,19 +54,16 @@ class PatientRebuild:
         arrivals = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged).where("id IS NOT NULL")
         packed = arrivals.select(
             F.xxhash64("id").alias("patient"),
+            F.pmod(F.xxhash64("id"), F.lit(live.n_state_keys())).alias("key"),
             (F.pmod(F.xxhash64("*"), F.lit(_N_SLICES)) + 1).alias("slice"),
             F.to_json(F.struct("*")).alias("row"),
             F.coalesce(self.needs, F.lit(False)).alias("needed"),
             F.lit(False).alias("heavy"),
         )
-        dealt = packed.mapInPandas(partial(_deal, MAX_ROWS_AT_ONCE), packed.schema).groupBy("patient", "slice")
-        recalled = dealt.applyInPandasWithState(
-            partial(_recall, MAX_HELD_ROWS),
-            "rows array<string>, heavy boolean",
-            "rows array<string>, needed boolean, heavy boolean",
-            "update",
-            GroupStateTimeout.NoTimeout,
-        )
+        dealt = packed.mapInPandas(partial(_deal, MAX_ROWS_AT_ONCE), packed.schema).groupBy("key", "slice")
+        schemas = "rows array<string>, heavy boolean", "histories string"
+        recall = partial(_recall, MAX_HELD_ROWS)
+        recalled = dealt.applyInPandasWithState(recall, *schemas, "update", GroupStateTimeout.NoTimeout)
         rows = recalled.select(F.explode("rows").alias("row"), "heavy")
         unpacked = rows.select(F.inline(F.array(F.from_json("row", arrivals.schema))), "heavy")
         return live.maintain(unpacked, partial(self._apply, live))
@@ -110,17 +109,32 @@ def _deal(max_rows: int, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield frame.assign(slice=frame["slice"].where(heavy & (patients.cumcount() > 0), 0), heavy=heavy)
 
 
+@dataclass
+class _History:
+    rows: set[str] = field(default_factory=set)
+    needed: bool = False
+    heavy: bool = False
+
+
 def _recall(max_rows: int, key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """All rows of an ordinary patient who can have a result; of a heavy patient, those that are not stored yet."""
-    rows, needed, heavy = state.get if state.exists else ([], False, False)
+    """All rows of each touched patient who can have a result; of a heavy patient, those that are not stored yet."""
+    stored = json.loads(state.get[0]) if state.exists else []
+    held = defaultdict(_History, {patient: _History(set(rows), *marks) for patient, rows, *marks in stored})
+    touched: dict[int, _History] = {}
     for frame in frames:
-        rows = list(dict.fromkeys([*rows, *frame["row"].values]))
-        needed = needed or bool(frame["needed"].values.any())
-        heavy = heavy or len(rows) > max_rows or bool(frame["heavy"].values.any())
-        if heavy:
-            yield pd.DataFrame({"rows": [rows], "heavy": [True]})
-            rows = []
+        released = []
+        columns = (frame[name].tolist() for name in ("patient", "row", "needed", "heavy"))
+        for patient, row, needed, heavy in zip(*columns, strict=True):
+            history = touched[patient] = held[patient]
+            history.rows.add(row)
+            history.needed |= needed
+            history.heavy |= heavy or len(history.rows) > max_rows
+            if history.heavy:
+                released += history.rows
+                history.rows = set()
+        if released:
+            yield pd.DataFrame({"rows": [released], "heavy": [True]})
     if key[1] == 0:
-        state.update((rows, needed, heavy))
-    if rows and needed:
+        state.update((json.dumps([(who, list(one.rows), one.needed, one.heavy) for who, one in held.items()]),))
+    if rows := [row for history in touched.values() if history.needed for row in history.rows]:
         yield pd.DataFrame({"rows": [rows], "heavy": [False]})

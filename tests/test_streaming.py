@@ -62,7 +62,7 @@ def test_the_table_is_right_after_each_delivery_and_after_a_failure(spark, awkwa
     def catch_up():
         inputs = {table: landing_stream(spark, str(tmp_path / table), SCHEMAS[table], 1) for table in STREAMED}
         inputs["drug_classes"] = Tables(spark, awkward).read("drug_classes")
-        return start(LiveTable(spark, str(tmp_path / "live")), inputs).wait()
+        return start(LiveTable(spark, str(tmp_path / "live"), expected_rows=9 * len(seen["visits_a"])), inputs).wait()
 
     seen = rows | {table: [] for table in STREAMED}
     for delivery in range(n_deliveries):
