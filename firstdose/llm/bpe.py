@@ -30,11 +30,14 @@ BYTES_PER_INDEX = 1 << 24
 _IDS_AT_ONCE = TEXT_BYTES_AT_ONCE // 4
 
 
-def encode(docs: DataFrame, tokenizer: str, *, bytes_per_index: int = BYTES_PER_INDEX) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer: str, *, round_trip: bool = False, bytes_per_index: int = BYTES_PER_INDEX
+) -> DataFrame:
     """Each document's ``doc_id`` and the ``ids`` of its whole text under the vocabulary in the file ``tokenizer``.
 
     No special token is added, but one that a text spells out becomes its id. A partition with more text than
-    ``bytes_per_index`` is indexed in parts, which bounds memory and changes no id.
+    ``bytes_per_index`` is indexed in parts, which bounds memory and changes no id. ``round_trip`` adds the ``text``
+    that ``decode`` gives those ids, in the same task and so without a second Python worker.
 
     Null and empty texts give no ids. Every row gives one row, repeated rows and null ids too; other columns are left
     out whatever their names, and an empty table gives an empty one.
@@ -44,11 +47,13 @@ def encode(docs: DataFrame, tokenizer: str, *, bytes_per_index: int = BYTES_PER_
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in gathered(batches, bytes_per_index):
-            encoded = load_vocabulary(content.value).encode([batch["text"] for batch in group])
-            for batch, ids in zip(group, encoded, strict=True):
-                yield batch.select(["doc_id"]).append_column("ids", ids)
+            vocabulary = load_vocabulary(content.value)
+            for batch, ids in zip(group, vocabulary.encode([batch["text"] for batch in group]), strict=True):
+                encoded = batch.select(["doc_id"]).append_column("ids", ids)
+                yield encoded.append_column("text", vocabulary.decode(ids)) if round_trip else encoded
 
-    return texts.mapInArrow(encode_partition, texts.select("doc_id").schema.add("ids", ArrayType(IntegerType())))
+    schema = texts.select("doc_id").schema.add("ids", ArrayType(IntegerType()))
+    return texts.mapInArrow(encode_partition, schema.add("text", "string") if round_trip else schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:

@@ -102,7 +102,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every text and decode its ids again; the number of ids, and digests of them and of the decoded text."""
     tokenizer = tokenizer_file(recipe.ENCODING_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, folder, "documents"), tokenizer), tokenizer)
+    decoded = bpe.encode(read_table(spark, folder, "documents"), tokenizer, round_trip=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

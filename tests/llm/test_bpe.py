@@ -90,6 +90,7 @@ def test_odd_rows_make_the_round_trip(odd, path, library, bytes_per_index):
     found = bpe.decode(bpe.encode(odd, path, bytes_per_index=bytes_per_index), path).collect()
     expected = ((n, tuple(*library_ids(library, [text or ""])), text or "") for n, text, _ in odd_rows())
     assert Counter((row.doc_id, tuple(row.ids), row.text) for row in found) == Counter(expected)
+    assert bpe.encode(odd, path, round_trip=True, bytes_per_index=bytes_per_index).collect() == found
 
 
 def test_decoding_keeps_all_rows_and_other_columns(spark, path):
