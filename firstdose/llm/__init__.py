@@ -1,8 +1,9 @@
 """Preparing a text corpus for training language models.
 
-The operators take a table of documents with a ``doc_id`` and a ``text``; mixing also reads ``source``. Unless an
-operator says otherwise, a null text counts as empty, a null id is an id like any other, repeated rows are treated
-one by one, other columns are ignored whatever their names, and an empty table gives an empty result.
+The operators take a table of documents with a ``doc_id`` and a ``text``. Mixing also reads ``source``, the audit
+``source`` and ``lang``, and the prefix trie takes the turns of conversations. Unless an operator says otherwise, a null
+text counts as empty, a null id is an id like any other, repeated rows are treated one by one, other columns are ignored
+whatever their names, and an empty table gives an empty result.
 
 Nothing else in the library depends on this package.
 """

@@ -35,7 +35,7 @@ TERM = r"[\p{L}\p{M}\p{N}]+"
 DEFAULT_BAND = (math.log(10), math.log(10_000))
 """The terms that at most one document in ten holds, and at least one in ten thousand."""
 
-DEFAULT_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 9) for _ in range(4)))
+DEFAULT_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 12) for _ in range(4)))
 """The share of the lexicon in each subset. A match in a large one marks a near copy; small ones grade the overlap."""
 
 _TERMS_AT_ONCE = 1 << 20
