@@ -7,6 +7,7 @@ each task makes whole files, labels included, which a ``WholeFileWriter`` commit
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -40,6 +41,7 @@ from firstdose.sources.writers import WholeFileWriter, Written
 
 SPLIT_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
+ROW_NUMBER = "row_no"
 
 _BATCH_BYTES = 4 << 20
 
@@ -66,6 +68,7 @@ class StataSource(DataSource):
     """``read_stata`` and ``write_stata`` register this source and set its options.
 
     Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, and ``tags`` to add each ``tag_column``.
+    A schema that has a ``ROW_NUMBER`` which the files lack gets each row's place in them.
     Writing appends to the folder ``path``, and takes ``storage`` as JSON, ``file_bytes`` and ``single_file``.
     """
 
@@ -131,6 +134,7 @@ class _Split(InputPartition):
     number: int
     n_splits: int
     blocks: Sequence[long_texts.Block] | None
+    n_earlier: int
 
 
 @dataclass
@@ -140,15 +144,16 @@ class _Reader(DataSourceReader):
     split_bytes: int
 
     def partitions(self) -> list[_Split]:
-        splits = []
+        splits, n_earlier = [], 0
         for path, size in TaskFolder.sizes(self.files).items():
-            n_splits, blocks = 1, None
-            if size > self.split_bytes:
+            n_splits, blocks, n_rows = 1, None, 0
+            if size > self.split_bytes or ROW_NUMBER in self.schema.names:
                 with open_in_task(path) as file:
                     header = read_header(file, path)
-                    n_splits = max(1, min(header.n_rows, -(-size // self.split_bytes)))
-                    blocks = long_texts.index_blocks(file, header)
-            splits += (_Split(path, number, n_splits, blocks) for number in range(n_splits))
+                    n_splits, n_rows = max(1, min(header.n_rows, math.ceil(size / self.split_bytes))), header.n_rows
+                    blocks = long_texts.index_blocks(file, header) if n_splits > 1 else None
+            splits += (_Split(path, number, n_splits, blocks, n_earlier) for number in range(n_splits))
+            n_earlier += n_rows
         return splits
 
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
@@ -156,8 +161,9 @@ class _Reader(DataSourceReader):
             header = read_header(file, split.path)
             blocks = long_texts.index_blocks(file, header) if split.blocks is None else split.blocks
             found = [_field(variable) for variable in header.variables]
-            tags = {tag_column(column.name) for column in found}
-            if [column for column in self.schema if column.name not in tags] != found:
+            names = {column.name for column in found}
+            added = {ROW_NUMBER, *map(tag_column, names)} - names
+            if [column for column in self.schema if column.name not in added] != found:
                 raise StataError(f"{split.path} has other variables or labels than {self.files[0]}")
             layout = record_type(header.variables, header.byte_order)
             at_once = max(1, _BATCH_BYTES // (layout.itemsize + len(header.long_texts) // max(header.n_rows, 1) + 1))
@@ -165,7 +171,9 @@ class _Reader(DataSourceReader):
             for start in range(first, end, at_once):
                 file.seek(header.records_at + start * layout.itemsize)
                 records = np.frombuffer(file.read(min(at_once, end - start) * layout.itemsize), layout)
-                yield pa.record_batch(dict(self._columns(file, header, blocks, records))).select(self.schema.names)
+                numbers = {ROW_NUMBER: split.n_earlier + start + 1 + np.arange(len(records))}
+                columns = numbers | dict(self._columns(file, header, blocks, records))
+                yield pa.record_batch(columns).select(self.schema.names)
 
     def _columns(
         self, file: BinaryIO, header: Header, blocks: Sequence[long_texts.Block], records: np.ndarray

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, IntegralType, StringType, StructField, TimestampType
+from pyspark.sql.types import BooleanType, DecimalType, IntegralType, StringType, StructField, StructType, TimestampType
 
 from firstdose.functions.digests import row_hash, sum_of_hashes
 from firstdose.functions.labels import Labels, codebook_of, with_labels
@@ -19,6 +19,7 @@ from firstdose.sources.stata.header import DOUBLE, INTEGER_RANGES, LONG, LONG_TE
 from firstdose.sources.stata.source import (
     DEFAULT_STORAGE,
     FILE_BYTES,
+    ROW_NUMBER,
     SPLIT_BYTES,
     StataSource,
     schema_of_file,
@@ -35,23 +36,30 @@ def stata_files(spark: SparkSession, path: str) -> list[str]:
     """The files at ``path``: those of its last finished export, or else the file itself or the folder's ``.dta``."""
     folder = Folder(spark, path)
     path, commits = folder.qualified(), Folder(spark, f"{path}/_commits")
+    if folder.is_file():
+        return [path]
     finished = [name for name in commits.names() if name.endswith(".json")]
-    if finished:
-        return [f"{path}/{name}" for name in json.loads(commits.read_text(finished[-1]))["stata_files"]]
-    files = [path] if folder.is_file() else [f"{path}/{name}" for name in _whole_files(folder)]
-    if not files:
+    names = json.loads(commits.read_text(finished[-1]))["stata_files"] if finished else _whole_files(folder)
+    if not names:
         raise FileNotFoundError(f"no Stata file or finished export at {path}")
-    return files
+    return [f"{path}/{name}" for name in names]
 
 
-def read_stata(spark: SparkSession, path: str, *, tags: bool = False, split_bytes: int | None = None) -> DataFrame:
+def read_stata(
+    spark: SparkSession, path: str, *, tags: bool = False, row_numbers: bool = False, split_bytes: int | None = None
+) -> DataFrame:
     """The ``stata_files`` at ``path``, whatever wrote them, as one table with its variable and value labels.
 
     Every missing code becomes null; ``tags`` adds a ``tag_column`` per numeric variable to tell '.a' to '.z' apart.
-    Text stays as stored, so it is never null. A file is read in runs of about ``split_bytes``, by default small enough
-    to use all cores. A truncated file, or one of another format, raises ``StataError``.
+    Text stays as stored, so it is never null. ``row_numbers`` adds the stored order as ``row_no``, which the cohort
+    steps need. A file is read in runs of about ``split_bytes``, by default small enough to use all cores. A truncated
+    file, or one of another format, raises ``StataError``.
     """
-    return _read(spark, stata_files(spark, path), tags, split_bytes)
+    files = stata_files(spark, path)
+    schema = schema_of_file(files[0], tags)
+    if row_numbers and ROW_NUMBER not in schema.names:
+        schema = schema.add(ROW_NUMBER, "long")
+    return _read(spark, files, schema, split_bytes)
 
 
 def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_bytes: int = FILE_BYTES) -> list[str]:
@@ -74,7 +82,8 @@ def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_
     append_through(StataSource, rows, f"{path}/{name}", **options)
     written = [f"{name}/{file}" for file in _whole_files(Folder(spark, f"{path}/{name}"))]
     files = [f"{path}/{file}" for file in written]
-    _verify(rows, _read(spark, files, any(tag_column(column) in rows.columns for column in rows.columns), None))
+    has_tags = any(tag_column(column) in rows.columns for column in rows.columns)
+    _verify(rows, _read(spark, files, schema_of_file(files[0], has_tags), None))
     commits.create_text(f"{version}.json", json.dumps({"stata_files": written}))
     return files
 
@@ -83,8 +92,7 @@ def _whole_files(folder: Folder) -> list[str]:
     return [name for name in folder.names() if name.endswith(".dta") and not name.startswith(("_", "."))]
 
 
-def _read(spark: SparkSession, files: Sequence[str], tags: bool, split_bytes: int | None) -> DataFrame:
-    schema = schema_of_file(files[0], tags)
+def _read(spark: SparkSession, files: Sequence[str], schema: StructType, split_bytes: int | None) -> DataFrame:
     if split_bytes is None:
         per_core = Folder(spark, files[0]).size() * len(files) // spark.sparkContext.defaultParallelism + 1
         split_bytes = min(max(per_core, _LEAST_SPLIT_BYTES), SPLIT_BYTES)

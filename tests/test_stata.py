@@ -204,7 +204,8 @@ def test_only_a_finished_and_verified_rerun_replaces_the_export(spark, numbers,
         write_stata(numbers(6), str(tmp_path))
     assert stata_files(spark, str(tmp_path)) == first
     assert len(write_stata(numbers(30), str(tmp_path), file_bytes=20)) == 6
-    assert tuples(read_stata(spark, str(tmp_path))) == tuples(numbers(30))
+    numbered = read_stata(spark, str(tmp_path), row_numbers=True, split_bytes=700)
+    assert tuples(numbered) == [(n, n + 1) for n in range(30)]
 
 
 def test_failed_and_surplus_attempts_of_a_task_leave_nothing_behind(spark, tmp_path):
