@@ -1,6 +1,6 @@
 """The trie of the prefixes that conversations share, and what sharing them saves.
 
-A node is a sequence of first turns. Its key is a SHA-256 of that sequence, so equal prefixes meet in an aggregation and
+A node is a sequence of first turns. Its key is 128 bits of their SHA-256, so equal prefixes meet in an aggregation and
 the trie is never walked. Depths are cut into bands of a fixed height, and no step gathers more than one band of one
 conversation. For the subtree totals a node is exploded only to its ancestors within its band. The bands' roots form a
 trie that is lower by that factor; its totals are completed in the same way and handed to the bands above them. So a
@@ -21,7 +21,7 @@ from firstdose.sources.workspace import broadcast_if_small, materialize
 
 BAND_HEIGHT = 32
 
-_KEY_BYTES = 32
+_KEY_BYTES = 16
 _ROOT = bytes(_KEY_BYTES)
 _TOTALS = ("n_leaves", "saved_tokens")
 
@@ -51,8 +51,7 @@ class PrefixTrie:
         """
         if band_height < 2:
             raise ValueError("a band must be at least two turns high")
-        digest = _sha256(F.lit(b"turn"), _sha256(F.col("role")), F.col("text"))
-        numbered = numbered_turns(turns, digest=digest, n_words=F.regexp_count("text", F.lit(WORD)))
+        numbered = numbered_turns(turns)
         max_depth = numbered.agg(F.max("depth")).first()[0] or 0
         steps = _with_prefix_keys(numbered, max_depth, band_height)
         members = numbered.where("depth = 1").select("conv_id")
@@ -91,28 +90,29 @@ class PrefixTrie:
         return linked.select("node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS)
 
 
-def numbered_turns(turns: DataFrame, **kept: Column) -> DataFrame:
-    """Each turn's ``conv_id``, its ``depth`` from 1 in the order of ``PrefixTrie.of``, and the ``kept`` expressions.
+def numbered_turns(turns: DataFrame) -> DataFrame:
+    """Each turn's ``conv_id``, its ``depth`` from 1 in the order of ``PrefixTrie.of``, ``digest`` and ``n_words``.
 
     The turns are sorted into ranges, which cut a long conversation into several runs, and only the runs' lengths are
-    added up per conversation. A text is shuffled only if it is kept or has a tie to break.
+    added up per conversation. A text is read once, and shuffled only if it has a tie to break.
     """
     rows = turns.where("conv_id IS NOT NULL").select(
         F.struct("conv_id", "turn").alias("slot"), *(text_or_empty(name).alias(name) for name in ("role", "text"))
     )
     tied = materialize(rows.groupBy("slot").agg(F.count("*").alias("n_tied")).where("n_tied > 1"))
     tie_break = F.when(F.isnotnull("n_tied"), F.struct("role", "text")).alias("tie_break")
-    content = F.struct(*(value.alias(name) for name, value in kept.items())).alias("content")
+    digest = _hashed(F.lit(b"turn"), _hashed(F.col("role")), F.col("text")).alias("digest")
+    content = F.struct(digest, F.regexp_count("text", F.lit(WORD)).alias("n_words")).alias("content")
     narrow = rows.join(broadcast_if_small(tied), "slot", "left").select("slot.*", tie_break, content)
     order = ("conv_id", "turn", "tie_break")
-    ranged = narrow.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(narrow).repartitionByRange(*order).sortWithinPartitions(*order)
     places = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
     placed = materialize(ranged.select("conv_id", *places, "content"))
     runs = placed.groupBy("conv_id", "range").agg(F.min("place").alias("first"), F.count("*").alias("length"))
     earlier = F.sum("length").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("length")
     shifts = runs.select("conv_id", "range", (earlier + 1 - F.col("first")).alias("shift"))
     numbered = placed.join(shifts.hint("merge"), ["conv_id", "range"])
-    return numbered.selectExpr("conv_id", "place + shift AS depth", "content.*")
+    return materialize(numbered.selectExpr("conv_id", "place + shift AS depth", "content.*"))
 
 
 def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFrame:
@@ -128,14 +128,14 @@ def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFram
         bands = bands.withColumns({"band_root": F.lit(_ROOT), "next_root": F.lit(None)})
     else:
         bands = materialize(bands)
-        whole = _sha256(F.lit(b"band"), F.col("digests"))
+        whole = _hashed(F.lit(b"band"), F.col("digests"))
         as_turns = bands.select("conv_id", "band", whole, F.lit(0)).toDF("conv_id", "depth", "digest", "n_words")
         roots = _with_prefix_keys(as_turns, math.ceil(max_depth / height), height)
         roots = roots.selectExpr("conv_id", "depth AS band", "parent AS band_root", "node AS next_root")
         bands = bands.join(roots.hint("merge"), ["conv_id", "band"])
 
     def key(n_turns: Column) -> Column:
-        inside = _sha256(F.col("band_root"), F.substring("digests", 1, n_turns * _KEY_BYTES))
+        inside = _hashed(F.col("band_root"), F.substring("digests", 1, n_turns * _KEY_BYTES))
         return F.when(n_turns == 0, F.col("band_root")).when(n_turns == height, F.col("next_root")).otherwise(inside)
 
     steps = bands.select("*", F.posexplode("turns").alias("n_before", "turn"))
@@ -160,5 +160,5 @@ def _subtree_totals(amounts: DataFrame, paths: DataFrame, max_depth: int, height
     return exploded.groupBy("node", "depth").agg(F.min("conv_id").alias("conv_id"), *sums)
 
 
-def _sha256(*parts: Column) -> Column:
-    return F.unhex(F.sha2(F.concat(*(part.cast("binary") for part in parts)), 256))
+def _hashed(*parts: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(F.concat(*(part.cast("binary") for part in parts)), 256)), 1, _KEY_BYTES)

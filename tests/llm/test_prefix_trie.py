@@ -83,7 +83,7 @@ def test_a_very_long_conversation_is_cut_into_runs_and_bands(spark):
     session, length = spark.newSession(), 20_000
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     turns = session.range(2 * length + 1).selectExpr("id % 2 AS conv_id", "id AS turn", "'' AS role", "'a b' AS text")
-    assert numbered_turns(turns, said=F.col("text")).where("conv_id = 1").select("depth").distinct().count() == length
+    assert numbered_turns(turns).where("conv_id = 1").select("depth").distinct().count() == length
     nodes = PrefixTrie.of(turns).nodes()
     saved = F.greatest(F.lit(length + 1) - F.greatest("depth", F.lit(1)), F.lit(0)) * 2
     is_right = (F.col("saved_tokens") == saved) & (F.col("n_leaves") == 1) & (F.col("conv_id") == 0)
