@@ -10,6 +10,7 @@ from firstdose.llm.corpus import read_table
 from firstdose.llm.decision_list import DecisionList
 from firstdose.llm.digests import member_digests
 from firstdose.llm.divergence import SourceProfiles
+from firstdose.llm.imatch import Lexicon, likeness, terms_of
 from firstdose.llm.licences import scan_licences
 from firstdose.llm.mixing import plan_mix
 from firstdose.llm.packing import file_order, pack
@@ -58,6 +59,20 @@ def licence_scan(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licences(read_table(spark, folder, "documents"))
 
 
+def fingerprint_report(versions: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The fingerprint of each text and of its edited version, and its likeness to that one and to the next text's.
+
+    ``versions`` are documents ``with_successors`` and their ``terms_of`` as ``terms``, plus the ``edited`` text. Every
+    row gives one row, and other columns are left out.
+    """
+    terms = {"fingerprint": F.col("terms"), "edited_fingerprint": terms_of("edited"), "next": F.col("next_terms")}
+    facts = {"n_chars": F.length("text").cast("bigint"), "edited_sha256": F.sha2("edited", 256)}
+    textless = versions.withColumns(facts | terms).select("doc_id", *facts, *terms)
+    printed = lexicon.with_fingerprints(textless, {name: F.col(name) for name in terms})
+    near = {"near_edited": likeness("fingerprint", "edited_fingerprint"), "near_next": likeness("fingerprint", "next")}
+    return printed.withColumns(near).drop("next")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, by a rule ensemble that has not seen the ``held_out`` labels."""
     docs = read_table(spark, folder, "documents")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
+from collections.abc import Sequence
+from statistics import mean
 
 import numpy as np
 import pytest
 import regex
+from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
-from firstdose.llm.imatch import Lexicon, likeness
+from firstdose.llm.imatch import Lexicon, likeness, terms_of
+from firstdose.llm.queries import fingerprint_report
+from firstdose.llm.successors import with_successors
 from firstdose.sources import workspace
 from firstdose.sources.workspace import small_table
 from tests.llm.support import documents, odd_rows, prose
@@ -23,6 +29,15 @@ def terms(text: str | None) -> set[str]:
     return set(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()))
 
 
+def signatures(lexicon_terms: set[str], shares: Sequence[float]) -> list[str]:
+    hashes, found = sorted(xxh64_intdigest(term.encode(), 42) for term in lexicon_terms), []
+    for subset, share in enumerate(shares):
+        factor = xxh64_intdigest(b"", subset) | 1
+        chosen = [value for value in hashes if value * factor % 2**64 < share * 2**64]
+        found.append(xxh64_hexdigest(np.array(chosen, "<u8"), subset) if chosen else "")
+    return found
+
+
 @pytest.fixture(scope="module")
 def texts() -> list[str]:
     return [prose(n, 300) for n in range(200)]
@@ -42,13 +57,17 @@ def in_band(texts) -> set[str]:
 def test_signatures_hash_the_sorted_terms_of_each_subset(spark, texts, lexicon, in_band):
     assert lexicon.terms.count() == len(in_band)
     for row in lexicon.with_fingerprint(documents(spark, list(enumerate(texts)))).collect():
-        hashes = sorted(xxh64_intdigest(term.encode(), 42) for term in terms(row.text) & in_band)
-        expected = []
-        for subset, share in enumerate(lexicon.shares):
-            factor = xxh64_intdigest(b"", subset) | 1
-            chosen = [value for value in hashes if value * factor % 2**64 < share * 2**64]
-            expected.append(xxh64_hexdigest(np.array(chosen, "<u8"), subset) if chosen else "")
-        assert row.fingerprint.split("-") == expected
+        assert row.fingerprint.split("-") == signatures(terms(row.text) & in_band, lexicon.shares)
+
+
+def test_the_report_compares_each_text_with_its_edit_and_its_successor(spark, texts, lexicon, in_band):
+    paired = with_successors(documents(spark, list(enumerate(texts))), terms=terms_of("text"))
+    rows = sorted(fingerprint_report(paired.withColumn("edited", F.substring("text", 1, 900)), lexicon).collect())
+    for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
+        own, edited, other = (signatures(terms(one) & in_band, lexicon.shares) for one in (text, text[:900], following))
+        near = [mean(a == b for a, b in zip(own, theirs, strict=True) if a or b) for theirs in (edited, other)]
+        assert row[1:5] == (len(text), hashlib.sha256(text[:900].encode()).hexdigest(), "-".join(own), "-".join(edited))
+        assert [row.near_edited, row.near_next] == pytest.approx(near)
 
 
 def test_likeness_falls_as_more_of_a_text_changes(spark, texts, lexicon, in_band):
