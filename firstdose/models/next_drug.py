@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdose.models.fitting import fold
 from firstdose.operators.joins import lookup
 from firstdose.operators.ranking import with_place
+from firstdose.operators.scans import Scan
 from firstdose.sources.store import publish
 from firstdose.sources.workspace import is_small, materialize
 
@@ -22,17 +25,20 @@ def count_transitions(lines: DataFrame) -> DataFrame:
 
 def _untried_followers(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Per line, enough of the drugs that have followed the previous one. A drug's own line tells if it was tried."""
-    likeliest_first = F.struct(-F.col("n_after_previous"), -F.col("n_after_any"), "drug")
-    followers = model.groupBy("previous_drug").agg(F.sort_array(F.collect_list(likeliest_first))["drug"].alias("all"))
+    rarities = model.selectExpr("previous_drug", "-n_after_previous AS rarity", "-n_after_any AS any_rarity", "drug")
+    ranked = materialize(with_place(rarities, ["previous_drug"], ["rarity", "any_rarity", "drug"]))
+    look_up = partial(lookup, spread_by=F.col("id"), small=is_small(ranked))
     asking = lines.where("line_no > 1").select("id", "line_no", "previous_drug")
-    enough = F.slice("all", 1, F.col("line_no") - 1 + len(GUESSES))
-    candidates = lookup(asking, followers, "previous_drug", F.col("id"), small=is_small(model))
-    candidates = candidates.select("id", "line_no", F.posexplode(enough).alias("place", "drug"))
-    return _with_own_line(candidates, lines).where("coalesce(own_line >= line_no, true)").drop("own_line")
+    asking = look_up(asking, ranked.where("place = 0").select("previous_drug", "group_size"), "previous_drug")
+    enough = F.least(F.col("line_no") - 1 + len(GUESSES), "group_size")
+    places = asking.withColumn("place", F.explode(F.sequence(F.lit(0), enough - 1)))
+    slot = F.struct("previous_drug", "place").alias("slot")
+    candidates = look_up(places.select("id", "line_no", "place", slot), ranked.select(slot, "drug"), "slot")
+    return _with_own_line(candidates, lines).where("coalesce(own_line >= line_no, true)").drop("slot", "own_line")
 
 
 def _untried_common_drugs(lines: DataFrame, model: DataFrame) -> DataFrame:
-    """Per line, the three most common drugs that the patient has not tried, in one pass per patient.
+    """Per line, the three most common drugs that the patient has not tried, from one ``Scan`` per patient.
 
     A drug is untried up to its own line. It is among the best three from the line after the third latest up to
     which a more common drug is untried, so each drug serves one stretch of lines.
@@ -42,13 +48,12 @@ def _untried_common_drugs(lines: DataFrame, model: DataFrame) -> DataFrame:
     places = patients.withColumn("place", F.explode(F.expr(f"sequence(0L, n_lines + {len(GUESSES) - 2})")))
     candidates = lookup(places, materialize(ranked.select("place", "drug")), "place", F.col("id"))
     candidates = _with_own_line(candidates, lines).withColumn("until", F.coalesce("own_line", "n_lines"))
-    more_common = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    candidates = candidates.withColumn("outranked_until", F.col("n_lines"))
+    scan = Scan.of(candidates.withColumn("outranked_until", F.col("n_lines")), ["place"], sized_like=lines)
+    outranked_until = F.coalesce("outranked_until", F.lit(1))
     for _ in GUESSES:
-        next_latest = F.max(F.least("until", "outranked_until")).over(more_common)
-        candidates = candidates.withColumn("outranked_until", F.coalesce(next_latest, F.lit(1)))
-    served = F.explode(F.sequence(F.col("outranked_until") + 1, "until"))
-    return candidates.where("outranked_until < until").select("id", served.alias("line_no"), "place", "drug")
+        scan = scan.with_earlier(outranked_until=(F.max, F.least("until", outranked_until)))
+    served = F.explode(F.sequence(outranked_until + 1, "until")).alias("line_no")
+    return scan.rows().where(outranked_until < F.col("until")).select("id", served, "place", "drug")
 
 
 def _with_own_line(candidates: DataFrame, lines: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstdose.functions.names import clean_name
+from firstdose.operators.scans import Scan
 
 
 def named_starts(exposures: DataFrame, categories: Sequence[int] | None = None) -> DataFrame:
@@ -37,12 +38,14 @@ def first_starts(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
 
 def therapy_lines(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
     """Number each patient's eligible drugs in the order first started; a restart opens no new line."""
-    in_order = Window.partitionBy("id").orderBy("first_start", "drug")
-    return first_starts(exposures, categories).select(
+    order = "first_start", "drug"
+    scan = Scan.of(first_starts(exposures, categories), order, sized_like=exposures)
+    lines = scan.with_earlier(n_earlier=(F.sum, F.lit(1)), previous=(F.max, F.struct(*order))).rows()
+    return lines.select(
         "id",
-        F.row_number().over(in_order).alias("line_no"),
+        (F.zeroifnull("n_earlier") + 1).cast("int").alias("line_no"),
         "drug",
         "first_start",
-        F.lag("drug").over(in_order).alias("previous_drug"),
-        F.datediff("first_start", F.lag("first_start").over(in_order)).alias("days_since_previous"),
+        F.col("previous.drug").alias("previous_drug"),
+        F.datediff("first_start", "previous.first_start").alias("days_since_previous"),
     )

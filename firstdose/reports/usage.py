@@ -9,19 +9,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdose.operators.courses import drug_courses
+from firstdose.operators.scans import Scan
 from firstdose.operators.visits import visit_days
 from firstdose.protocol import CONVENTIONAL
 
 _MONTHLY_COUNTS = ("n_patients", "n_starting", "n_stopping")
 _VISITS_PER_BLOCK = 32
+_AFTER_ALL_DAYS = 2**31 - 1
 
 
 def _changes_in_use(exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
-    """Per patient and drug, the days on which its ``use`` changes: at all, as conventional or as eligible drug."""
+    """Per patient and drug, the days on which its ``use`` changes: at all, as conventional or as eligible drug.
+
+    Days are numbers, and an open course ends after all of them, so that every stretch of use is closed by a change.
+    """
     category = F.col("drug_category")
     kinds = {"active": F.lit(True), "conventional": category == CONVENTIONAL, "eligible": category.isin(*categories)}
     courses = drug_courses(exposures, also=[F.bool_or(holds).alias(kind) for kind, holds in kinds.items()])
-    ends = courses.selectExpr("*", "stack(2, start_date, 1, stop_date, -1) AS (day, step)").where("day IS NOT NULL")
+    start, stop = "unix_date(start_date)", f"coalesce(unix_date(stop_date), {_AFTER_ALL_DAYS})"
+    ends = courses.selectExpr("*", f"stack(2, {start}, 1, {stop}, -1) AS (day, step)")
     in_order = Window.partitionBy("id", "drug").orderBy("day")
     running = ((F.expr(f"sum(if({kind}, step, 0))").over(in_order) > 0).alias(kind) for kind in kinds)
     states = ends.select("id", "drug", "day", F.struct(*running).alias("use"))
@@ -31,18 +37,17 @@ def _changes_in_use(exposures: DataFrame, categories: Sequence[int]) -> DataFram
 def active_drugs(visits: DataFrame, exposures: DataFrame, categories: Sequence[int]) -> DataFrame:
     """For each visit day, the drugs with a course that has started and not yet stopped.
 
-    Visit days and changes in use are numbered on one line per patient. Each stretch of use then names the
+    Visit days and changes in use are numbered in one ``Scan`` per patient. Each stretch of use then names the
     visits it covers by their numbers, so the work follows the size of the result, not visits times courses.
     A visit is itself a stretch, without a drug, that covers just its own number. Stretches are cut into blocks of
     visit numbers and shuffled by block before they are spread out, so one patient's result is made by many tasks.
     """
-    days = visit_days(visits).withColumn("day", F.col("visitdate"))
+    days, is_visit = visit_days(visits).withColumn("day", F.unix_date("visitdate")), F.isnotnull("visitdate")
     line = days.unionByName(_changes_in_use(exposures, categories), allowMissingColumns=True)
-    patient, is_visit, n_visits = Window.partitionBy("id"), F.isnotnull("visitdate"), F.count("visitdate")
-    ahead = patient.orderBy("day", is_visit).rowsBetween(Window.unboundedPreceding, -1)
-    numbered = line.withColumns({"first": n_visits.over(ahead), "total": n_visits.over(patient)})
+    scan = Scan.of(line, ["day", "visitdate", "drug"], sized_like=exposures)
+    numbered = scan.with_earlier(first=(F.sum, is_visit.cast("int"))).rows().fillna(0, "first")
     next_change = F.lead("first").over(Window.partitionBy("id", "drug").orderBy("day"))
-    stretches = numbered.withColumn("last", F.coalesce(next_change, "total") - 1)
+    stretches = numbered.withColumn("last", F.when(is_visit, F.col("first")).otherwise(next_change - 1))
     covering = stretches.where((is_visit | F.col("use.active")) & (F.col("first") <= F.col("last")))
     names = F.array_join(F.sort_array(F.collect_list("drug")), "|")
     block_starts = F.sequence(F.col("first") - F.col("first") % _VISITS_PER_BLOCK, "last", F.lit(_VISITS_PER_BLOCK))

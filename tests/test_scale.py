@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from firstdose import (
@@ -26,7 +27,7 @@ from firstdose import (
 )
 from firstdose.jobs.bucketing import BucketedSnapshot
 from firstdose.models import next_drug
-from firstdose.operators import joins
+from firstdose.operators import joins, scans
 from firstdose.operators.courses import therapy_lines
 from firstdose.operators.ranking import with_place
 from firstdose.operators.repeats import with_repeat_flag
@@ -36,6 +37,7 @@ from firstdose.quality import queries as quality
 from firstdose.quality.anchoring import repeated_keys
 from firstdose.reports import queries as reports
 from firstdose.reports.estimates import cohort_overlap
+from firstdose.reports.sql import ACTIVE_DRUGS, THERAPY_LINES
 from firstdose.reports.usage import active_drugs
 from firstdose.sources import workspace
 from tests.made_up import frame
@@ -131,6 +133,40 @@ def test_the_lookups_of_a_patient_with_very_many_spellings_are_spread_even_withi
     assert assert_spread_evenly(right) == n_spellings
 
 
+def test_a_scan_carries_sums_and_last_events_across_segments(cluster, monkeypatch):
+    monkeypatch.setattr(scans, "MAX_UNCUT_ROWS", 100)
+    rows = cluster.range(3_000).toDF("row_no").selectExpr(
+        "row_no",
+        "CASE row_no % 4 WHEN 0 THEN 'huge' WHEN 1 THEN 'vast' WHEN 2 THEN string(row_no % 200) END AS id",
+        "nullif(row_no % 3, 0) AS day",
+        "if(row_no % 499 = 0, row_no, NULL) AS event",
+    )
+    event = F.when(F.isnotnull("event"), F.struct("day", "row_no", "event"))
+    scan = scans.Scan.of(rows, ["day", "row_no"]).with_earlier(total=(F.sum, F.col("row_no")), last=(F.max, event))
+    assert scan.segments.select("id", "_segment").distinct().count() >= N_TASKS
+    earlier = Window.partitionBy("id").orderBy("day", "row_no").rowsBetween(Window.unboundedPreceding, -1)
+    expected = {"total": F.sum("row_no").over(earlier), "last": F.last("event", ignorenulls=True).over(earlier)}
+    assert_same(scan.rows().withColumn("last", F.col("last.event")), rows.withColumns(expected))
+
+
+def test_a_million_lines_of_one_patient_and_day_are_numbered_by_all_tasks(cluster):
+    n_spellings = 1_000_000
+    spellings = cluster.range(n_spellings).selectExpr("0L AS id", "lpad(id + 1, 7, '0') AS generic_key")
+    exposures = spellings.withColumns({"generic_start_date": F.lit(day("2020-01-31")), "drug_category": F.lit(250)})
+    right = therapy_lines(exposures, [250]).where("int(drug) = line_no AND int(previous_drug) = line_no - 1")
+    assert assert_spread_evenly(right) == n_spellings - 1
+
+
+def test_cutting_patients_into_segments_changes_no_report_or_guess(cluster, awkward, monkeypatch):
+    lines = workspace.materialize(reports.line_of_therapy(cluster, awkward))
+    model = workspace.materialize(next_drug.count_transitions(lines.where("id % 7 = 0")))
+    uncut = next_drug.with_guesses(lines, model).toArrow()
+    monkeypatch.setattr(scans, "MAX_UNCUT_ROWS", 3)
+    assert_matches_sql(reports.line_of_therapy(cluster, awkward), THERAPY_LINES, awkward)
+    assert_matches_sql(reports.drugs_at_visit(cluster, awkward), ACTIVE_DRUGS, awkward)
+    assert_same(next_drug.with_guesses(lines, model), uncut)
+
+
 def test_a_bucketed_snapshot_shuffles_only_the_catch_all_patient(cluster, skewed_visits, exposures, tmp_path, capsys):
     labelled = with_labels(exposures, {"reason_1": Labels("Why", {1: "a"})})
     cohort = Cohort(skewed_visits.where("row_no < 60000"), labelled)
