@@ -19,6 +19,7 @@ from firstdose.jobs.monthly import FILE_FORMATS, drug_table, run_monthly
 from firstdose.jobs.qc import COMPARISON_KEY, run_quality_check
 from firstdose.jobs.refresh import refresh_initiators
 from firstdose.jobs.release import Release
+from firstdose.jobs.restatements import run_restatements
 from firstdose.jobs.snapshots import Cut, describe_snapshots, take_snapshots
 from firstdose.layout import VISIT_KEY
 from firstdose.plans.registries import REGISTRIES
@@ -26,6 +27,7 @@ from firstdose.protocol import FollowupWindow, Protocol
 from firstdose.quality.records import validate_exposures
 from firstdose.session import build_session
 from firstdose.sources.stata import stata_files
+from firstdose.sources.store import read_any
 from firstdose.sources.tables import CURRENT_EDITION, Tables
 
 _SHOWN_ROWS = 200
@@ -114,6 +116,12 @@ def history(spark: SparkSession, args: Namespace) -> None:
     versions.where("version_no > 1").groupBy("valid_from").count().orderBy("valid_from").show(_SHOWN_ROWS)
 
 
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Tell from the kept history which figures of the reports issued before a cut no longer hold at that cut."""
+    found = run_restatements(read_any(spark, args.reports), _cut(args))
+    found.orderBy("cut_date", "druggrp").show(_SHOWN_ROWS)
+
+
 def intake(spark: SparkSession, args: Namespace) -> None:
     """Check a visit delivery with typed dates, store the accepted rows and quarantine the others."""
     take_in_delivery(spark.read.parquet(args.delivery), args.output).groupBy("status").count().show()
@@ -149,6 +157,7 @@ _OPTIONS = {
     "source": {"required": True, "help": "folder with the registry's live tables"},
     "output": {"required": True, "help": "folder for the job's tables"},
     "delivery": {"required": True, "help": "Parquet file or folder"},
+    "reports": {"required": True, "help": "table with the cut_date and druggrp of each issued report"},
     "drug": {"required": True, "help": "the drug's name exactly as stored"},
     "drugs": {"nargs": "+", "help": "default: every drug"},
     "cutoff-days": {"type": int, "help": "how old a baseline visit may be"},
@@ -176,6 +185,7 @@ _JOBS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     compare: (*_OF_CUT, "new", "production", "stata", "key"),
     backfill: ("root", "registry", "lookups", "source", "drugs", "first-cut", "last-cut", *_OF_PROTOCOL),
     history: ("root", "registry", "lookups", "source", "first-cut", "last-cut", *_OF_PROTOCOL),
+    restate: (*_OF_CUT, "reports"),
     intake: ("delivery", "output"),
     validate: ("source", "lookups", "output"),
     fixes: ("source", "output"),

@@ -23,9 +23,10 @@ from firstdose.operators.visits import is_usable
 from firstdose.plans.cohort import Cohort, Step
 from firstdose.plans.registries import Registry
 from firstdose.protocol import Protocol
+from firstdose.sources.files import Folder
 from firstdose.sources.store import StoredTable, publish
 from firstdose.sources.tables import Tables
-from firstdose.sources.workspace import bounded_rows, materialize, run_together, small_table
+from firstdose.sources.workspace import materialize, run_together, small_table
 
 FACTS = (
     "init_date",
@@ -41,18 +42,17 @@ FACTS = (
 class CutStates:
     """The initiators and their ``FACTS`` at each cut, as one stored table with a folder ``cut_date=<day>`` per cut.
 
-    Each cut also has one row without a patient, which marks it as finished even if it has no initiators.
+    Each cut also has one row without a patient, so that it has a folder even if it has no initiators.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.stored = StoredTable(spark, path)
 
     def cuts(self) -> list[date]:
-        """The finished cuts, in order."""
-        if not self.stored.exists():
-            return []
-        marks = self.stored.read().where("id IS NULL").select("cut_date")
-        return sorted(cut for (cut,) in bounded_rows(marks, "the list of cuts"))
+        """The finished cuts in order, told by their folders' names."""
+        folders = self.stored.folders() if self.stored.exists() else []
+        names = {name.partition("=") for folder in folders for name in Folder(self.stored.spark, folder).names()}
+        return sorted(date.fromisoformat(day) for column, _, day in names if column == "cut_date")
 
     def read(self, cuts: Iterable[date] | None = None) -> DataFrame:
         """Some or all cuts, in one scan that opens no other cut's folder.
@@ -133,6 +133,11 @@ def revisions(states: DataFrame, cuts: Sequence[date]) -> DataFrame:
     return spans.select("id", "druggrp", "version_no", "valid_from", "valid_to", *FACTS)
 
 
+def history_folder(root: str, registry: Registry) -> str:
+    """Where a registry's ``states`` lie, and the tables that are derived from them."""
+    return f"{root}/{registry.name}/history"
+
+
 def run_history(
     live: Tables, root: str, registry: Registry, first: date, last: date, *, protocol: Protocol | None = None
 ) -> DataFrame:
@@ -140,7 +145,7 @@ def run_history(
 
     Both tables lie in ``<root>/<registry>/history``. Run each month, it works out only the new cut.
     """
-    folder = f"{root}/{registry.name}/history"
+    folder = history_folder(root, registry)
     cuts = [cut.cut_date for cut in monthly_cuts(root, registry, first, last)]
     states = CutStates(live.spark, f"{folder}/states")
     states.add(registry.cohort(live, protocol=protocol), cuts)

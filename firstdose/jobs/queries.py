@@ -8,6 +8,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstdose import study
 from firstdose.functions.labels import codebook_of, value_label
@@ -17,11 +18,12 @@ from firstdose.jobs.bucketing import BucketedSnapshot
 from firstdose.jobs.catalog import describe_published, publish_cohorts
 from firstdose.jobs.exchange import export_table
 from firstdose.jobs.fixes import CorrectedExposures
-from firstdose.jobs.history import run_history
+from firstdose.jobs.history import CutStates, run_history
 from firstdose.jobs.intake import take_in_delivery
 from firstdose.jobs.monthly import monthly_table, run_monthly
 from firstdose.jobs.pooling import pool_registries, summarise_pool
 from firstdose.jobs.refresh import rebuild_patients, refresh_initiators
+from firstdose.jobs.restatements import restatements
 from firstdose.jobs.snapshots import Cut, describe_snapshots, file_delivery, take_snapshots
 from firstdose.layout import VISIT_KEY
 from firstdose.plans.registries import REGISTRIES, REGISTRY_A, REGISTRY_B
@@ -143,6 +145,16 @@ def initiator_revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return run_history(tables, root, REGISTRY_A, study.FIRST_HISTORY_CUT, study.CUT_DATE)
 
 
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep three years of cuts, and tell for each drug's past reports how many initiators late rows have changed."""
+    cohort, root = REGISTRY_A.cohort(Tables(spark, folder)), new_work_folder(spark, "restatements")
+    states, cuts = CutStates(spark, root), monthly_cuts(root, REGISTRY_A, study.FIRST_HISTORY_CUT, study.CUT_DATE)
+    states.add(cohort, (cut.cut_date for cut in cuts))
+    drugs = cohort.drug_records().select("druggrp").distinct()
+    reports = drugs.withColumn("cut_date", F.explode(F.lit(list(study.REPORTED_CUTS))))
+    return restatements(states, reports, study.CUT_DATE)
+
+
 def bucketed_initiators(spark: SparkSession, folder: str) -> DataFrame:
     """Lay registry A out by patient, and build its table of all drugs without shuffling any ordinary patient's rows."""
     snapshot = BucketedSnapshot(spark, new_work_folder(spark, "bucketed"))

@@ -161,13 +161,16 @@ _HISTORY_CUTS = [f"{2022 + month // 12}-{month % 12 + 1:02d}-01" for month in ra
 _FIXED_FACTS = ("init_date", "base_visit", "base_prev_generic")
 _REVEALED_FACTS = ("first_stop_date", "stop_reason_1", "switchname", "switch_start_date")
 _FACTS = each("#", _FIXED_FACTS + _REVEALED_FACTS)
-_CUT_STATES = " UNION ALL ".join(
-    f"""
-SELECT {number} AS cut, id, druggrp, {each("#", _FIXED_FACTS)}, {each("max(#) AS #", _REVEALED_FACTS)}
+
+
+def _state(cut: str) -> str:
+    return f"""
+SELECT id, druggrp, {each("#", _FIXED_FACTS)}, {each("max(#) AS #", _REVEALED_FACTS)}
 FROM ({table_a(before=cut)}) GROUP BY ALL
 """
-    for number, cut in enumerate(_HISTORY_CUTS, 1)
-)
+
+
+_CUT_STATES = " UNION ALL ".join(f"SELECT {n} AS cut, * FROM ({_state(cut)})" for n, cut in enumerate(_HISTORY_CUTS, 1))
 
 REVISION_HISTORY = f"""
 WITH states AS (
@@ -177,3 +180,25 @@ SELECT id, druggrp, (row_number() OVER (PARTITION BY id, druggrp ORDER BY min(cu
     {_HISTORY_CUTS}[min(cut)]::DATE AS valid_from, {_HISTORY_CUTS}[max(cut) + 1]::DATE AS valid_to, {_FACTS}
 FROM states GROUP BY id, druggrp, run, {_FACTS}
 """
+
+
+def _restated(cut: str) -> str:
+    def revised(*names: str) -> str:
+        return f"was.id = latest.id AND ({' OR '.join(f'was.{name} IS DISTINCT FROM latest.{name}' for name in names)})"
+
+    return f"""
+SELECT DATE '{cut}' AS cut_date, druggrp, count(was.id) AS n_reported,
+    count(*) FILTER (latest.id IS NULL) AS n_withdrawn,
+    count(*) FILTER (was.id IS NULL) AS n_missed,
+    count(*) FILTER ({revised("init_date", "base_visit")}) AS n_baseline_revised,
+    count(*) FILTER ({revised("base_prev_generic")}) AS n_prior_revised,
+    count(was.first_stop_date) FILTER ({revised("first_stop_date", "stop_reason_1")}) AS n_stop_revised,
+    count(was.switchname) FILTER ({revised("switchname", "switch_start_date")}) AS n_switch_revised,
+    count(was.id) FILTER (was.first_stop_date IS NULL AND latest.first_stop_date < '{cut}') AS n_stop_missed
+FROM ({_state(cut)}) was FULL JOIN ({_state(_HISTORY_CUTS[-1])}) latest USING (id, druggrp)
+WHERE was.id IS NOT NULL OR latest.init_date < '{cut}'
+GROUP BY druggrp
+"""
+
+
+RESTATED_REPORTS = " UNION ALL ".join(map(_restated, ("2023-01-01", "2024-01-01", "2024-10-01")))

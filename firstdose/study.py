@@ -20,6 +20,7 @@ CUT_DATE_B = date(2025, 1, 5)
 PREVIOUS_CUT_DATE = date(2024, 12, 1)
 FIRST_BACKFILL_CUT = date(2024, 10, 1)
 FIRST_HISTORY_CUT = date(2022, 2, 1)
+REPORTED_CUTS = (date(2023, 1, 1), date(2024, 1, 1), date(2024, 10, 1))
 RUN_DATES = (date(2024, 11, 20), date(2024, 12, 3), date(2025, 1, 17))
 
 # The first and last month of the uptake report.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from firstdose import REGISTRY_A, REGISTRY_B, CardinalityError, Protocol, StoredTable, Tables, UniqueKey, study
 from firstdose.cli import main
@@ -13,6 +15,7 @@ from firstdose.jobs.backfill import monthly_cuts, read_cuts
 from firstdose.jobs.history import CutStates, run_history
 from firstdose.jobs.monthly import drug_table, run_monthly
 from firstdose.jobs.release import Release
+from firstdose.jobs.restatements import restatements
 from firstdose.jobs.snapshots import Cut, file_delivery
 from firstdose.plans.sql import ALL_DRUGS_TABLE_B, STUDY_DRUG_TABLE
 from firstdose.sources.workspace import materialize, small_table
@@ -100,6 +103,12 @@ def revised(tmp_path_factory) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("revised"), {"visits_a": visits, "exposures_a": exposures})
 
 
+def damage_other_cuts(states: CutStates, months: Container[int]) -> None:
+    for file in Path(states.stored.path).rglob("*.parquet"):
+        if day(file.parent.name.removeprefix("cut_date=")).month not in months:
+            file.write_text("made-up damage, so that opening the file fails")
+
+
 def test_cuts_that_are_added_in_any_order_give_one_history_and_are_read_alone(spark, revised, tmp_path):
     def history(first: int, last: int, protocol: Protocol | None = None) -> list[tuple]:
         span = date(2024, first, 1), date(2024, last, 1)
@@ -113,9 +122,7 @@ def test_cuts_that_are_added_in_any_order_give_one_history_and_are_read_alone(sp
     states = CutStates(spark, f"{tmp_path}/A/history/states")
     assert states.cuts() == [date(2024, month, 1) for month in range(1, 8)] and states.stored.version() == 2
 
-    for file in Path(states.stored.path).rglob("*.parquet"):
-        if file.parent.name not in ("cut_date=2024-02-01", "cut_date=2024-05-01"):
-            file.write_text("damaged on purpose, so that opening it fails")
+    damage_other_cuts(states, (2, 5))
     reports = small_table(spark, [(date(2024, n, 1), n % 3) for n in range(1, 8)], "cut_date date, kind int")
     joined = states.read().join(materialize(reports).where("kind = 2").hint("broadcast"), "cut_date")
     assert tuples(joined.selectExpr("month(cut_date)", "year(base_visit)")) == [(2, 2020), (5, 2019)]
@@ -123,6 +130,33 @@ def test_cuts_that_are_added_in_any_order_give_one_history_and_are_read_alone(sp
     assert history(2, 2, Protocol(cutoff_days=7)) == [(1, 2, None, None)] and len(states.cuts()) == 1
 
 
+def test_restatements_tell_what_late_rows_changed_and_open_only_the_reported_cuts(spark, revised, tmp_path):
+    root, july = str(tmp_path), date(2024, 7, 1)
+    run_history(Tables(spark, revised), root, REGISTRY_A, date(2021, 8, 1), july)
+    states = CutStates(spark, f"{root}/A/history/states")
+    assert len(states.cuts()) == 36
+    damage_other_cuts(states, (1, 2, 4, 5, 7))
+    issued = [(date(2024, month, 1), "X") for month in (1, 2, 2, 5, 9)]
+    issued += [(None, "X"), (date(2024, 3, 1), None), (date(2024, 2, 1), "never started")]
+    reports = small_table(spark, issued, "cut_date date, druggrp string")
+    reports.write.parquet(f"{root}/reports")
+
+    def findings(table) -> dict[int, set[str]]:
+        return {row.cut_date.month: {name for name, n in row.asDict().items() if n == 1} for row in table.collect()}
+
+    main(["restate", "--root", root, "--cut-date", str(july), "--reports", f"{root}/reports"])
+    assert findings(StoredTable(spark, f"{Cut(root, REGISTRY_A, july).folder}/restatements").read()) == {
+        1: {"n_missed"},
+        2: {"n_reported", "n_baseline_revised", "n_stop_missed"},
+        5: {"n_reported", "n_stop_missed"},
+    }
+    assert findings(restatements(states, reports, date(2024, 4, 1))) == {2: {"n_reported", "n_withdrawn"}}
+    with pytest.raises(FileNotFoundError, match="lacks the cut 2024-08-01"):
+        restatements(states, reports, date(2024, 8, 1))
+    with pytest.raises(FileNotFoundError, match="lacks the cut 2020-01-01"):
+        restatements(states, reports.withColumn("cut_date", F.lit(date(2020, 1, 1))), july)
+
+
 def test_the_dated_folders_of_a_backfill_are_read_in_one_scan(spark, tmp_path, capsys):
     cuts = monthly_cuts(str(tmp_path / "2020-01-01"), REGISTRY_A, date(2024, 11, 1), date(2025, 2, 1))
     for cut in cuts:
