@@ -67,8 +67,9 @@ def tag_column(name: str) -> str:
 class StataSource(DataSource):
     """``read_stata`` and ``write_stata`` register this source and set its options.
 
-    Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, and ``tags`` to add each ``tag_column``.
-    A schema that has a ``ROW_NUMBER`` which the files lack gets each row's place in them.
+    Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, ``tags`` to add each ``tag_column``, and a
+    JSON list of the only ``columns`` to decode. A schema that has a ``ROW_NUMBER`` which the files lack gets each row's
+    place in them.
     Writing appends to the folder ``path``, and takes ``storage`` as JSON, ``file_bytes`` and ``single_file``.
     """
 
@@ -77,10 +78,10 @@ class StataSource(DataSource):
         return "stata"
 
     def schema(self) -> StructType:
-        return schema_of_file(self._files()[0], self._is_set("tags"))
+        return schema_of_file(self._files()[0], self._is_set("tags"), self._columns())
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self._files(), schema, int(self.options.get("split_bytes", SPLIT_BYTES)))
+        return _Reader(self._files(), schema, int(self.options.get("split_bytes", SPLIT_BYTES)), self._columns())
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
@@ -92,14 +93,19 @@ class StataSource(DataSource):
     def _files(self) -> list[str]:
         return json.loads(self.options["files"]) if "files" in self.options else [self.options["path"]]
 
+    def _columns(self) -> list[str] | None:
+        return json.loads(self.options.get("columns", "null"))
+
     def _is_set(self, option: str) -> bool:
         return self.options.get(option, "").lower() == "true"
 
 
-def schema_of_file(path: str, tags: bool) -> StructType:
-    """A file's columns with their labels, and with ``tags`` also the ``tag_column`` of each numeric one."""
+def schema_of_file(path: str, tags: bool, columns: Sequence[str] | None = None) -> StructType:
+    """Some or all of a file's columns with their labels, and with ``tags`` the ``tag_column`` of each numeric one."""
     with open_in_task(path) as file:
-        variables = read_header(file, path).variables
+        variables = _chosen(read_header(file, path), columns)
+    if missing := set(columns or ()) - {variable.name for variable in variables}:
+        raise StataError(f"{path} has no variable {', '.join(sorted(missing))}")
     tagged = [StructField(tag_column(v.name), StringType()) for v in variables if tags and not v.is_text]
     return StructType([*map(_field, variables), *tagged])
 
@@ -121,6 +127,10 @@ def variables_of(schema: StructType, storage: Mapping[str, int]) -> list[Variabl
     return variables
 
 
+def _chosen(header: Header, columns: Sequence[str] | None) -> list[Variable]:
+    return [variable for variable in header.variables if not columns or variable.name in columns]
+
+
 def _field(variable: Variable) -> StructField:
     kind = from_arrow_type(values.arrow_type(variable), prefer_timestamp_ntz=True)
     return StructField(variable.name, kind, metadata=variable.labels.metadata())
@@ -142,6 +152,7 @@ class _Reader(DataSourceReader):
     files: Sequence[str]
     schema: StructType
     split_bytes: int
+    columns: Sequence[str] | None
 
     def partitions(self) -> list[_Split]:
         splits, n_earlier = [], 0
@@ -151,7 +162,7 @@ class _Reader(DataSourceReader):
                 with open_in_task(path) as file:
                     header = read_header(file, path)
                     n_splits, n_rows = max(1, min(header.n_rows, math.ceil(size / self.split_bytes))), header.n_rows
-                    blocks = long_texts.index_blocks(file, header) if n_splits > 1 else None
+                    blocks = self._index(file, header) if n_splits > 1 else None
             splits += (_Split(path, number, n_splits, blocks, n_earlier) for number in range(n_splits))
             n_earlier += n_rows
         return splits
@@ -159,8 +170,8 @@ class _Reader(DataSourceReader):
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
         with open_in_task(split.path) as file:
             header = read_header(file, split.path)
-            blocks = long_texts.index_blocks(file, header) if split.blocks is None else split.blocks
-            found = [_field(variable) for variable in header.variables]
+            blocks = self._index(file, header) if split.blocks is None else split.blocks
+            found = [_field(variable) for variable in _chosen(header, self.columns)]
             names = {column.name for column in found}
             added = {ROW_NUMBER, *map(tag_column, names)} - names
             if [column for column in self.schema if column.name not in added] != found:
@@ -172,13 +183,17 @@ class _Reader(DataSourceReader):
                 file.seek(header.records_at + start * layout.itemsize)
                 records = np.frombuffer(file.read(min(at_once, end - start) * layout.itemsize), layout)
                 numbers = {ROW_NUMBER: split.n_earlier + start + 1 + np.arange(len(records))}
-                columns = numbers | dict(self._columns(file, header, blocks, records))
+                columns = numbers | dict(self._decoded(file, header, blocks, records))
                 yield pa.record_batch(columns).select(self.schema.names)
 
-    def _columns(
+    def _index(self, file: BinaryIO, header: Header) -> list[long_texts.Block]:
+        has_long_texts = any(variable.storage == LONG_TEXT for variable in _chosen(header, self.columns))
+        return long_texts.index_blocks(file, header) if has_long_texts else []
+
+    def _decoded(
         self, file: BinaryIO, header: Header, blocks: Sequence[long_texts.Block], records: np.ndarray
     ) -> Iterator[tuple[str, pa.Array]]:
-        for variable in header.variables:
+        for variable in _chosen(header, self.columns):
             name, stored = variable.name, records[variable.name]
             if variable.storage == LONG_TEXT:
                 yield name, long_texts.look_up(file, stored, blocks, header.byte_order)

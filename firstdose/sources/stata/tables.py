@@ -46,7 +46,13 @@ def stata_files(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_stata(
-    spark: SparkSession, path: str, *, tags: bool = False, row_numbers: bool = False, split_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    *,
+    columns: Sequence[str] | None = None,
+    tags: bool = False,
+    row_numbers: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """The ``stata_files`` at ``path``, whatever wrote them, as one table with its variable and value labels.
 
@@ -54,12 +60,15 @@ def read_stata(
     Text stays as stored, so it is never null. ``row_numbers`` adds the stored order as ``row_no``, which the cohort
     steps need. A file is read in runs of about ``split_bytes``, by default small enough to use all cores. A truncated
     file, or one of another format, raises ``StataError``.
+
+    Spark cannot tell this source which columns a plan uses. Naming the ``columns`` spares decoding the others and
+    reading their long texts; they come in the files' order.
     """
     files = stata_files(spark, path)
-    schema = schema_of_file(files[0], tags)
+    schema = schema_of_file(files[0], tags, columns)
     if row_numbers and ROW_NUMBER not in schema.names:
         schema = schema.add(ROW_NUMBER, "long")
-    return _read(spark, files, schema, split_bytes)
+    return _read(spark, files, schema, split_bytes, columns=json.dumps(columns))
 
 
 def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_bytes: int = FILE_BYTES) -> list[str]:
@@ -92,13 +101,15 @@ def _whole_files(folder: Folder) -> list[str]:
     return [name for name in folder.names() if name.endswith(".dta") and not name.startswith(("_", "."))]
 
 
-def _read(spark: SparkSession, files: Sequence[str], schema: StructType, split_bytes: int | None) -> DataFrame:
+def _read(
+    spark: SparkSession, files: Sequence[str], schema: StructType, split_bytes: int | None, **options: str
+) -> DataFrame:
     if split_bytes is None:
         per_core = Folder(spark, files[0]).size() * len(files) // spark.sparkContext.defaultParallelism + 1
         split_bytes = min(max(per_core, _LEAST_SPLIT_BYTES), SPLIT_BYTES)
     ship_package(spark)
     spark.dataSource.register(StataSource)
-    return spark.read.format("stata").schema(schema).load(files=json.dumps(files), split_bytes=split_bytes)
+    return spark.read.format("stata").schema(schema).load(files=json.dumps(files), split_bytes=split_bytes, **options)
 
 
 def _storable(column: StructField) -> Column:

@@ -118,6 +118,18 @@ def test_another_writers_file_is_read_alike_however_it_is_split(spark, tmp_path,
         assert len(long_texts.index_blocks(file, read_header(file, path))) > 1
 
 
+def test_named_columns_are_read_without_the_others_long_texts(spark, table, tmp_path):
+    file = Path(local(*write_stata(table, str(tmp_path))))
+    file.write_bytes(file.read_bytes().replace(b"<strls>GSO", b"<strls>???"))
+    found = read_stata(spark, str(tmp_path), columns=["drug", "reason"], row_numbers=True, split_bytes=20_000)
+    assert (found.columns, codebook_of(found)) == (["reason", "drug", "row_no"], CODEBOOK)
+    assert tuples(found) == tuples(table.selectExpr("reason", "coalesce(drug, '')", "n + 1"))
+    with pytest.raises(Exception, match="long texts are damaged"):
+        read_stata(spark, str(tmp_path), columns=["näme"]).collect()
+    with pytest.raises(StataError, match="has no variable dose"):
+        read_stata(spark, str(tmp_path), columns=["drug", "dose"])
+
+
 def test_notes_in_the_header_and_litter_behind_a_text_are_passed_over(spark, tmp_path):
     path = tmp_path / "noted.dta"
     pd.DataFrame({"drug": ["abcdef", "ab"]}).to_stata(path, version=118, write_index=False)
