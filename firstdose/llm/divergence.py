@@ -50,7 +50,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
     names = (text_or_empty(F.col(name).cast("string")).alias(name) for name in ("lang", "source"))
     texts = docs.select(*names, text_or_empty().cast("binary").alias("text"))
     sparse = texts.mapInArrow(_count_partition, "lang string, source string, term string, n bigint, n_docs bigint")
-    return sparse.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+    # The tasks have summed their counts already. Shuffling first keeps Spark from trying that again.
+    key = "lang", "source", "term"
+    return sparse.repartition(*key).groupBy(*key).agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ class SourceProfiles:
         A null ``text``, ``lang`` or ``source`` counts as empty, and a source without any term still has a profile.
         Repeated rows count as often as they come. Other columns are ignored, and an empty table has no profiles.
         """
-        of_term, is_term = Window.partitionBy("lang", "term"), F.col("term") != ""
+        # Spark sorts fast as far as the first key tells rows apart, so the language comes last, here and below.
+        of_term, is_term = Window.partitionBy("term", "lang"), F.col("term") != ""
         summed = {"lang_n": F.sum("n").over(of_term), "lang_docs": F.sum("n_docs").over(of_term)}
         counts = term_counts(docs).withColumns(summed | {"first_source": F.min("source").over(of_term)})
         kept = materialize(
@@ -112,7 +115,7 @@ class SourceProfiles:
         cells = used.union(absent).withColumn("tile", F.pmod(F.xxhash64("source"), n_tiles))
         cells = cells.withColumn("partner", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         cells = cells.withColumns({"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")})
-        blocks = cells.drop("n_sources", "partner").groupBy("lang", "low", "high", "shard")
+        blocks = cells.drop("n_sources", "partner").groupBy("shard", "low", "high", "lang")
         parts = blocks.applyInArrow(_sum_block, "lang string, source string, other string, divergence bigint")
         summed = parts.groupBy("lang", "source", "other").agg(F.sum("divergence").alias("divergence"))
         return _ranked(summed, "other")
@@ -128,13 +131,14 @@ class SourceProfiles:
 
 
 def _share(count: str, total: str) -> Column:
-    """The product is a decimal, since it outgrows 64 bits from ten billion occurrences on."""
-    scaled = f"CAST({count} + {PSEUDO_COUNT} AS DECIMAL(20, 0)) * {SCALE}"
-    return F.expr(f"1 + {scaled} DIV greatest({total} + {PSEUDO_COUNT} * n_terms, 1)")
+    """From some nine billion occurrences on, the product outgrows 64 bits and takes the far slower decimals."""
+    part, whole = f"{count} + {PSEUDO_COUNT}", f"greatest({total} + {PSEUDO_COUNT} * n_terms, 1)"
+    narrow, wide = (f"CAST({part} AS {kind}) * {SCALE} DIV {whole}" for kind in ("BIGINT", "DECIMAL(20, 0)"))
+    return F.expr(f"1 + if({part} <= {2**63 // SCALE}, {narrow}, {wide})")
 
 
 def _ranked(rows: DataFrame, item: str) -> DataFrame:
-    order = Window.partitionBy("lang", "source").orderBy(F.desc("divergence"), item)
+    order = Window.partitionBy("source", "lang").orderBy(F.desc("divergence"), item)
     return rows.withColumn("rank", F.row_number().over(order))
 
 

@@ -57,8 +57,8 @@ def test_terms_are_counted_by_occurrence_and_by_document(spark):
     ]
 
 
-def test_shares_stay_exact_for_trillions_of_occurrences(spark, monkeypatch):
-    many = 7 * 10**12 + 1
+@pytest.mark.parametrize("many", [2**63 // 10**9 - 2, 2**63 // 10**9 - 1, 7 * 10**12 + 1])
+def test_shares_stay_exact_where_their_product_outgrows_64_bits(spark, monkeypatch, many):
     rows = [("en", "a", "the", many, 10), ("en", "a", "of", 3, 10), ("en", "a", "", 0, 10)]
     counts = small_table(spark, rows, "lang string, source string, term string, n bigint, n_docs bigint")
     monkeypatch.setattr(divergence, "term_counts", lambda docs: counts)
