@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from firstdose.sources.workspace import materialize
 _KEY_KINDS = ("only_new", "only_production", "ambiguous", "matched")
 KEY_COUNTS = tuple(f"n_{kind}" for kind in _KEY_KINDS)
 
+# Differing buckets are split if they average more than the first number of rows a side, into parts of about the second.
+_CROWDED_ROWS, _ROWS_PER_PART = 128, 32
+
 _SPARE_BITS = 64 - SIEVE_WORD_BITS - 6
 _WORD, _BIT = "shiftright(_bucket, 6)", "shiftleft(1L, int(_bucket & 63))"
 
@@ -56,6 +60,28 @@ def _common_type(one: DataType, other: DataType) -> str | None:
     return "timestamp_ntz" if both(DateType, TimestampNTZType, TimestampType) else "string"
 
 
+@dataclass(frozen=True)
+class _Level:
+    """One level of the tree of digests: a row's ``bucket`` there, and which buckets are ``disputed``.
+
+    Those have one bit each in words of 64, which makes at most a million rows, and so is safe to broadcast.
+    """
+
+    bucket: Column
+    disputed: DataFrame
+
+    def differing(self, rows: DataFrame) -> DataFrame:
+        return self._sifted(rows, "left_semi")
+
+    def agreeing(self, rows: DataFrame) -> DataFrame:
+        return self._sifted(rows, "left_anti")
+
+    def _sifted(self, rows: DataFrame, how: str) -> DataFrame:
+        bitmap = F.broadcast(self.disputed.select("_word", "_bits"))
+        is_marked = F.expr(f"_word = {_WORD} AND _bits & {_BIT} != 0")
+        return rows.withColumn("_bucket", self.bucket).join(bitmap, is_marked, how)
+
+
 @dataclass(frozen=True)
 class Comparison:
     """A new table against production's, matched on ``key``. Rows with a null in the key take no part.
@@ -63,8 +89,9 @@ class Comparison:
     A key is *matched* if each side has exactly one row for it. With several rows on either side it is
     *ambiguous* and its values are not compared, so repeated keys never multiply.
 
-    Tables that are ``mostly_equal`` are first compared by the digests of small buckets of rows, and only the rows of
-    buckets that differ are shuffled with their values. That costs one more scan and changes no finding.
+    Tables that are ``mostly_equal`` are first compared by a tree of digests over buckets of rows. Large buckets that
+    differ, like a catch-all patient's, are split and compared again, and only the rows of the buckets that still differ
+    are shuffled with their values. That costs one more scan per level and changes no finding.
     """
 
     new: DataFrame
@@ -115,10 +142,7 @@ class Comparison:
             "array<struct<column_name: string, status: string, n_different: bigint, label_conflict: boolean>>"
         )
         key_counts = (F.count_if(kind == value).alias(name) for value, name in zip(_KEY_KINDS, KEY_COUNTS, strict=True))
-        keys = self._keys()
-        if self._by_digests():
-            keys = keys.unionByName(self._settled_keys(), allowMissingColumns=True)
-        return keys.agg(lines.alias("lines"), *key_counts).select(F.inline("lines"), *KEY_COUNTS)
+        return self._keys().agg(lines.alias("lines"), *key_counts).select(F.inline("lines"), *KEY_COUNTS)
 
     def differences(self) -> DataFrame:
         """One row per unmatched or ambiguous key, and one per differing value with both sides as text."""
@@ -153,49 +177,68 @@ class Comparison:
             return F.col(quoted(name))
         return F.col(quoted(name)).cast(_common_type(*types) or new.union(production).schema[0].dataType)
 
-    def _bucketed(self, table: DataFrame) -> DataFrame:
-        """The rows that take part, each with its ``_bucket``.
+    def _bucket(self, n_parts: int) -> Column:
+        """A row's bucket, when rows that agree in all of the key but its last column are dealt into ``n_parts``.
 
-        A bucket's rows agree in all of the key but its last column. Such rows tend to be stored together, so most
-        digests are complete on the map side.
+        Such rows tend to be stored together, so most digests of the top level are complete on the map side.
         """
-        bucket = F.shiftrightunsigned(row_hash([self._alike(name) for name in self.key[:-1] or self.key]), _SPARE_BITS)
-        return table.dropna(subset=[quoted(name) for name in self.key]).withColumn("_bucket", bucket)
+        key = [self._alike(name) for name in self.key]
+        part = F.pmod(row_hash(key), F.lit(n_parts))
+        return F.shiftrightunsigned(row_hash([*(key[:-1] or key), part]), _SPARE_BITS)
 
     @cached_property
-    def _disputed(self) -> DataFrame:
-        """The buckets that differ, as one bit each in words of 64: at most a million rows, and so safe to broadcast."""
+    def _levels(self) -> list[_Level]:
+        """The tree from the top down. It ends once the differing buckets are small or a level settles too little.
+
+        A level must halve the rows in dispute, which it cannot if most of them differ or repeat one key.
+        """
+        levels, n_parts, n_before = [], 1, math.inf
+        while True:
+            levels.append(self._level_below(levels, self._bucket(n_parts)))
+            sizes = F.sum(F.bit_count("_bits")), F.sum("n_rows"), F.max("largest")
+            n_buckets, n_rows, largest = levels[-1].disputed.agg(*sizes).first()
+            if not n_buckets or n_rows <= n_buckets * _CROWDED_ROWS or 2 * n_rows > n_before:
+                return levels
+            n_parts, n_before = min(n_parts * math.ceil(largest / _ROWS_PER_PART), 2**62), n_rows
+
+    def _level_below(self, above: Sequence[_Level], bucket: Column) -> _Level:
+        """Compare the digests of each ``bucket`` of the rows that the levels ``above`` left in dispute."""
         types = {column.name: column.dataType for column in self.new.schema}
         values = [
             self._alike(name) if isinstance(types[name], AtomicType) else F.to_json(self._alike(name))
             for name in (*self.key, *self._compared())
         ]
         new, production = (
-            self._bucketed(table).select("_bucket", F.lit(sign).alias("sign"), row_hash(values).alias("hash"))
+            self._in_dispute(table, above).select(bucket, F.lit(sign), row_hash(values)).toDF("_bucket", "sign", "hash")
             for table, sign in ((self.new, 1), (self.production, -1))
         )
         signed_hash = F.col("sign") * F.shiftright("hash", 1)
-        differs = (F.sum("sign") != 0) | (sum_of_hashes(signed_hash) != 0)
-        buckets = new.union(production).groupBy("_bucket").agg(differs.alias("differs")).where("differs")
-        return materialize(buckets.groupBy(F.expr(f"{_WORD} AS _word")).agg(F.expr(f"bit_or({_BIT}) AS _bits")))
+        differs = ((F.sum("sign") != 0) | (sum_of_hashes(signed_hash) != 0)).alias("differs")
+        on_larger_side = F.expr("(count(*) + abs(sum(sign))) DIV 2 AS n")
+        buckets = new.union(production).groupBy("_bucket").agg(differs, on_larger_side).where("differs")
+        of_word = F.expr(f"bit_or({_BIT}) AS _bits"), F.sum("n").alias("n_rows"), F.max("n").alias("largest")
+        return _Level(bucket, materialize(buckets.groupBy(F.expr(f"{_WORD} AS _word")).agg(*of_word)))
 
-    def _in_dispute(self, table: DataFrame, how: str = "left_semi") -> DataFrame:
-        is_marked = F.expr(f"_word = {_WORD} AND _bits & {_BIT} != 0")
-        return self._bucketed(table).join(F.broadcast(self._disputed), is_marked, how)
+    def _in_dispute(self, table: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+        """The rows that take part and whose buckets differ on all these levels."""
+        keyed = table.dropna(subset=[quoted(name) for name in self.key])
+        return reduce(lambda rows, level: level.differing(rows), levels, keyed)
 
     def _settled_keys(self) -> DataFrame:
-        """The ``kind`` of each key in the buckets that agree. One side's keys are enough to tell it."""
-        keys = self._in_dispute(self.new, "left_anti").groupBy(*map(quoted, self.key))
+        """Each ``key`` in a bucket that agrees, on whichever level, and its ``kind``. One side is enough to tell it."""
+        levels = self._levels
+        settled = (level.agreeing(self._in_dispute(self.new, levels[:depth])) for depth, level in enumerate(levels))
+        keys = reduce(DataFrame.union, settled).groupBy(*map(quoted, self.key))
         kind = F.when(F.count("*") > 1, "ambiguous").otherwise("matched")
-        return keys.agg(kind.alias("_kind")).select(F.col("_kind").alias("kind"))
+        return keys.agg(kind.alias("_kind")).select(F.struct(*map(quoted, self.key)), "_kind").toDF("key", "kind")
 
     def _keys(self) -> DataFrame:
-        """One row per unsettled ``key`` with its ``kind``, and a row of each side as ``new`` and ``production``."""
+        """Each ``key`` with its ``kind`` and, unless digests settled it, its ``new`` and ``production`` values."""
         key = [quoted(name) for name in self.key]
         values = F.struct(*map(quoted, self._compared()))
 
         def once(table: DataFrame, side: str) -> DataFrame:
-            groups = (self._in_dispute(table) if self._by_digests() else table.dropna(subset=key)).groupBy(*key)
+            groups = self._in_dispute(table, self._levels if self._by_digests() else []).groupBy(*key)
             return groups.agg(F.count("*").alias(f"_n_{side}"), F.any_value(values).alias(f"_{side}"))
 
         kind = (
@@ -205,7 +248,8 @@ class Comparison:
             .otherwise("matched")
         )
         both = once(self.new, "new").join(once(self.production, "production"), list(self.key), "full")
-        return both.select(F.struct(*key), kind, "_new", "_production").toDF("key", "kind", "new", "production")
+        keys = both.select(F.struct(*key), kind, "_new", "_production").toDF("key", "kind", "new", "production")
+        return keys.unionByName(self._settled_keys(), allowMissingColumns=True) if self._by_digests() else keys
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -129,6 +129,41 @@ def test_tables_that_mostly_agree_give_the_same_report_for_a_fraction_of_the_shu
     assert shuffled[1] < shuffled[0] / 10
 
 
+def test_a_few_changes_to_a_huge_patient_do_not_shuffle_all_their_values(spark, monkeypatch):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(compare, "materialize", lambda digests: digests)
+    values = (f"hash(id, {number}) AS value_{number}" for number in range(12))
+    rows = spark.range(60_000).selectExpr("if(id < 30000, -1, id DIV 12) AS patient", "id AS visit", *values)
+    repeated = rows.where("visit IN (3, 40003)")
+    new = materialize(rows.union(repeated).where("visit != 50"))
+    changed = rows.withColumn("value_7", F.expr("if(visit % 1000 = 0, NULL, value_7)"))
+    production = materialize(changed.union(repeated).union(rows.where("visit = 99")).where("visit != 70"))
+
+    def compared(crowded_rows: int) -> tuple[Comparison, list, int]:
+        monkeypatch.setattr(compare, "_CROWDED_ROWS", crowded_rows)
+        comparison = Comparison(new, production, ["patient", "visit"], mostly_equal=True)
+        findings = comparison.differences()
+        return comparison, sorted(findings.collect()), bytes_shuffled(findings._jdf.queryExecution().executedPlan())
+
+    tree, by_tree, tree_bytes = compared(compare._CROWDED_ROWS)
+    _, by_top_level, top_level_bytes = compared(10**9)
+    whole = Comparison(new, production, ["patient", "visit"])
+    assert by_tree == by_top_level == sorted(whole.differences().collect())
+    assert tuples(tree.summary()) == tuples(whole.summary())
+    assert tree_bytes < top_level_bytes / 3
+
+
+def test_the_descent_ends_at_a_repeated_key_and_at_equal_or_empty_tables(spark):
+    copies = spark.range(5_000).selectExpr("1 AS patient", "2 AS visit", "id AS value")
+    for new, production, expected in (
+        (copies, copies.where("value > 0"), [(1, 2, "ambiguous", None, None, None)]),
+        (copies, copies, [(1, 2, "ambiguous", None, None, None)]),
+        (copies.limit(0), copies.limit(0), []),
+    ):
+        assert tuples(Comparison(new, production, ["patient", "visit"], mostly_equal=True).differences()) == expected
+
+
 def test_digests_notice_a_moved_null_and_keys_of_other_types_are_still_matched(spark):
     new = small_table(spark, [(7, None, 1, [1, None])], "key int, a int, b int, c array<int>")
     for key, kind in ((7.0, "double"), ("07", "string")):
