@@ -13,7 +13,7 @@ from firstdose.functions.names import clean_name
 from firstdose.functions.scores import SCALE_TOPS
 from firstdose.models.fitting import fold
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together, small_table
+from firstdose.sources.workspace import materialize, small_table
 
 # Shrinks rarely seen drugs to the average; its pull fades as the training rows grow.
 _RIDGE = 10.0
@@ -70,15 +70,13 @@ def train_and_score(initiators: DataFrame, folder: str, horizon_days: int = 365)
     outcome = F.when(F.col("days") > horizon_days, 0).when(F.col("stopped"), 1)
     rows = materialize(initiators.withColumns({"fold": fold(), "stopped_early": outcome}).where(outcome.isNotNull()))
     training = rows.where("fold = 'train'")
-    n_training, saving = training.count(), []
-    if n_training:
+    if n_training := training.count():
         ridge = _RIDGE / n_training
         learner = LogisticRegression(labelCol="stopped_early", regParam=ridge, standardization=False, tol=1e-5)
-        model = learner.fit(_with_features(training))
-        scored = with_risk(rows, model)
-        saving.append(lambda: model.save(f"{folder}/model"))
+        learner.fit(_with_features(training)).save(f"{folder}/model")
+        # A fresh model's training summary holds the session, which cannot go to tasks once it has observed metrics.
+        scored = with_risk(rows, load_model(folder))
     else:
         scored = rows.withColumn("risk", F.lit(0.5))
-    saving.append(lambda: publish(risk_metrics(scored.where("fold = 'test'")), f"{folder}/test_metrics"))
-    run_together(rows.sparkSession, saving)
+    publish(risk_metrics(scored.where("fold = 'test'")), f"{folder}/test_metrics")
     return scored.select("id", "druggrp", "fold", "stopped_early", "risk")

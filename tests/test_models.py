@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from firstdose import StoredTable
@@ -153,6 +154,14 @@ def test_the_saved_risk_model_beats_the_overall_rating_on_held_out_patients(spar
     assert 0 < early_stop.with_risk(initiators.withColumns(blank), model).first().risk < 1
 
 
+def test_risks_are_scored_in_a_session_that_has_observed_metrics(spark, sample):
+    session, seen = spark.newSession(), Observation()
+    session.range(1).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 1}
+    risks = queries.early_stop_model(session, sample).toArrow()["risk"].to_pylist()
+    assert risks and all(0 < risk < 1 for risk in risks)
+
+
 def test_next_drug_guesses_are_untried_and_as_good_as_counting(spark, tables):
     lines = sql_frame(f"FROM ({THERAPY_LINES}) ORDER BY id, line_no", tables)
     history = lines.groupby("id").drug.agg(list)
