@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -97,7 +98,8 @@ def compare(spark: SparkSession, args: Namespace) -> None:
     """Compare a cut's stacked table, or another one, with production's and keep the report in the cut's QC folder."""
     cut = _cut(args)
     new_path = args.new or all_drugs_table(spark, cut).stored.path
-    check = compare_with_stata if args.stata or args.production.endswith(".dta") else run_quality_check
+    is_stata = args.stata or args.production.endswith(".dta")
+    check = partial(compare_with_stata, code_page=args.code_page) if is_stata else run_quality_check
     check(spark, cut, new_path, args.production, args.run_date, args.key).show(_SHOWN_ROWS, truncate=False)
 
 
@@ -167,6 +169,7 @@ _OPTIONS = {
     "new": {"help": "table to check; default: the cut's stacked table"},
     "production": {"required": True, "help": "stored table, Parquet folder or .dta file to compare with"},
     "stata": {"action": "store_true", "help": "production's table is a folder of Stata files"},
+    "code-page": {"help": "encoding of the text in files of Stata 13 and earlier, like cp1252"},
     "single-file": {"action": "store_true", "help": "one file rather than one for each task"},
     "check-keys": {"action": "store_true", "help": "stop if a patient's row number or a listed drug name repeats"},
     "key": {"nargs": "+", "default": COMPARISON_KEY},
@@ -182,7 +185,7 @@ _JOBS: dict[Callable[[SparkSession, Namespace], None], tuple[str, ...]] = {
     release: ("registry", "source", "lookups", "output", *_OF_PROTOCOL),
     export: (*_OF_CUT, "drug", "output", "single-file"),
     refresh: (*_OF_CUT, "lookups", "source", "since"),
-    compare: (*_OF_CUT, "new", "production", "stata", "key"),
+    compare: (*_OF_CUT, "new", "production", "stata", "code-page", "key"),
     backfill: ("root", "registry", "lookups", "source", "drugs", "first-cut", "last-cut", *_OF_PROTOCOL),
     history: ("root", "registry", "lookups", "source", "first-cut", "last-cut", *_OF_PROTOCOL),
     restate: (*_OF_CUT, "reports"),

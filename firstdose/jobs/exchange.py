@@ -35,13 +35,13 @@ def export_table(table: DataFrame, path: str, *, order: Sequence[str] = (), sing
     return with_labels(typed, codebook_of(found))
 
 
-def import_table(spark: SparkSession, source: str, path: str) -> DataFrame:
+def import_table(spark: SparkSession, source: str, path: str, *, code_page: str | None = None) -> DataFrame:
     """Store the Stata file or files at ``source`` as a labelled table, and return what ``describe_variables`` finds.
 
     The older system's ``subject_number`` becomes ``id``, and every missing code null. The description is stored too,
-    at ``<path>_variables``.
+    at ``<path>_variables``. Files of Stata 13 and earlier need their ``code_page``.
     """
-    delivered = read_stata(spark, source, tags=True)
+    delivered = read_stata(spark, source, tags=True, code_page=code_page)
     if "id" not in delivered.columns:
         delivered = with_patient_id(delivered).withColumnRenamed(tag_column("subject_number"), tag_column("id"))
     rows = materialize(delivered)
@@ -56,13 +56,15 @@ def compare_with_stata(
     production_path: str,
     report_date: date,
     key: Sequence[str] = COMPARISON_KEY,
+    *,
+    code_page: str | None = None,
 ) -> DataFrame:
     """Import production's Stata copy into the cut's folder and ``run_quality_check`` on it; null text equals empty.
 
     Returns the description of each imported column with its ``n_different``, which is null if it was not compared.
     """
     imported = f"{cut.folder}/production"
-    variables = import_table(spark, production_path, imported)
+    variables = import_table(spark, production_path, imported, code_page=code_page)
     report = run_quality_check(spark, cut, new_path, imported, report_date, key, null_text_is_empty=True)
     return variables.join(report.select("column_name", "n_different"), "column_name", "left")
 

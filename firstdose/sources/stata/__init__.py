@@ -1,4 +1,4 @@
-"""Labelled tables in Stata's ``.dta`` format, release 118, read and written by many tasks at once."""
+"""Labelled tables in Stata's ``.dta`` format. Many tasks at once read releases 113 to 119, and write release 118."""
 
 from firstdose.sources.stata.header import StataError
 from firstdose.sources.stata.source import StataSource, tag_column

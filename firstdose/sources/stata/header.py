@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from os import SEEK_CUR, SEEK_END
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 
@@ -27,11 +27,38 @@ _MAX_VARIABLES, _MAX_LABEL_CHARACTERS, _MAX_CODES, _MAX_CODE_TEXT_BYTES = 32_767
 _NAME_BYTES, _FORMAT_BYTES, _LABEL_BYTES = 129, 57, 321
 _RESERVED = r"_all|_b|byte|_coef|_cons|double|float|if|in|int|long|_n|_N|_pi|_pred|_rc|_se|_skip|str\d+|strL|using|with"
 
-_OPENING, _CLOSING = b"<stata_dta><header><release>118</release><byteorder>", b"</stata_dta>"
+_OPENING, _CLOSING = b"<stata_dta><header><release>%d</release><byteorder>", b"</stata_dta>"
 
 
 class StataError(ValueError):
-    """A file is not a whole Stata file of release 118, or a table holds something that such a file cannot."""
+    """A file is not a whole Stata file of a known release, or a table holds something that such a file cannot."""
+
+
+class Release(NamedTuple):
+    """What differs between releases: the ``struct`` codes of three counts, and the widths of some fields."""
+
+    n_variables: str
+    n_rows: str
+    title_length: str
+    name_bytes: int
+    format_bytes: int
+    label_bytes: int
+    column_bits: int
+    is_unicode: bool
+
+
+# Stata 8 to 12 wrote bare sections, with one-byte codes for the numeric types. Later releases put them between tags.
+_BARE_RELEASES = {
+    113: Release("H", "I", "", 33, 12, 81, 0, False),
+    114: Release("H", "I", "", 33, 49, 81, 0, False),
+    115: Release("H", "I", "", 33, 49, 81, 0, False),
+}
+_BARE_TYPES = {251: BYTE, 252: INT, 253: LONG, 254: FLOAT, 255: DOUBLE} | {width: width for width in range(1, 245)}
+_TAGGED_RELEASES = {
+    117: Release("H", "I", "B", 33, 49, 81, 32, False),
+    118: Release("H", "Q", "H", _NAME_BYTES, _FORMAT_BYTES, _LABEL_BYTES, 16, True),
+    119: Release("I", "Q", "H", _NAME_BYTES, _FORMAT_BYTES, _LABEL_BYTES, 24, True),
+}
 
 
 @dataclass(frozen=True)
@@ -53,7 +80,9 @@ class Variable:
 class Header:
     """What a file holds and where: ``n_rows`` records from ``records_at`` on, and the bytes of its ``long_texts``."""
 
+    release: Release
     byte_order: str
+    encoding: str
     variables: Sequence[Variable]
     n_rows: int
     records_at: int
@@ -65,44 +94,25 @@ def record_type(variables: Sequence[Variable], byte_order: str = "<") -> np.dtyp
     return np.dtype([(v.name, byte_order + _NUMPY_TYPES.get(v.storage, f"S{v.storage}")) for v in variables])
 
 
-def read_header(file: BinaryIO, path: str) -> Header:
+def read_header(file: BinaryIO, path: str, code_page: str | None = None) -> Header:
     """Read all but the records and long texts, and check that every section lies where the others say."""
-    if file.read(len(_OPENING)) != _OPENING:
-        raise StataError(f"{path} is not a Stata file of release 118")
-    order = {b"LSF": "<", b"MSF": ">"}.get(file.read(3))
-    file.seek(-len(_CLOSING), SEEK_END)
-    if file.read() != _CLOSING or order is None:
-        raise StataError(f"{path} is truncated or damaged")
-    cursor = _Cursor(file, path, order, file.tell())
-    cursor.move_to(len(_OPENING) + 3)
-    (n_variables,), (n_rows,) = cursor.numbers(b"</byteorder><K>", "H"), cursor.numbers(b"</K><N>", "Q")
-    cursor.skip(b"</N><label>", "H")
-    cursor.skip(b"</label><timestamp>", "B")
-    labels_at = cursor.numbers(b"</timestamp></header><map>", "14Q")[11]
-    storages = cursor.numbers(b"</map><variable_types>", f"{n_variables}H")
-    if not all(storage in _NUMPY_TYPES or 1 <= storage <= MAX_FIXED_TEXT for storage in storages):
-        raise StataError(f"{path} has a variable of an unknown type")
-    names = cursor.texts(b"</variable_types><varnames>", n_variables, _NAME_BYTES)
-    cursor.numbers(b"</varnames><sortlist>", f"{n_variables + 1}H")
-    displays = cursor.texts(b"</sortlist><formats>", n_variables, _FORMAT_BYTES)
-    label_sets = cursor.texts(b"</formats><value_label_names>", n_variables, _NAME_BYTES)
-    titles = cursor.texts(b"</value_label_names><variable_labels>", n_variables, _LABEL_BYTES)
-    cursor.expect(b"</variable_labels><characteristics>")
-    for _ in cursor.entries(b"ch"):
-        cursor.skip(b"", "I")
-    cursor.expect(b"</characteristics><data>")
-    records_at = file.tell()
-    unlabelled = [Variable(*described) for described in zip(names, storages, displays, strict=True)]
-    cursor.move_to(records_at + n_rows * record_type(unlabelled).itemsize)
-    cursor.expect(b"</data><strls>")
-    long_texts = range(file.tell(), labels_at - len(b"</strls>"))
-    cursor.move_to(long_texts.stop)
-    cursor.expect(b"</strls><value_labels>")
-    value_labels = dict(_read_label_set(cursor) for _ in cursor.entries(b"lbl"))
-    cursor.expect(b"</value_labels>")
-    labels = (Labels(title or None, value_labels.get(name, {})) for title, name in zip(titles, label_sets, strict=True))
-    variables = [Variable(*described) for described in zip(names, storages, displays, labels, strict=True)]
-    return Header(order, variables, n_rows, records_at, long_texts)
+    file.seek(0, SEEK_END)
+    size = file.tell()
+    file.seek(0)
+    opening = file.read(len(_OPENING % 118))
+    for number, release in _TAGGED_RELEASES.items():
+        if opening == _OPENING % number:
+            order = {b"LSF": "<", b"MSF": ">"}.get(file.read(3))
+            file.seek(-len(_CLOSING), SEEK_END)
+            if file.read() != _CLOSING or order is None:
+                raise StataError(f"{path} is truncated or damaged")
+            file.seek(len(opening) + 3)
+            return _read_tagged(_Cursor(file, path, release, order, _encoding(release, code_page, path), size))
+    for number, release in _BARE_RELEASES.items():
+        if order := {bytes([number, 1, 1]): ">", bytes([number, 2, 1]): "<"}.get(opening[:3]):
+            file.seek(0)
+            return _read_bare(_Cursor(file, path, release, order, _encoding(release, code_page, path), size))
+    raise StataError(f"{path} is not a Stata file of release 113 to 119")
 
 
 def check_variables(variables: Sequence[Variable]) -> None:
@@ -140,7 +150,7 @@ def file_parts(
     value_labels = _section(b"value_labels", b"".join(_label_set(v) for v in variables if v.labels.values))
     opening = b"".join(
         [
-            _OPENING + b"LSF</byteorder>",
+            _OPENING % 118 + b"LSF</byteorder>",
             _section(b"K", struct.pack("<H", count)) + _section(b"N", struct.pack("<Q", n_rows)),
             _section(b"label", bytes(2)) + _section(b"timestamp", bytes(1)) + b"</header>",
         ]
@@ -167,7 +177,9 @@ class _Cursor:
 
     file: BinaryIO
     path: str
+    release: Release
     byte_order: str
+    encoding: str
     size: int
 
     def move_to(self, offset: int) -> None:
@@ -184,7 +196,10 @@ class _Cursor:
 
     def texts(self, tag: bytes, count: int, width: int) -> list[str]:
         content = self.expect(tag, count * width)
-        return [_text(content[start : start + width]) for start in range(0, len(content), width)]
+        return [self.text(content[start : start + width]) for start in range(0, len(content), width)]
+
+    def text(self, content: bytes) -> str:
+        return content.partition(b"\0")[0].decode(self.encoding, errors="replace")
 
     def skip(self, tag: bytes, length_layout: str) -> None:
         (length,) = self.numbers(tag, length_layout)
@@ -197,12 +212,79 @@ class _Cursor:
         self.file.seek(-len(found), SEEK_CUR)
 
 
+def _encoding(release: Release, code_page: str | None, path: str) -> str:
+    """Older files do not say how their text is encoded, and a wrong guess would quietly change values and labels."""
+    if not release.is_unicode and code_page is None:
+        raise StataError(f"{path} is not a Stata file of release 118 or 119; name its code page, like cp1252")
+    return "utf-8" if release.is_unicode else code_page
+
+
+def _read_tagged(cursor: _Cursor) -> Header:
+    release, file = cursor.release, cursor.file
+    (n_variables,) = cursor.numbers(b"</byteorder><K>", release.n_variables)
+    (n_rows,) = cursor.numbers(b"</K><N>", release.n_rows)
+    cursor.skip(b"</N><label>", release.title_length)
+    cursor.skip(b"</label><timestamp>", "B")
+    labels_at = cursor.numbers(b"</timestamp></header><map>", "14Q")[11]
+    storages = cursor.numbers(b"</map><variable_types>", f"{n_variables}H")
+    names = cursor.texts(b"</variable_types><varnames>", n_variables, release.name_bytes)
+    cursor.numbers(b"</varnames><sortlist>", f"{n_variables + 1}{release.n_variables}")
+    displays = cursor.texts(b"</sortlist><formats>", n_variables, release.format_bytes)
+    label_sets = cursor.texts(b"</formats><value_label_names>", n_variables, release.name_bytes)
+    titles = cursor.texts(b"</value_label_names><variable_labels>", n_variables, release.label_bytes)
+    cursor.expect(b"</variable_labels><characteristics>")
+    for _ in cursor.entries(b"ch"):
+        cursor.skip(b"", "I")
+    cursor.expect(b"</characteristics><data>")
+    records_at = file.tell()
+    cursor.move_to(records_at + n_rows * _record_bytes(storages, cursor.path))
+    cursor.expect(b"</data><strls>")
+    long_texts = range(file.tell(), labels_at - len(b"</strls>"))
+    cursor.move_to(long_texts.stop)
+    cursor.expect(b"</strls><value_labels>")
+    value_labels = dict(_read_label_set(cursor) for _ in cursor.entries(b"lbl"))
+    cursor.expect(b"</value_labels>")
+    variables = list(map(Variable, names, storages, displays, _labels(titles, label_sets, value_labels)))
+    return Header(release, cursor.byte_order, cursor.encoding, variables, n_rows, records_at, long_texts)
+
+
+def _read_bare(cursor: _Cursor) -> Header:
+    """Nothing marks the end of such a file, so one cut off exactly ahead of a set of value labels looks whole."""
+    release, file = cursor.release, cursor.file
+    n_variables, n_rows = cursor.numbers(b"", f"4x{release.n_variables}{release.n_rows}{release.label_bytes}x18x")
+    storages = [_BARE_TYPES.get(code, 0) for code in cursor.numbers(b"", f"{n_variables}B")]
+    names = cursor.texts(b"", n_variables, release.name_bytes)
+    cursor.numbers(b"", f"{n_variables + 1}{release.n_variables}")
+    widths = release.format_bytes, release.name_bytes, release.label_bytes
+    displays, label_sets, titles = (cursor.texts(b"", n_variables, width) for width in widths)
+    while any(note := cursor.numbers(b"", "BI")):
+        cursor.move_to(file.tell() + note[1])
+    records_at = file.tell()
+    labels_at = records_at + n_rows * _record_bytes(storages, cursor.path)
+    if labels_at > cursor.size:
+        raise StataError(f"{cursor.path} is truncated or damaged")
+    cursor.move_to(labels_at)
+    value_labels = dict(_read_label_set(cursor) for _ in iter(file.tell, cursor.size))
+    variables = list(map(Variable, names, storages, displays, _labels(titles, label_sets, value_labels)))
+    return Header(release, cursor.byte_order, cursor.encoding, variables, n_rows, records_at, range(0))
+
+
+def _record_bytes(storages: Sequence[int], path: str) -> int:
+    if not all(storage in _NUMPY_TYPES or 1 <= storage <= MAX_FIXED_TEXT for storage in storages):
+        raise StataError(f"{path} has a variable of an unknown type")
+    return sum(np.dtype(_NUMPY_TYPES.get(storage, f"S{storage}")).itemsize for storage in storages)
+
+
+def _labels(titles: Sequence[str], label_sets: Sequence[str], value_labels: dict[str, dict[int, str]]) -> list[Labels]:
+    return [Labels(title or None, value_labels.get(name, {})) for title, name in zip(titles, label_sets, strict=True)]
+
+
 def _read_label_set(cursor: _Cursor) -> tuple[str, dict[int, str]]:
-    name, count, text_bytes = cursor.numbers(b"", f"4x{_NAME_BYTES}s3xII")
+    name, count, text_bytes = cursor.numbers(b"", f"4x{cursor.release.name_bytes}s3xII")
     starts, codes = cursor.numbers(b"", f"{count}I"), cursor.numbers(b"", f"{count}i")
     texts = cursor.expect(b"", text_bytes) + b"\0"
-    ends = (texts.find(b"\0", start) for start in starts)
-    return _text(name), {code: _text(texts[start:end]) for code, start, end in zip(codes, starts, ends, strict=True)}
+    labels = (cursor.text(texts[start : texts.find(b"\0", start)]) for start in starts)
+    return cursor.text(name), dict(zip(codes, labels, strict=True))
 
 
 def _label_set(variable: Variable) -> bytes:
@@ -219,7 +301,3 @@ def _section(name: bytes, content: bytes) -> bytes:
 
 def _padded(texts: Iterable[str], width: int) -> bytes:
     return b"".join(text.encode().ljust(width, b"\0") for text in texts)
-
-
-def _text(content: bytes) -> str:
-    return content.partition(b"\0")[0].decode(errors="replace")

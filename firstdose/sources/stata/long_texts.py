@@ -1,7 +1,7 @@
 """Long texts, which a ``.dta`` file keeps behind all its records.
 
 A record holds only a key: the row and column in which its text first occurs, both from 1, or zero for an empty text.
-Here a key is the number ``row << 16 | column``.
+Here a key is the number ``row << column_bits | column``; the files that are written have ``COLUMN_BITS``.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from firstdose.sources.stata.values import as_unicode
 COLUMN_BITS = 16
 
 # An entry begins with a mark, its column and row, whether it ends in a zero byte, and its length.
-_ENTRY = "3sIQBI"
+_ENTRY = "3sI{row}BI"
+_WRITTEN_HEAD = struct.Struct("<" + _ENTRY.format(row="Q"))
 _MARK, _ZERO_ENDED = b"GSO", 130
 
 _MAX_BLOCKS = 4_096
@@ -37,27 +38,27 @@ class Block(NamedTuple):
 def entry(key: int, text: bytes) -> bytes:
     """One text as the file keeps it."""
     row, column = divmod(key, 1 << COLUMN_BITS)
-    return struct.pack(f"<{_ENTRY}", _MARK, column, row, _ZERO_ENDED, len(text) + 1) + text + b"\0"
+    return _WRITTEN_HEAD.pack(_MARK, column, row, _ZERO_ENDED, len(text) + 1) + text + b"\0"
 
 
-def entries(file: BinaryIO, span: range, byte_order: str) -> Iterator[tuple[int, int]]:
+def entries(file: BinaryIO, span: range, header: Header) -> Iterator[tuple[int, int]]:
     """The key and length of each text. The file is then at the text, which the caller need not read."""
-    head, offset = struct.Struct(byte_order + _ENTRY), span.start
+    head, offset = _head(header), span.start
     while offset < span.stop:
         file.seek(offset)
         mark, column, row, kind, length = head.unpack(file.read(head.size))
         offset += head.size + length
         if mark != _MARK or offset > span.stop:
             raise StataError(f"the file's long texts are damaged near byte {file.tell()}")
-        yield row << COLUMN_BITS | column, max(length - (kind == _ZERO_ENDED), 0)
+        yield row << header.release.column_bits | column, max(length - (kind == _ZERO_ENDED), 0)
 
 
 def index_blocks(file: BinaryIO, header: Header) -> list[Block]:
     """A small index with which a task finds the texts of its own records. Only the entries' heads are parsed."""
     block_bytes = max(_LEAST_BLOCK_BYTES, len(header.long_texts) // _MAX_BLOCKS)
-    starts, extremes = [], []
-    for key, _ in entries(file, header.long_texts, header.byte_order):
-        start = file.tell() - struct.calcsize(f"<{_ENTRY}")
+    starts, extremes, head_bytes = [], [], _head(header).size
+    for key, _ in entries(file, header.long_texts, header):
+        start = file.tell() - head_bytes
         if not starts or start - starts[-1] >= block_bytes:
             starts.append(start)
             extremes.append((key, key))
@@ -66,16 +67,20 @@ def index_blocks(file: BinaryIO, header: Header) -> list[Block]:
     return [Block(span, *keys) for span, keys in zip(spans, extremes, strict=True)]
 
 
-def look_up(file: BinaryIO, stored: np.ndarray, blocks: Sequence[Block], byte_order: str) -> pa.Array:
+def look_up(file: BinaryIO, stored: np.ndarray, blocks: Sequence[Block], header: Header) -> pa.Array:
     """The texts of a field of keys, from just those blocks that can hold them."""
     keys = stored.astype(np.uint64)
-    if byte_order == ">":
-        keys = keys << COLUMN_BITS | keys >> (64 - COLUMN_BITS)
+    if header.byte_order == ">":
+        keys = keys << header.release.column_bits | keys >> (64 - header.release.column_bits)
     wanted, places = np.unique(keys, return_inverse=True)
     texts = {key: None if key else b"" for key in wanted.tolist()}
     for block in blocks:
         if wanted.searchsorted(np.uint64(block.lowest)) < wanted.searchsorted(np.uint64(block.highest), "right"):
-            texts |= {key: file.read(length) for key, length in entries(file, block.span, byte_order) if key in texts}
+            texts |= {key: file.read(length) for key, length in entries(file, block.span, header) if key in texts}
     if None in texts.values():
         raise StataError("a record refers to a long text that the file lacks")
-    return as_unicode(pa.array(texts.values(), pa.binary())).take(places)
+    return as_unicode(pa.array(texts.values(), pa.binary()), header.encoding).take(places)
+
+
+def _head(header: Header) -> struct.Struct:
+    return struct.Struct(header.byte_order + _ENTRY.format(row=header.release.n_rows))

@@ -67,9 +67,9 @@ def tag_column(name: str) -> str:
 class StataSource(DataSource):
     """``read_stata`` and ``write_stata`` register this source and set its options.
 
-    Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, ``tags`` to add each ``tag_column``, and a
-    JSON list of the only ``columns`` to decode. A schema that has a ``ROW_NUMBER`` which the files lack gets each row's
-    place in them.
+    Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, ``tags`` to add each ``tag_column``, a JSON
+    list of the only ``columns`` to decode, and the ``code_page`` of files before release 118. A schema that has a
+    ``ROW_NUMBER`` which the files lack gets each row's place in them.
     Writing appends to the folder ``path``, and takes ``storage`` as JSON, ``file_bytes`` and ``single_file``.
     """
 
@@ -78,10 +78,11 @@ class StataSource(DataSource):
         return "stata"
 
     def schema(self) -> StructType:
-        return schema_of_file(self._files()[0], self._is_set("tags"), self._columns())
+        return schema_of_file(self._files()[0], self._is_set("tags"), self._columns(), self.options.get("code_page"))
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return _Reader(self._files(), schema, int(self.options.get("split_bytes", SPLIT_BYTES)), self._columns())
+        split_bytes = int(self.options.get("split_bytes", SPLIT_BYTES))
+        return _Reader(self._files(), schema, split_bytes, self._columns(), self.options.get("code_page"))
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
@@ -100,10 +101,12 @@ class StataSource(DataSource):
         return self.options.get(option, "").lower() == "true"
 
 
-def schema_of_file(path: str, tags: bool, columns: Sequence[str] | None = None) -> StructType:
+def schema_of_file(
+    path: str, tags: bool, columns: Sequence[str] | None = None, code_page: str | None = None
+) -> StructType:
     """Some or all of a file's columns with their labels, and with ``tags`` the ``tag_column`` of each numeric one."""
     with open_in_task(path) as file:
-        variables = _chosen(read_header(file, path), columns)
+        variables = _chosen(read_header(file, path, code_page), columns)
     if missing := set(columns or ()) - {variable.name for variable in variables}:
         raise StataError(f"{path} has no variable {', '.join(sorted(missing))}")
     tagged = [StructField(tag_column(v.name), StringType()) for v in variables if tags and not v.is_text]
@@ -153,6 +156,7 @@ class _Reader(DataSourceReader):
     schema: StructType
     split_bytes: int
     columns: Sequence[str] | None
+    code_page: str | None
 
     def partitions(self) -> list[_Split]:
         splits, n_earlier = [], 0
@@ -160,7 +164,7 @@ class _Reader(DataSourceReader):
             n_splits, blocks, n_rows = 1, None, 0
             if size > self.split_bytes or ROW_NUMBER in self.schema.names:
                 with open_in_task(path) as file:
-                    header = read_header(file, path)
+                    header = read_header(file, path, self.code_page)
                     n_splits, n_rows = max(1, min(header.n_rows, math.ceil(size / self.split_bytes))), header.n_rows
                     blocks = self._index(file, header) if n_splits > 1 else None
             splits += (_Split(path, number, n_splits, blocks, n_earlier) for number in range(n_splits))
@@ -169,7 +173,7 @@ class _Reader(DataSourceReader):
 
     def read(self, split: _Split) -> Iterator[pa.RecordBatch]:
         with open_in_task(split.path) as file:
-            header = read_header(file, split.path)
+            header = read_header(file, split.path, self.code_page)
             blocks = self._index(file, header) if split.blocks is None else split.blocks
             found = [_field(variable) for variable in _chosen(header, self.columns)]
             names = {column.name for column in found}
@@ -196,9 +200,9 @@ class _Reader(DataSourceReader):
         for variable in _chosen(header, self.columns):
             name, stored = variable.name, records[variable.name]
             if variable.storage == LONG_TEXT:
-                yield name, long_texts.look_up(file, stored, blocks, header.byte_order)
+                yield name, long_texts.look_up(file, stored, blocks, header)
             elif variable.is_text:
-                yield name, values.decode_texts(stored)
+                yield name, values.decode_texts(stored, header.encoding)
             else:
                 yield name, values.decode_numbers(variable, stored)
                 if tag_column(name) in self.schema.names:
@@ -278,7 +282,7 @@ class _Writer(WholeFileWriter):
 
         def texts() -> Iterator[bytes]:
             for file, header, shift in opened():
-                for key, length in long_texts.entries(file, header.long_texts, header.byte_order):
+                for key, length in long_texts.entries(file, header.long_texts, header):
                     yield long_texts.entry(key + shift, file.read(length))
 
         sizes = [(0, 0), *((header.n_rows, len(header.long_texts)) for _, header, _ in opened())]

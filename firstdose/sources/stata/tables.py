@@ -52,6 +52,7 @@ def read_stata(
     columns: Sequence[str] | None = None,
     tags: bool = False,
     row_numbers: bool = False,
+    code_page: str | None = None,
     split_bytes: int | None = None,
 ) -> DataFrame:
     """The ``stata_files`` at ``path``, whatever wrote them, as one table with its variable and value labels.
@@ -61,14 +62,18 @@ def read_stata(
     steps need. A file is read in runs of about ``split_bytes``, by default small enough to use all cores. A truncated
     file, or one of another format, raises ``StataError``.
 
+    Releases 113 to 119 are read, which is everything since Stata 8, and a folder may mix them. Before release 118, text
+    and labels are in the ``code_page`` of the machine that wrote them; such a file is refused unless that is named.
+
     Spark cannot tell this source which columns a plan uses. Naming the ``columns`` spares decoding the others and
     reading their long texts; they come in the files' order.
     """
     files = stata_files(spark, path)
-    schema = schema_of_file(files[0], tags, columns)
+    schema = schema_of_file(files[0], tags, columns, code_page)
     if row_numbers and ROW_NUMBER not in schema.names:
         schema = schema.add(ROW_NUMBER, "long")
-    return _read(spark, files, schema, split_bytes, columns=json.dumps(columns))
+    options = {"code_page": code_page} if code_page else {}
+    return _read(spark, files, schema, split_bytes, columns=json.dumps(columns), **options)
 
 
 def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_bytes: int = FILE_BYTES) -> list[str]:

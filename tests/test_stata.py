@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import struct
+from contextlib import suppress
 from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
+from io import BytesIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from firstdose import Labels, StataError, StoredTable, codebook_of, read_stata, with_labels, write_stata
+from firstdose.cli import main
 from firstdose.jobs.exchange import export_table, import_table
 from firstdose.sources.stata import StataSource, long_texts, stata_files, tables, tag_column
 from firstdose.sources.stata.header import read_header
@@ -118,6 +121,81 @@ def test_another_writers_file_is_read_alike_however_it_is_split(spark, tmp_path,
         assert len(long_texts.index_blocks(file, read_header(file, path))) > 1
 
 
+def delivery(n_rows: int) -> pd.DataFrame:
+    n = np.arange(n_rows, dtype="int32")
+    columns = {"n": n, "tiny": (n % 100).astype("int8"), "small": (-n).astype("int16")}
+    columns |= {"ratio": np.where(n % 3, n / 4, np.nan).astype("float32"), "score": np.where(n % 7, n / 3, np.nan)}
+    columns |= {"day": pd.to_datetime(np.where(n % 2, n * 9.0, np.nan), unit="D"), "drug": [" é" * (k % 4) for k in n]}
+    return pd.DataFrame(columns)
+
+
+def write_delivery(rows: pd.DataFrame, path: Path, release: int, **options) -> None:
+    labels = {"variable_labels": {"drug": "Médicament"}, "value_labels": {"tiny": {1: "léger"}, "n": {-5: "never"}}}
+    rows.to_stata(path, version=release, write_index=False, convert_dates={"day": "td"}, **labels, **options)
+
+
+def test_a_folder_may_mix_all_releases_and_byte_orders(spark, tmp_path):
+    rows = delivery(200)
+    for release in (114, 117, 118, 119):
+        for byte_order in ("little", "big"):
+            write_delivery(rows, tmp_path / f"{release}{byte_order}.dta", release, byteorder=byte_order, data_label="x")
+    # pandas cannot write these two: 115 has the layout of 114, here with a note, and 113 has narrower formats.
+    content, count = (tmp_path / "114little.dta").read_bytes(), len(rows.columns)
+    formats_at = 109 + count * (1 + 33) + 2 * (count + 1)
+    formats, notes_at = range(formats_at, formats_at + 49 * count, 49), formats_at + count * (49 + 33 + 81)
+    note = struct.pack("<BI33s33s4s", 1, 70, b"_dta", b"note1", b"abc")
+    (tmp_path / "115.dta").write_bytes(bytes([115]) + content[1:notes_at] + note + content[notes_at:])
+    narrow = b"".join(content[start : start + 12] for start in formats)
+    (tmp_path / "113.dta").write_bytes(bytes([113]) + content[1:formats_at] + narrow + content[formats.stop :])
+
+    found = read_stata(spark, str(tmp_path), row_numbers=True, code_page="cp1252", split_bytes=6_000)
+    expected = pd.concat([rows.assign(day=rows["day"].dt.date)] * 10).assign(row_no=range(1, 2_001))
+    assert tuples(found) == tuples(pa.Table.from_pandas(expected, preserve_index=False))
+    labelled = {"n": Labels(values={-5: "never"}), "tiny": Labels(values={1: "léger"}), "drug": Labels("Médicament")}
+    assert codebook_of(found) == labelled
+
+
+@pytest.mark.parametrize("release", [117, 119])
+def test_long_texts_are_found_by_the_keys_of_each_release(spark, tmp_path, release):
+    rows = pd.DataFrame({"n": range(300), "note": [f"note {k % 70} " * (k % 3 * 200) for k in range(300)]})
+    rows["copy"] = rows["note"].shift(1, fill_value="first")
+    rows.to_stata(tmp_path / "notes.dta", version=release, write_index=False, convert_strl=["note", "copy"])
+    found = read_stata(spark, str(tmp_path), code_page="cp1252", split_bytes=100_000)
+    assert tuples(found) == tuples(pa.Table.from_pandas(rows))
+
+
+def test_older_files_are_read_in_the_code_page_of_their_writer(spark, tmp_path):
+    word = "отмена"
+    stored = word.encode("cp1251").decode("latin-1")
+    for release, text in ((114, stored), (117, stored), (118, word)):
+        labels = {"variable_labels": {"note": text}, "value_labels": {"n": {1: text}}}
+        rows = pd.DataFrame({"n": [1], "note": [text]})
+        rows.to_stata(tmp_path / f"{release}.dta", version=release, write_index=False, **labels)
+    found = read_stata(spark, str(tmp_path), code_page="cp1251")
+    assert tuples(found) == [(1, word)] * 3
+    assert codebook_of(found) == {"n": Labels(values={1: word}), "note": Labels(word)}
+
+
+def test_the_comparison_takes_an_older_file_on_the_command_line(spark, tmp_path):
+    pd.DataFrame({"id": [1, 2], "drug": ["é", "è"]}).to_parquet(tmp_path / "new.parquet")
+    production = pd.DataFrame({"subject_number": [1, 2], "drug": ["é", "ê"]})
+    production.to_stata(tmp_path / "old.dta", version=114, write_index=False)
+    of_cut = ["--root", str(tmp_path), "--run-date", "2025-01-17", "--new", f"{tmp_path}/new.parquet", "--key", "id"]
+    main(["compare", *of_cut, "--production", f"{tmp_path}/old.dta", "--code-page", "cp1252"])
+    report = StoredTable(spark, str(*tmp_path.rglob("comparison_2025-01-17"))).read()
+    assert tuples(report.where("column_name = 'drug'").select("status", "n_different")) == [("compared", 1)]
+
+
+def test_a_file_without_tags_fails_wherever_it_is_cut_but_ahead_of_a_label_set(tmp_path):
+    write_delivery(delivery(5), tmp_path / "old.dta", 114)
+    whole, n_labelled = (tmp_path / "old.dta").read_bytes(), []
+    for length in range(len(whole) + 1):
+        with suppress(StataError):
+            variables = read_header(BytesIO(whole[:length]), "old.dta", "cp1252").variables
+            n_labelled.append(sum(bool(variable.labels.values) for variable in variables))
+    assert n_labelled == [0, 1, 2]
+
+
 def test_named_columns_are_read_without_the_others_long_texts(spark, table, tmp_path):
     file = Path(local(*write_stata(table, str(tmp_path))))
     file.write_bytes(file.read_bytes().replace(b"<strls>GSO", b"<strls>???"))
@@ -162,10 +240,14 @@ def test_tagged_missing_codes_of_every_type_are_written_counted_and_imported_as_
 def test_truncated_files_and_other_formats_fail_clearly(spark, tmp_path):
     path = tmp_path / "broken.dta"
     pd.DataFrame({"n": range(500)}).to_stata(path, version=117)
-    with pytest.raises(StataError, match="not a Stata file of release 118"):
+    with pytest.raises(StataError, match="not a Stata file of release 118 or 119; name its code page"):
         read_stata(spark, str(path))
     pd.DataFrame({"n": range(500)}).to_stata(path, version=118)
     whole = path.read_bytes()
+    for other in (whole.replace(b"<release>118", b"<release>120"), bytes([110, 2, 1, 0]) + whole, b"row_no,id", b""):
+        path.write_bytes(other)
+        with pytest.raises(StataError, match="not a Stata file of release 113 to 119"):
+            read_stata(spark, str(path))
     for damaged in (whole[:60], whole[:700], whole[:-1000], whole[:-1], whole[:-1000] + whole[-992:]):
         path.write_bytes(damaged)
         with pytest.raises(StataError, match="truncated"):
