@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from firstdose.llm.expressions import WORD, text_or_empty
-from firstdose.operators.joins import heavy_keys, salted_join
+from firstdose.operators.joins import ROWS_PER_SLICE, heavy_keys, salted_join
 from firstdose.sources.workspace import broadcast_if_small, materialize
 
 BAND_HEIGHT = 32
@@ -30,8 +30,8 @@ _TOTALS = ("n_leaves", "saved_tokens")
 class PrefixTrie:
     """The ``paths`` of conversations through their trie, whose deepest node lies at ``max_depth``.
 
-    ``paths`` has a row per ``conv_id`` and ``depth`` from 0, with the keys of that ``node`` and of its ``parent``, and
-    the ``n_words`` of the turn that leads there.
+    ``paths`` has a row per ``conv_id`` and ``depth`` from 0, with the keys of that ``node`` and of its ``parent``, the
+    ``n_words`` of the turn that leads there, and whether that ``is_end`` of the conversation.
     """
 
     paths: DataFrame
@@ -40,9 +40,14 @@ class PrefixTrie:
 
     @classmethod
     def of(
-        cls, turns: DataFrame, *, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT
+        cls,
+        turns: DataFrame,
+        *,
+        conversations: DataFrame | None = None,
+        band_height: int = BAND_HEIGHT,
+        long_above: int = ROWS_PER_SLICE,
     ) -> PrefixTrie:
-        """The trie of rows with a ``conv_id``, ``turn``, ``role`` and ``text``; the ``band_height`` changes no result.
+        """The trie of rows with a ``conv_id``, ``turn``, ``role`` and ``text``; the two sizes change no result.
 
         Turns are ordered by ``turn``, null first, and ties by role and then text. A null role or text is empty, and a
         repeated row is a further turn. Rows without a ``conv_id`` belong to no conversation and are left out, as are
@@ -51,18 +56,16 @@ class PrefixTrie:
         """
         if band_height < 2:
             raise ValueError("a band must be at least two turns high")
-        numbered = numbered_turns(turns)
-        max_depth = numbered.agg(F.max("depth")).first()[0] or 0
-        steps = _with_prefix_keys(numbered, max_depth, band_height)
-        members = numbered.where("depth = 1").select("conv_id")
-        if conversations is not None:
-            members = members.union(conversations.select("conv_id").dropna()).distinct()
+        lengths = _lengths(turns, conversations)
+        max_depth = lengths.agg(F.max("length")).first()[0] or 0
+        steps = _with_prefix_keys(numbered_turns(turns, lengths=lengths, long_above=long_above), max_depth, band_height)
+        members = lengths.selectExpr("conv_id", "length = 0 AS is_end")
         roots = members.withColumns({"depth": F.lit(0), "node": F.lit(_ROOT), "n_words": F.lit(0)})
         return cls(materialize(steps.unionByName(roots, allowMissingColumns=True)), max_depth, band_height)
 
     def ends(self) -> DataFrame:
         """Each ``conv_id`` with the ``node`` at which it ends. Conversations that end together are exact copies."""
-        return self.paths.groupBy("conv_id").agg(F.max_by("node", "depth").alias("node"))
+        return self.paths.where("is_end").select("conv_id", "node")
 
     def nodes(self) -> DataFrame:
         """A row per ``node``, whose members are the conversations that start with it.
@@ -73,28 +76,33 @@ class PrefixTrie:
         - ``saved_tokens``: the words saved in that subtree by keeping each node's last turn once for all its members.
         """
         grouped = self.paths.groupBy("node", "parent", "depth", "n_words")
-        nodes = materialize(grouped.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs")))
-        children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-        nodes = materialize(nodes.join(children.hint("merge"), "node", "left").fillna(0, "n_children"))
+        counts = F.count("*").alias("n_convs"), F.count_if(~F.col("is_end")).alias("n_going_on")
+        nodes = materialize(grouped.agg(F.min("conv_id").alias("conv_id"), *counts))
         own = nodes.select(
             "conv_id",
             "depth",
-            (F.col("n_children") == 0).cast("bigint").alias("n_leaves"),
+            (F.col("n_going_on") == 0).cast("bigint").alias("n_leaves"),
             ((F.col("n_convs") - 1) * F.col("n_words")).alias("saved_tokens"),
         )
-        totals = _subtree_totals(own, self.paths, self.max_depth, self.band_height).select("node", *_TOTALS)
-        parents = nodes.where("n_children > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id", "n_children")
-        crowded = heavy_keys(parents, "parent", F.col("n_children"))
-        described = nodes.join(totals.hint("merge"), "node")
-        linked = salted_join(described, parents.drop("n_children"), "parent", crowded, F.col("node"), "left")
-        return linked.select("node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS)
-
-
-def numbered_turns(turns: DataFrame) -> DataFrame:
-    """Each turn's ``conv_id``, its ``depth`` from 1 in the order of ``PrefixTrie.of``, ``digest`` and ``n_words``.
-
-    The turns are sorted into ranges, which cut a long conversation into several runs, and only the runs' lengths are
-    added up per conversation. A text is read once, and shuffled only if it has a tie to break.
+        shares = _at_ancestors(own, self.paths, self.max_depth, self.band_height)
+        children = nodes.where("depth > 0").selectExpr("parent AS node", "true AS is_child")
+        below = shares.unionByName(children, allowMissingColumns=True)
+        totals = below.groupBy("node").agg(F.count("is_child").alias("n_children"), *_sums())
+        parents = nodes.where("n_going_on > 0").selectExpr("node AS parent", "conv_id AS parent_conv_id", "n_going_on")
+        crowded = heavy_keys(parents, "parent", F.col("n_going_on"))
+        linked = salted_join(nodes, parents.drop("n_going_on"), "parent", crowded, F.col("node"), "left")
+        described = linked.join(totals.hint("merge"), "node")
+        return described.select("node", "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *_TOTALS)
+
+
+def numbered_turns(
+    turns: DataFrame, *, lengths: DataFrame | None = None, long_above: int = ROWS_PER_SLICE
+) -> DataFrame:
+    """Each turn's ``conv_id``, ``digest``, ``n_words``, ``depth`` in the order of ``PrefixTrie.of``, and ``is_end``.
+
+    An ordinary conversation is numbered in one task, which can go on to cut it into bands. One of more than
+    ``long_above`` turns is spread over many; the stored ``lengths`` that tell are counted unless given. A text is read
+    once, and shuffled only if it has a tie to break.
     """
     rows = turns.where("conv_id IS NOT NULL").select(
         F.struct("conv_id", "turn").alias("slot"), *(text_or_empty(name).alias(name) for name in ("role", "text"))
@@ -102,17 +110,40 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     tied = materialize(rows.groupBy("slot").agg(F.count("*").alias("n_tied")).where("n_tied > 1"))
     tie_break = F.when(F.isnotnull("n_tied"), F.struct("role", "text")).alias("tie_break")
     digest = _hashed(F.lit(b"turn"), _hashed(F.col("role")), F.col("text")).alias("digest")
-    content = F.struct(digest, F.regexp_count("text", F.lit(WORD)).alias("n_words")).alias("content")
-    narrow = rows.join(broadcast_if_small(tied), "slot", "left").select("slot.*", tie_break, content)
+    n_words = F.regexp_count("text", F.lit(WORD)).alias("n_words")
+    narrow = rows.join(broadcast_if_small(tied), "slot", "left").select("slot.*", tie_break, digest, n_words)
+    long = heavy_keys(_lengths(turns) if lengths is None else lengths, "conv_id", F.col("length"), long_above)
+    if long.isEmpty():
+        return _numbered_whole(narrow)
+    marked = materialize(narrow.join(F.broadcast(long.selectExpr("conv_id", "true AS is_long")), "conv_id", "left"))
+    return _numbered_whole(marked.where("is_long IS NULL")).union(_numbered_in_runs(marked.where("is_long")))
+
+
+def _lengths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    counted = turns.select("conv_id", F.lit(1).alias("length"))
+    if conversations is not None:
+        counted = counted.union(conversations.select("conv_id", F.lit(0)))
+    return materialize(counted.dropna().groupBy("conv_id").agg(F.sum("length").alias("length")))
+
+
+def _numbered_whole(turns: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("conv_id").orderBy("turn", "tie_break")
+    depth, is_end = F.row_number().over(in_order).cast("bigint"), F.lead("conv_id").over(in_order).isNull()
+    return turns.select("conv_id", "digest", "n_words", depth.alias("depth"), is_end.alias("is_end"))
+
+
+def _numbered_in_runs(turns: DataFrame) -> DataFrame:
+    """The turns are sorted into ranges, which cut a conversation into runs, and only the runs' lengths are added up."""
     order = ("conv_id", "turn", "tie_break")
-    ranged = materialize(narrow).repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = turns.repartitionByRange(*order).sortWithinPartitions(*order)
     places = F.spark_partition_id().alias("range"), F.monotonically_increasing_id().alias("place")
-    placed = materialize(ranged.select("conv_id", *places, "content"))
+    placed = materialize(ranged.select("conv_id", *places, "digest", "n_words"))
     runs = placed.groupBy("conv_id", "range").agg(F.min("place").alias("first"), F.count("*").alias("length"))
-    earlier = F.sum("length").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("length")
-    shifts = runs.select("conv_id", "range", (earlier + 1 - F.col("first")).alias("shift"))
-    numbered = placed.join(shifts.hint("merge"), ["conv_id", "range"])
-    return materialize(numbered.selectExpr("conv_id", "place + shift AS depth", "content.*"))
+    whole = Window.partitionBy("conv_id")
+    earlier, total = F.sum("length").over(whole.orderBy("range")) - F.col("length"), F.sum("length").over(whole)
+    shifts = runs.select("conv_id", "range", (earlier + 1 - F.col("first")).alias("shift"), total.alias("total"))
+    numbered = placed.join(shifts.hint("merge"), ["conv_id", "range"]).withColumn("depth", F.expr("place + shift"))
+    return numbered.selectExpr("conv_id", "digest", "n_words", "depth", "depth = total AS is_end")
 
 
 def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFrame:
@@ -121,7 +152,7 @@ def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFram
     A key hashes that of its band's root and the digests since. The keys of the bands' roots are found in the same way,
     with whole bands for turns.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("depth", "digest", "n_words")))
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "digest", "n_words", "is_end")))
     bands = turns.groupBy("conv_id", F.expr(f"(depth - 1) DIV {height} + 1 AS band")).agg(in_order.alias("turns"))
     bands = bands.withColumn("digests", F.aggregate("turns.digest", F.lit(b""), lambda head, one: F.concat(head, one)))
     if max_depth < height:
@@ -129,7 +160,7 @@ def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFram
     else:
         bands = materialize(bands)
         whole = _hashed(F.lit(b"band"), F.col("digests"))
-        as_turns = bands.select("conv_id", "band", whole, F.lit(0)).toDF("conv_id", "depth", "digest", "n_words")
+        as_turns = bands.select("conv_id", whole, F.lit(0), "band", F.lit(False)).toDF(*turns.columns)
         roots = _with_prefix_keys(as_turns, math.ceil(max_depth / height), height)
         roots = roots.selectExpr("conv_id", "depth AS band", "parent AS band_root", "node AS next_root")
         bands = bands.join(roots.hint("merge"), ["conv_id", "band"])
@@ -140,24 +171,27 @@ def _with_prefix_keys(turns: DataFrame, max_depth: int, height: int) -> DataFram
 
     steps = bands.select("*", F.posexplode("turns").alias("n_before", "turn"))
     keys = key(F.col("n_before") + 1).alias("node"), key(F.col("n_before")).alias("parent")
-    return steps.select("conv_id", "turn.depth", *keys, "turn.n_words")
+    return steps.select("conv_id", "turn.depth", *keys, "turn.n_words", "turn.is_end")
 
 
-def _subtree_totals(amounts: DataFrame, paths: DataFrame, max_depth: int, height: int) -> DataFrame:
-    """Sum ``amounts`` that lie at a ``depth`` of a conversation's path over every ``node``'s subtree."""
+def _at_ancestors(amounts: DataFrame, paths: DataFrame, max_depth: int, height: int) -> DataFrame:
+    """Spread ``amounts`` that lie at a ``depth`` of a conversation, so that a ``node``'s rows sum to its subtree's."""
     band = F.expr(f"depth DIV {height}")
-    sums = [F.sum(name).alias(name) for name in _TOTALS]
     if max_depth >= height:
         band_roots = paths.where(F.col("depth") % height == 0).withColumn("depth", band)
-        by_band = amounts.groupBy("conv_id", band.alias("depth")).agg(*sums)
-        completed = _subtree_totals(by_band, band_roots, max_depth // height, height).where("depth > 0")
+        by_band = amounts.groupBy("conv_id", band.alias("depth")).agg(*_sums())
+        of_roots = _at_ancestors(by_band, band_roots, max_depth // height, height).where("depth > 0")
+        completed = of_roots.groupBy("node", "depth").agg(F.min("conv_id").alias("conv_id"), *_sums())
         at_parents = completed.withColumn("depth", F.col("depth") * height - 1)
         amounts = amounts.unionByName(at_parents.drop("node"))
     chains = paths.groupBy("conv_id", band.alias("band")).agg(F.collect_list(F.struct("depth", "node")).alias("chain"))
     placed = amounts.withColumn("band", band).join(chains.hint("merge"), ["conv_id", "band"])
     ancestors = F.filter("chain", lambda above: above["depth"] <= F.col("depth"))
-    exploded = placed.select("conv_id", *_TOTALS, F.inline(ancestors))
-    return exploded.groupBy("node", "depth").agg(F.min("conv_id").alias("conv_id"), *sums)
+    return placed.select("conv_id", *_TOTALS, F.inline(ancestors))
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]
 
 
 def _hashed(*parts: Column) -> Column:

@@ -65,12 +65,12 @@ def odd_turns() -> list[tuple]:
     return [*rows, (None, 0, "user", "lost"), *((conv_id, 0, "user", prose(1, 30_000)) for conv_id in (60, 61))]
 
 
-@pytest.mark.parametrize("band_height", [3, 32, 64])
-def test_odd_conversations_at_any_band_height(spark, band_height):
+@pytest.mark.parametrize(("band_height", "long_above"), [(3, 8), (32, 5_000), (64, 1)])
+def test_odd_conversations_at_any_band_height_whichever_count_as_long(spark, band_height, long_above):
     extra = {name: F.lit("extra") for name in ("depth", "node", "slot", "content", "n_tied", "with.dot")}
     turns = materialize(small_table(spark, odd_turns(), TURNS).withColumns(extra).repartition(3))
     silent = small_table(spark, [(-7,), (-7,), (60,), (None,)], "conv_id bigint")
-    report = trie_report(PrefixTrie.of(turns, conversations=silent, band_height=band_height))
+    report = trie_report(PrefixTrie.of(turns, conversations=silent, band_height=band_height, long_above=long_above))
     assert [kind for _, kind in report.dtypes] == ["bigint"] * 7 + ["string"]
     assert tuples(report) == plain_trie(in_order(odd_turns()) | {-7: []})
 
