@@ -145,9 +145,20 @@ def test_a_studys_own_protocol_reaches_every_job_and_never_mixes_with_another(sp
 
 
 def test_the_baseline_step_needs_no_row_numbers(spark, awkward):
-    visits, exposures = (Tables(spark, awkward).read(name).drop("row_no") for name in ("visits_a", "exposures_a"))
+    in_files = [Tables(spark, awkward).read(name).drop("row_no") for name in ("visits_a", "exposures_a")]
+    visits, exposures = (spark.createDataFrame(table.toArrow(), table.schema) for table in in_files)
     assert assert_matches_sql(baseline_visits(visits, exposures, study.STUDY_DRUG), BASELINE_COHORT, awkward) > 0
 
+    numbered = f"""
+    SELECT c.*, (
+        SELECT min(file_row_number) + 1 FROM read_parquet('{awkward}/visits_a.parquet', file_row_number = true) v
+        WHERE v.id = c.id AND v.visitdate = c.visitdate
+            AND v.indexn IS NOT DISTINCT FROM c.indexn AND v.index_total IS NOT DISTINCT FROM c.index_total
+    ) AS place FROM ({BASELINE_COHORT}) c
+    """
+    from_files = baseline_visits(*in_files, study.STUDY_DRUG)
+    assert_matches_sql(from_files.withColumn("place", F.col("row_no")).drop("row_no"), numbered, awkward)
+
 
 def test_fixes_may_arrive_in_any_order_twice_and_across_a_stop(spark, awkward, tmp_path):
     exposures, fixes = (Tables(spark, awkward).read(name) for name in ("exposures_a", "exposure_fixes"))
