@@ -1,7 +1,9 @@
 """What was known of every initiator at each monthly cut, and the history of the revisions that late rows caused.
 
-All cuts are worked out in one plan. A patient's facts can change only at a cut that brings new rows of theirs, so each
-stretch of cuts between two such changes stands in for a patient of its own, and goes through the cohort steps once.
+All cuts are worked out together. A patient's initiations can change only at a cut that brings new drug records of
+theirs, so each stretch of cuts between two such changes stands in for a patient of its own. Visits are never copied:
+each day of a calendar tells the cut since which it is known, and an initiation is looked up again only at the cuts that
+bring a day which matters to it. Facts travel as runs of cuts, and become a row per cut only as they are written.
 """
 
 from __future__ import annotations
@@ -9,18 +11,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from firstdose.functions.calendars import evaluated_once, first_from
 from firstdose.functions.dates import entered_before
 from firstdose.functions.names import is_one_of, quoted
 from firstdose.jobs.backfill import monthly_cuts
 from firstdose.jobs.monthly import build_record
+from firstdose.operators.baseline import baseline_range
 from firstdose.operators.joins import hot_keys, salted_join
-from firstdose.operators.visits import is_usable
+from firstdose.operators.visits import is_usable, patients_with_many_drugs
 from firstdose.plans.cohort import Cohort, Step
+from firstdose.plans.partitioning import per_patient
 from firstdose.plans.registries import Registry
 from firstdose.protocol import Protocol
 from firstdose.sources.files import Folder
@@ -37,6 +42,12 @@ FACTS = (
     "switchname",
     "switch_start_date",
 )
+STATES_PER_TASK = 2_000_000
+
+_STEPS = Step.PRIOR | Step.SWITCH
+
+# An earlier and a later cut at which a stored initiator is known to have the same facts, or null.
+_SAME_BEFORE, _SAME_AFTER = "same_before", "same_after"
 
 
 class CutStates:
@@ -59,8 +70,22 @@ class CutStates:
 
         A join on ``cut_date`` to a small, filtered table also opens only the cuts which that table turns out to hold.
         """
-        states = self.stored.read().where("id IS NOT NULL")
-        return states if cuts is None else states.where(F.col("cut_date").isin(list(cuts)))
+        return self._linked(cuts).drop(_SAME_BEFORE, _SAME_AFTER)
+
+    def run_ends(self, cuts: Sequence[date]) -> DataFrame:
+        """``read`` some ascending cuts, but for rows that are known to be the same at both neighbouring ones.
+
+        ``unchanged`` marks the rows that are known to be the same at the cut before.
+        """
+        states, days = self._linked(cuts), F.lit(list(cuts))
+        if _SAME_BEFORE not in states.columns:
+            return states
+        place = F.array_position(days, F.col("cut_date")).cast("int") - 1
+        unchanged, lasts = (
+            (F.col(link) == F.get(days, place + step)).eqNullSafe(True)
+            for link, step in ((_SAME_BEFORE, -1), (_SAME_AFTER, 1))
+        )
+        return states.where(~(unchanged & lasts)).withColumn("unchanged", unchanged).drop(_SAME_BEFORE, _SAME_AFTER)
 
     def add(self, cohort: Cohort, cuts: Iterable[date]) -> None:
         """Work out those of the cuts that are not finished, and commit them together. Other rules start afresh."""
@@ -70,50 +95,113 @@ class CutStates:
         if not missing:
             return
         marks = small_table(self.stored.spark, zip(missing), "cut_date date")
-        rows = initiators_at(cohort, missing).unionByName(marks, allowMissingColumns=True).hint("rebalance", "cut_date")
+        rows = initiators_at(cohort, missing).unionByName(marks, allowMissingColumns=True)
         if finished:
-            self.stored.append(rows)
+            self.stored.append(rows.select(*self.stored.read().columns))
         else:
             self.stored.replace(rows, partition_by=["cut_date"], built_by=rules)
 
+    def _linked(self, cuts: Iterable[date] | None) -> DataFrame:
+        states = self.stored.read().where("id IS NOT NULL")
+        return states if cuts is None else states.where(F.col("cut_date").isin(list(cuts)))
+
 
 def initiators_at(cohort: Cohort, cuts: Sequence[date]) -> DataFrame:
-    """Per ``cut_date`` of some ascending cuts, the initiators and ``FACTS`` that the rows entered before it give."""
-    layout, n_cuts = cohort.layout, len(cuts)
-    first_cut = F.coalesce(*(F.when(entered_before(cut), number) for number, cut in enumerate(cuts)))
-    visits = layout.select(cohort.visits, "id", "visitdate", carry=["entered_at"]).where(is_usable())
-    days = visits.groupBy(F.col("id").alias("_patient"), "visitdate").agg(F.min("entered_at").alias("entered_at"))
+    """Per ``cut_date`` of some ascending cuts, the initiators and ``FACTS`` that the rows entered before it give.
+
+    A row also names the neighbouring cuts at which it is known to be the same. A task makes about ``STATES_PER_TASK``.
+    """
+    runs = materialize(_runs(cohort, cuts))
+    first, end, number, days = F.col("first"), F.col("end"), F.col("number"), F.lit(list(cuts))
+    (n_states,) = runs.agg(F.sum(end - first)).first()
+    dealt = runs.repartition(ceil((n_states or 1) / STATES_PER_TASK), "id", "druggrp")
+    return dealt.withColumn("number", F.explode(F.sequence(first, end - 1))).select(
+        "id",
+        "druggrp",
+        *FACTS,
+        F.when(number > first, F.get(days, number - 1)).alias(_SAME_BEFORE),
+        F.when(number < end - 1, F.get(days, number + 1)).alias(_SAME_AFTER),
+        F.get(days, number).alias("cut_date"),
+    )
+
+
+def _known_since(rows: DataFrame, cuts: Sequence[date]) -> DataFrame:
+    """The rows that any of the cuts knows, with the number of the first that does as ``_since``."""
+    first_cut = F.when(entered_before(cuts[0]), 0)
+    for number, cut in enumerate(cuts[1:], 1):
+        first_cut = first_cut.when(entered_before(cut), number)
+    return rows.where(entered_before(cuts[-1])).withColumn("_since", first_cut)
+
+
+def _stretches(starts: Column, end: Column) -> Column:
+    """The cuts before ``end`` divided at some ascending ``starts``: each part's ``first`` and the ``end`` after it."""
+
+    def stretch(start: Column, place: Column) -> Column:
+        return F.struct(start.alias("first"), F.coalesce(F.get(starts, place + 1), end).alias("end"))
+
+    return F.transform(starts, stretch)
+
+
+def _initiations(cohort: Cohort, cuts: Sequence[date]) -> DataFrame:
+    """Each version of the cohort's ``initiations``, which holds from the cut number ``first`` to before ``end``."""
+    layout = cohort.layout
     records = layout.numbered(cohort.exposures)
-    records = records.withColumn("_patient", layout.column(records, "id"))
-    days, records = (rows.where(entered_before(cuts[-1])).withColumn("_since", first_cut) for rows in (days, records))
-
-    flag, drug = (layout.column(records, role) for role in ("init_generic", "generic_key"))
-    arrivals = records.select("_patient", "_since", ((flag == 1) & is_one_of(drug, cohort.drugs)).alias("initiates"))
-    arrivals = arrivals.union(days.select("_patient", "_since", F.lit(False))).groupBy("_patient")
-    first_initiation = F.min(F.when(F.col("initiates"), F.col("_since")))
-    changes = arrivals.agg(F.sort_array(F.collect_set("_since")).alias("cuts"), first_initiation.alias("first"))
-    changes = changes.dropna().withColumn("cuts", F.filter("cuts", lambda cut: cut >= F.col("first")))
-
-    def stretch(cut: Column, place: Column) -> Column:
-        length = F.coalesce(F.get("cuts", place + 1), F.lit(n_cuts)) - cut
-        return F.struct(F.col("_patient").alias("patient"), cut.alias("first"), length.alias("length"))
-
-    stretches = materialize(changes.select("_patient", F.transform("cuts", stretch).alias("_stretches")))
-
-    def once_per_stretch(rows: DataFrame) -> DataFrame:
-        knowing = F.filter("_stretches", lambda known: known["first"] >= F.col("_since"))
-        repeated = rows.withColumn(layout.id, F.explode(knowing))
-        return materialize(repeated.select(*(quoted(name) for name in repeated.columns if name in layout.names())))
-
-    spread_by = layout.column(records, "row_no")
-    inputs = (
-        days.withColumnRenamed("visitdate", layout.visitdate).join(stretches.hint("merge"), "_patient"),
-        salted_join(records, stretches, "_patient", hot_keys(records, "_patient"), spread_by),
+    records = _known_since(records.withColumn("_patient", layout.column(records, "id")), cuts)
+    roles = ("init_generic", "generic_key", "generic_stop_date", "drug_category", "row_no")
+    flag, drug, stop_date, category, row_no = (layout.column(records, role) for role in roles)
+    initiates, stops = (holds & is_one_of(drug, cohort.drugs) for holds in (flag == 1, stop_date.isNotNull()))
+    records = records.where(initiates | stops | category.isin(*cohort.protocol.categories))
+
+    changes = records.groupBy("_patient").agg(
+        F.sort_array(F.collect_set("_since")).alias("cuts"), F.min(F.when(initiates, F.col("_since"))).alias("begins")
     )
-    visits, exposures = run_together(records.sparkSession, (partial(once_per_stretch, rows) for rows in inputs))
-    found = replace(cohort, visits=visits, exposures=exposures, narrowed=True).initiators(Step.PRIOR | Step.SWITCH)
-    cut_date = F.explode(F.slice(F.lit(list(cuts)), F.col("id.first") + 1, F.col("id.length")))
-    return found.select(F.col("id.patient").alias("id"), "druggrp", *FACTS, cut_date.alias("cut_date"))
+    begun = F.filter(_stretches(F.col("cuts"), F.lit(len(cuts))), lambda part: part["first"] >= F.col("begins"))
+    stretches = changes.dropna().select("_patient", evaluated_once(begun).alias("_stretches"))
+    knowing = F.filter("_stretches", lambda part: part["first"] >= F.col("_since"))
+    paired = salted_join(records, stretches, "_patient", hot_keys(records, "_patient"), row_no)
+    stand_in = F.struct(F.col("_patient").alias("patient"), "_stretch.first", "_stretch.end")
+    repeated = paired.withColumn("_stretch", F.explode(knowing)).withColumn(layout.id, stand_in)
+    exposures = materialize(repeated.select(*(quoted(name) for name in repeated.columns if name in layout.names())))
+    found = per_patient(replace(cohort, exposures=exposures), lambda part: part.initiations(_STEPS), ["exposures"])
+
+    stop, switch = F.col("stop").dropFields("row_no"), F.struct("switch.generic_key", "switch.switch_date")
+    told = F.struct("init_date", "base_prev_generic", stop.alias("stop"), switch.alias("switch"))
+    versions = found.select(F.col("id.patient").alias("id"), "druggrp", "id.first", told.alias("told"))
+    in_order = Window.partitionBy("id", "druggrp").orderBy("first")
+    changed = versions.withColumn("before", F.lag("told").over(in_order)).where("NOT before <=> told")
+    # Records only ever come in, so an initiation lasts until its next version.
+    end = F.lead("first", 1, len(cuts)).over(in_order)
+    return changed.select("id", "druggrp", "first", end.alias("end"), "told.*")
+
+
+def _runs(cohort: Cohort, cuts: Sequence[date]) -> DataFrame:
+    """The initiators with ``FACTS`` that hold from the cut number ``first`` to before ``end``, and perhaps longer."""
+    visits = cohort.layout.select(cohort.visits, "id", "visitdate", carry=["entered_at"]).where(is_usable())
+    # Like a calendar, this is bounded however many rows a patient has: by the days there are, times the cuts.
+    entries = F.sort_array(F.collect_set(F.struct("visitdate", "_since")))
+    calendars = _known_since(visits, cuts).groupBy("id").agg(entries.alias("entries"))
+    many_drugs = patients_with_many_drugs(cohort.drug_records(), "druggrp")
+    paired = salted_join(_initiations(cohort, cuts), calendars, "id", many_drugs, F.col("druggrp"))
+
+    first, end = F.col("first"), F.col("end")
+    calendar = F.filter("entries", lambda entry: entry["_since"] <= first)["visitdate"]
+    events = {"_stop_seen": F.col("stop.generic_stop_date"), "_switch_seen": F.col("switch.switch_date")}
+    opens, closes = baseline_range(F.col("init_date"), cohort.protocol.cutoff_days)
+    seen = {name: first_from(calendar, day) for name, day in events.items()}
+    bounded = paired.withColumns(seen | {"_opens": opens, "_closes": closes})
+
+    def matters(entry: Column) -> Column:
+        """Whether a day could be the baseline, or reveal an event no later than the days known from the first."""
+        day = entry["visitdate"]
+        stop, switch = (day.between(event, F.coalesce(name, day)) for name, event in events.items())
+        return (entry["_since"] < end) & (day.between(F.col("_opens"), F.col("_closes")) | stop | switch)
+
+    narrowed = bounded.withColumn("entries", evaluated_once(F.filter("entries", matters)))
+    starts = F.sort_array(F.array_distinct(F.transform("entries._since", lambda since: F.greatest(since, first))))
+    told = ("id", "druggrp", "init_date", "base_prev_generic", "stop", "switch", "entries")
+    parts = narrowed.withColumn("starts", starts).select(*told, F.inline(_stretches(F.col("starts"), end)))
+    found = cohort.revealed(parts.withColumn("calendar", calendar), _STEPS)
+    return found.select("id", "druggrp", *FACTS, "first", "end")
 
 
 def revisions(states: DataFrame, cuts: Sequence[date]) -> DataFrame:
@@ -121,11 +209,15 @@ def revisions(states: DataFrame, cuts: Sequence[date]) -> DataFrame:
 
     ``valid_from`` is the run's first cut, and ``valid_to`` the first one after it, or null. ``version_no`` counts an
     initiator's runs from 1. One that vanishes and returns begins a new run even if its facts are the same.
+
+    The ``states`` may be just their ``CutStates.run_ends``.
     """
     days, facts = F.lit(list(cuts)), F.struct(*FACTS)
     in_order = Window.partitionBy("id", "druggrp").orderBy("number")
     numbered = states.withColumn("number", F.array_position(days, F.col("cut_date")).cast("int"))
     continues = (F.lag("number").over(in_order) == F.col("number") - 1) & F.lag(facts).over(in_order).eqNullSafe(facts)
+    if "unchanged" in states.columns:
+        continues |= F.col("unchanged")
     begun = numbered.withColumn("begins", F.when(continues, 0).otherwise(1))
     versions = begun.withColumn("version_no", F.sum("begins").over(in_order).cast("int"))
     runs = versions.groupBy("id", "druggrp", "version_no", *FACTS)
@@ -149,4 +241,4 @@ def run_history(
     cuts = [cut.cut_date for cut in monthly_cuts(root, registry, first, last)]
     states = CutStates(live.spark, f"{folder}/states")
     states.add(registry.cohort(live, protocol=protocol), cuts)
-    return publish(revisions(states.read(cuts), cuts), f"{folder}/revisions")
+    return publish(revisions(states.run_ends(cuts), cuts), f"{folder}/revisions")
