@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Iterator
 from datetime import date
 
@@ -73,14 +75,22 @@ def with_lapsed(stored_spells: DataFrame, today: date, max_gap_days: int = 365)
 
 
 def _recount(key: tuple, copies: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new copies of a stop change: the first by ``row_no`` counts, and takes back any that counted before."""
-    counted = [tuple(state.get)] if state.exists else []
-    firsts = (min(zip(frame["row_no"].tolist(), frame["kind"].tolist(), strict=True)) for frame in copies)
-    first = min([*counted, *firsts])
-    if counted != [first]:
-        state.update(first)
-        changes = [(*key[1:], first[1], 1), *((*key[1:], kind, -1) for _, kind in counted)]
-        yield pd.DataFrame(changes, columns=["drug", "day", "kind", "change"])
+    """What new copies of a key's stops change: each one's first by ``row_no`` counts, in place of any earlier one."""
+    stored = json.loads(state.get[0]) if state.exists else []
+    counted = {(patient, drug, day): (row_no, kind) for patient, drug, day, row_no, kind in stored}
+    changes: Counter[tuple] = Counter()
+    for frame in copies:
+        columns = (frame[name].tolist() for name in ("id", "drug", "day", "row_no", "kind"))
+        for patient, drug, day, row_no, kind in zip(*columns, strict=True):
+            before = counted.get((patient, drug, day))
+            if before is None or (row_no, kind) < before:
+                counted[patient, drug, day] = row_no, kind
+                changes[drug, day, kind] += 1
+                if before:
+                    changes[drug, day, before[1]] -= 1
+    if changes:
+        state.update((json.dumps([stop + first for stop, first in counted.items()]),))
+        yield pd.DataFrame([(*cell, n) for cell, n in changes.items()], columns=["drug", "day", "kind", "change"])
 
 
 def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFrame) -> LiveTable:
@@ -89,14 +99,17 @@ def keep_monthly_stops(live: LiveTable, events: DataFrame, drug_classes: DataFra
     A late copy of a stop can change its reason, so the state holds the reason that counts for each stop. A batch looks
     up only its own stops and adds what they change to the table, which has a row per month and class. The table records
     the last batch in it, so that one which is done again is not added twice.
+
+    Every key of the state costs a call into Python. With the table's ``expected_rows``, many stops share a key.
     """
     ship_package(live.spark)
     classes, key = broadcast_if_small(drug_classes), ["id", "drug", "day"]
     kind = F.coalesce(reason_category(F.col("reason1")), F.lit(_COUNTED["n_unknown"]))
     described = {"drug": clean_name("drugkey"), "day": F.unix_date("drugdate"), "kind": kind}
     marked = events.where("stp IS NOT NULL").withColumns(described).dropna(subset=key)
-    stops = marked.select(*key, "row_no", "kind").groupBy(*key)
-    schemas = "drug string, day int, kind int, change bigint", "row_no bigint, kind int"
+    shared_key = F.pmod(F.xxhash64(*key), F.lit(live.n_state_keys())).alias("key")
+    stops = marked.select(shared_key, F.col("id").cast("string"), "drug", "day", "row_no", "kind").groupBy("key")
+    schemas = "drug string, day int, kind int, change bigint", "stops string"
     changes = stops.applyInPandasWithState(_recount, *schemas, "update", GroupStateTimeout.NoTimeout)
 
     def apply(batch: DataFrame, number: int) -> None:

@@ -65,5 +65,6 @@ def stream_followup_spells(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_stop_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Registry B's stops by month, drug class and kind of reason, to spot safety signals early."""
     tables = Tables(spark, folder)
-    events = _replayed(tables.read("drug_events_b"))
-    return monitors.keep_monthly_stops(_live(spark), events, tables.read("drug_classes")).wait()
+    events = tables.read("drug_events_b")
+    live = LiveTable(spark, new_work_folder(spark, "live"), expected_rows=events.count())
+    return monitors.keep_monthly_stops(live, _replayed(events), tables.read("drug_classes")).wait()

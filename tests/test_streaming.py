@@ -158,3 +158,17 @@ def test_late_copies_in_many_months_touch_only_their_own_stops_and_count_once(sp
     live = catch_up()
     assert last_batch(live) == (25, 34)
     assert live.stored().read().groupBy().sum("n_stops", "n_safety", "n_unknown").first() == (1_000, 975, 25)
+
+
+def test_stops_share_keys_of_the_state_and_are_still_revised_one_by_one(spark, awkward, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    stops = [{"id": n, "drugkey": "tvx", "stp": 1, "drugdate": study.CUT_DATE, "reason1": 1} for n in range(1_000)]
+    late = [stop | {"row_no": 0, "reason1": None} for stop in stops[::40]]
+    late += [stop | {"row_no": 5_000, "reason1": 10} for stop in stops[::20]]
+    for number, rows in enumerate((stops, late)):
+        pq.write_table(made_up.arrow_table("drug_events_b", rows), landing / f"{number}.parquet")
+        events = landing_stream(spark, str(landing), SCHEMAS["drug_events_b"], 1)
+        live = LiveTable(spark, str(tmp_path / "live"), expected_rows=len(stops))
+        table = monitors.keep_monthly_stops(live, events, Tables(spark, awkward).read("drug_classes")).wait()
+        assert last_batch(live) == (3, 1)
+    assert table.select("n_stops", "n_effectiveness", "n_safety", "n_unknown").collect() == [(1_000, 0, 975, 25)]
