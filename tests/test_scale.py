@@ -285,6 +285,16 @@ def test_applying_upserts_lets_spark_split_a_hot_key(cluster, skewed_visits, tmp
     assert "skew=true" in plan_of(rows, capsys)
 
 
+def test_a_patient_who_is_upserted_again_and_again_is_read_by_all_tasks(cluster, skewed_visits, tmp_path):
+    table, visits = StoredTable(cluster, str(tmp_path)), skewed_visits.where("row_no < 30000")
+    for version, touched in enumerate(("true", "id < 500", "id = 1")):
+        table.upsert(visits.where(touched).withColumn("version", F.lit(version)), ["id"])
+    assert assert_spread_evenly(table.read()) == 30_000
+    assert table.read().where("version = CASE WHEN id = 1 THEN 2 WHEN id < 500 THEN 1 ELSE 0 END").count() == 30_000
+    table.upsert(visits.where("row_no < 10").withColumn("version", F.lit(3)), ["row_no"])
+    assert table.read().selectExpr("count(*)", "count_if(version = 3)").first() == (30_000, 10)
+
+
 def test_a_large_group_is_ranked_across_tasks(skewed_visits):
     ranked = with_place(
         skewed_visits.withColumn("third", F.nullif(F.col("row_no") % 3, F.lit(0))), ["third"], ["row_no"]
