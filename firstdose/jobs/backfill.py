@@ -15,13 +15,14 @@ from firstdose.functions.names import Drugs
 from firstdose.jobs.all_drugs import StackedTable, all_drugs_table
 from firstdose.jobs.monthly import build_record, drug_table
 from firstdose.jobs.snapshots import Cut
+from firstdose.operators.joins import held_back, sieved
 from firstdose.plans.cohort import Cohort
 from firstdose.plans.narrowing import of_initiators
 from firstdose.plans.registries import Registry
 from firstdose.protocol import Protocol
 from firstdose.sources.store import StoredTable
 from firstdose.sources.tables import Tables
-from firstdose.sources.workspace import run_together, small_table
+from firstdose.sources.workspace import materialize, run_together, small_table
 
 
 def monthly_cuts(root: str, registry: Registry, first: date, last: date) -> list[Cut]:
@@ -41,9 +42,20 @@ def _stored(spark: SparkSession, cut: Cut, drugs: Drugs) -> StoredTable:
     return drug_table(spark, cut, drugs) if isinstance(drugs, str) else _stacked_table(spark, cut, drugs).stored
 
 
-def _store_cut(cohort: Cohort, cut: Cut, drugs: Drugs) -> None:
-    spark, known = cohort.visits.sparkSession, entered_before(cut.cut_date)
-    rows = replace(cohort, visits=cohort.visits.where(known), exposures=cohort.exposures.where(known)).table()
+def _table_at(cohort: Cohort, cut: Cut, drugs: Drugs, earlier: Cut | None) -> DataFrame:
+    """A cut's table. Patients without a new row since an ``earlier`` cut of this cohort keep their rows from there."""
+    inputs = [rows.where(entered_before(cut.cut_date)) for rows in (cohort.visits, cohort.exposures)]
+    if earlier is None:
+        return replace(cohort, visits=inputs[0], exposures=inputs[1]).table()
+    arrivals = (cohort.layout.select(rows.where(~entered_before(earlier.cut_date)), "id") for rows in inputs)
+    touched = materialize(DataFrame.union(*arrivals).distinct())
+    visits, exposures = (sieved(rows.withColumnRenamed(cohort.layout.id, "id"), touched) for rows in inputs)
+    rebuilt = replace(cohort, visits=visits, exposures=exposures, layout=replace(cohort.layout, id="id")).table()
+    return rebuilt.unionByName(held_back(read_cut(touched.sparkSession, earlier, drugs), touched))
+
+
+def _store_cut(cohort: Cohort, cut: Cut, drugs: Drugs, earlier: Cut | None = None) -> None:
+    spark, rows = cohort.visits.sparkSession, _table_at(cohort, cut, drugs, earlier)
     if isinstance(drugs, str):
         drug_table(spark, cut, drugs).replace(rows, built_by=build_record(cohort.protocol, drugs))
     else:
@@ -67,7 +79,11 @@ def read_cuts(spark: SparkSession, cuts: Sequence[Cut], drugs: Drugs) -> DataFra
     tables = [read_cut(spark, cut, drugs).select(F.lit(cut.cut_date).alias("cut_date"), "*") for cut in amended]
     if plain:
         reader = spark.read.schema(read_cut(spark, plain[0], drugs).schema).option("recursiveFileLookup", True)
-        cut_date = F.regexp_extract("_metadata.file_path", r".*/(\d{4}-\d\d-\d\d)/", 1).cast("date").alias("cut_date")
+        # Spark evaluates this for every row, so it counts folders from the end rather than search the path for a date.
+        depth = folders[plain[0].cut_date][0].removeprefix(plain[0].folder).count("/")
+        depth += 2 if isinstance(drugs, str) else 3
+        dated = F.substring_index("_metadata.file_path", "/", -depth)
+        cut_date = F.substring_index(dated, "/", 1).cast("date").alias("cut_date")
         tables.append(reader.parquet(*(folders[cut.cut_date][0] for cut in plain)).select(cut_date, "*"))
     return reduce(DataFrame.unionByName, tables)
 
@@ -88,6 +104,8 @@ def run_backfill(
     Each cut sees only the rows entered before it. The rules are the registry's unless a ``protocol`` is given. A cut
     counts as finished once a table of the same protocol and drugs is committed, so a restart skips those and redoes
     any that was half-written or built by other rules. The tables are labelled if an ``edition`` is named.
+
+    The first unfinished cut is built whole. For the others, only the patients with rows entered since are built again.
     """
     spark, cuts = live.spark, monthly_cuts(root, registry, first, last)
     wanted = build_record(protocol or registry.protocol, drugs)
@@ -95,7 +113,9 @@ def run_backfill(
     if unfinished:
         cohort = registry.cohort(live, drugs, protocol=protocol, edition=edition)
         cohort = cohort if drugs is None else of_initiators(cohort, carry=["entered_at"])
-        run_together(spark, (partial(_store_cut, cohort, cut, drugs) for cut in unfinished))
+        earliest, *later = unfinished
+        _store_cut(cohort, earliest, drugs)
+        run_together(spark, (partial(_store_cut, cohort, cut, drugs, earliest) for cut in later))
     return describe_cuts(spark, cuts, drugs)
 
 
