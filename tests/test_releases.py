@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Container
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from firstdose.jobs.monthly import drug_table, run_monthly
 from firstdose.jobs.release import Release
 from firstdose.jobs.restatements import restatements
 from firstdose.jobs.snapshots import Cut, file_delivery
+from firstdose.operators import guards
 from firstdose.plans.sql import ALL_DRUGS_TABLE_B, STUDY_DRUG_TABLE
 from firstdose.sources.workspace import materialize, small_table
 from tests import made_up
@@ -43,6 +45,15 @@ def test_an_enforced_key_stops_a_write_before_its_commit(spark, tmp_path):
     assert_same(table.read(), sound)
 
 
+def test_staging_saves_the_rows_without_shuffling_them(spark, capsys):
+    rows = small_table(spark, [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (None, 2, "")], "id int, row_no int, note string")
+    with patch.object(guards, "materialize", side_effect=materialize) as saved:
+        copy, violation = UniqueKey("visits", ["id", "row_no"]).staged(materialize(rows))
+    saved.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert (tuples(copy), violation.n_keys) == ([(1, 1, "a"), (1, 2, "b")], 1)
+
+
 def test_a_name_that_is_listed_twice_never_doubles_events(spark, faulty):
     with pytest.raises(Exception, match="one row per drug_name"):
         REGISTRY_B.exposures(Tables(spark, faulty)).collect()
