@@ -18,6 +18,7 @@ from firstdose.sources.workspace import small_table
 
 # The partition column: a hash of the name, which itself may be empty, very long or differ in case only.
 DRUG_FOLDER = "drug_hash"
+MAX_FILES_PER_TASK = 20
 
 
 class StackedTable:
@@ -38,9 +39,9 @@ class StackedTable:
         built_by = self.stored.built_by()
         return Protocol.from_record(built_by["protocol"]) if built_by else None
 
-    def replace_all(self, rows: DataFrame, built_by: dict | None) -> None:
-        """Make ``rows`` the whole table, with a ``build_record``."""
-        self.stored.replace(_arranged(rows), partition_by=[DRUG_FOLDER], built_by=built_by)
+    def replace_all(self, rows: DataFrame, built_by: dict | None, drugs: Drugs = None) -> None:
+        """Make ``rows``, which are of some or all ``drugs``, the whole table, with a ``build_record``."""
+        self.stored.replace(_arranged(rows, drugs), partition_by=[DRUG_FOLDER], built_by=built_by)
 
     def replace(self, rows: DataFrame, drugs: Drugs = None, protocol: Protocol | None = None) -> None:
         """Make ``rows`` the content of the named drugs, or of the whole table. A named drug without rows is emptied.
@@ -50,19 +51,24 @@ class StackedTable:
         earlier = self.protocol()
         other_rules = protocol and earlier and protocol.as_record() != earlier.as_record()
         if drugs is None or other_rules or not self.stored.exists():
-            self.replace_all(rows, build_record(protocol, drugs) if protocol else None)
+            self.replace_all(rows, build_record(protocol, drugs) if protocol else None, drugs)
         else:
             named = small_table(rows.sparkSession, ([drug] for drug in drug_list(drugs)), "druggrp string")
-            self.upsert(rows, ["druggrp"], remove=named)
+            self.stored.upsert(_arranged(rows, drugs), ["druggrp"], remove=named)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], *, remove: DataFrame) -> None:
         """See ``StoredTable.upsert``."""
         self.stored.upsert(_arranged(rows), key, remove=remove)
 
 
-def _arranged(rows: DataFrame) -> DataFrame:
-    """Gather each drug's rows to avoid tiny files. Unlike a repartition, a rebalance splits a dominant drug."""
-    return rows.withColumn(DRUG_FOLDER, F.crc32("druggrp")).hint("rebalance", DRUG_FOLDER)
+def _arranged(rows: DataFrame, drugs: Drugs = None) -> DataFrame:
+    """Gather each drug's rows to avoid tiny files. Unlike a repartition, a rebalance splits a dominant drug.
+
+    The rows of a few named drugs stay where they are: gathering would leave them all to as few tasks.
+    """
+    filed = rows.withColumn(DRUG_FOLDER, F.crc32("druggrp"))
+    are_few = drugs is not None and len(drug_list(drugs)) <= MAX_FILES_PER_TASK
+    return filed if are_few else filed.hint("rebalance", DRUG_FOLDER)
 
 
 def all_drugs_table(spark: SparkSession, cut: Cut) -> StackedTable:
