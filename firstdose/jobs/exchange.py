@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +14,9 @@ from firstdose.functions.names import quoted
 from firstdose.jobs.qc import COMPARISON_KEY, run_quality_check
 from firstdose.jobs.snapshots import Cut
 from firstdose.operators.compare import with_patient_id
-from firstdose.sources.stata import read_stata, tag_column, write_stata
+from firstdose.sources.stata import count_tags, read_stata, tag_column, write_stata
 from firstdose.sources.store import publish
-from firstdose.sources.workspace import materialize, run_together
+from firstdose.sources.workspace import run_together
 
 _DESCRIPTION = (
     "column_name: string, kind: string, variable_label: string, n_value_labels: int, n_rows: bigint, "
@@ -41,12 +41,10 @@ def import_table(spark: SparkSession, source: str, path: str, *, code_page: str
     The older system's ``subject_number`` becomes ``id``, and every missing code null. The description is stored too,
     at ``<path>_variables``. Files of Stata 13 and earlier need their ``code_page``.
     """
-    delivered = read_stata(spark, source, tags=True, code_page=code_page)
-    if "id" not in delivered.columns:
-        delivered = with_patient_id(delivered).withColumnRenamed(tag_column("subject_number"), tag_column("id"))
-    rows = materialize(delivered)
-    plain, described = rows.drop(*map(tag_column, rows.columns)), describe_variables(rows)
-    return run_together(spark, [lambda: publish(described, f"{path}_variables"), lambda: publish(plain, path)])[0]
+    delivered, tags = read_stata(spark, source, code_page=code_page), count_tags(spark, source, code_page=code_page)
+    stored, counts = run_together(spark, [lambda: publish(with_patient_id(delivered), path), tags.collect])
+    stored_as = dict(zip(delivered.columns, stored.columns, strict=True))
+    return publish(describe_variables(stored, {stored_as[name]: n for name, n in counts}), f"{path}_variables")
 
 
 def compare_with_stata(
@@ -69,11 +67,12 @@ def compare_with_stata(
     return variables.join(report.select("column_name", "n_different"), "column_name", "left")
 
 
-def describe_variables(table: DataFrame) -> DataFrame:
+def describe_variables(table: DataFrame, tag_counts: Mapping[str, int] | None = None) -> DataFrame:
     """One row per column, from one scan: its ``kind`` (number, date or text), its labels and its counts.
 
-    ``n_missing`` counts nulls and empty texts, and ``n_tagged`` the nulls that have a tag. The extreme values are given
-    as text, whole numbers without a point or an exponent; a text column has none.
+    ``n_missing`` counts nulls and empty texts, and ``n_tagged`` the nulls that have a tag; for a column without a
+    ``tag_column``, ``tag_counts`` may tell that. The extreme values are given as text, whole numbers without a point or
+    an exponent; a text column has none.
     """
 
     def line(column: StructField) -> Column:
@@ -83,7 +82,7 @@ def describe_variables(table: DataFrame) -> DataFrame:
         else:
             kind = "number" if isinstance(column.dataType, NumericType) else "date"
             extremes = [_plain_text(extreme(value), column) for extreme in (F.min, F.max)]
-        n_tagged = F.count(quoted(tag)) if tag in table.columns else F.lit(0)
+        n_tagged = F.count(quoted(tag)) if tag in table.columns else F.lit((tag_counts or {}).get(column.name, 0))
         constants = map(F.lit, (column.name, kind, labels.variable, len(labels.values)))
         return F.struct(*constants, F.count("*"), F.count("*") - F.count(value), n_tagged, *extremes)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
@@ -16,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from firstdose.functions.labels import Labels
 from firstdose.sources.files import TaskFolder, open_in_task
@@ -42,6 +43,7 @@ from firstdose.sources.writers import WholeFileWriter, Written
 SPLIT_BYTES = 128 << 20
 FILE_BYTES = 128 << 20
 ROW_NUMBER = "row_no"
+TAG_COUNTS = StructType([StructField("column_name", StringType()), StructField("n_tagged", LongType())])
 
 _BATCH_BYTES = 4 << 20
 
@@ -69,7 +71,8 @@ class StataSource(DataSource):
 
     Reading takes a JSON list of ``files`` or one ``path``, ``split_bytes``, ``tags`` to add each ``tag_column``, a JSON
     list of the only ``columns`` to decode, and the ``code_page`` of files before release 118. A schema that has a
-    ``ROW_NUMBER`` which the files lack gets each row's place in them.
+    ``ROW_NUMBER`` which the files lack gets each row's place in them. With ``count_tags``, partial ``TAG_COUNTS`` come
+    in place of the rows.
     Writing appends to the folder ``path``, and takes ``storage`` as JSON, ``file_bytes`` and ``single_file``.
     """
 
@@ -78,11 +81,14 @@ class StataSource(DataSource):
         return "stata"
 
     def schema(self) -> StructType:
+        if self._is_set("count_tags"):
+            return TAG_COUNTS
         return schema_of_file(self._files()[0], self._is_set("tags"), self._columns(), self.options.get("code_page"))
 
     def reader(self, schema: StructType) -> DataSourceReader:
         split_bytes = int(self.options.get("split_bytes", SPLIT_BYTES))
-        return _Reader(self._files(), schema, split_bytes, self._columns(), self.options.get("code_page"))
+        reader = _TagCounter if self._is_set("count_tags") else _Reader
+        return reader(self._files(), schema, split_bytes, self._columns(), self.options.get("code_page"))
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         if overwrite:
@@ -130,6 +136,13 @@ def variables_of(schema: StructType, storage: Mapping[str, int]) -> list[Variabl
     return variables
 
 
+def rows_per_batch(variables: Sequence[Variable]) -> int | None:
+    """How many rows make a few megabytes; with long texts there is no telling."""
+    if any(variable.storage == LONG_TEXT for variable in variables):
+        return None
+    return max(1, _BATCH_BYTES // record_type(variables).itemsize)
+
+
 def _chosen(header: Header, columns: Sequence[str] | None) -> list[Variable]:
     return [variable for variable in header.variables if not columns or variable.name in columns]
 
@@ -149,6 +162,15 @@ class _Split(InputPartition):
     blocks: Sequence[long_texts.Block] | None
     n_earlier: int
 
+    def batches(self, file: BinaryIO, header: Header) -> Iterator[tuple[int, np.ndarray]]:
+        """The records, a few megabytes at a time, each time with the number of the file's records ahead of them."""
+        layout = record_type(header.variables, header.byte_order)
+        at_once = max(1, _BATCH_BYTES // (layout.itemsize + len(header.long_texts) // max(header.n_rows, 1) + 1))
+        first, end = (header.n_rows * number // self.n_splits for number in (self.number, self.number + 1))
+        for start in range(first, end, at_once):
+            file.seek(header.records_at + start * layout.itemsize)
+            yield start, np.frombuffer(file.read(min(at_once, end - start) * layout.itemsize), layout)
+
 
 @dataclass
 class _Reader(DataSourceReader):
@@ -180,12 +202,7 @@ class _Reader(DataSourceReader):
             added = {ROW_NUMBER, *map(tag_column, names)} - names
             if [column for column in self.schema if column.name not in added] != found:
                 raise StataError(f"{split.path} has other variables or labels than {self.files[0]}")
-            layout = record_type(header.variables, header.byte_order)
-            at_once = max(1, _BATCH_BYTES // (layout.itemsize + len(header.long_texts) // max(header.n_rows, 1) + 1))
-            first, end = (header.n_rows * number // split.n_splits for number in (split.number, split.number + 1))
-            for start in range(first, end, at_once):
-                file.seek(header.records_at + start * layout.itemsize)
-                records = np.frombuffer(file.read(min(at_once, end - start) * layout.itemsize), layout)
+            for start, records in split.batches(file, header):
                 numbers = {ROW_NUMBER: split.n_earlier + start + 1 + np.arange(len(records))}
                 columns = numbers | dict(self._decoded(file, header, blocks, records))
                 yield pa.record_batch(columns).select(self.schema.names)
@@ -209,6 +226,20 @@ class _Reader(DataSourceReader):
                     yield tag_column(name), values.decode_tags(variable, stored)
 
 
+class _TagCounter(_Reader):
+    def read(self, split: _Split) -> Iterator[tuple[str, int]]:
+        counts = Counter()
+        with open_in_task(split.path) as file:
+            header = read_header(file, split.path, self.code_page)
+            numeric = [variable for variable in _chosen(header, self.columns) if not variable.is_text]
+            for _, records in split.batches(file, header):
+                counts.update({v.name: values.count_tags(v, records[v.name]) for v in numeric})
+        yield from counts.items()
+
+    def _index(self, file: BinaryIO, header: Header) -> list[long_texts.Block]:
+        return []
+
+
 @dataclass
 class _Writer(WholeFileWriter):
     variables: Sequence[Variable]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DecimalType, IntegralType, StringType, StructField, StructType, TimestampType
 
@@ -21,13 +21,15 @@ from firstdose.sources.stata.source import (
     FILE_BYTES,
     ROW_NUMBER,
     SPLIT_BYTES,
+    TAG_COUNTS,
     StataSource,
+    rows_per_batch,
     schema_of_file,
     tag_column,
     variables_of,
 )
-from firstdose.sources.workspace import run_together, ship_package
-from firstdose.sources.writers import append_through
+from firstdose.sources.workspace import ship_package
+from firstdose.sources.writers import append_through, batches_by_count
 
 _LEAST_SPLIT_BYTES = 1 << 20
 
@@ -76,6 +78,18 @@ def read_stata(
     return _read(spark, files, schema, split_bytes, columns=json.dumps(columns), **options)
 
 
+def count_tags(
+    spark: SparkSession, path: str, *, code_page: str | None = None, split_bytes: int | None = None
+) -> DataFrame:
+    """Each numeric ``column_name`` of the files that ``read_stata`` reads, with ``n_tagged``: its codes '.a' to '.z'.
+
+    The tasks count in the stored records, which costs a small part of reading the rows with their ``tags``.
+    """
+    options = {"code_page": code_page} if code_page else {}
+    counts = _read(spark, stata_files(spark, path), TAG_COUNTS, split_bytes, count_tags="true", **options)
+    return counts.groupBy("column_name").agg(F.sum("n_tagged").alias("n_tagged"))
+
+
 def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_bytes: int = FILE_BYTES) -> list[str]:
     """Export a labelled table of numbers, dates, times and text in place of any earlier export, and return its files.
 
@@ -83,7 +97,7 @@ def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_
     that of a ``tag_column``, and null text is empty. Whatever the format cannot hold exactly fails the export.
 
     The files go to a new folder below ``path`` and are read back. Only if values and labels agree with the table does
-    a commit file make them the export. The table is computed three times, so it had best be a stored one. For a
+    a commit file make them the export. The table is computed twice, so it had best be a stored one. For a
     ``single_file`` the tasks still do the encoding, but one process then has to copy their bytes together.
     """
     spark, path = table.sparkSession, Folder(table.sparkSession, path).qualified()
@@ -92,12 +106,15 @@ def write_stata(table: DataFrame, path: str, *, single_file: bool = False, file_
     commits = Folder(spark, f"{path}/_commits")
     version = f"{sum(name.endswith('.json') for name in commits.names()) + 1:09d}"
     name = f"export-{version}-{uuid4().hex[:12]}"
-    options = {"storage": json.dumps(_storage(rows)), "single_file": single_file, "file_bytes": file_bytes}
-    append_through(StataSource, rows, f"{path}/{name}", **options)
+    storage, digest = rows.agg(_storage(rows.schema), _digest(rows.schema)).first()
+    options = {"storage": json.dumps(storage), "single_file": single_file, "file_bytes": file_bytes}
+    with batches_by_count(spark, rows_per_batch(variables_of(rows.schema, storage))):
+        append_through(StataSource, rows, f"{path}/{name}", **options)
     written = [f"{name}/{file}" for file in _whole_files(Folder(spark, f"{path}/{name}"))]
     files = [f"{path}/{file}" for file in written]
-    has_tags = any(tag_column(column) in rows.columns for column in rows.columns)
-    _verify(rows, _read(spark, files, schema_of_file(files[0], has_tags), None))
+    unused_tags = set(map(tag_column, rows.columns)).difference(rows.columns)
+    found = StructType([column for column in schema_of_file(files[0], True) if column.name not in unused_tags])
+    _verify(rows, digest, _read(spark, files, found, None))
     commits.create_text(f"{version}.json", json.dumps({"stata_files": written}))
     return files
 
@@ -127,8 +144,8 @@ def _storable(column: StructField) -> Column:
     return (value.cast(plain_type) if plain_type else value).alias(column.name)
 
 
-def _storage(rows: DataFrame) -> dict[str, int]:
-    """The width of each text column and a type that holds each integer column, so that all files agree."""
+def _storage(schema: StructType) -> Column:
+    """Aggregate the width of each text column and a type that holds each integer column, so that all files agree."""
 
     def chosen(column: StructField) -> Column:
         value = F.col(quoted(column.name))
@@ -144,19 +161,23 @@ def _storage(rows: DataFrame) -> dict[str, int]:
         )
         return F.coalesce(*fitting, F.lit(DOUBLE))
 
-    columns = [column for column in rows.schema if isinstance(column.dataType, StringType | IntegralType)]
-    return rows.agg(*(chosen(column).alias(column.name) for column in columns)).first().asDict() if columns else {}
+    columns = [column for column in schema if isinstance(column.dataType, StringType | IntegralType)]
+    return F.create_map(*(part for column in columns for part in (F.lit(column.name), chosen(column)))).alias("storage")
+
 
+def _digest(schema: StructType) -> Column:
+    """Aggregate rows into their number and a sum of hashes, with the types of ``schema`` and null text as empty."""
+    typed = [(F.col(quoted(column.name)).cast(column.dataType), column.dataType) for column in schema]
+    content = row_hash([F.coalesce(value, F.lit("")) if kind == StringType() else value for value, kind in typed])
+    return F.struct(F.count("*"), sum_of_hashes(content)).alias("digest")
 
-def _verify(rows: DataFrame, read_back: DataFrame) -> None:
+
+def _verify(rows: DataFrame, digest: Row, read_back: DataFrame) -> None:
     """Compare by a digest of all rows, which needs no shuffle. To the format, an empty variable label is none."""
     for name in rows.columns:
         labels = Labels.of(rows, name)
         if Labels.of(read_back, name) != replace(labels, variable=labels.variable or None):
             raise StataError(f"the labels of column '{name}' were not read back as written")
-    typed = [(F.col(quoted(column.name)).cast(column.dataType), column.dataType) for column in rows.schema]
-    content = row_hash([F.coalesce(value, F.lit("")) if kind == StringType() else value for value, kind in typed])
-    digests = (table.agg(F.count("*"), sum_of_hashes(content)).first for table in (rows, read_back))
-    written, found = run_together(rows.sparkSession, digests)
-    if written != found:
-        raise StataError(f"the {found[0]} rows that were read back differ from the table's {written[0]}")
+    (found,) = read_back.agg(_digest(rows.schema)).first()
+    if found != digest:
+        raise StataError(f"the {found[0]} rows that were read back differ from the table's {digest[0]}")

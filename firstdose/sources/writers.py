@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from firstdose.sources.files import Folder, TaskFolder
@@ -31,6 +32,26 @@ def append_through(source: type[DataSource], rows: DataFrame, path: str, **optio
             sessions.setActiveSession(earlier.get())
 
 
+@contextmanager
+def batches_by_count(spark: SparkSession, n_rows: int | None) -> Iterator[None]:
+    """Let this thread's jobs hand Python ``n_rows`` at a time, if that is given. It is for rows of a known width.
+
+    Spark otherwise measures every column again after each row, which nearly doubles the cost of writing a wide table.
+    A session that sets either limit itself keeps its own.
+    """
+    context, prefix = spark.sparkContext, "spark.sql.execution.arrow"
+    limits = {f"{prefix}.maxRecordsPerBatch": str(n_rows), f"{prefix}.maxBytesPerBatch": str(2**31 - 1)}
+    applies = n_rows is not None and all(spark.conf.get(name, None) is None for name in limits)
+    earlier = {name: context.getLocalProperty(name) for name in limits if applies}
+    try:
+        for name in earlier:
+            context.setLocalProperty(name, limits[name])
+        yield
+    finally:
+        for name, value in earlier.items():
+            context.setLocalProperty(name, value)
+
+
 @dataclass
 class Written(WriterCommitMessage):
     """The files of one task attempt, in order."""
